@@ -1,0 +1,159 @@
+"""Every query that SQL can state, against that statement."""
+
+import pytest
+
+from tests.odd_data import write_tables
+from tests.support import assert_same_rows, run_sql, values
+from tidemark.cli import ready_made_queries
+from tidemark.plans.joins import BROADCAST_SETTING
+from tidemark.queries import (
+    anomalies,
+    baskets,
+    correlation,
+    forecasts,
+    growth,
+    ingest,
+    logs,
+    models,
+    monitoring,
+    rankings,
+    refresh,
+    streams,
+)
+
+STATEMENTS = {
+    ingest.build_feature_table: ingest.FEATURE_TABLE_SQL,
+    ingest.refresh_features_incremental: ingest.UPDATED_FEATURES_SQL,
+    ingest.merge_panel_updates: ingest.MERGED_SCORES_SQL,
+    ingest.load_panel_export: ingest.EXPORTED_SCORES_SQL,
+    refresh.refresh_restart: refresh.RESTART_LOG_SQL,
+    refresh.run_full_analysis: refresh.INVENTORY_SQL,
+    refresh.publish_dashboard_views: refresh.VIEW_SIZES_SQL,
+    refresh.dashboard_previews: refresh.DASHBOARD_PREVIEWS_SQL,
+    rankings.term_stats: rankings.TERM_STATS_SQL,
+    rankings.distinct_terms: rankings.DISTINCT_TERMS_SQL,
+    rankings.frequent_terms: rankings.FREQUENT_TERMS_SQL,
+    rankings.forecast_candidates: rankings.FORECAST_CANDIDATES_SQL,
+    rankings.recent_trends: rankings.RECENT_TRENDS_SQL,
+    rankings.top_pairs: rankings.TOP_PAIRS_SQL,
+    rankings.popular_pairs: rankings.POPULAR_PAIRS_SQL,
+    rankings.pair_dashboard: rankings.PAIR_DASHBOARD_SQL,
+    rankings.market_top_terms: rankings.MARKET_TOP_TERMS_SQL,
+    rankings.market_ranking: rankings.MARKET_RANKING_SQL,
+    rankings.market_dashboard: rankings.MARKET_DASHBOARD_SQL,
+    baskets.term_history: baskets.TERM_HISTORY_SQL,
+    baskets.basket_pivot: baskets.BASKET_PIVOT_SQL,
+    baskets.basket_markets: baskets.BASKET_MARKETS_SQL,
+    baskets.basket_counts: baskets.BASKET_COUNTS_SQL,
+    baskets.choose_terms: baskets.CHOSEN_TERMS_SQL,
+    anomalies.build_anomaly_table: anomalies.ANOMALY_TABLE_SQL,
+    anomalies.top_anomalies: anomalies.TOP_ANOMALIES_SQL,
+    anomalies.anomaly_actions: anomalies.ANOMALY_ACTIONS_SQL,
+    anomalies.severity_counts: anomalies.SEVERITY_COUNTS_SQL,
+    anomalies.anomaly_weekly_stats: anomalies.ANOMALY_WEEKLY_STATS_SQL,
+    anomalies.anomaly_changes: anomalies.ANOMALY_CHANGES_SQL,
+    anomalies.clipped_term_baselines: anomalies.CLIPPED_TERM_BASELINES_SQL,
+    growth.trailing_average: growth.TRAILING_AVERAGE_SQL,
+    growth.growth_rates: growth.GROWTH_RATES_SQL,
+    growth.trending_terms: growth.TRENDING_TERMS_SQL,
+    growth.monthly_scores: growth.MONTHLY_SCORES_SQL,
+    growth.growth_correlation: growth.GROWTH_CORRELATION_SQL,
+    growth.term_insights: growth.TERM_INSIGHTS_SQL,
+    growth.recent_mean: growth.RECENT_MEAN_SQL,
+    correlation.basket_correlations: correlation.BASKET_CORRELATIONS_SQL,
+    correlation.correlation_matrix: correlation.CORRELATION_MATRIX_SQL,
+    correlation.correlated_term_groups: correlation.CORRELATED_TERM_GROUPS_SQL,
+    correlation.market_correlations: correlation.MARKET_CORRELATIONS_SQL,
+    models.weekly_series: models.WEEKLY_SERIES_SQL,
+    models.decompose_series: models.DECOMPOSITION_SQL,
+    forecasts.drift_forecast: forecasts.DRIFT_FORECAST_SQL,
+    forecasts.latest_actuals: forecasts.LATEST_ACTUALS_SQL,
+    monitoring.health_metrics: monitoring.HEALTH_METRICS_SQL,
+    monitoring.profile_metrics: monitoring.PROFILE_METRICS_SQL,
+    monitoring.weekly_report: monitoring.WEEKLY_REPORT_SQL,
+    monitoring.executive_summary: monitoring.EXECUTIVE_SUMMARY_SQL,
+    monitoring.panel_quality_audit: monitoring.PANEL_QUALITY_SQL,
+    monitoring.market_freshness: monitoring.MARKET_FRESHNESS_SQL,
+    monitoring.approx_score_quantiles: monitoring.SCORE_QUANTILES_SQL,
+    logs.close_latest_run: logs.CLOSED_LOG_SQL,
+    logs.latest_step_status: logs.LATEST_STEP_STATUS_SQL,
+    logs.step_durations: logs.STEP_DURATIONS_SQL,
+    logs.step_reliability: logs.STEP_RELIABILITY_SQL,
+    logs.retraining_status: logs.RETRAINING_STATUS_SQL,
+    streams.stream_load_updates: streams.LANDED_WEEKS_SQL,
+    streams.stream_latest_scores: streams.LATEST_SCORES_SQL,
+    streams.stream_term_stats: streams.LIVE_TERM_STATS_SQL,
+    streams.stream_anomaly_alerts: streams.ANOMALY_ALERTS_SQL,
+    streams.stream_trending_terms: streams.LIVE_TRENDING_SQL,
+    streams.stream_weekly_report: streams.WEEKLY_FIGURES_SQL,
+    streams.stream_profile_metrics: streams.DELIVERY_METRICS_SQL,
+}
+SORTED = {
+    anomalies.top_anomalies,
+    baskets.term_history,
+    growth.trending_terms,
+    monitoring.profile_metrics,
+    rankings.distinct_terms,
+    rankings.popular_pairs,
+    rankings.recent_trends,
+    rankings.top_pairs,
+}
+WITH_LOOKUPS = [
+    anomalies.anomaly_actions,
+    anomalies.anomaly_changes,
+    baskets.choose_terms,
+    correlation.correlated_term_groups,
+    correlation.correlation_matrix,
+    forecasts.latest_actuals,
+    ingest.refresh_features_incremental,
+    logs.latest_step_status,
+    streams.stream_anomaly_alerts,
+    streams.stream_weekly_report,
+]
+# The queries without a statement that have rows even when the input has none.
+ROWS_WITHOUT_INPUT = {
+    forecasts.error_metrics: 4,
+    models.best_model: 4,
+    monitoring.approx_rolling_coverage: 144,
+    monitoring.model_health_metrics: 5,
+    refresh.refresh_basic: 3,
+    refresh.refresh_full: 5,
+}
+
+
+def name_of(query):
+    return query.__name__
+
+
+def check(query, spark, data_dir):
+    result, expected = query(spark, data_dir), run_sql(data_dir, STATEMENTS[query])
+    assert result.columns == expected.column_names
+    assert_same_rows(result, expected, ordered=query in SORTED)
+
+
+@pytest.mark.parametrize("query", STATEMENTS, ids=name_of)
+def test_on_the_sample_tables(query, spark, small_dir):
+    check(query, spark, small_dir)
+
+
+@pytest.mark.parametrize("query", STATEMENTS, ids=name_of)
+def test_on_odd_rows(query, spark, odd_dir):
+    check(query, spark, odd_dir)
+
+
+@pytest.mark.parametrize("query", WITH_LOOKUPS, ids=name_of)
+def test_with_lookups_too_large_to_broadcast(query, spark, odd_dir, setting):
+    setting(BROADCAST_SETTING, 200)
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    check(query, spark, odd_dir)
+
+
+@pytest.mark.parametrize("query", ready_made_queries().values(), ids=name_of)
+def test_on_empty_tables(query, spark, tmp_path):
+    data_dir = write_tables(tmp_path)
+    if query in STATEMENTS:
+        check(query, spark, data_dir)
+    else:
+        rows = values(query(spark, data_dir))
+        assert len(rows) == ROWS_WITHOUT_INPUT.get(query, 0)
+        assert not any("FAILED" in row for row in rows)

@@ -11,6 +11,7 @@ from tidemark.jobs import names
 from tidemark.jobs.tables import replace_table, store_features
 from tidemark.operators import revisions
 from tidemark.operators.features import PANEL_COLUMNS, eligible_terms, feature_rows, merge_term_sums, term_sums
+from tidemark.plans.concurrency import run_all
 from tidemark.plans.joins import Lookup
 from tidemark.plans.lineage import checkpoint
 from tidemark.plans.rows import stack
@@ -22,9 +23,12 @@ from tidemark.sources.workspace import Workspace
 def load_export(workspace: Workspace, lines: DataFrame) -> DataFrame:
     """Add an export's good lines to the typed table and its bad ones, with a reason, to the quarantine table."""
     parsed = exports.parse_lines(lines)
-    workspace.table(names.REJECTED_LINES).upsert(exports.rejected_lines(parsed), ["line_id"])
-    table = workspace.table(names.EXPORTED_SCORES)
-    table.upsert(exports.good_rows(parsed), ["line_id"])
+    table, quarantine = workspace.table(names.EXPORTED_SCORES), workspace.table(names.REJECTED_LINES)
+    run_all(
+        workspace.spark,
+        lambda: table.upsert(exports.good_rows(parsed), ["line_id"]),
+        lambda: quarantine.upsert(exports.rejected_lines(parsed), ["line_id"]),
+    )
     return table.read()
 
 
@@ -34,9 +38,12 @@ def merge_delivery(workspace: Workspace, delivery: DataFrame) -> DataFrame:
     Rows without a complete key are quarantined, each distinct row once with its number of ``copies``.
     """
     keyless = delivery.filter(f"NOT ({revisions.HAS_KEY})").groupBy(*delivery.columns).agg(*named(copies="count(*)"))
-    workspace.table(names.KEYLESS_SCORES).upsert(keyless, delivery.columns)
-    table = workspace.table(names.CURRENT_SCORES)
-    table.replace(revisions.merge_updates(table.read() if table.exists() else None, delivery))
+    table, quarantine = workspace.table(names.CURRENT_SCORES), workspace.table(names.KEYLESS_SCORES)
+    run_all(
+        workspace.spark,
+        lambda: table.replace(revisions.merge_updates(table.read() if table.exists() else None, delivery)),
+        lambda: quarantine.upsert(keyless, delivery.columns),
+    )
     return table.read()
 
 

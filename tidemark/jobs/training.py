@@ -19,9 +19,8 @@ from tidemark.operators.forecasts import forecast
 from tidemark.operators.logs import close_latest_run
 from tidemark.operators.models import GRID, ModelConfig
 from tidemark.operators.rankings import distinct_terms, forecast_candidates, frequent_terms
-from tidemark.operators.series import single_series, with_components
+from tidemark.operators.series import single_series
 from tidemark.plans.concurrency import attempt_all
-from tidemark.plans.layout import spread
 from tidemark.plans.lineage import checkpoint
 from tidemark.sources import schemas
 from tidemark.sources.workspace import Workspace
@@ -39,11 +38,29 @@ def term_list(shortlist: DataFrame) -> list[str]:
     return [row.term for row in shortlist.collect()]
 
 
+def _store_model(workspace: Workspace, name: str, fitted: DataFrame) -> DataFrame:
+    stored = workspace.model(name)
+    stored.replace(fitted.filter(F.col("model_name") == name))
+    return stored.read()
+
+
 def train_model(workspace: Workspace, series: DataFrame, config: ModelConfig) -> DataFrame:
     """Fit a model to every series, store the set under the configuration's name, and read it back."""
-    stored = workspace.model(config.name)
-    stored.replace(models.fit_series(series, config))
-    return stored.read()
+    return _store_model(workspace, config.name, models.fit_series(series, config))
+
+
+def train_overall_model(
+    workspace: Workspace, features: FeatureSet, config: ModelConfig = SIMPLE, max_jump: float = 10
+) -> DataFrame:
+    """Store a model of overall interest, with all feature rows as one series.
+
+    A mean over all terms has little noise. If the automatic model would leap more than ``max_jump`` points from
+    the last week, that week has broken with the history it learned from, and a random walk is stored instead.
+    """
+    overall = single_series(features.rows)
+    model = train_model(workspace, overall, config)
+    leaps = forecast(model, 1, keep=["last_value"]).filter(f"abs(forecast_value - last_value) > {max_jump}")
+    return model if leaps.isEmpty() else train_model(workspace, overall, replace(config, order=(0, 1, 0), drift=False))
 
 
 def train_basket_model(workspace: Workspace, features: FeatureSet, basket: Sequence[str]) -> DataFrame:
@@ -61,27 +78,19 @@ def train_basket_model(workspace: Workspace, features: FeatureSet, basket: Seque
     return models.evaluate_model(model)
 
 
-def fit_grid(series: DataFrame, configs: Sequence[ModelConfig] = GRID) -> dict[str, DataFrame]:
-    """The model table of each valid configuration. Those that search for an order share one search."""
-    valid = attempt_all(series.sparkSession, {config.name: config.validate for config in configs})
-    configs = [config for config in configs if config.name in valid]
-    fitted = {}
-    for order in {config.order for config in configs}:
-        sharing = [config for config in configs if config.order == order]
-        found = models.fit_candidates(spread(series, "term"), max(config.max_order for config in sharing), order)
-        fitted[order] = checkpoint(with_components(found) if any(config.decompose for config in sharing) else found)
-    return {config.name: models.select_models(fitted[config.order], config) for config in configs}
-
-
 def train_grid(workspace: Workspace, series: DataFrame, configs: Sequence[ModelConfig] = GRID) -> dict[str, DataFrame]:
-    """Store each configuration's models under its name and read them back. One that fails is left out."""
+    """Store each configuration's models under its name and read them back. One that fails is left out.
 
-    def store(name: str, model: DataFrame) -> DataFrame:
-        workspace.model(name).replace(model)
-        return workspace.model(name).read()
-
-    tables = fit_grid(series, configs)
-    return attempt_all(workspace.spark, {name: partial(store, name, model) for name, model in tables.items()})
+    The configurations are fitted together; only if that fails is each one tried on its own.
+    """
+    try:
+        fitted = checkpoint(models.fit_grid(series, configs))
+    except Exception as error:
+        logger.warning("fitting the configurations together failed, so each is tried alone: %s", error)
+        stores = {config.name: partial(train_model, workspace, series, config) for config in configs}
+    else:
+        stores = {config.name: partial(_store_model, workspace, config.name, fitted) for config in configs}
+    return attempt_all(workspace.spark, stores)
 
 
 def tune_and_forecast(

@@ -24,10 +24,12 @@ def market_pair_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
         if len(markets.dictionary) > MAX_MATRIX_SIDE and len(batch) > 1:
             yield from market_pair_sums([batch[: len(batch) // 2], batch[len(batch) // 2 :]])
             continue
-        present, score = np.zeros((2, len(batch), len(markets.dictionary)))
+        peaks = np.full((len(batch), len(markets.dictionary)), -np.inf)
         places = np.repeat(np.arange(len(batch)), batch["scores"].value_lengths()), markets.indices.to_numpy()
-        present[places], score[places] = 1, cells.field("score").to_numpy()
-        shared, sums, squares, products = present.T @ present, score.T @ present, (score**2).T @ present, score.T @ score
+        np.maximum.at(peaks, places, cells.field("score").to_numpy())
+        present, score = 1.0 * np.isfinite(peaks), np.where(np.isfinite(peaks), peaks, 0)
+        shared, products = present.T @ present, score.T @ score
+        sums, squares = score.T @ present, (score * score).T @ present
         a, b = np.nonzero(np.triu(shared, 1))
         order = np.argsort(np.argsort(markets.dictionary.to_numpy(zero_copy_only=False)))
         a, b = np.where(order[a] < order[b], (a, b), (b, a))

@@ -12,7 +12,8 @@ from tidemark.functions.statistics import pearson, pearson_from_sums
 from tidemark.kernels.products import market_pair_sums
 from tidemark.plans.components import connected_components
 from tidemark.plans.joins import Lookup
-from tidemark.plans.layout import spread
+from tidemark.plans.layout import group_by_hash, spread
+from tidemark.plans.lineage import checkpoint
 
 _SUMS = ("n", "x", "y", "xx", "yy", "xy")
 
@@ -29,10 +30,18 @@ def basket_correlations(wide: DataFrame, short_names: Mapping[str, str]) -> Data
     return wide.agg(*named(**correlations))
 
 
-def weekly_peaks(features: DataFrame) -> DataFrame:
-    """The highest score of each term in each named market and week."""
+def _market_scores(features: DataFrame) -> DataFrame:
     scored = features.filter("dma_name IS NOT NULL AND score IS NOT NULL")
-    return scored.groupBy("term", "dma_name", "week").agg(*named(score="double(max(score))"))
+    return scored.selectExpr("term", "dma_name", "week", "double(score) AS score")
+
+
+def _listed_histories(features: DataFrame, baskets: DataFrame) -> DataFrame:
+    """For each term that a basket lists in a market, a map from week to the term's highest score there."""
+    listed = Lookup(baskets.selectExpr("dma_name", "explode(terms) AS term").distinct(), ["dma_name", "term"])
+    peaks = listed.join(_market_scores(features), "left_semi").groupBy("dma_name", "term", "week")
+    return group_by_hash(peaks.agg(*named(peak="max(score)")), "dma_name", "term").agg(
+        *named(history="map_from_entries(collect_list(struct(week, peak)))")
+    )
 
 
 def _matrix_cells(baskets: DataFrame) -> DataFrame:
@@ -47,21 +56,19 @@ def listed_pair_correlations(features: DataFrame, baskets: DataFrame, min_weeks:
 
     Only listed pairs with at least ``min_weeks`` shared weeks are computed, each once however many baskets list it.
     """
-    histories = Lookup(
-        weekly_peaks(features)
-        .groupBy("dma_name", "term")
-        .agg(*named(history="map_from_entries(collect_list(struct(week, score)))", weeks="count(*)"))
-        .filter(f"weeks >= {min_weeks}")
-        .drop("weeks"),
-        ["dma_name", "term"],
+    histories = checkpoint(_listed_histories(features, baskets).filter(f"size(history) >= {min_weeks}"))
+    both = (
+        _matrix_cells(baskets)
+        .filter("term_a < term_b")
+        .selectExpr("dma_name", "term_a AS low", "term_b AS high")
+        .distinct()
+        .join(histories.selectExpr("dma_name", "term AS low", "history AS lows"), ["dma_name", "low"])
+        .join(histories.selectExpr("dma_name", "term AS high", "history AS highs"), ["dma_name", "high"])
     )
-    listed = _matrix_cells(baskets).filter("term_a < term_b").select("dma_name", "term_a", "term_b").distinct()
-    one_side = histories.join(listed.withColumnRenamed("term_a", "term"))
-    both = histories.join(one_side.selectExpr("dma_name", "term AS low", "history AS other", "term_b AS term"))
     correlation = pearson_from_sums("count(*)", "sum(x)", "sum(y)", "sum(x * x)", "sum(y * y)", "sum(x * y)")
     return (
-        both.selectExpr("*", "explode(array_intersect(map_keys(other), map_keys(history))) AS week")
-        .selectExpr("dma_name", "low", "term AS high", "other[week] AS x", "history[week] AS y")
+        both.selectExpr("*", "explode(array_intersect(map_keys(lows), map_keys(highs))) AS week")
+        .selectExpr("dma_name", "low", "high", "lows[week] AS x", "highs[week] AS y")
         .groupBy("dma_name", "low", "high")
         .agg(*named(shared_weeks="count(*)", correlation=correlation))
         .filter(f"shared_weeks >= {min_weeks}")
@@ -88,12 +95,14 @@ def correlated_term_groups(
 
 
 def market_correlations(features: DataFrame, min_points: int = 2) -> DataFrame:
-    """The correlation of each two markets' peaks over the terms and weeks that they share.
+    """The correlation of each two markets' highest scores over the terms and weeks that they share.
 
     Joining the markets of each term and week to each other would multiply the rows by up to half the number of
     markets. Instead each task turns a batch of such points into a matrix and gets all sums from matrix products.
+    A point keeps each distinct score of a market once, so repeated deliveries do not make it grow.
     """
-    points = weekly_peaks(features).groupBy("term", "week").agg(*named(scores="collect_list(struct(dma_name, score))"))
+    points = group_by_hash(_market_scores(features), "term", "week")
+    points = points.agg(*named(scores="collect_set(struct(dma_name, score))"))
     schema = ", ".join(["dma_a string", "dma_b string", *[f"{name} double" for name in _SUMS]])
     correlation = pearson_from_sums(*[f"sum({name})" for name in _SUMS])
     return (

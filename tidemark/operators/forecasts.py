@@ -12,7 +12,7 @@ from tidemark.functions import labels
 from tidemark.functions.arrays import EMPTY, array_sum, dot, let, recurrence
 from tidemark.functions.columns import named
 from tidemark.functions.dates import add_weeks, date_literal, midnight_utc, utc_date, weeks_between
-from tidemark.operators.models import ModelConfig, fit_series, per_model
+from tidemark.operators.models import GRID_NAMES, ModelConfig, fit_series, per_model
 from tidemark.operators.totals import totals
 from tidemark.plans.joins import Lookup
 from tidemark.plans.rows import stack
@@ -126,7 +126,7 @@ def forecast_errors(actuals: DataFrame, model: DataFrame) -> DataFrame:
     return _with_errors(next_week.join(actuals))
 
 
-def error_metrics(actuals: DataFrame, models: DataFrame, names: Sequence[str]) -> DataFrame:
+def error_metrics(actuals: DataFrame, models: DataFrame, names: Sequence[str] = GRID_NAMES) -> DataFrame:
     """MAE, RMSE and MAPE of the ``forecast_errors`` of each named model in a stack. MAPE skips zero actuals."""
     next_week = forecast(models, 1, keep=("model_name", "term"))
     by_term = next_week.groupBy("term").agg(*named(by_model="collect_list(struct(model_name, forecast_value))"))

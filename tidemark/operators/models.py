@@ -11,7 +11,6 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tidemark.functions.arrays import EMPTY, array_mean, let
 from tidemark.functions.columns import named, struct_of
@@ -33,6 +32,13 @@ _CANDIDATE_COLUMNS = (
 )
 _NO_COMPONENTS = "CAST(NULL AS ARRAY<STRUCT<score: DOUBLE, trend: DOUBLE, seasonal: DOUBLE, remainder: DOUBLE>>)"
 
+# Figures of a candidate ``fit``. Its parameters are the coefficients, the variance and, if it has one, the mean.
+_ORDER = "(size(fit.ar) + size(fit.ma))"
+_PARAMETERS = f"({_ORDER} + IF(fit.has_mean, 2, 1))"
+_VARIANCE = f"IF(fit.variance < {ZERO_VARIANCE}, 0D, fit.variance)"
+_LOG_LIKELIHOOD = gaussian_log_likelihood("n_obs - differences", _VARIANCE)
+_AIC = f"2 * {_PARAMETERS} - 2 * {_LOG_LIKELIHOOD}"
+
 
 @dataclass(frozen=True)
 class ModelConfig:
@@ -52,6 +58,8 @@ class ModelConfig:
     drift: bool | None = None
 
     def validate(self) -> None:
+        if not self.name.isidentifier():
+            raise ValueError(f"{self.name!r} is not a valid model name: use letters, digits and '_'")
         if self.horizon < 1:
             raise ValueError(f"{self.name}: the horizon must be at least one week")
         if not 0 <= self.min_order <= self.max_order:
@@ -66,6 +74,7 @@ GRID = (
     ModelConfig("model_tuned_2", horizon=8, min_order=1, decompose=True),
     ModelConfig("model_tuned_3", horizon=16),
 )
+GRID_NAMES = tuple(config.name for config in GRID)
 
 
 def _in_blocks(series: DataFrame, compute, columns: str) -> DataFrame:
@@ -85,48 +94,54 @@ def fit_candidates(series: DataFrame, max_order: int = 2, order: tuple[int, int,
     return _in_blocks(series.drop("filled", "scored_weeks", "first_week"), fit, _CANDIDATE_COLUMNS)
 
 
-def select_models(fitted: DataFrame, config: ModelConfig, keys: Sequence[str] = ("term",)) -> DataFrame:
-    """The model table of a configuration: per series, the candidate of lowest AIC that it allows.
-
-    A series that cannot be modelled keeps its row, with the reason in ``error`` and no fit.
-    """
-    config.validate()
-    size = "size(fit.ar) + size(fit.ma)"
-    allowed = [f"{size} <= greatest((n_obs - differences - 1) DIV 2, 1)", "fit.variance < double('inf')"]
+def _best_candidate(config: ModelConfig) -> str:
+    """The candidate of lowest AIC that a configuration allows and that the series is long enough to support."""
+    allowed = [f"{_ORDER} <= greatest((n_obs - differences - 1) DIV 2, 1)", "fit.variance < double('inf')"]
     if config.order:
         allowed.append(f"size(fit.ar) = {config.order[0]} AND size(fit.ma) = {config.order[2]}")
     else:
-        allowed.append(f"{size} >= {config.min_order} AND {size} <= {config.max_order}")
+        allowed.append(f"{_ORDER} >= {config.min_order} AND {_ORDER} <= {config.max_order}")
     if config.drift is not None:
         allowed.append(f"(differences != 1 OR fit.has_mean = {config.drift})")
-
-    variance = f"IF(fit.variance < {ZERO_VARIANCE}, 0D, fit.variance)"
-    parameters = f"({size} + IF(fit.has_mean, 2, 1))"
-    likelihood = gaussian_log_likelihood("n_obs - differences", variance)
-    aic = f"2 * {parameters} - 2 * {likelihood}"
     # A perfect fit has a null AIC, which sorts first; among those the one with fewest parameters wins.
-    ranked = struct_of(aic=aic, parameters=parameters, fit="fit")
+    ranked = struct_of(aic=_AIC, parameters=_PARAMETERS, fit="fit")
     best = f"array_min(transform(filter(candidates, fit -> {' AND '.join(allowed)}), fit -> {ranked})).fit"
+    return f"IF(n_obs < {MIN_WEEKS}, NULL, {best})"
+
+
+def select_models(fitted: DataFrame, configs: Sequence[ModelConfig], keys: Sequence[str] = ("term",)) -> DataFrame:
+    """The model table: one row per configuration and series of ``fit_candidates``.
+
+    A series that cannot be modelled keeps its row, with the reason in ``error`` and no fit.
+    """
+    choices = [
+        struct_of(
+            model_name=f"'{config.name}'",
+            horizon=f"{config.horizon}L",
+            decompose=str(config.decompose),
+            fit=_best_candidate(config),
+        )
+        for config in configs
+    ]
     error = (
         f"CASE WHEN n_obs < {MIN_WEEKS} THEN concat('too short: ', n_obs, ' of the {MIN_WEEKS} weeks needed') "
         "WHEN fit IS NULL THEN 'no model of the requested order could be estimated' END"
     )
-    if config.decompose and "components" not in fitted.columns:
-        fitted = with_components(fitted)
-    chosen = fitted.select("*", F.lit(config.name).alias("model_name"), *named(fit=f"explode(array(IF(n_obs < {MIN_WEEKS}, NULL, {best})))"))
+    decompose = any(config.decompose for config in configs)
+    chosen = (with_components(fitted) if decompose else fitted).selectExpr("*", f"inline(array({', '.join(choices)}))")
     return chosen.selectExpr(
         "model_name",
         *keys,
-        f"{config.horizon}L AS horizon",
+        "horizon",
         "row_count",
         "n_obs",
         "IF(fit IS NULL, NULL, bigint(size(fit.ar))) AS non_seasonal_p",
         "IF(fit IS NULL, NULL, differences) AS non_seasonal_d",
         "IF(fit IS NULL, NULL, bigint(size(fit.ma))) AS non_seasonal_q",
         "IF(fit IS NULL, NULL, fit.has_mean AND differences = 1) AS has_drift",
-        f"{likelihood} AS log_likelihood",
-        f"{aic} AS aic",
-        f"{variance} AS variance",
+        f"{_LOG_LIKELIHOOD} AS log_likelihood",
+        f"{_AIC} AS aic",
+        f"{_VARIANCE} AS variance",
         f"{error} AS error",
         "fit.mean",
         "fit.ar",
@@ -134,16 +149,27 @@ def select_models(fitted: DataFrame, config: ModelConfig, keys: Sequence[str] =
         "season",
         "last_week",
         "get(values, size(values) - 1) AS last_value",
-        "slice(last_values, 1, int(greatest(size(fit.ar) + differences, 0))) AS last_values",
+        "IF(fit IS NULL, NULL, slice(last_values, 1, int(size(fit.ar) + differences))) AS last_values",
         "fit.last_residuals",
-        f"{'components' if config.decompose else _NO_COMPONENTS} AS components",
+        f"{'IF(decompose, components, NULL)' if decompose else _NO_COMPONENTS} AS components",
+    )
+
+
+def fit_grid(series: DataFrame, configs: Sequence[ModelConfig] = GRID, keys: Sequence[str] = ("term",)) -> DataFrame:
+    """The model table of several configurations. All that search for an order share one search."""
+    sharing: dict[tuple | None, list[ModelConfig]] = {}
+    for config in configs:
+        config.validate()
+        sharing.setdefault(config.order, []).append(config)
+    return stack(
+        select_models(fit_candidates(series, max(config.max_order for config in group), order), group, keys)
+        for order, group in sharing.items()
     )
 
 
 def fit_series(series: DataFrame, config: ModelConfig = ModelConfig(), keys: Sequence[str] = ("term",)) -> DataFrame:
     """The model table of one configuration."""
-    config.validate()
-    return select_models(fit_candidates(series, config.max_order, config.order), config, keys)
+    return fit_grid(series, [config], keys)
 
 
 def fit_drift(series: DataFrame, keys: Sequence[str] = ("term",)) -> DataFrame:
@@ -158,7 +184,7 @@ def fit_drift(series: DataFrame, keys: Sequence[str] = ("term",)) -> DataFrame:
         "array(0D) AS last_values",
         f"array({let('changes', changes, let('drift', array_mean('changes'), fit))}) AS candidates",
     )
-    return select_models(fitted, ModelConfig("random_walk", order=(0, 1, 0), drift=True), keys)
+    return select_models(fitted, [ModelConfig("random_walk", order=(0, 1, 0), drift=True)], keys)
 
 
 def fit_smoothing(series: DataFrame, keys: Sequence[str] = ("term",)) -> DataFrame:
@@ -190,7 +216,7 @@ def per_model(rows: DataFrame, names: Sequence[str], **aggregates: str) -> DataF
     return stack([rows, listed]).groupBy("model_name").agg(*named(**aggregates))
 
 
-def best_model(diagnostics: DataFrame, names: Sequence[str]) -> DataFrame:
+def best_model(diagnostics: DataFrame, names: Sequence[str] = GRID_NAMES) -> DataFrame:
     """The named configurations by mean AIC. The lowest is best; ties and missing means go by name."""
     compared = per_model(diagnostics, names, n_terms="count(n_obs)", avg_aic="double(avg(CAST(aic AS DECIMAL(24, 12))))")
     ranked = "sort_array(collect_list(struct(avg_aic IS NULL AS unknown, avg_aic, model_name, n_terms)))"

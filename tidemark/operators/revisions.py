@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tidemark.functions.columns import named
+from tidemark.plans.layout import group_by_hash
 
 KEY = ("term", "dma_name", "week")
 HAS_KEY = " AND ".join(f"{column} IS NOT NULL" for column in KEY)
@@ -22,7 +23,7 @@ def merge_updates(current: DataFrame | None, updates: DataFrame) -> DataFrame:
         rivals = rivals.unionByName(current.selectExpr(*columns, "false AS is_update"))
     action = "CASE WHEN only_updates THEN 'INSERTED' WHEN winner.is_update THEN 'UPDATED' ELSE 'KEPT' END"
     return (
-        rivals.groupBy(*KEY)
+        group_by_hash(rivals, *KEY)
         .agg(*named(winner="max(struct(refresh_date, is_update, score, rank))", only_updates="every(is_update)"))
         .selectExpr(*KEY, "winner.rank", "winner.score", "winner.refresh_date", f"{action} AS merge_action")
     )

@@ -1,10 +1,10 @@
-"""Running a few independent Spark jobs side by side."""
+"""Running a few independent Spark jobs side by side, so that one's idle cores do another's work."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -14,11 +14,22 @@ Result = TypeVar("Result")
 logger = logging.getLogger(__name__)
 
 
+def _finish(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -> list[Future[Result]]:
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+        return [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+
+
+def run_all(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """The results of the actions. If any fails, its error is raised once all have ended."""
+    return [outcome.result() for outcome in _finish(spark, actions)]
+
+
 def attempt_all(spark: SparkSession, actions: Mapping[str, Callable[[], Result]]) -> dict[str, Result]:
     """The results of the named actions that succeed. One that fails is logged and does not stop the others."""
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        running = {name: pool.submit(inheritable_thread_target(spark)(action)) for name, action in actions.items()}
-    for name, outcome in running.items():
+    results = {}
+    for name, outcome in zip(actions, _finish(spark, list(actions.values()))):
         if outcome.exception():
             logger.warning("%s failed and is left out: %s", name, outcome.exception())
-    return {name: outcome.result() for name, outcome in running.items() if not outcome.exception()}
+        else:
+            results[name] = outcome.result()
+    return results

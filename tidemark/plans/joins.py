@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from tidemark.functions.columns import named
 from tidemark.plans.lineage import checkpoint_and_measure
@@ -73,7 +73,6 @@ def _bytes(value: str, kind: DataType) -> str:
         return " + ".join(["16", *[_bytes(f"{value}.`{field.name}`", field.dataType) for field in kind]])
     if isinstance(kind, ArrayType):
         return f"coalesce(aggregate({value}, 24L, (used, item) -> used + {_bytes('item', kind.elementType)}), 8)"
-    if isinstance(kind, MapType):
-        entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
-        return _bytes(f"map_entries({value})", ArrayType(entry))
-    return "8"
+    if isinstance(kind, (MapType, BinaryType)):
+        raise TypeError(f"cannot measure {value} of type {kind.simpleString()}")
+    return "16"

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
+
+from tidemark.functions.columns import named
 
 # Writing a partitioned table costs per file as well as per byte, so even a small one should use every core.
 PARALLEL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
@@ -26,6 +28,15 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(tasks, *keys)
 
 
+def group_by_hash(rows: DataFrame, *keys: str) -> GroupedData:
+    """Group by many-valued ``keys`` for an aggregate on structs or lists. The result has an extra ``key_hash``.
+
+    Spark sorts the rows for such aggregates and looks at the first eight bytes of the key before the rest. A
+    leading hash settles nearly every comparison there, where a term would leave them all to string comparison.
+    """
+    return rows.groupBy(*named(key_hash=f"xxhash64({', '.join(keys)})"), *keys)
+
+
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     """Each row as many times as its column ``copies`` says. A huge count is shared among tasks."""
     columns = [column for column in rows.columns if column != copies]

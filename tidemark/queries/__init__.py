@@ -3,3 +3,18 @@
 Those that store something do so in a scratch workspace. Where SQL can state a query's result, that statement
 stands beside it as a constant, in DuckDB's dialect; the tests compare the two.
 """
+
+TOPICS = (
+    "ingest",
+    "refresh",
+    "rankings",
+    "baskets",
+    "anomalies",
+    "growth",
+    "correlation",
+    "models",
+    "forecasts",
+    "monitoring",
+    "logs",
+    "streams",
+)

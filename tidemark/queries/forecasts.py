@@ -10,9 +10,8 @@ from tidemark.jobs import training
 from tidemark.operators import forecasts, growth, shocks
 from tidemark.operators.feature_sets import FeatureSet
 from tidemark.operators.forecasts import FORECAST_VALUES, forecast
-from tidemark.operators.models import fit_drift, fit_series
-from tidemark.operators.series import pair_series, single_series
-from tidemark.plans.rows import stack
+from tidemark.operators.models import fit_drift, fit_grid, fit_series
+from tidemark.operators.series import pair_series
 from tidemark.queries.standard import FEATURES_CTE, REPORT_DATE, SERIES_CTE, features
 from tidemark.sources.workspace import Workspace
 
@@ -36,8 +35,7 @@ def forecast_terms(spark: SparkSession, data_dir: str, horizon: int = HORIZON) -
 
 def forecast_single_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a model of overall interest, with all rows as one series, and forecast from it."""
-    overall = single_series(features(spark, data_dir).rows)
-    model = training.train_model(Workspace.scratch(spark), overall, training.SIMPLE)
+    model = training.train_overall_model(Workspace.scratch(spark), features(spark, data_dir))
     described = ("n_obs", "last_value")
     return forecast(model, HORIZON, keep=described).select("forecast_timestamp", *described, *FORECAST_VALUES)
 
@@ -117,8 +115,7 @@ def forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 def error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """MAE, RMSE and MAPE of each configuration's one-step forecasts against the latest observations."""
     source = features(spark, data_dir)
-    fitted = training.fit_grid(source.series())
-    return forecasts.error_metrics(_actuals(source), stack(fitted.values()), list(fitted))
+    return forecasts.error_metrics(_actuals(source), fit_grid(source.series()))
 
 
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

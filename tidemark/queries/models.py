@@ -61,8 +61,7 @@ def fit_model_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four configurations by mean AIC over all terms, with the winner marked."""
-    fitted = training.fit_grid(features(spark, data_dir).series())
-    return models.best_model(models.stack_diagnostics(fitted.values()), list(fitted))
+    return models.best_model(models.model_diagnostics(models.fit_grid(features(spark, data_dir).series())))
 
 
 def train_basket_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from tidemark.queries.standard import FEATURES_CTE, panel
 from tidemark.sources.inputs import read_table, stream_deliveries, table_path
 from tidemark.sources.workspace import Workspace
 from tidemark.streaming import reports, scores, signals
-from tidemark.streaming.backfill import delivery_periods, feed
+from tidemark.streaming.backfill import week_ranges, feed
 from tidemark.streaming.sinks import StreamTarget, wait_for
 
 LAST_DELIVERED_WEEK = date(2025, 12, 21)
@@ -38,7 +38,7 @@ def stream_load_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the new deliveries exactly once, in three batches with a restart before the last, and total them per week."""
     target = StreamTarget(Workspace.scratch(spark), interval="0 seconds")
     inbox, start = target.workspace.root / "inbox", partial(scores.land_scores, target)
-    *earlier, last = delivery_periods(read_table(spark, data_dir, "panel_updates"), periods=3)
+    *earlier, last = week_ranges(read_table(spark, data_dir, "panel_updates"), periods=3)
     feed(earlier, inbox, start)
     feed([last], inbox, start)
     return scores.landed_weeks(target.workspace.table(scores.LANDED_SCORES).read())

@@ -15,14 +15,19 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
+def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet table at ``path``, with a declared schema."""
+    return spark.read.schema(schema).parquet(str(path))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table of a data folder, with its declared schema."""
-    return spark.read.schema(schemas.INPUT_TABLES[name]).parquet(table_path(data_dir, name))
+    return read_parquet(spark, table_path(data_dir, name), schemas.INPUT_TABLES[name])
 
 
 def scan_panel(spark: SparkSession, source: str) -> DataFrame:
     """The five score columns of the Parquet table at ``source``, with their declared types."""
-    return spark.read.schema(schemas.PANEL).parquet(str(source)).select("dma_name", "term", "week", "rank", "score")
+    return read_parquet(spark, source, schemas.PANEL)
 
 
 def stream_deliveries(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:

@@ -29,7 +29,7 @@ class StoredTable:
     def __init__(self, folder: Folder) -> None:
         self.spark = folder.spark
         self.folder = folder
-        self.followers: dict[str, Callable[[], None]] = {}
+        self.views: dict[str, Callable[[DataFrame], DataFrame]] = {}
         self._own_versions: list[Folder] = []
 
     def location(self) -> Folder | None:
@@ -40,11 +40,18 @@ class StoredTable:
     def exists(self) -> bool:
         return self.location() is not None
 
+    def superseded(self) -> list[str]:
+        """The folders of versions older than the current one. Those of earlier runs are never deleted here."""
+        current = self.location()
+        versions = [(self.folder / name).path for name in self._version_names()]
+        return [path for path in versions if current and path < current.path]
+
     def properties(self) -> dict:
         """The properties that were stored together with the current rows."""
         return self._current()[1]["properties"]
 
     def read(self) -> DataFrame:
+        """The current rows. They stay readable when the table is replaced."""
         version, manifest = self._current()
         schema = StructType.fromJson(manifest["schema"])
         listing_tasks = str(self.spark.sparkContext.defaultParallelism)
@@ -128,8 +135,10 @@ class StoredTable:
             self._own_versions.pop(0).remove()
 
     def _changed(self) -> None:
-        for follow in list(self.followers.values()):
-            follow()
+        if self.views:
+            rows = self.read()
+            for name, define in list(self.views.items()):
+                define(rows).createOrReplaceTempView(name)
 
 
 class Workspace:
@@ -160,14 +169,10 @@ class Workspace:
 
     def publish_view(self, name: str, source: StoredTable, define: Callable[[DataFrame], DataFrame]) -> None:
         """Let the session's SQL query ``define(source)`` as ``name``. The view moves on whenever ``source`` does."""
-
-        def bind() -> None:
-            define(source.read()).createOrReplaceTempView(name)
-
-        bind()
-        for table in self._opened.values():
-            table.followers.pop(name, None)
-        source.followers[name] = bind
+        define(source.read()).createOrReplaceTempView(name)
+        for table in list(self._opened.values()):
+            table.views.pop(name, None)
+        source.views[name] = define
         if not (self.root / "views" / _checked(name)).exists():
             (self.root / "views").write_text(name, source.folder.path)
 
@@ -181,6 +186,11 @@ class Workspace:
         ]
         return stored + [("VIEW", name) for name in self._names("views")]
 
+    def superseded(self) -> list[str]:
+        """The folders of all replaced versions of tables and models."""
+        stored = [self._open(folder, name) for folder in self.KINDS.values() for name in self._names(folder)]
+        return [path for table in stored for path in table.superseded()]
+
     def _names(self, folder: str) -> list[str]:
         return [name for name in (self.root / folder).names() if _NAME.fullmatch(name)]
 

@@ -1,4 +1,4 @@
-"""Feeding a table of past deliveries to a stream, in the order in which they were delivered."""
+"""Backfills: feeding a table of past deliveries to a stream, batch by batch."""
 
 from __future__ import annotations
 
@@ -12,12 +12,12 @@ from tidemark.sources.folders import Folder
 from tidemark.sources.inputs import stream_deliveries
 
 
-def delivery_periods(deliveries: DataFrame, periods: int) -> list[DataFrame]:
-    """All rows, cut into consecutive periods of delivery dates of equal length. Undated rows come last."""
-    first, last = deliveries.selectExpr("min(refresh_date)", "max(refresh_date)").first()
+def week_ranges(deliveries: DataFrame, periods: int) -> list[DataFrame]:
+    """All rows, cut into ranges of weeks so that each week's partition is written once. Undated rows come last."""
+    first, last = deliveries.selectExpr("min(week)", "max(week)").first()
     period = "NULL"
     if first is not None:
-        period = f"datediff(refresh_date, {date_literal(first)}) * {periods}L DIV {(last - first).days + 1}"
+        period = f"datediff(week, {date_literal(first)}) * {periods}L DIV {(last - first).days + 1}"
     return [deliveries.filter(f"coalesce({period}, {periods - 1}) = {number}") for number in range(periods)]
 
 
