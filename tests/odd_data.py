@@ -16,12 +16,13 @@ LIVELY_TERMS = [
     "Solar Kettle",
     " leading space",
     "o'clock \"quoted\", back\\slash ${env:HOME}",
-    "café",
-    "café",
-    "～ wide",
+    "caf\u00e9",
+    "cafe\u0301",
+    "\uff5e wide",
     "\U0001f600 emoji",
     "long " * 300,
 ]
+STEPS = ["Data Preparation", "Model Training"]
 
 INSTANT = pa.timestamp("us", "UTC")
 SCORES = {
@@ -61,7 +62,7 @@ def write_odd_tables(folder):
         panel_export=[(number, "made-up.csv", line) for number, line in enumerate(EXPORT_LINES)],
         markets=[(1, MARKETS[0]), (2, MARKETS[2]), (3, "Never Heard From"), (4, "Gone Quiet")],
         baskets=_baskets(),
-        run_log=_log(chance, ["complete_pipeline", "other"], ["Data Preparation", "Model Training"], "SUCCESS", "FAILED"),
+        run_log=_log(chance, ["complete_pipeline", "other"], STEPS, "SUCCESS", "FAILED"),
         retrain_log=_log(chance, ["simple_retrain_models", "Simple_Retrain_Models"], None, "COMPLETED", "STARTED"),
     )
 
@@ -81,7 +82,8 @@ def _lively_rows(chance, weeks_ago):
                     score = round(level + chance.gauss(0, 3) + chance.choices([0, 45, -40], [96, 3, 1])[0])
                     row = list(_row(term, ago, min(max(score, 0), 100), market, chance.choice([0, 1, 13, 14])))
                     row[2] += timedelta(days=chance.choices([0, 1, 6], [96, 2, 2])[0])
-                    rows += [tuple(None if chance.random() < 0.02 else value for value in row)] * chance.choice([1, 1, 2])
+                    with_nulls = tuple(None if chance.random() < 0.02 else value for value in row)
+                    rows += [with_nulls] * chance.choice([1, 1, 2])
     return rows
 
 
@@ -105,7 +107,8 @@ def _panel(chance):
 
 def _updates(chance):
     rows = _lively_rows(chance, [*range(-12, 2), 30, 160])
-    rows += [_row("one row short", -1, 99), _row("newcomer", -2, 70), _row("constant", -1, 37), _row("constant", -2, 38)]
+    rows += [_row("one row short", -1, 99), _row("newcomer", -2, 70)]
+    rows += [_row("constant", -1, 37), _row("constant", -2, 38)]
     rows += [_row("barely eligible", -ago % 12, 0) for ago in range(20)]
     rows += [_row("daily riddle", -10, 30), _row("daily riddle", 2, None, days_late=50)]
     rows += [_row("daily riddle", -11, 90)] * (len(rows) // 2)

@@ -39,7 +39,8 @@ def test_estimates_are_within_five_percent_or_two(spark, request, data, query, e
 
 @pytest.mark.parametrize("terms", [1_000, 5_000, 200_000])
 def test_repeats_and_partitioning_do_not_change_an_estimate(spark, terms):
-    panel = spark.range(0, terms, 1, 1).selectExpr("'North' AS dma_name", "string(id) AS term", "DATE '2024-01-07' week")
+    columns = ["'North' AS dma_name", "string(id) AS term", "DATE '2024-01-07' AS week"]
+    panel = spark.range(terms, numPartitions=1).selectExpr(*columns)
     once = coverage.approx_market_coverage(panel)
     repeated = coverage.approx_market_coverage(panel.union(panel).repartition(5))
     assert once.first().unique_terms == pytest.approx(terms, rel=0.03)

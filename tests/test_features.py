@@ -64,7 +64,7 @@ def test_totals_from_the_panel_equal_totals_of_the_feature_rows(spark, odd_dir,
 def test_semi_joins_keep_whole_terms(spark):
     rows = panel_of(spark, weeks_of("b", [1] * 3), weeks_of("c", [1] * 3), weeks_of("a", [1]), weeks_of("d", [1] * 4))
     assert sorted(values(rankings.keep_frequent_terms(rows, 2), "term")) == ["b"] * 3 + ["d"] * 4
-    assert sorted(values(rankings.keep_first_terms(rows, 2), "term")) == ["a"] + ["b"] * 3
+    assert sorted(values(rankings.keep_any_terms(rows, 2), "term")) == ["a"] + ["b"] * 3
 
 
 def test_trailing_window_includes_its_first_day_and_has_no_end(spark):

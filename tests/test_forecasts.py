@@ -5,7 +5,7 @@ import pytest
 
 from tests.support import assert_same_rows, grouped, keyed, records, run_sql, series_of, sunday, values, weekly_of
 from tidemark.operators import forecasts, shocks
-from tidemark.operators.forecasts import FORECAST_VALUES, LOWER, UPPER, forecast
+from tidemark.operators.forecasts import FORECAST_VALUES, forecast
 from tidemark.operators.models import GRID_NAMES, ModelConfig, fit_series
 from tidemark.plans.rows import literal_rows
 from tidemark.queries import forecasts as queries
@@ -52,10 +52,12 @@ def test_forecasts_continue_the_fitted_recursion(spark, order):
             path = np.diff(scores - scores[-1], depth)[-1] + np.cumsum(path)
         return scores[-1] + path
 
-    value, lower, upper = columns_of(records(forecast(model, confidence=0.8)), *FORECAST_VALUES)
+    value, lower, upper = columns_of(records(forecast(model, confidence=0.8, estimation_error=False)), *FORECAST_VALUES)
     margin = 1.2815515655 * np.sqrt(fit["variance"] * np.cumsum((continuation(1) - continuation(0)) ** 2))
     assert value == pytest.approx(continuation(0))
     assert upper - value == pytest.approx(margin) and value - lower == pytest.approx(margin)
+    _, _, widened = columns_of(records(forecast(model, confidence=0.8)), *FORECAST_VALUES)
+    assert widened - value == pytest.approx(margin * np.sqrt(1 + np.arange(1, 7) / len(scores)))
 
 
 def test_a_season_repeats_beyond_a_year_ahead(spark):
@@ -72,7 +74,7 @@ def test_every_series_of_five_weeks_gets_twelve_sound_forecasts(history, ahead):
         [scores] = columns_of(history[term], "score")
         end = datetime.combine(history[term][-1]["week"], time())
         assert [row["forecast_timestamp"] for row in rows] == [end + timedelta(weeks=h) for h in range(1, 13)]
-        assert (lower <= value).all() and (value <= upper).all() and (np.diff(upper - lower) > -1e-9).all()
+        assert (lower <= value).all() and (value <= upper).all() and (np.diff(upper - lower) >= 0).all()
         assert np.ptp(scores) > 0 or (lower == scores[0]).all() and (upper == scores[0]).all()
         change = np.sqrt(np.mean(np.diff(scores) ** 2))
         plausible.append(abs(value[0] - scores[-1]) <= 3 * change and change <= upper[0] - lower[0] <= 5 * change)
@@ -89,7 +91,8 @@ def test_levels_and_summaries_follow_from_the_forecasts(spark, data_dir, ahead):
         value, lower, upper = columns_of(rows, *FORECAST_VALUES)
         mean, span = value.mean(), upper.max() - lower.min()
         bands = np.array(["LOW", "MEDIUM", "HIGH", "VERY_HIGH"])[np.searchsorted([30, 50, 70], value)]
-        assert [(row["forecast_value"], row["predicted_interest_level"]) for row in levels[term]] == [*zip(value, bands)]
+        graded = [(row["forecast_value"], row["predicted_interest_level"]) for row in levels[term]]
+        assert graded == list(zip(value, bands))
         assert_same_rows([tuple(summary[term].values())], [(term, mean, np.mean(upper - lower), 12)])
         labels = (
             ["low", "moderate", "high", "very high"][np.searchsorted([30, 50, 70], mean)],
@@ -139,7 +142,8 @@ def forecasts_by_hand(spark, data_dir, name, min_weeks=0):
         SELECT {name} AS name, (week - DATE '2023-01-01') // 7 AS week_no, avg(score) AS score
         FROM features WHERE score IS NOT NULL AND name IS NOT NULL GROUP BY 1, 2
         QUALIFY count(*) OVER (PARTITION BY name) > {min_weeks}"""
-    known = {key: {row["week_no"]: row["score"] for row in rows} for key, rows in grouped(run_sql(data_dir, sql), "name").items()}
+    scored = grouped(run_sql(data_dir, sql), "name")
+    known = {key: {row["week_no"]: row["score"] for row in rows} for key, rows in scored.items()}
     return forecast(fit_series(series_of(spark, {key: map(weeks.get, range(200)) for key, weeks in known.items()})))
 
 

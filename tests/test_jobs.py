@@ -5,6 +5,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests.support import assert_same_rows, keyed, panel_of, records, run_sql, sunday, values, weeks_of
 from tidemark.jobs import analysis, dashboards, ingest, names, refresh, tables, training
@@ -67,10 +68,17 @@ def test_the_feature_table_has_a_folder_per_week_sorted_by_term_and_market(works
         stored = tables.build_feature_table(workspace, source)
     assert_same_rows(stored, enrich(panel))
     files = sorted(Path(workspace.table(names.FEATURES).location().path).glob("*/*.parquet"))
-    assert [file.parent.name for file in files] == [f"week={sunday(i)}" for i in range(10)]
-    for file in files:
-        keys = values(pq.ParquetFile(file).read(), "term", "dma_name")
-        assert keys == sorted(keys)
+    assert {file.parent.name for file in files} == {f"week={sunday(i)}" for i in range(10)}
+    keys = [(file.parent, *key) for file in files for key in values(pq.ParquetFile(file).read(), "term", "dma_name")]
+    assert keys == sorted(keys)
+
+
+def test_the_source_can_be_a_catalog_table_with_other_types_but_not_one_with_missing_columns(workspace, panel):
+    panel.selectExpr("int(score) AS score", "string(week) AS week", "* EXCEPT (score, week)").createTempView("loose")
+    assert_same_rows(tables.build_feature_table(workspace, "table:loose"), enrich(panel))
+    panel.drop("score").createTempView("unscored")
+    with pytest.raises(AnalysisException, match="score"):
+        tables.build_feature_table(workspace, "table:unscored")
 
 
 def test_an_existing_anomaly_table_is_left_untouched(workspace, features):
@@ -80,7 +88,8 @@ def test_an_existing_anomaly_table_is_left_untouched(workspace, features):
 
 
 def test_the_report_table_holds_only_the_last_report(workspace, features):
-    assert "4 terms in 9 markets" in tables.write_weekly_report(workspace, features, sunday(9)).first().generated_insight
+    report = tables.write_weekly_report(workspace, features, sunday(9))
+    assert "4 terms in 9 markets" in report.first().generated_insight
     assert values(tables.write_weekly_report(workspace, features, sunday(60))) == [
         (sunday(60), "WEEKLY", 0, 0, None, None)
     ]
@@ -93,13 +102,13 @@ def test_model_health_waits_for_the_model(workspace, features):
 
     aics = values(training.retrain_models(workspace, features), "aic")
     metrics = keyed(tables.write_model_health_metrics(workspace, features, sunday(9)), "metric_name")
-    assert len(metrics) == 5
-    assert (metrics["MODEL_AIC"]["metric_value"], metrics["MODEL_AIC"]["status"]) == (pytest.approx(np.mean(aics)), "OPTIMAL")
+    assert len(metrics) == 5 and metrics["MODEL_AIC"]["status"] == "OPTIMAL"
+    assert metrics["MODEL_AIC"]["metric_value"] == pytest.approx(np.mean(aics))
 
 
-@pytest.mark.parametrize(("basket", "chosen"), [(["a", "o'clock"], ["a"]), (["o'clock"], list("bcd")), ([], list("bcd"))])
+@pytest.mark.parametrize(("basket", "chosen"), [(["a", "o'clock"], "a"), (["o'clock"], "bcd"), ([], "bcd")])
 def test_the_basket_model_falls_back_to_the_most_frequent_terms(workspace, features, basket, chosen):
-    assert sorted(values(training.train_basket_model(workspace, features, basket), "term")) == chosen
+    assert sorted(values(training.train_basket_model(workspace, features, basket), "term")) == list(chosen)
 
 
 def test_a_failed_basket_model_becomes_a_single_series(workspace, features, first_fit_fails):
@@ -121,7 +130,11 @@ def test_a_failed_production_model_becomes_a_short_one_of_the_basket(workspace,
 
 
 def test_tuning_leaves_out_a_failing_configuration_and_forecasts_twelve_weeks(workspace, features):
-    configs = [ModelConfig("broken", **UNTRAINABLE), ModelConfig("short", horizon=2), ModelConfig("bad", order=(0, 2, 0))]
+    configs = [
+        ModelConfig("broken", **UNTRAINABLE),
+        ModelConfig("short", horizon=2),
+        ModelConfig("bad", order=(0, 2, 0)),
+    ]
     result = training.tune_and_forecast(workspace, features, configs)
     assert sorted(values(result, "term", "model_name")) == [(term, "short") for term in "acd" for _ in range(12)]
     assert result.first().avg_aic == pytest.approx(np.mean(values(workspace.model("short").read(), "aic")))
@@ -141,7 +154,8 @@ def test_a_failed_retraining_stays_open_and_the_next_closes_only_itself(spark, w
         training.retrain_models(workspace, features, replace(training.SIMPLE, **UNTRAINABLE))
     training.retrain_models(workspace, features)
     entries = records(log.read().orderBy("start_time"))
-    assert [(row["status"], row["end_time"] is None) for row in entries] == [("STARTED", True)] * 2 + [("COMPLETED", False)]
+    assert [row["status"] for row in entries] == ["STARTED", "STARTED", "COMPLETED"]
+    assert [row["end_time"] is None for row in entries] == [True, True, False]
 
 
 def test_only_changed_terms_are_refitted(spark, workspace, panel, features):
@@ -236,7 +250,8 @@ def test_merging_twice_changes_no_value_and_quarantines_nothing_twice(spark, wor
 
 def test_refreshes_report_what_they_stored(spark, odd_dir):
     counts = "count(*), count(DISTINCT term), count(*) FILTER (abs(z) > 2), (SELECT count(*) FROM run_log)"
-    [(rows, terms, anomalies, logged)] = values(run_sql(odd_dir, f"WITH {REFRESHED_FEATURES_CTE} SELECT {counts} FROM features"))
+    sql = f"WITH {REFRESHED_FEATURES_CTE} SELECT {counts} FROM features"
+    [(rows, terms, anomalies, logged)] = values(run_sql(odd_dir, sql))
     full = refresh_queries.refresh_full(spark, odd_dir).orderBy("step_no")
     assert values(full, "row_count") == [None, rows, terms, anomalies, None] and all(values(full, "message"))
     basic = refresh_queries.refresh_basic(spark, odd_dir).orderBy("step_no")
@@ -250,7 +265,8 @@ def test_jobs_on_a_few_terms_store_the_same_fits_as_training_all(spark, odd_dir)
 
     basket = keyed(model_queries.train_basket_model(spark, odd_dir), "term")
     assert basket == {term: fits[term] for term in model_queries.BASKET}
-    calls = [(no, term, action, 12, *fitted[term]) for no, action in ((1, "CREATED"), (2, "REUSED")) for term in frequent]
+    actions = {1: "CREATED", 2: "REUSED"}
+    calls = [(number, term, action, 12, *fitted[term]) for number, action in actions.items() for term in frequent]
     assert_same_rows(model_queries.ensure_production_model(spark, odd_dir), calls)
     retrained = [(term, rows, *fitted[term], "COMPLETED", 141) for term, rows in frequent.items()]
     assert_same_rows(model_queries.retrain_models(spark, odd_dir), retrained)

@@ -4,11 +4,11 @@ import re
 
 import pytest
 
-from tests.support import assert_same_rows, panel_of, plan_of, sunday, weeks_of
+from tests.support import assert_same_rows, grouped, panel_of, plan_of, sunday, values, weeks_of
 from tidemark.jobs import tables
 from tidemark.operators.features import trailing_days
 from tidemark.plans.joins import BROADCAST_SETTING, Lookup
-from tidemark.plans.layout import COPIES_PER_CHUNK, repeat_rows
+from tidemark.plans.layout import COPIES_PER_CHUNK, clustered, repeat_rows, sort_evenly
 from tidemark.queries import anomalies, baskets, forecasts, growth, models, monitoring, rankings
 
 
@@ -45,6 +45,14 @@ def test_a_lookup_is_broadcast_only_within_the_budget_and_a_hot_key_is_never_gat
     assert largest_task(joined) < 4000
 
 
+def test_sorting_and_clustering_split_a_hot_key(skewed, setting):
+    rows, _ = skewed
+    setting("spark.sql.adaptive.enabled", "false")
+    for arranged in (sort_evenly(rows, "key"), clustered(rows, [], ["key"])):
+        assert values(arranged, "key") == values(rows.orderBy("key"), "key")
+        assert max(map(len, grouped(arranged.selectExpr("spark_partition_id() AS task"), "task").values())) < 6000
+
+
 def test_the_copies_of_one_row_are_made_by_many_tasks(spark):
     rows = repeat_rows(spark.range(1).selectExpr("id", f"{40 * COPIES_PER_CHUNK}L AS copies"), "copies")
     assert rows.count() == 40 * COPIES_PER_CHUNK and largest_task(rows) <= 12 * COPIES_PER_CHUNK
@@ -68,7 +76,8 @@ def test_basket_filters_and_column_lists_reach_the_scan(spark, small_dir, capsys
 
 def test_trailing_windows_skip_the_other_weeks_of_the_feature_table(spark, workspace, capsys):
     stored = tables.store_features(workspace, panel_of(spark, weeks_of("a", [1, 2, 3])), sunday(0))
-    assert re.search(r"PartitionFilters: .*week#\d+ >= 2023-01-08", plan_of(trailing_days(stored, sunday(2), 7), capsys))
+    plan = plan_of(trailing_days(stored, sunday(2), 7), capsys)
+    assert re.search(r"PartitionFilters: .*week#\d+ >= 2023-01-08", plan)
 
 
 @pytest.mark.parametrize("query", [growth.recent_mean, rankings.market_top_terms], ids=lambda query: query.__name__)
@@ -78,7 +87,13 @@ def test_the_first_rows_per_group_are_picked_before_and_after_the_shuffle(spark,
 
 @pytest.mark.parametrize(
     ("query", "stages"),
-    [(models.best_model, 1), (forecasts.forecast_terms, 0), (forecasts.drift_forecast, 0), (models.decompose_series, 0)],
+    [
+        (models.best_model, 1),
+        (forecasts.forecast_outlook, 1),
+        (forecasts.forecast_terms, 0),
+        (forecasts.drift_forecast, 0),
+        (models.decompose_series, 0),
+    ],
 )
 def test_python_runs_only_to_fit_and_then_once(spark, small_dir, capsys, query, stages):
     found = operators(query(spark, small_dir), capsys)

@@ -68,7 +68,7 @@ def test_a_view_follows_its_table(spark, workspace):
     table.replace(spark.range(3))
     workspace.publish_view("number_count", table, lambda rows: rows.selectExpr("count(*) AS n"))
     table.replace(spark.range(5))
-    table.append(spark.range(1))
+    Workspace(spark, workspace.root).table("numbers").append(spark.range(1))
     assert values(spark.sql("SELECT n FROM number_count"), "n") == [6]
     assert Workspace(spark, workspace.root).objects() == [("TABLE", "numbers"), ("VIEW", "number_count")]
 

@@ -1,9 +1,10 @@
-"""Helpers for naming expressions."""
+"""Helpers for naming, typing and bundling expressions."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 
 def named(**expressions: str) -> list[Column]:
@@ -11,6 +12,11 @@ def named(**expressions: str) -> list[Column]:
     return [F.expr(f"{expression} AS `{name}`") for name, expression in expressions.items()]
 
 
+def cast(value: str, kind: DataType) -> str:
+    """``value`` converted to a type."""
+    return f"CAST({value} AS {kind.simpleString()})"
+
+
 def struct_of(**fields: str) -> str:
     """A struct with one field per keyword."""
     return "named_struct({})".format(", ".join(f"'{name}', {value}" for name, value in fields.items()))

@@ -66,11 +66,12 @@ def add_delivery_to_features(workspace: Workspace, source: str, delivery_id: str
 
     sums_are_current = stored_sums.exists() and stored_sums.properties()["deliveries"] == applied
     before = stored_sums.read() if sums_are_current else checkpoint(term_sums(history))
-    stored_sums.replace(merge_term_sums(before, term_sums(delivery)), properties={"deliveries": [*applied, delivery_id]})
+    included = [*applied, delivery_id]
+    stored_sums.replace(merge_term_sums(before, term_sums(delivery)), properties={"deliveries": included})
     stats = eligible_terms(stored_sums.read())
 
     rows = [table.read().select(*PANEL_COLUMNS), delivery]
     entering = Lookup(stats.join(eligible_terms(before), "term", "left_anti").select("term"), ["term"])
     if not entering.is_empty:
         rows.append(entering.join(history, "left_semi"))
-    return store_features(workspace, feature_rows(stack(rows), stats, min_week), min_week, [*applied, delivery_id])
+    return store_features(workspace, feature_rows(stack(rows), stats, min_week), min_week, included)

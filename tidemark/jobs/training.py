@@ -20,8 +20,9 @@ from tidemark.operators.logs import close_latest_run
 from tidemark.operators.models import GRID, ModelConfig
 from tidemark.operators.rankings import distinct_terms, forecast_candidates, frequent_terms
 from tidemark.operators.series import single_series
+from tidemark.operators.totals import POOLED_ROWS
 from tidemark.plans.concurrency import attempt_all
-from tidemark.plans.lineage import checkpoint
+from tidemark.plans.lineage import checkpoint, checkpoint_and_measure
 from tidemark.sources import schemas
 from tidemark.sources.workspace import Workspace
 
@@ -49,6 +50,12 @@ def train_model(workspace: Workspace, series: DataFrame, config: ModelConfig) ->
     return _store_model(workspace, config.name, models.fit_series(series, config))
 
 
+def train_frequent_terms(workspace: Workspace, features: FeatureSet, config: ModelConfig = SIMPLE) -> DataFrame:
+    """Store a model of the terms with most feature rows."""
+    subjects = term_list(frequent_terms(features.terms(), SUBJECTS))
+    return train_model(workspace, features.of_terms(subjects).series(), config)
+
+
 def train_overall_model(
     workspace: Workspace, features: FeatureSet, config: ModelConfig = SIMPLE, max_jump: float = 10
 ) -> DataFrame:
@@ -112,9 +119,10 @@ def ensure_production_model(workspace: Workspace, features: FeatureSet, fallback
     if workspace.model(PRODUCTION.name).exists():
         return "REUSED"
     try:
-        subjects = frequent_terms(features.terms(), SUBJECTS).collect()
-        logger.info("training %s on %d feature rows", PRODUCTION.name, sum(row.row_count for row in subjects))
-        train_model(workspace, features.of_terms([row.term for row in subjects]).series(), PRODUCTION)
+        terms, counted = checkpoint_and_measure(features.terms().select("term", "row_count"), rows=POOLED_ROWS)
+        logger.info("%d feature rows are available for %s", counted["rows"], PRODUCTION.name)
+        subjects = term_list(frequent_terms(terms, SUBJECTS)) if counted["rows"] else []
+        train_model(workspace, features.of_terms(subjects).series(), PRODUCTION)
     except Exception:
         logger.exception("training %s failed; falling back to %s", PRODUCTION.name, list(fallback_basket))
         fallback = replace(PRODUCTION, horizon=FALLBACK_HORIZON)
@@ -138,9 +146,8 @@ def retrain_models(workspace: Workspace, features: FeatureSet, config: ModelConf
     entry = named(procedure_name=f"'{names.RETRAINING}'", status="'STARTED'", message="'retraining started'")
     log.append(log.read().filter(F.col("procedure_name") == names.RETRAINING).agg(start.alias("start_time"), *entry))
 
-    subjects = term_list(frequent_terms(features.terms(), SUBJECTS))
-    model = train_model(workspace, features.of_terms(subjects).series(), config)
-    complete_latest_run(workspace, names.RETRAINING, datetime.now(UTC), f"refitted {len(subjects)} terms")
+    model = train_frequent_terms(workspace, features, config)
+    complete_latest_run(workspace, names.RETRAINING, datetime.now(UTC), f"replaced {config.name}")
     return model
 
 

@@ -13,6 +13,7 @@ from tidemark.functions.statistics import stddev_from_sums, z_score
 from tidemark.operators import features as feature_ops
 from tidemark.operators.features import ANALYSIS_START, ELIGIBLE, OUTLIER_DEVIATIONS, Eligibility
 from tidemark.operators.rankings import top
+from tidemark.operators.totals import POOLED_MEAN, POOLED_ROWS, totals
 from tidemark.plans.joins import Lookup
 
 Z_SCORE = z_score("score", "avg_score", "score_stddev")
@@ -104,6 +105,14 @@ def anomaly_changes(
     )
 
 
+def _clipping_state(bins: str, passes: str) -> str:
+    """The count, mean and deviation of the scores in the histogram ``bins``, kept beside the histogram."""
+    moments = {"n": "bin.copies", "total": "bin.copies * bin.score", "squares": "bin.copies * bin.score * bin.score"}
+    sums = struct_of(**{name: array_sum(f"transform({bins}, bin -> {value})") for name, value in moments.items()})
+    mean, stddev = "try_divide(sums.total, sums.n)", stddev_from_sums("sums.n", "sums.total", "sums.squares")
+    return let("sums", sums, struct_of(bins=bins, passes=passes, n="sums.n", mean=mean, stddev=stddev))
+
+
 def clipped_term_baselines(panel: DataFrame, deviations: float = 3, rule: Eligibility = ELIGIBLE) -> DataFrame:
     """Each eligible term's mean and deviation after dropping far-off scores, pass after pass, until none is left.
 
@@ -111,32 +120,29 @@ def clipped_term_baselines(panel: DataFrame, deviations: float = 3, rule: Eligib
     that changes anything drops a whole bin, so as many passes as there are bins always reach the end.
     """
     histograms = (
-        panel.filter("term IS NOT NULL")
-        .groupBy("term", "score")
-        .agg(*named(copies="count(*)", scored="count(score)"))
+        totals(panel.filter("term IS NOT NULL"), "score")
+        .selectExpr("*", "struct(double(score) AS score, row_count AS copies) AS bin")
         .groupBy("term")
         .agg(
             *named(
-                n_scores="sum(scored)",
-                is_eligible=rule.test("sum(copies)", "try_divide(sum(double(score) * copies), sum(scored))"),
-                bins="sort_array(collect_list(struct(double(score) AS score, copies)) FILTER (WHERE scored > 0))",
+                n_scores="sum(scored_rows)",
+                is_eligible=rule.test(POOLED_ROWS, POOLED_MEAN),
+                bins="sort_array(collect_list(bin) FILTER (WHERE scored_rows > 0))",
             )
         )
         .filter("is_eligible")
     )
-
-    def summary(bins: str, passes: str) -> str:
-        moments = {"n": "bin.copies", "total": "bin.copies * bin.score", "squares": "bin.copies * pow(bin.score, 2)"}
-        sums = struct_of(**{name: array_sum(f"transform({bins}, bin -> {value})") for name, value in moments.items()})
-        stddev = stddev_from_sums("sums.n", "sums.total", "sums.squares")
-        mean = "try_divide(sums.total, sums.n)"
-        return let("sums", sums, struct_of(bins=bins, passes=passes, n="sums.n", mean=mean, stddev=stddev))
-
     far = f"coalesce(abs({z_score('bin.score', 'state.mean', 'state.stddev')}) > {deviations}, false)"
-    clip = let("near", f"filter(state.bins, bin -> NOT {far})", summary("near", "state.passes + 1"))
-    step = f"(state, unused) -> IF(exists(state.bins, bin -> {far}), {clip}, state)"
-    return histograms.selectExpr("term", "n_scores", f"aggregate(bins, {summary('bins', '0L')}, {step}) AS kept").select(
+    advanced = f"IF(size(near) = size(state.bins), state, {_clipping_state('near', 'state.passes + 1')})"
+    clip = let("near", f"filter(state.bins, bin -> NOT {far})", advanced)
+    # Once a pass drops nothing, the count of passes falls behind the turn and the remaining turns are skipped.
+    turn = f"(state, turn) -> IF(state.passes < turn, state, {clip})"
+    kept = f"aggregate(sequence(0, size(bins)), {_clipping_state('bins', '0L')}, {turn})"
+    return histograms.selectExpr("term", "n_scores", f"{kept} AS kept").selectExpr(
         "term",
         "n_scores",
-        *named(n_kept="bigint(kept.n)", rounds="kept.passes", avg_score="kept.mean", score_stddev="kept.stddev"),
+        "bigint(kept.n) AS n_kept",
+        "kept.passes AS rounds",
+        "kept.mean AS avg_score",
+        "kept.stddev AS score_stddev",
     )

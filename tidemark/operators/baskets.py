@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.columns import named
 from tidemark.operators.rankings import frequent_terms
 from tidemark.plans.joins import Lookup
+from tidemark.plans.layout import sort_evenly
 from tidemark.plans.lineage import checkpoint
 
 
@@ -26,7 +27,7 @@ def keep_market(rows: DataFrame, market: str) -> DataFrame:
 
 def term_history(features: DataFrame, terms: Sequence[str]) -> DataFrame:
     """Every observation of the given terms, in time order."""
-    return keep_terms(features, terms).select("timestamp", "score", "term").orderBy("timestamp", "term", "score")
+    return sort_evenly(keep_terms(features, terms).select("timestamp", "score", "term"), "timestamp", "term", "score")
 
 
 def column_name(term: str) -> str:

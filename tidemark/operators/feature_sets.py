@@ -23,7 +23,7 @@ class FeatureSet:
 
     @property
     def unscreened_rows(self) -> DataFrame:
-        """The score columns of the rows, possibly with ineligible terms among them, for joins that pick terms anyway."""
+        """The rows' panel columns, perhaps with ineligible terms among them, for joins that pick terms anyway."""
         return self.rows
 
     def totals(self, *columns: str, **derived: str) -> DataFrame:

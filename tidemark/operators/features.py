@@ -24,7 +24,7 @@ OUTLIER_DEVIATIONS = 2
 
 @dataclass(frozen=True)
 class Eligibility:
-    """A term is analysed if, over its whole history, it has more than ``min_rows`` rows and a mean above ``min_avg``."""
+    """A term is analysed if its whole history has more than ``min_rows`` rows and a mean above ``min_avg``."""
 
     min_rows: int = 52
     min_avg: float = 10
@@ -108,7 +108,7 @@ def flag_outliers(rows: DataFrame, deviations: float = OUTLIER_DEVIATIONS) -> Da
 
 
 def feature_rows(rows: DataFrame, stats: DataFrame, min_week: date = ANALYSIS_START) -> DataFrame:
-    """Panel rows as feature rows, judged by the given term statistics."""
+    """Panel rows as feature rows, measured against the given term statistics."""
     recent = since_week(rows, min_week).select(*PANEL_COLUMNS)
     return (
         attach_term_stats(recent, stats)

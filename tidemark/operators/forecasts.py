@@ -12,8 +12,8 @@ from tidemark.functions import labels
 from tidemark.functions.arrays import EMPTY, array_sum, dot, let, recurrence
 from tidemark.functions.columns import named
 from tidemark.functions.dates import add_weeks, date_literal, midnight_utc, utc_date, weeks_between
+from tidemark.operators.feature_sets import FeatureSet
 from tidemark.operators.models import GRID_NAMES, ModelConfig, fit_series, per_model
-from tidemark.operators.totals import totals
 from tidemark.plans.joins import Lookup
 from tidemark.plans.rows import stack
 
@@ -23,13 +23,18 @@ FORECAST_WEEK = utc_date("forecast_timestamp")
 
 
 def forecast(
-    model: DataFrame, horizon: int | None = None, confidence: float = 0.95, keep: Sequence[str] = ("term",)
+    model: DataFrame,
+    horizon: int | None = None,
+    confidence: float = 0.95,
+    keep: Sequence[str] = ("term",),
+    estimation_error: bool = True,
 ) -> DataFrame:
     """A value and an interval for each fitted series and each of the next weeks, beside the ``keep`` columns.
 
     Nothing is refitted and no Python runs: the stored coefficients are unrolled with array functions. The error
     variance at step h is the residual variance times the sum of the first h squared impulse responses.
-    ``horizon`` defaults to the model's own.
+    ``estimation_error`` raises it by the share ``h / n_obs``, which is exact for an estimated drift and a rule of
+    thumb for other parameters. ``horizon`` defaults to the model's own.
     """
     if horizon is not None and horizon < 1:
         raise ValueError("the horizon must be at least one week")
@@ -44,7 +49,8 @@ def forecast(
     weeks = let("weights", weights, f"zip_with({path}, {spread}, (change, spread) -> struct(change, spread))")
 
     value = "last_value + ahead.change + IF(size(season) = 0, 0D, season[i % size(season)])"
-    margin = f"{NormalDist().inv_cdf(0.5 + confidence / 2)!r}D * sqrt(variance * ahead.spread)"
+    error_variance = "variance * ahead.spread" + (" * (1 + (i + 1) / n_obs)" if estimation_error else "")
+    margin = f"{NormalDist().inv_cdf(0.5 + confidence / 2)!r}D * sqrt({error_variance})"
     return (
         model.filter("error IS NULL")
         .selectExpr("*", f"posexplode({weeks}) AS (i, ahead)")
@@ -100,12 +106,11 @@ def history_with_forecast(features: DataFrame, forecasts: DataFrame) -> DataFram
     return stack([history, ahead])
 
 
-def latest_actuals(rows: DataFrame, terms: DataFrame | None = None) -> DataFrame:
-    """Every observation of each term's last week. Given the ``terms`` totals, ``rows`` may hold other terms too."""
-    terms = totals(rows) if terms is None else terms
+def latest_actuals(features: FeatureSet) -> DataFrame:
+    """Every observation of each term's last week, scored or not."""
     return (
-        Lookup(terms.select("term", "last_week", "row_count"), ["term"], weight="row_count")
-        .join(rows)
+        Lookup(features.terms().select("term", "last_week", "row_count"), ["term"], weight="row_count")
+        .join(features.unscreened_rows)
         .filter("week = last_week")
         .selectExpr("term", f"{midnight_utc('week')} AS timestamp", "score AS actual_score")
     )
@@ -113,8 +118,8 @@ def latest_actuals(rows: DataFrame, terms: DataFrame | None = None) -> DataFrame
 
 def _with_errors(compared: DataFrame) -> DataFrame:
     miss = "abs(actual_score - forecast_value)"
-    errors = named(abs_error=miss, squared_error=f"{miss} * {miss}", abs_percent_error=f"try_divide({miss}, actual_score)")
-    return compared.select("*", *errors)
+    share = f"try_divide({miss}, actual_score)"
+    return compared.select("*", *named(abs_error=miss, squared_error=f"{miss} * {miss}", abs_percent_error=share))
 
 
 def forecast_errors(actuals: DataFrame, model: DataFrame) -> DataFrame:

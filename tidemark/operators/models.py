@@ -218,7 +218,9 @@ def per_model(rows: DataFrame, names: Sequence[str], **aggregates: str) -> DataF
 
 def best_model(diagnostics: DataFrame, names: Sequence[str] = GRID_NAMES) -> DataFrame:
     """The named configurations by mean AIC. The lowest is best; ties and missing means go by name."""
-    compared = per_model(diagnostics, names, n_terms="count(n_obs)", avg_aic="double(avg(CAST(aic AS DECIMAL(24, 12))))")
+    # Decimal sums do not depend on the order of the rows, so configurations with the same fits tie exactly.
+    mean_aic = "double(avg(CAST(aic AS DECIMAL(24, 12))))"
+    compared = per_model(diagnostics, names, n_terms="count(n_obs)", avg_aic=mean_aic)
     ranked = "sort_array(collect_list(struct(avg_aic IS NULL AS unknown, avg_aic, model_name, n_terms)))"
     return (
         compared.agg(*named(ranked=ranked))

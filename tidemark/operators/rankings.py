@@ -40,7 +40,7 @@ def keep_frequent_terms(features: DataFrame, k: int = 3) -> DataFrame:
     return features.join(F.broadcast(frequent_terms(totals(features), k)), "term", "left_semi")
 
 
-def keep_first_terms(features: DataFrame, k: int) -> DataFrame:
+def keep_any_terms(features: DataFrame, k: int) -> DataFrame:
     """The rows of ``k`` terms where any will do. Taking the first in code point order makes it repeatable."""
     return features.join(F.broadcast(distinct_terms(totals(features), k)), "term", "left_semi")
 

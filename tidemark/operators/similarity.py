@@ -68,7 +68,8 @@ def _tiles(hashed: DataFrame, block_rows: int) -> DataFrame:
 
 
 def _first_per_shape(rows: DataFrame, k: int, order: str) -> DataFrame:
-    return rows.selectExpr("*", f"row_number() OVER (PARTITION BY shape ORDER BY {order}) place").filter(f"place <= {k}")
+    place = f"row_number() OVER (PARTITION BY shape ORDER BY {order}) AS place"
+    return rows.selectExpr("*", place).filter(f"place <= {k}")
 
 
 def related_terms(

@@ -13,12 +13,25 @@ PARALLEL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k
 
 COPIES_PER_CHUNK = 10_000
 
+# As a last sort key this splits a run of equal rows by the task that read them, which a retried task repeats.
+_ORIGIN = "spark_partition_id() AS origin"
+
+
+def sort_evenly(rows: DataFrame, *columns: str) -> DataFrame:
+    """``orderBy`` for rows that may tie in huge numbers, which would otherwise all be sorted by one task."""
+    return rows.selectExpr("*", _ORIGIN).orderBy(*columns, "origin").drop("origin")
+
 
 def clustered(rows: DataFrame, partition_by: Sequence[str], cluster_by: Sequence[str] = ()) -> DataFrame:
-    """Arrange rows for writing: few files per partition, an oversized partition split, each file sorted."""
-    if partition_by:
-        rows = rows.hint("rebalance", *partition_by)
-    return rows.sortWithinPartitions(*partition_by, *cluster_by) if cluster_by else rows
+    """Arrange rows for writing, with few files per partition and an oversized partition split among tasks.
+
+    With ``cluster_by``, each file holds a narrow, sorted range of those columns, so filters on them skip files.
+    """
+    if not cluster_by:
+        return rows.hint("rebalance", *partition_by) if partition_by else rows
+    order = (*partition_by, *cluster_by)
+    ranges = rows.selectExpr("*", _ORIGIN).repartitionByRange(*order, "origin")
+    return ranges.drop("origin").sortWithinPartitions(*order)
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

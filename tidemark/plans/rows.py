@@ -1,4 +1,4 @@
-"""Small frames made on the driver, such as log entries and job summaries, and unions of frames."""
+"""Small frames of given values, such as log entries and job summaries, and unions of frames."""
 
 from __future__ import annotations
 

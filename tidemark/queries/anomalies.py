@@ -104,7 +104,8 @@ def clipped_term_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CLIPPED_TERM_BASELINES_SQL = f"""WITH RECURSIVE {FEATURES_CTE},
 passes (term, pass, score, kept_before) AS (
-    SELECT term, CAST(0 AS BIGINT), score, CAST(NULL AS BIGINT) FROM panel JOIN stats USING (term) WHERE score IS NOT NULL
+    SELECT term, CAST(0 AS BIGINT), score, CAST(NULL AS BIGINT)
+    FROM panel JOIN stats USING (term) WHERE score IS NOT NULL
     UNION ALL
     SELECT term, pass + 1, score, kept FROM (
         SELECT *, count(*) OVER own AS kept,

@@ -23,10 +23,6 @@ def _term_forecasts(source: FeatureSet) -> DataFrame:
     return forecast(fit_series(source.series()), HORIZON)
 
 
-def _actuals(source: FeatureSet) -> DataFrame:
-    return forecasts.latest_actuals(source.unscreened_rows, source.terms())
-
-
 def forecast_terms(spark: SparkSession, data_dir: str, horizon: int = HORIZON) -> DataFrame:
     """Store a model for every term and forecast from it, with 95% bounds."""
     term_series = features(spark, data_dir).series()
@@ -49,7 +45,7 @@ def forecast_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def drift_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every term forecast as a random walk with drift, the baseline that the automatic models have to beat."""
     model = fit_drift(features(spark, data_dir).series()).selectExpr("*", "mean AS drift")
-    return forecast(model, HORIZON, keep=("term", "drift", "variance")).select(
+    return forecast(model, HORIZON, keep=("term", "drift", "variance"), estimation_error=False).select(
         "term", "forecast_timestamp", "drift", "variance", *FORECAST_VALUES
     )
 
@@ -98,7 +94,7 @@ def history_with_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every observation of each term's last week, against which forecasts are checked."""
-    return _actuals(features(spark, data_dir))
+    return forecasts.latest_actuals(features(spark, data_dir))
 
 
 LATEST_ACTUALS_SQL = f"""WITH {FEATURES_CTE}
@@ -109,13 +105,13 @@ FROM features QUALIFY week = max(week) OVER (PARTITION BY term)"""
 def forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each term's one-step forecast against every observation of its last week."""
     source = features(spark, data_dir)
-    return forecasts.forecast_errors(_actuals(source), fit_series(source.series()))
+    return forecasts.forecast_errors(forecasts.latest_actuals(source), fit_series(source.series()))
 
 
 def error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """MAE, RMSE and MAPE of each configuration's one-step forecasts against the latest observations."""
     source = features(spark, data_dir)
-    return forecasts.error_metrics(_actuals(source), fit_grid(source.series()))
+    return forecasts.error_metrics(forecasts.latest_actuals(source), fit_grid(source.series()))
 
 
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

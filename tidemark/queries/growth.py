@@ -22,7 +22,7 @@ FROM ({trailing}) GROUP BY term, dma_name HAVING previous_avg_score > 10 AND lat
 
 
 def _observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return growth.recent_observations(features(spark, data_dir).rows, REPORT_DATE)
+    return growth.recent_observations(features(spark, data_dir), REPORT_DATE)
 
 
 def trailing_average(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,8 +76,7 @@ FROM ({MONTHLY_SCORES_SQL}) GROUP BY term, dma_name"""
 
 def term_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten strongest sustained term-market pairs with an interest label, advice and a growth trend."""
-    source = features(spark, data_dir)
-    return growth.term_insights(source.unscreened_rows, source.pairs())
+    return growth.term_insights(features(spark, data_dir))
 
 
 TERM_INSIGHTS_SQL = f"""WITH {FEATURES_CTE},

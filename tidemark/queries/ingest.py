@@ -77,7 +77,8 @@ def load_panel_export(spark: SparkSession, data_dir: str) -> DataFrame:
 CSV_RECORD_PATTERN = "^" + ",".join(['("(?:[^"]|"")*"|[^",]*)'] * 5) + "$"
 EXPORTED_SCORES_SQL = f"""
 WITH records AS (
-    SELECT line_id, unnest(regexp_extract(raw_line, '{CSV_RECORD_PATTERN}', ['dma_name', 'term', 'week', 'rank', 'score']))
+    SELECT line_id,
+           unnest(regexp_extract(raw_line, '{CSV_RECORD_PATTERN}', ['dma_name', 'term', 'week', 'rank', 'score']))
     FROM panel_export WHERE regexp_matches(raw_line, '{CSV_RECORD_PATTERN}')
 ),
 fields AS (

@@ -54,9 +54,9 @@ PROFILE_METRICS_SQL = f"WITH {FEATURES_CTE}," + PROFILE_TEMPLATE.format(day="DAT
 
 
 def model_health_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Retrain the simple model, then rebuild the monitoring table with the data profile and that model's grade."""
+    """Train the simple model, then rebuild the monitoring table with the data profile and that model's grade."""
     workspace, source = Workspace.scratch(spark), features(spark, data_dir)
-    training.retrain_models(workspace, source)
+    training.train_frequent_terms(workspace, source)
     return tables.write_model_health_metrics(workspace, source, REPORT_DATE)
 
 
@@ -122,7 +122,7 @@ def approx_rolling_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each term's median and usual range of scores, as context for judging its anomalies."""
+    """Each term's median and usual range of scores, as context for reading its anomalies."""
     return coverage.score_quantiles(features(spark, data_dir).totals("score"))
 
 

@@ -7,7 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators.feature_sets import PanelFeatureSet
-from tidemark.sources.inputs import read_table, scan_panel, table_path
+from tidemark.sources import schemas
+from tidemark.sources.inputs import read_parquet, read_table, table_path
 from tidemark.sources.workspace import Workspace
 
 REPORT_DATE = date(2025, 9, 28)
@@ -17,7 +18,7 @@ BASKET_MARKET = "Port Averlin QN"
 
 def panel(spark: SparkSession, data_dir: str, name: str = "panel") -> DataFrame:
     """The score columns of the data folder's panel, or of another table like it."""
-    return scan_panel(spark, table_path(data_dir, name))
+    return read_parquet(spark, table_path(data_dir, name), schemas.PANEL)
 
 
 def features(spark: SparkSession, data_dir: str) -> PanelFeatureSet:

@@ -35,7 +35,7 @@ def _updates(data_dir: str) -> str:
 
 
 def stream_load_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the new deliveries exactly once, in three batches with a restart before the last, and total them per week."""
+    """Land the new deliveries exactly once, in three batches with a restart on the way, and total them per week."""
     target = StreamTarget(Workspace.scratch(spark), interval="0 seconds")
     inbox, start = target.workspace.root / "inbox", partial(scores.land_scores, target)
     *earlier, last = week_ranges(read_table(spark, data_dir, "panel_updates"), periods=3)

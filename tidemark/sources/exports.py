@@ -7,9 +7,8 @@ reason, so lines are cut into fields by a pattern, inside the JVM.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tidemark.functions.columns import named
+from tidemark.functions.columns import struct_of
 
 FIELDS = ("dma_name", "term", "week", "rank", "score")
 HEADER = ",".join(FIELDS)
@@ -40,13 +39,15 @@ def _unquoted(field: str) -> str:
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Drop header lines; give the others their five fields as text and a ``reason``, null for a good line."""
-    fields = F.regexp_extract_all(F.expr("concat(raw_line, ',')"), F.lit(_FIELD), 1)
+    by_pattern = f"regexp_extract_all(concat(raw_line, ','), r'{_FIELD}', 1)"
+    fields = f"""IF(contains(raw_line, '"'), {by_pattern}, split(raw_line, ','))"""
+    texts = struct_of(**{name: _unquoted(f"get(fields, {i})") for i, name in enumerate(FIELDS)})
     reason = " ".join(f"WHEN {test} THEN '{name}'" for name, test in _REJECTIONS.items())
+    # Filters are not pushed below generators, so each line is cut and unquoted once and not once per test.
     return (
         lines.filter(f"raw_line IS DISTINCT FROM '{HEADER}'")
-        # Filters are not pushed below a generator, so the pattern runs once per line and not once per test.
-        .withColumn("fields", F.explode(F.array(fields)))
-        .select("*", *named(**{name: _unquoted(f"get(fields, {i})") for i, name in enumerate(FIELDS)}))
+        .selectExpr("*", f"explode(array({fields})) AS fields")
+        .selectExpr("*", f"inline(array({texts}))")
         .selectExpr("* EXCEPT (fields)", f"CASE {reason} END AS reason")
     )
 

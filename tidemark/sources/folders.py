@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A path on the driver's side of Spark: enough to list folders and keep small marker files."""
+    """A path with just enough operations to list folders and keep small marker files."""
 
     def __init__(self, spark: SparkSession, path: object) -> None:
         self.spark = spark

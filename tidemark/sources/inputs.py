@@ -5,10 +5,14 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from tidemark.functions.columns import cast, named
 from tidemark.sources import schemas
 from tidemark.sources.folders import Folder
 
+CATALOG_PREFIX = "table:"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps an input table: one Parquet file, or a folder of them."""
@@ -26,13 +30,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def scan_panel(spark: SparkSession, source: str) -> DataFrame:
-    """The five score columns of the Parquet table at ``source``, with their declared types."""
-    return read_parquet(spark, source, schemas.PANEL)
+    """The five score columns with their declared types. ``source`` is a Parquet path or ``table:NAME``.
+
+    A source that lacks a column is refused, so a wrong path cannot pass for a panel of nulls.
+    """
+    source = str(source)
+    in_catalog = source.startswith(CATALOG_PREFIX)
+    rows = spark.table(source.removeprefix(CATALOG_PREFIX)) if in_catalog else spark.read.parquet(source)
+    declared = StructType.fromDDL(schemas.PANEL)
+    return rows.select(*named(**{field.name: cast(field.name, field.dataType) for field in declared}))
 
 
 def stream_deliveries(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
     """Score deliveries as a stream. ``source`` is a folder in which Parquet files arrive, or a single file."""
-    reader = spark.readStream.schema(schemas.DELIVERY)
+    # By default Spark ignores a file that is moved in with a modification time more than a week old.
+    reader = spark.readStream.schema(schemas.DELIVERY).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if Folder(spark, source).is_file():

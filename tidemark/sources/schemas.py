@@ -1,4 +1,4 @@
-"""The declared schemas of the input tables and logs. Nothing is inferred from files."""
+"""The declared schemas of the input tables and logs."""
 
 PANEL = "dma_name string, term string, week date, rank bigint, score bigint"
 DELIVERY = f"{PANEL}, refresh_date date"

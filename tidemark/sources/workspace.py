@@ -2,7 +2,7 @@
 
 Overwriting a Parquet folder destroys it before the new rows exist. So each replacement goes to a new subfolder
 and counts only once its manifest is written; a job that dies half-way leaves the earlier rows readable.
-A workspace expects one writing job at a time.
+A table expects one writer at a time.
 """
 
 from __future__ import annotations
@@ -10,10 +10,12 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Callable, Mapping, Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tidemark.functions.columns import cast, named
 from tidemark.plans.joins import overlay
 from tidemark.plans.layout import PARALLEL_WRITES, clustered
 from tidemark.session import default_settings, scratch_folder
@@ -22,6 +24,10 @@ from tidemark.sources.folders import Folder
 MANIFEST = "_manifest.json"
 OWN_VERSIONS_KEPT = 3
 
+_NAME = re.compile(r"[A-Za-z0-9][\w-]*")
+# View names belong to a session, so this record does too: each view's source table and its definition.
+_PUBLISHED: WeakKeyDictionary[SparkSession, dict[str, tuple[str, Callable]]] = WeakKeyDictionary()
+
 
 class StoredTable:
     """A Parquet table that can be replaced, also by rows computed from itself, without a gap for readers."""
@@ -29,7 +35,6 @@ class StoredTable:
     def __init__(self, folder: Folder) -> None:
         self.spark = folder.spark
         self.folder = folder
-        self.views: dict[str, Callable[[DataFrame], DataFrame]] = {}
         self._own_versions: list[Folder] = []
 
     def location(self) -> Folder | None:
@@ -94,12 +99,10 @@ class StoredTable:
         stored, given = StructType.fromJson(manifest["schema"]), set(rows.columns)
         if unknown := given - set(stored.names):
             raise ValueError(f"{self.folder} has no columns {sorted(unknown)}")
-        columns = [
-            f"CAST({f'`{field.name}`' if field.name in given else 'NULL'} AS {field.dataType.simpleString()}) "
-            f"AS `{field.name}`"
-            for field in stored
-        ]
-        rows.selectExpr(*columns).write.parquet(version.path, "append", manifest["partition_by"] or None)
+        columns = {
+            field.name: cast(f"`{field.name}`" if field.name in given else "NULL", field.dataType) for field in stored
+        }
+        rows.select(*named(**columns)).write.parquet(version.path, "append", manifest["partition_by"] or None)
         self._changed()
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], keep: str = "true") -> None:
@@ -135,9 +138,11 @@ class StoredTable:
             self._own_versions.pop(0).remove()
 
     def _changed(self) -> None:
-        if self.views:
+        published = dict(_PUBLISHED.get(self.spark, {}))
+        own = {name: define for name, (path, define) in published.items() if path == self.folder.path}
+        if own:
             rows = self.read()
-            for name, define in list(self.views.items()):
+            for name, define in own.items():
                 define(rows).createOrReplaceTempView(name)
 
 
@@ -170,9 +175,7 @@ class Workspace:
     def publish_view(self, name: str, source: StoredTable, define: Callable[[DataFrame], DataFrame]) -> None:
         """Let the session's SQL query ``define(source)`` as ``name``. The view moves on whenever ``source`` does."""
         define(source.read()).createOrReplaceTempView(name)
-        for table in list(self._opened.values()):
-            table.views.pop(name, None)
-        source.views[name] = define
+        _PUBLISHED.setdefault(self.spark, {})[name] = source.folder.path, define
         if not (self.root / "views" / _checked(name)).exists():
             (self.root / "views").write_text(name, source.folder.path)
 
@@ -199,9 +202,6 @@ class Workspace:
         return self._opened.setdefault(location.path, StoredTable(location))
 
 
-_NAME = re.compile(r"[A-Za-z0-9][\w-]*")
-
-
 def _checked(name: str) -> str:
     if not _NAME.fullmatch(name):
         raise ValueError(f"{name!r} is not a valid name: use letters, digits, '_' and '-'")

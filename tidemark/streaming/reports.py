@@ -18,23 +18,27 @@ from tidemark.streaming.sinks import StreamTarget
 
 WEEKLY_FIGURES = "weekly_figures"
 DELIVERY_METRICS = "delivery_metrics"
+BATCHES_PER_COMPACTION = 32
+
+_TALLY = {"rows": "count(*)", "scored": "count(score)", "score_sum": "sum(double(score))"}
+
+
+def _current_tallies(stored: DataFrame) -> DataFrame:
+    """Of the stored versions of each tally, the one from the latest batch."""
+    latest = {column: f"max_by({column}, batch)" for column in _TALLY}
+    return stored.groupBy("period", "kind", "member").agg(*named(**latest, batch="max(batch)"))
 
 
 def _period_figures(tallies: DataFrame) -> DataFrame:
-    """Roll tallies up to periods. A tally only grows, so among its stored versions the largest is the current."""
+    """Roll tallies up to periods. Every row is tallied twice, so sums take the markets' tallies only."""
     markets = "FILTER (WHERE kind = 'market')"
-    return (
-        tallies.groupBy("period", "kind", "member")
-        .agg(*named(rows="max(rows)", scored="max(scored)", score_sum="max_by(score_sum, rows)"))
-        .groupBy("period")
-        .agg(
-            *named(
-                row_count=f"sum(rows) {markets}",
-                total_terms="count(member) FILTER (WHERE kind = 'term')",
-                total_dmas=f"count(member) {markets}",
-                avg_score=f"try_divide(sum(score_sum) {markets}, sum(scored) {markets})",
-                missing_scores=f"sum(rows - scored) {markets}",
-            )
+    return tallies.groupBy("period").agg(
+        *named(
+            row_count=f"sum(rows) {markets}",
+            total_terms="count(member) FILTER (WHERE kind = 'term')",
+            total_dmas=f"count(member) {markets}",
+            avg_score=f"try_divide(sum(score_sum) {markets}, sum(scored) {markets})",
+            missing_scores=f"sum(rows - scored) {markets}",
         )
     )
 
@@ -51,12 +55,12 @@ def _track_periods(
 
     A stream cannot count distinct values, and a set per period would pile a period's terms into one task. So the
     state is a tally per period and term and per period and market. Changed tallies are appended to a side table,
-    from which the periods that a batch touched are counted again.
+    from which the periods that a batch touched are counted again. Now and then that table is compacted.
     """
     tallies = (
         rows.selectExpr(f"{period} AS period", "score", "stack(2, 'term', term, 'market', dma_name) AS (kind, member)")
         .groupBy("period", "kind", "member")
-        .agg(*named(rows="count(*)", scored="count(score)", score_sum="sum(double(score))"))
+        .agg(*named(**_TALLY))
     )
     stored_tallies, table = target.workspace.table(f"{name}_tallies"), target.workspace.table(name)
 
@@ -66,7 +70,9 @@ def _track_periods(
         span = known.filter(f"batch = {batch}").selectExpr("min(period)", "max(period)", "any(period IS NULL)")
         first, last, undated = span.first()
         touched = F.col("period").between(first, last) | (F.col("period").isNull() & F.lit(bool(undated)))
-        table.upsert(present(_period_figures(known.filter(touched))), keys)
+        table.upsert(present(_period_figures(_current_tallies(known.filter(touched)))), keys)
+        if (batch + 1) % BATCHES_PER_COMPACTION == 0:
+            stored_tallies.replace(_current_tallies(known), cluster_by=["period"])
 
     return [target.on_changes(name, tallies, apply)]
 

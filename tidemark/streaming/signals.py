@@ -1,4 +1,4 @@
-"""Streams that judge arriving scores against what is known from history: alerts, growth and forecast breaches."""
+"""Streams that compare arriving scores with what is known from history: alerts, growth and forecast breaches."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from tidemark.functions.columns import named
 from tidemark.functions.dates import week_start
 from tidemark.operators import growth
 from tidemark.operators.anomalies import keep_anomalies
-from tidemark.operators.feature_sets import PanelFeatureSet
+from tidemark.operators.feature_sets import FeatureSet, PanelFeatureSet
 from tidemark.operators.features import attach_term_stats, term_stats
 from tidemark.operators.forecasts import FORECAST_VALUES, FORECAST_WEEK, LOWER, UPPER, forecast
 from tidemark.operators.models import fit_series
@@ -29,7 +29,7 @@ BREACHES = "forecast_breaches"
 def with_term_norms(target: StreamTarget, deliveries: DataFrame, history: DataFrame) -> DataFrame:
     """The arriving rows of the terms that are eligible in ``history``, with those terms' statistics.
 
-    The statistics are stored on first use, so a restarted stream judges by the same ones.
+    The statistics are stored on first use, so a restarted stream uses the same ones.
     """
     norms = target.workspace.table(TERM_NORMS)
     norms.create_if_absent(lambda: term_stats(history))
@@ -52,7 +52,7 @@ def track_trending_terms(
     A late row can change any trailing mean of its pair, so the pairs that a batch touches are worked out again
     from their counted observations, and leave the list if they no longer qualify.
     """
-    counted = growth.recent_observations(with_term_norms(target, deliveries, history), as_of)
+    counted = growth.recent_observations(FeatureSet(with_term_norms(target, deliveries, history)), as_of)
     observations, trending = target.workspace.table(RECENT_OBSERVATIONS), target.workspace.table(TRENDING)
 
     def apply(changes: DataFrame, batch: int) -> None:
