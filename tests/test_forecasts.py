@@ -12,7 +12,7 @@ from tidemark.queries import forecasts as queries
 from tidemark.queries.growth import RECENT_MEAN_SQL
 from tidemark.queries.ingest import FEATURE_TABLE_SQL
 from tidemark.queries.models import WEEKLY_SERIES_SQL
-from tidemark.queries.standard import FEATURES_CTE
+from tidemark.queries.standard import FEATURES_CTE, features
 
 
 def columns_of(rows, *names):
@@ -211,3 +211,23 @@ def test_shocks_are_reported_and_do_not_bend_the_forecast(spark):
     value, lower, upper = columns_of(ahead["shocked"], *FORECAST_VALUES)
     assert set(ahead) == set(shapes) - {"too short"}
     assert value == pytest.approx([50] * 12, abs=1.5) and (upper - lower).max() < 8
+
+
+def test_wandering_interest_is_rarely_taken_for_a_shift(spark):
+    walks = 50 + np.cumsum(np.random.default_rng(3).normal(0, 3, (40, 144)), axis=1)
+    found = shocks.find_shocks(weekly_of(spark, {f"walk {i}": walk for i, walk in enumerate(walks)}))
+    assert found.filter("shift != 0").count() <= 4
+
+
+def test_adjusting_for_shocks_lowers_the_error_on_held_out_weeks(spark, medium_dir):
+    weeks = features(spark, medium_dir).weeks()
+    cutoffs = ", ".join(f"DATE '{sunday(number)}'" for number in (105, 118, 131))
+    trials = weeks.selectExpr("*", f"explode(array({cutoffs})) AS cutoff")
+    trials = trials.selectExpr("term || cutoff AS term", "week", "row_count", "avg_score", "week > cutoff AS held_out")
+
+    def error(rule):
+        ahead = shocks.forecast_shock_adjusted(trials.filter("NOT held_out"), rule=rule)
+        compared = ahead.join(trials.filter("held_out"), ["term", "week"])
+        return compared.selectExpr("avg(abs(avg_score - forecast_value))").first()[0]
+
+    assert error(shocks.ShockRule()) < error(shocks.ShockRule(min_points=1000))

@@ -17,82 +17,87 @@ from tidemark.operators.series import pack_series
 from tidemark.plans.lineage import checkpoint
 from tidemark.plans.rows import stack
 
-# For Gaussian noise, the median absolute change between two weeks is this many deviations.
+# The median size of a Gaussian value, and of the difference between two, in deviations.
+_MEDIAN_SIZE = 0.6745
 _MEDIAN_CHANGE = 0.954
 
+_WHOLE_TERM = "OVER (PARTITION BY term)"
+_SO_FAR = "OVER (PARTITION BY term ORDER BY week)"
+
 
 @dataclass(frozen=True)
 class ShockRule:
-    """What counts as a shock. Deviations are those of the term's week-to-week noise; weeks are scored weeks.
+    """What counts as a shock. Weeks are scored weeks, and no shock is smaller than ``min_points``.
 
-    A spike or dip lies ``spike_deviations`` from the median of the ``near_weeks`` on either side. A shift moves the
-    mean of ``lasting_weeks`` by ``shift_deviations``, and at least the share ``abruptness`` of it shows within
-    ``near_weeks``, which a trend or a season does not do. Neither is ever smaller than ``min_points``.
+    A spike or dip lies ``spike_deviations`` of the term's weekly noise from the median of the ``near_weeks`` on
+    either side. A shift is a move of the mean of ``lasting_weeks`` that passes three tests: it is ``shift_deviations``
+    of the noise; it is ``wander_deviations`` of such moves in this term, as interest also wanders by itself; and
+    the share ``abruptness`` of it shows within ``near_weeks``, which is not so for a trend or a season.
     """
 
-    spike_deviations: float = 4
+    spike_deviations: float = 5
     shift_deviations: float = 3
+    wander_deviations: float = 4
     near_weeks: int = 3
     lasting_weeks: int = 8
     abruptness: float = 0.75
     min_points: float = 5
 
 
-def _over(first: int | str, last: int | str) -> str:
-    def bound(offset: int | str) -> str:
-        return offset if isinstance(offset, str) else f"{abs(offset)} {'PRECEDING' if offset < 0 else 'FOLLOWING'}"
-
-    return f"OVER (PARTITION BY term ORDER BY week ROWS BETWEEN {bound(first)} AND {bound(last)})"
+def _over(first: int, last: int) -> str:
+    """The window of a term's scored weeks from ``first`` to ``last``, counted from the current one."""
+    start, end = (f"{abs(offset)} {'PRECEDING' if offset < 0 else 'FOLLOWING'}" for offset in (first, last))
+    return f"OVER (PARTITION BY term ORDER BY week ROWS BETWEEN {start} AND {end})"
 
 
-def _jump(weeks: int) -> str:
+def _move(weeks: int) -> str:
     """The mean of this and the following weeks less the mean of as many weeks before; null near either end."""
     complete = f"count(*) {_over(-weeks, weeks - 1)} = {2 * weeks}"
     return f"IF({complete}, avg(steady) {_over(0, weeks - 1)} - avg(steady) {_over(-weeks, -1)}, NULL)"
 
 
-def find_shocks(weekly: DataFrame, rule: ShockRule = ShockRule()) -> DataFrame:
-    """Each scored week of ``weekly_means`` with its ``spike`` and ``shift``, zero for none, and its ``adjusted`` score.
-
-    The adjusted history has no spikes, and the weeks before a shift are moved to the level after it.
-    """
-    near, lasting = rule.near_weeks, rule.lasting_weeks
+def _with_spikes(weeks: DataFrame, rule: ShockRule) -> DataFrame:
+    """Add the term's ``noise``, each week's ``spike``, and its ``steady`` score without it."""
+    near = rule.near_weeks
     excess = "(score - (around[(size(around) - 1) DIV 2] + around[size(around) DIV 2]) / 2)"
     is_spike = f"size(around) > {near} AND abs({excess}) > greatest({rule.spike_deviations} * noise, {rule.min_points})"
-    is_shift = (
-        f"abs(lasting) > greatest({rule.shift_deviations} * noise, {rule.min_points}) "
-        f"AND try_divide(sudden, lasting) > {rule.abruptness}"
-    )
-    is_strongest = (
-        f"abs(step) > coalesce(max(abs(step)) {_over(-lasting, -1)}, 0) "
-        f"AND abs(step) >= max(abs(step)) {_over(0, lasting)}"
-    )
     return (
-        weekly.filter("avg_score IS NOT NULL")
-        .selectExpr(
-            "term",
-            "week",
-            "row_count",
-            "avg_score AS score",
-            f"sort_array(collect_list(avg_score) {_over(-near, near)}) AS around",
-            f"abs(avg_score - max(avg_score) {_over(-1, -1)}) AS change",
+        weeks.selectExpr(
+            "*",
+            f"sort_array(collect_list(score) {_over(-near, near)}) AS around",
+            f"abs(score - lag(score) {_SO_FAR}) AS change",
         )
-        .selectExpr("*", f"median(change) OVER (PARTITION BY term) / {_MEDIAN_CHANGE} AS noise")
+        .selectExpr("*", f"median(change) {_WHOLE_TERM} / {_MEDIAN_CHANGE} AS noise")
         .selectExpr("*", f"IF({is_spike}, {excess}, 0D) AS spike")
         .selectExpr("*", "score - spike AS steady")
-        .selectExpr("*", f"{_jump(near)} AS sudden", f"{_jump(lasting)} AS lasting")
+    )
+
+
+def _with_shifts(weeks: DataFrame, rule: ShockRule) -> DataFrame:
+    """Add each week's ``shift``. Several neighbouring weeks pass the tests for one shift; the strongest gets it."""
+    least = f"greatest({rule.shift_deviations} * noise, {rule.wander_deviations} * wander, {rule.min_points})"
+    is_shift = f"abs(lasting) > {least} AND try_divide(sudden, lasting) > {rule.abruptness}"
+    is_strongest = (
+        f"abs(step) > coalesce(max(abs(step)) {_over(-rule.lasting_weeks, -1)}, 0) "
+        f"AND abs(step) >= max(abs(step)) {_over(0, rule.lasting_weeks)}"
+    )
+    return (
+        weeks.selectExpr("*", f"{_move(rule.near_weeks)} AS sudden", f"{_move(rule.lasting_weeks)} AS lasting")
+        .selectExpr("*", f"median(abs(lasting)) {_WHOLE_TERM} / {_MEDIAN_SIZE} AS wander")
         .selectExpr("*", f"IF({is_shift}, (sudden + lasting) / 2, NULL) AS step")
         .selectExpr("*", f"IF({is_strongest}, step, 0D) AS shift")
-        .selectExpr(
-            "term",
-            "week",
-            "row_count",
-            "score",
-            "spike",
-            "shift",
-            f"steady + (sum(shift) {_over('UNBOUNDED PRECEDING', 'UNBOUNDED FOLLOWING')}"
-            f" - sum(shift) {_over('UNBOUNDED PRECEDING', 'CURRENT ROW')}) AS adjusted",
-        )
+    )
+
+
+def find_shocks(weekly: DataFrame, rule: ShockRule = ShockRule()) -> DataFrame:
+    """Each scored week with its ``spike`` and ``shift``, zero for none, and its ``adjusted`` score.
+
+    The adjusted history has no spikes, and the weeks before a shift are moved to the level after it.
+    """
+    scored = weekly.filter("avg_score IS NOT NULL").selectExpr("term", "week", "row_count", "avg_score AS score")
+    later_shifts = f"(sum(shift) {_WHOLE_TERM} - sum(shift) {_SO_FAR})"
+    return _with_shifts(_with_spikes(scored, rule), rule).selectExpr(
+        *scored.columns, "spike", "shift", f"steady + {later_shifts} AS adjusted"
     )
 
 
