@@ -45,6 +45,14 @@ def test_a_lookup_is_broadcast_only_within_the_budget_and_a_hot_key_is_never_gat
     assert largest_task(joined) < 4000
 
 
+def test_a_large_lookup_can_be_joined_back_to_rows_with_a_computed_key(skewed, setting):
+    rows, _ = skewed
+    setting(BROADCAST_SETTING, 2000)
+    setting("spark.sql.adaptive.enabled", "false")
+    rows = rows.selectExpr("bigint(id) AS key")
+    assert Lookup(rows.groupBy("key").count(), ["key"], weight="count").join(rows).count() == 30_000
+
+
 def test_sorting_and_clustering_split_a_hot_key(skewed, setting):
     rows, _ = skewed
     setting("spark.sql.adaptive.enabled", "false")

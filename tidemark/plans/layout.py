@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, GroupedData
 
 from tidemark.functions.columns import named
+from tidemark.session import fixed_partitions
 
 # Writing a partitioned table costs per file as well as per byte, so even a small one should use every core.
 PARALLEL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
@@ -36,9 +37,7 @@ def clustered(rows: DataFrame, partition_by: Sequence[str], cluster_by: Sequence
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Use every core for rows that are small but costly; adaptive execution would merge them into few tasks."""
-    spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(tasks, *keys)
+    return rows.repartition(fixed_partitions(rows.sparkSession), *keys)
 
 
 def group_by_hash(rows: DataFrame, *keys: str) -> GroupedData:

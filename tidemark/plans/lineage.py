@@ -11,7 +11,8 @@ from tidemark.session import shared_folder
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and return them without their lineage."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # Renamed columns count as new ones, so the result can be joined back to the rows that it was computed from.
+    return rows.toDF(*rows.columns).checkpoint()
 
 
 def checkpoint_and_measure(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict]:

@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 from tidemark.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 # No result depends on these; they only make the jobs leaner.
 RECOMMENDED_SETTINGS = {
@@ -32,6 +33,18 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def _on_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
+def fixed_partitions(spark: SparkSession) -> int:
+    """Partitions for a shuffle that Spark will not resize. Its default of 200 is far too many for one machine."""
+    cores = spark.sparkContext.defaultParallelism
+    if spark.conf.get(PARTITIONS_SETTING, None) is None and _on_one_machine(spark):
+        return cores
+    return max(cores, int(spark.conf.get(PARTITIONS_SETTING)))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
@@ -40,7 +53,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not configured and not context.master.startswith("local"):
+        if not configured and not _on_one_machine(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tidemark-"))
     return context.getCheckpointDir()

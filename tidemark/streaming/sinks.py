@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tidemark.plans.layout import PARALLEL_WRITES, clustered
-from tidemark.session import default_settings
+from tidemark.session import PARTITIONS_SETTING, default_settings, fixed_partitions
 from tidemark.sources.workspace import Workspace
 
 
@@ -33,7 +33,9 @@ class StreamTarget:
 
         ``apply`` should read the changes just once, and must give the same result if a batch is run again.
         """
-        return self._writer(name, aggregate).outputMode("update").foreachBatch(apply).start()
+        spark = aggregate.sparkSession
+        with default_settings(spark, {PARTITIONS_SETTING: str(fixed_partitions(spark))}):
+            return self._writer(name, aggregate).outputMode("update").foreachBatch(apply).start()
 
     def upsert(self, name: str, aggregate: DataFrame, keys: Sequence[str]) -> StreamingQuery:
         """Keep a table equal to a streaming aggregate with one row per key."""
