@@ -51,6 +51,7 @@ STATEMENTS = {
     anomalies.anomaly_actions: anomalies.ANOMALY_ACTIONS_SQL,
     anomalies.severity_counts: anomalies.SEVERITY_COUNTS_SQL,
     anomalies.anomaly_weekly_stats: anomalies.ANOMALY_WEEKLY_STATS_SQL,
+    anomalies.anomaly_episodes: anomalies.ANOMALY_EPISODES_SQL,
     anomalies.anomaly_changes: anomalies.ANOMALY_CHANGES_SQL,
     anomalies.clipped_term_baselines: anomalies.CLIPPED_TERM_BASELINES_SQL,
     growth.trailing_average: growth.TRAILING_AVERAGE_SQL,

@@ -26,6 +26,15 @@ def test_repeated_anomalies_each_take_a_place_among_the_most_extreme(spark):
     assert values(anomalies.top_anomalies(found), "score") == [90] * 7 + [75] * 13
 
 
+def test_an_episode_ends_at_a_calm_week_or_a_change_of_direction(spark):
+    episodes = anomalies.anomaly_episodes(anomalies.detect_anomalies(around_fifty(spark, [75, 90, 50, 75, 10])))
+    assert values(episodes.orderBy("first_week").drop("term", "dma_name", "anomalies")) == [
+        ("SPIKE", sunday(0), sunday(1), 2, 4.0, "SEVERE"),
+        ("SPIKE", sunday(3), sunday(3), 1, 2.5, "MODERATE"),
+        ("DROP", sunday(4), sunday(4), 1, 4.0, "SEVERE"),
+    ]
+
+
 def test_a_term_that_becomes_eligible_gains_its_anomalies(spark):
     panel, updates = panel_of(spark, weeks_of("a", [20] * 51 + [90])), panel_of(spark, weeks_of("a", [20], start=52))
     assert values(anomalies.anomaly_changes(panel, updates)) == [("a", "North", sunday(51), 90, "NONE", "SEVERE")]

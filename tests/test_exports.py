@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from tests.support import assert_same_rows, values
 from tidemark.jobs import ingest, names
 from tidemark.plans.rows import literal_rows
+from tidemark.queries.ingest import export_quality
 from tidemark.sources import exports, schemas
 
 REASONS = {
@@ -80,3 +81,9 @@ def test_loading_accounts_for_every_line_and_doubles_nothing(spark, workspace):
         loaded = ingest.load_export(workspace, lines)
     assert sorted(values(loaded, "line_id")) == [1, 2, 4]
     assert_same_rows(workspace.table(names.REJECTED_LINES).read(), [("a.csv", 3, "cut,short", "WRONG_FIELD_COUNT")])
+
+
+def test_the_quality_check_accounts_for_every_line_but_the_header(spark, odd_dir):
+    outcomes = dict(values(export_quality(spark, odd_dir), "outcome", "line_count"))
+    once = ("MISSING_TERM", "SCORE_TOO_HIGH", "BAD_RANK", "WRONG_FIELD_COUNT", "BLANK_LINE")
+    assert outcomes == {"GOOD": 4, "BAD_WEEK": 2, "BAD_QUOTING": 2, **dict.fromkeys(once, 1)}

@@ -66,6 +66,14 @@ def test_a_season_repeats_beyond_a_year_ahead(spark):
     assert values(forecast(model, 70), "forecast_value") == pytest.approx(wave[130:], abs=1)
 
 
+def test_only_seasonal_terms_have_peaks(spark):
+    noise = np.random.default_rng(2).normal(0, 0.2, 120)
+    shapes = {"seasonal": 50 + 10 * np.sin(2 * np.pi * np.arange(120) / 52) + noise, "flat": 50 + noise}
+    peaks = forecasts.seasonal_peaks(fit_series(series_of(spark, {**shapes, "constant": [5] * 120, "none": [None]})))
+    effects = pytest.approx(10, abs=0.2), pytest.approx(-10, abs=0.2)
+    assert values(peaks) == [("seasonal", sunday(169), effects[0], sunday(143), effects[1])]
+
+
 def test_every_series_of_five_weeks_gets_twelve_sound_forecasts(history, ahead):
     assert set(ahead) == {term for term, weeks in history.items() if len(weeks) >= 5}
     plausible = []

@@ -170,6 +170,12 @@ def test_only_changed_terms_are_refitted(spark, workspace, panel, features):
     assert_same_rows(models.evaluate_model(stored), models.evaluate_model(models.fit_series(extended.series())))
 
 
+def test_restated_scores_are_refitted_although_no_row_was_added(workspace, panel, features):
+    training.train_model(workspace, features.series(), training.PRODUCTION)
+    restated = PanelFeatureSet(panel.selectExpr("* EXCEPT (score)", "IF(term = 'c', score - 1, score) AS score"))
+    assert values(training.retrain_changed_terms(workspace, restated).filter("action != 'KEPT'"), "term") == ["c"]
+
+
 def test_the_full_refresh_stops_without_features_and_leaves_what_was_stored(workspace, source):
     assert not refresh.refresh_full(workspace, source).failed
     stored = values(workspace.table(names.FEATURES).read())

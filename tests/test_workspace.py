@@ -73,6 +73,14 @@ def test_a_view_follows_its_table(spark, workspace):
     assert Workspace(spark, workspace.root).objects() == [("TABLE", "numbers"), ("VIEW", "number_count")]
 
 
+def test_a_view_that_no_longer_fits_its_table_is_dropped(spark, workspace):
+    table = workspace.table("numbers")
+    table.replace(spark.range(3))
+    workspace.publish_view("number_ids", table, lambda rows: rows.select("id"))
+    table.replace(spark.range(3).toDF("renamed"))
+    assert not spark.catalog.tableExists("number_ids")
+
+
 def test_missing_tables_and_unsafe_names_are_refused(workspace):
     with pytest.raises(FileNotFoundError):
         workspace.model("absent").read()

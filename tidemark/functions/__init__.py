@@ -1 +1,4 @@
-"""Formulas shared by the operators. Each takes and returns Spark SQL expressions as text."""
+"""Formulas shared by the operators. Each takes and returns Spark SQL expressions as text.
+
+Only column names, numbers, dates and fixed labels go into that text. Terms and markets are passed as literals.
+"""

@@ -65,9 +65,11 @@ def train_overall_model(
     the last week, that week has broken with the history it learned from, and a random walk is stored instead.
     """
     overall = single_series(features.rows)
-    model = train_model(workspace, overall, config)
+    model = checkpoint(models.fit_series(overall, config))
     leaps = forecast(model, 1, keep=["last_value"]).filter(f"abs(forecast_value - last_value) > {max_jump}")
-    return model if leaps.isEmpty() else train_model(workspace, overall, replace(config, order=(0, 1, 0), drift=False))
+    if not leaps.isEmpty():
+        model = models.fit_series(overall, replace(config, order=(0, 1, 0), drift=False))
+    return _store_model(workspace, config.name, model)
 
 
 def train_basket_model(workspace: Workspace, features: FeatureSet, basket: Sequence[str]) -> DataFrame:
@@ -152,7 +154,7 @@ def retrain_models(workspace: Workspace, features: FeatureSet, config: ModelConf
 
 
 def retrain_changed_terms(workspace: Workspace, features: FeatureSet, config: ModelConfig = PRODUCTION) -> DataFrame:
-    """Bring a stored model in line with ``features``, fitting only the terms whose number of rows has changed.
+    """Bring a stored model in line with ``features``, fitting only the terms whose rows or scores have changed.
 
     Returns each term's ``action`` (NEW, REFIT, KEPT or DROPPED), series length, and AIC before and after.
     """
@@ -160,9 +162,9 @@ def retrain_changed_terms(workspace: Workspace, features: FeatureSet, config: Mo
     before = stored.read()
     action = (
         "CASE WHEN rows_before IS NULL THEN 'NEW' WHEN row_count IS NULL THEN 'DROPPED' "
-        "WHEN row_count != rows_before THEN 'REFIT' ELSE 'KEPT' END"
+        f"WHEN row_count != rows_before OR series_hash != {models.SERIES_HASH} THEN 'REFIT' ELSE 'KEPT' END"
     )
-    known = before.selectExpr("term", "row_count AS rows_before", "aic AS aic_before")
+    known = before.selectExpr("term", "row_count AS rows_before", "series_hash", "aic AS aic_before")
     plan = checkpoint(features.series().drop("filled").join(known, "term", "full").selectExpr("*", f"{action} action"))
     kept = before.join(plan.filter("action = 'KEPT'"), "term", "left_semi")
     stored.replace(kept.unionByName(models.fit_series(plan.filter("action IN ('NEW', 'REFIT')"), config)))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from tidemark.functions import labels
 from tidemark.functions.arrays import array_sum, let
 from tidemark.functions.columns import named, struct_of
+from tidemark.functions.dates import add_weeks, week_start
 from tidemark.functions.statistics import stddev_from_sums, z_score
 from tidemark.operators import features as feature_ops
 from tidemark.operators.features import ANALYSIS_START, ELIGIBLE, OUTLIER_DEVIATIONS, Eligibility
@@ -75,6 +76,31 @@ def anomaly_weekly_stats(features: DataFrame, deviations: float = OUTLIER_DEVIAT
     return weeks.selectExpr("*", "(spikes + drops) / row_count AS anomaly_rate")
 
 
+def anomaly_episodes(anomalies: DataFrame) -> DataFrame:
+    """A pair's consecutive weeks of spikes, or of drops, as one row, so that one event raises one alert."""
+    keys = ("term", "dma_name", "direction")
+    weeks = anomalies.groupBy(
+        "term", "dma_name", *named(direction="IF(z_score > 0, 'SPIKE', 'DROP')", week=week_start("week"))
+    ).agg(*named(copies="count(*)", distance="max(abs(z_score))"))
+    # Counting a week back for each earlier anomalous week gives the same date throughout an unbroken run.
+    episode = add_weeks("week", f"-row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY week)")
+    return (
+        weeks.selectExpr("*", f"{episode} AS episode")
+        .groupBy(*keys, "episode")
+        .agg(
+            *named(
+                first_week="min(week)",
+                last_week="max(week)",
+                weeks="count(*)",
+                anomalies="sum(copies)",
+                peak_distance="max(distance)",
+                severity=labels.SEVERITY.grade("max(distance)"),
+            )
+        )
+        .drop("episode")
+    )
+
+
 def anomaly_changes(
     panel: DataFrame, updates: DataFrame, min_week: date = ANALYSIS_START, rule: Eligibility = ELIGIBLE
 ) -> DataFrame:

@@ -99,6 +99,21 @@ def forecast_outlook(envelope: DataFrame, recent: DataFrame) -> DataFrame:
     )
 
 
+def seasonal_peaks(model: DataFrame) -> DataFrame:
+    """For each term whose model has a yearly season: its next high and low week, and the season's effect in them."""
+
+    def next_week_with(effect: str) -> str:
+        return add_weeks("last_week", f"array_position(season, {effect})")
+
+    return model.filter("size(season) > 0").selectExpr(
+        "term",
+        f"{next_week_with('array_max(season)')} AS peak_week",
+        "array_max(season) AS peak_effect",
+        f"{next_week_with('array_min(season)')} AS trough_week",
+        "array_min(season) AS trough_effect",
+    )
+
+
 def history_with_forecast(features: DataFrame, forecasts: DataFrame) -> DataFrame:
     """Observations and forecasts in one long table for charts, told apart by ``kind``."""
     history = features.selectExpr("term", "'HISTORICAL' AS kind", "timestamp", "score")

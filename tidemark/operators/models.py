@@ -24,6 +24,9 @@ MIN_WEEKS = 5
 # A residual variance below this is rounding error: the series is constant or a straight line.
 ZERO_VARIANCE = 1e-16
 
+# Stored with a model, so that a later run can tell whether the series has changed since.
+SERIES_HASH = "xxhash64(last_week, values)"
+
 DIAGNOSTICS = ("non_seasonal_p", "non_seasonal_d", "non_seasonal_q", "has_drift", "log_likelihood", "aic", "variance")
 
 _CANDIDATE_COLUMNS = (
@@ -134,6 +137,7 @@ def select_models(fitted: DataFrame, configs: Sequence[ModelConfig], keys: Seque
         *keys,
         "horizon",
         "row_count",
+        f"{SERIES_HASH} AS series_hash",
         "n_obs",
         "IF(fit IS NULL, NULL, bigint(size(fit.ar))) AS non_seasonal_p",
         "IF(fit IS NULL, NULL, differences) AS non_seasonal_d",

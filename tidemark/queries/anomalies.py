@@ -70,6 +70,28 @@ SELECT week, count(*) AS row_count, count(*) FILTER (z > 2) AS spikes, count(*)
 FROM features GROUP BY week"""
 
 
+def anomaly_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each term-market pair's unbroken runs of anomalous weeks, so that an event is looked into only once."""
+    return anomalies.anomaly_episodes(_detected(spark, data_dir))
+
+
+ANOMALY_EPISODES_SQL = f"""
+WITH dated AS (
+    SELECT *, if(z_score > 0, 'SPIKE', 'DROP') AS direction, week - CAST(dayofweek(week) AS INTEGER) AS sunday
+    FROM ({ANOMALY_TABLE_SQL})
+),
+gaps AS (
+    SELECT *, sunday - lag(sunday) OVER (PARTITION BY term, dma_name, direction ORDER BY sunday) AS gap FROM dated
+),
+numbered AS (
+    SELECT *, count(*) FILTER (gap > 7) OVER (PARTITION BY term, dma_name, direction ORDER BY sunday) AS episode
+    FROM gaps
+)
+SELECT term, dma_name, direction, min(sunday) AS first_week, max(sunday) AS last_week, count(DISTINCT sunday) AS weeks,
+       count(*) AS anomalies, max(abs(z_score)) AS peak_distance, max(severity) AS severity
+FROM numbered GROUP BY term, dma_name, direction, episode"""
+
+
 def anomaly_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Past anomalies that appear, clear or change severity once the new deliveries shift the term statistics."""
     return anomalies.anomaly_changes(panel(spark, data_dir), panel(spark, data_dir, "panel_updates"))

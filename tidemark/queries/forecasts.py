@@ -86,6 +86,11 @@ def forecast_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts.forecast_outlook(envelope, growth.recent_mean(source.unscreened_rows))
 
 
+def seasonal_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each seasonal term next peaks and bottoms out, and by how many points, for timing campaigns."""
+    return forecasts.seasonal_peaks(fit_series(features(spark, data_dir).series()))
+
+
 def history_with_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each term's observations and its forecast in one long table for charts."""
     source = features(spark, data_dir)

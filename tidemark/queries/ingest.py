@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark.functions.columns import named
 from tidemark.jobs import ingest, tables
 from tidemark.queries.standard import FEATURES_CTE, FEATURES_TEMPLATE, panel
+from tidemark.sources import exports
 from tidemark.sources.inputs import read_table, table_path
 from tidemark.sources.workspace import Workspace
 
@@ -93,3 +94,8 @@ WHERE phrase IS NOT NULL
   AND regexp_full_match(day, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND try_cast(day AS DATE) >= DATE '0001-01-01'
   AND regexp_full_match(coalesce(place, '0'), '[0-9]{{1,18}}')
   AND regexp_full_match(coalesce(points, '0'), '[0-9]{{1,18}}') AND coalesce(try_cast(points AS BIGINT), 0) <= 100"""
+
+
+def export_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines of each export file are good and why the others are not, as a check before loading."""
+    return exports.export_quality(exports.parse_lines(read_table(spark, data_dir, "panel_export")))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tidemark.functions.columns import struct_of
+from tidemark.functions.columns import named, struct_of
 
 FIELDS = ("dma_name", "term", "week", "rank", "score")
 HEADER = ",".join(FIELDS)
@@ -67,3 +67,9 @@ def good_rows(parsed: DataFrame) -> DataFrame:
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """The lines that failed, with where they came from and why."""
     return parsed.filter("reason IS NOT NULL").select("file_name", "line_id", "raw_line", "reason")
+
+
+def export_quality(parsed: DataFrame) -> DataFrame:
+    """Lines per file and outcome, GOOD or a reason for rejection, with the first such line to look at."""
+    outcomes = parsed.groupBy("file_name", *named(outcome="coalesce(reason, 'GOOD')"))
+    return outcomes.agg(*named(line_count="count(*)", first_line_id="min(line_id)"))

@@ -10,12 +10,14 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tidemark.functions.columns import cast, named
+from tidemark.plans.concurrency import attempt_all
 from tidemark.plans.joins import overlay
 from tidemark.plans.layout import PARALLEL_WRITES, clustered
 from tidemark.session import default_settings, scratch_folder
@@ -56,7 +58,7 @@ class StoredTable:
         return self._current()[1]["properties"]
 
     def read(self) -> DataFrame:
-        """The current rows. They stay readable when the table is replaced."""
+        """The current rows. They outlast the table's next replacement, so a running reader is not cut off."""
         version, manifest = self._current()
         schema = StructType.fromJson(manifest["schema"])
         listing_tasks = str(self.spark.sparkContext.defaultParallelism)
@@ -138,12 +140,17 @@ class StoredTable:
             self._own_versions.pop(0).remove()
 
     def _changed(self) -> None:
+        """Move the table's views on to its new rows. One that no longer fits them is dropped, not left stale."""
         published = dict(_PUBLISHED.get(self.spark, {}))
         own = {name: define for name, (path, define) in published.items() if path == self.folder.path}
         if own:
             rows = self.read()
-            for name, define in own.items():
-                define(rows).createOrReplaceTempView(name)
+            views = attempt_all(self.spark, {name: partial(define, rows) for name, define in own.items()})
+            for name in own:
+                if name in views:
+                    views[name].createOrReplaceTempView(name)
+                else:
+                    self.spark.catalog.dropTempView(name)
 
 
 class Workspace:

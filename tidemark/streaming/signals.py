@@ -15,6 +15,7 @@ from tidemark.operators.feature_sets import FeatureSet, PanelFeatureSet
 from tidemark.operators.features import attach_term_stats, term_stats
 from tidemark.operators.forecasts import FORECAST_VALUES, FORECAST_WEEK, LOWER, UPPER, forecast
 from tidemark.operators.models import fit_series
+from tidemark.operators.monitoring import is_fresh
 from tidemark.plans.joins import Lookup
 from tidemark.streaming.sinks import StreamTarget
 
@@ -50,13 +51,17 @@ def track_trending_terms(
     """Keep the list of pairs that grew fast in the eight weeks up to ``as_of``.
 
     A late row can change any trailing mean of its pair, so the pairs that a batch touches are worked out again
-    from their counted observations, and leave the list if they no longer qualify.
+    from their counted observations, and leave the list if they no longer qualify. A restart with a later ``as_of``
+    moves the window on.
     """
     counted = growth.recent_observations(FeatureSet(with_term_norms(target, deliveries, history)), as_of)
     observations, trending = target.workspace.table(RECENT_OBSERVATIONS), target.workspace.table(TRENDING)
+    in_window = is_fresh(as_of, 7 * growth.GROWTH_WEEKS)
+    if observations.exists():
+        trending.replace(growth.pair_growth(observations.read().filter(in_window)).filter(growth.is_trending()))
 
     def apply(changes: DataFrame, batch: int) -> None:
-        observations.upsert(changes.selectExpr("*", f"{batch}L AS batch"), [*growth.PAIR, "week", "score"])
+        observations.upsert(changes.selectExpr("*", f"{batch}L AS batch"), [*growth.PAIR, "week", "score"], in_window)
         last_change = "max(batch) OVER (PARTITION BY term, dma_name) AS last_change"
         touched = observations.read().selectExpr("*", last_change).filter(f"last_change = {batch}")
         trending.upsert(growth.pair_growth(touched), growth.PAIR, keep=growth.is_trending())
