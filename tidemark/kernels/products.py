@@ -11,6 +11,10 @@ from tidemark.kernels.blocks import as_lists
 
 MAX_MATRIX_SIDE = 512
 
+# Cosines that agree to this many decimals are equal.
+DECIMALS = 12
+ROUNDING = 10.0**-DECIMALS
+
 
 def _matrix(lists: pa.Array) -> np.ndarray:
     return lists.flatten().to_numpy().reshape(len(lists), -1)
@@ -57,10 +61,18 @@ def hash_vectors(batches: Iterable[pa.RecordBatch], tables: int, bits: int, seed
 
 
 def closest_vectors(tile: pa.Table, k: int, above: float) -> pa.Table:
-    """For each unit ``vector`` of a tile, the ``k`` closest ones, itself included, with a cosine over ``above``."""
-    vectors = _matrix(tile["vector"].combine_chunks())
-    cosines = np.round(vectors @ vectors.T, 12)
-    kth = np.partition(cosines, -min(k, len(tile)), axis=1)[:, [-min(k, len(tile))]]
-    own, other = np.nonzero((cosines >= kth) & (cosines > above))
-    matches = {"shape": tile["shape"].take(own), "terms": tile["terms"].take(other)}
-    return pa.table({**matches, "correlation": np.minimum(cosines[own, other], 1.0)})
+    """For each unit ``vector``, the ``k`` closest with a cosine over ``above``, and any that tie with the last.
+
+    In a tile of two blocks they are sought in the other block; in a tile of one, there, the vector included.
+    """
+    blocks = tile["block"].to_numpy()
+    sides = [tile.filter(blocks == block) for block in np.unique(blocks)]
+    found = []
+    for seekers, options in zip(sides, reversed(sides)):
+        cosines = _matrix(seekers["vector"].combine_chunks()) @ _matrix(options["vector"].combine_chunks()).T
+        last = -min(k, len(options))
+        bar = np.maximum(np.partition(cosines, last, axis=1)[:, [last]] - ROUNDING, above + ROUNDING)
+        own, other = np.nonzero(cosines >= bar)
+        matches = {"shape": seekers["shape"].take(own), "terms": options["terms"].take(other)}
+        found.append(pa.table({**matches, "correlation": np.round(cosines[own, other], DECIMALS)}))
+    return pa.concat_tables(found)

@@ -51,19 +51,20 @@ def hashing_plan(profiles: int, min_correlation: float, miss_rate: float, block_
 
 
 def _tiles(hashed: DataFrame, block_rows: int) -> DataFrame:
-    """Assign rows to tiles of about two blocks at most, such that any two rows of a bucket share a tile.
+    """Assign rows to tiles of one or two blocks, such that any two rows of a bucket are compared in one tile.
 
-    A crowded bucket is cut into blocks and gets a tile for each two of them, so nothing in it is left uncompared.
+    Most buckets are a single block. A crowded one is cut into several, with a tile for each and for each two of
+    them, so its work is shared among tasks and nothing in it is left out.
     """
     placed = hashed.selectExpr("* EXCEPT (buckets)", "explode(buckets) AS bucket")
-    sizes = placed.groupBy("bucket").agg(*named(members="count(*)")).filter(f"members > {2 * block_rows}")
+    crowded = placed.groupBy("bucket").agg(*named(members="count(*)")).filter(f"members > {2 * block_rows}")
     return (
-        Lookup(sizes, ["bucket"], weight="members")
+        Lookup(crowded, ["bucket"], weight="members")
         .join(placed, "left")
-        .selectExpr("*", f"coalesce(ceil(members / {block_rows}), 2) AS blocks")
-        .selectExpr("*", "pmod(xxhash64(shape), blocks) AS own", "explode(sequence(0, blocks - 1)) AS other")
-        .filter("own != other")
-        .selectExpr("bucket", "least(own, other) * blocks + greatest(own, other) AS tile", "shape", "terms", "vector")
+        .selectExpr("*", f"coalesce(ceil(members / {block_rows}), 1) AS blocks")
+        .selectExpr("*", "pmod(xxhash64(shape), blocks) AS block", "explode(sequence(0, blocks - 1)) AS other")
+        .selectExpr("*", "least(block, other) * blocks + greatest(block, other) AS tile")
+        .select("bucket", "tile", "block", "shape", "terms", "vector")
     )
 
 
