@@ -60,7 +60,7 @@ def first_fit_fails(monkeypatch):
 
 
 def statuses(run):
-    return values(run.entries().orderBy("step_no"), "status")
+    return values(run.entries(), "status")
 
 
 def test_the_feature_table_has_a_folder_per_week_sorted_by_term_and_market(workspace, source, panel):
@@ -258,9 +258,9 @@ def test_refreshes_report_what_they_stored(spark, odd_dir):
     counts = "count(*), count(DISTINCT term), count(*) FILTER (abs(z) > 2), (SELECT count(*) FROM run_log)"
     sql = f"WITH {REFRESHED_FEATURES_CTE} SELECT {counts} FROM features"
     [(rows, terms, anomalies, logged)] = values(run_sql(odd_dir, sql))
-    full = refresh_queries.refresh_full(spark, odd_dir).orderBy("step_no")
+    full = refresh_queries.refresh_full(spark, odd_dir)
     assert values(full, "row_count") == [None, rows, terms, anomalies, None] and all(values(full, "message"))
-    basic = refresh_queries.refresh_basic(spark, odd_dir).orderBy("step_no")
+    basic = refresh_queries.refresh_basic(spark, odd_dir)
     assert values(basic, "row_count", "log_rows") == [(count, logged + 3) for count in (rows, 1, None)]
 
 

@@ -8,7 +8,7 @@ from dataclasses import replace
 from datetime import UTC, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import named
@@ -102,13 +102,23 @@ def train_grid(workspace: Workspace, series: DataFrame, configs: Sequence[ModelC
     return attempt_all(workspace.spark, stores)
 
 
+def _winner(trained: dict[str, DataFrame]) -> Row:
+    return models.best_model(models.stack_diagnostics(trained.values()), list(trained)).filter("is_best").first()
+
+
 def tune_and_forecast(
     workspace: Workspace, features: FeatureSet, configs: Sequence[ModelConfig] = GRID, horizon: int = 12
 ) -> DataFrame:
-    """Train the configurations on the strongest terms and forecast with the one of lowest mean AIC."""
+    """Train the configurations on the strongest terms and forecast with the one of lowest mean AIC.
+
+    If none of them yields diagnostics to compare, the simple model is trained and used instead.
+    """
     series = features.of_terms(term_list(forecast_candidates(features.terms(), k=SUBJECTS))).series()
-    trained = train_grid(workspace, series, configs) or {SIMPLE.name: train_model(workspace, series, SIMPLE)}
-    winner = models.best_model(models.stack_diagnostics(trained.values()), list(trained)).filter("is_best").first()
+    trained = train_grid(workspace, series, configs)
+    winner = _winner(trained) if trained else None
+    if winner is None or winner.n_terms == 0:
+        trained = {SIMPLE.name: train_model(workspace, series, SIMPLE)}
+        winner = _winner(trained)
     model = trained[winner.model_name].withColumn("avg_aic", F.lit(winner.avg_aic).cast("double"))
     return forecast(model, horizon, keep=("term", "model_name", "avg_aic"))
 

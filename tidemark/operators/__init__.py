@@ -1 +1 @@
-"""Functions from DataFrames to DataFrames. They read no paths and store nothing in a workspace."""
+"""Functions from DataFrames, or from a ``FeatureSet``, to DataFrames. They read no paths and store no tables."""

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from tidemark.functions.arrays import array_mean, array_sum, let
 from tidemark.functions.columns import named, struct_of
 from tidemark.functions.dates import add_weeks, week_start, weeks_between
+from tidemark.plans.layout import group_by_hash
 
 SEASON_WEEKS = 52
 
@@ -38,7 +39,7 @@ def pack_series(weekly: DataFrame, keys: Sequence[str] = ("term",)) -> DataFrame
     first, last = "get(points, 0).week", "get(points, size(points) - 1).week"
     n_obs = f"coalesce({weeks_between(first, last)} + 1, 0)"
     return (
-        weekly.groupBy(*keys)
+        (group_by_hash(weekly, *keys) if keys else weekly)
         .agg(*named(row_count="coalesce(sum(row_count), 0)", points=points))
         .selectExpr(
             *keys,

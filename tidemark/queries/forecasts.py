@@ -83,7 +83,7 @@ def forecast_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each term's forecast as business labels for level, confidence and direction."""
     source = features(spark, data_dir)
     envelope = forecasts.forecast_envelope(_term_forecasts(source))
-    return forecasts.forecast_outlook(envelope, growth.recent_mean(source.unscreened_rows))
+    return forecasts.forecast_outlook(envelope, growth.recent_mean(source))
 
 
 def seasonal_peaks(spark: SparkSession, data_dir: str) -> DataFrame:

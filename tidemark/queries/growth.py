@@ -96,7 +96,7 @@ FROM leaders l JOIN ({GROWTH_CORRELATION_SQL}) g ON g.term = l.term AND g.dma_na
 
 def recent_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each term's recent level: the mean of its last ten observations."""
-    return growth.recent_mean(features(spark, data_dir).rows)
+    return growth.recent_mean(features(spark, data_dir))
 
 
 RECENT_MEAN_SQL = f"""WITH {FEATURES_CTE}

@@ -51,12 +51,14 @@ def shared_folder(spark: SparkSession) -> str:
 
     Where the setting is missing, a temporary folder stands in for it on a single machine only.
     """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not configured and not _on_one_machine(spark):
+    context, configured = spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None)
+    current = context.getCheckpointDir() or ""
+    if configured and not current.startswith(Folder(spark, configured).uri()):
+        context.setCheckpointDir(configured)
+    elif not current:
+        if not _on_one_machine(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tidemark-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tidemark-"))
     return context.getCheckpointDir()
 
 

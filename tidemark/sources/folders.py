@@ -28,6 +28,10 @@ class Folder:
     def _system(self):
         return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The absolute path with its scheme."""
+        return self._system.makeQualified(self._location).toString()
+
     def exists(self) -> bool:
         return self._system.exists(self._location)
 
