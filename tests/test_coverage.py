@@ -4,26 +4,15 @@ import pytest
 
 from tests.support import assert_same_rows, keyed, panel_of, run_sql, sunday
 from tidemark.operators import coverage
-from tidemark.queries import monitoring, standard
-
-EXACT_MARKET_COVERAGE = """
-SELECT dma_name, count(*) AS row_count, count(DISTINCT term) AS unique_terms,
-       count(DISTINCT (term, week)) FILTER (term IS NOT NULL AND week IS NOT NULL) AS unique_term_weeks
-FROM panel GROUP BY dma_name"""
-
-EXACT_ROLLING_COVERAGE = f"""WITH {standard.FEATURES_CTE}
-SELECT report_date, count(term) AS row_count, count(DISTINCT term) AS unique_terms,
-       count(DISTINCT (term, dma_name)) FILTER (term IS NOT NULL) AS unique_pairs
-FROM (SELECT DATE '2023-01-01' + CAST(7 * range AS INTEGER) AS report_date FROM range(144))
-LEFT JOIN features ON week BETWEEN report_date - 90 AND report_date GROUP BY report_date"""
+from tidemark.queries import monitoring
 
 
 @pytest.mark.parametrize("data", ["medium_dir", "odd_dir"])
 @pytest.mark.parametrize(
     ("query", "exact_sql"),
     [
-        pytest.param(monitoring.approx_market_coverage, EXACT_MARKET_COVERAGE, id="markets"),
-        pytest.param(monitoring.approx_rolling_coverage, EXACT_ROLLING_COVERAGE, id="windows"),
+        pytest.param(monitoring.approx_market_coverage, monitoring.EXACT_MARKET_COVERAGE_SQL, id="markets"),
+        pytest.param(monitoring.approx_rolling_coverage, monitoring.EXACT_ROLLING_COVERAGE_SQL, id="windows"),
     ],
 )
 def test_estimates_are_within_five_percent_or_two(spark, request, data, query, exact_sql):

@@ -12,7 +12,7 @@ from tidemark.queries import forecasts as queries
 from tidemark.queries.growth import RECENT_MEAN_SQL
 from tidemark.queries.ingest import FEATURE_TABLE_SQL
 from tidemark.queries.models import WEEKLY_SERIES_SQL
-from tidemark.queries.standard import FEATURES_CTE, features
+from tidemark.queries.standard import features
 
 
 def columns_of(rows, *names):
@@ -144,12 +144,8 @@ def test_a_zero_actual_is_left_out_of_the_percentage_error_only(spark):
     assert_same_rows(metrics, expected)
 
 
-def forecasts_by_hand(spark, data_dir, name, min_weeks=0):
-    """Forecasts of series that SQL has put together."""
-    sql = f"""WITH {FEATURES_CTE}
-        SELECT {name} AS name, (week - DATE '2023-01-01') // 7 AS week_no, avg(score) AS score
-        FROM features WHERE score IS NOT NULL AND name IS NOT NULL GROUP BY 1, 2
-        QUALIFY count(*) OVER (PARTITION BY name) > {min_weeks}"""
+def forecasts_by_hand(spark, data_dir, sql):
+    """Forecasts of the weekly means that SQL has put together."""
     scored = grouped(run_sql(data_dir, sql), "name")
     known = {key: {row["week_no"]: row["score"] for row in rows} for key, rows in scored.items()}
     return forecast(fit_series(series_of(spark, {key: map(weeks.get, range(200)) for key, weeks in known.items()})))
@@ -157,17 +153,19 @@ def forecasts_by_hand(spark, data_dir, name, min_weeks=0):
 
 def test_pairs_with_over_a_year_of_scores_are_forecast_like_terms(spark, data_dir):
     result = queries.forecast_pairs(spark, data_dir).selectExpr("term || '/' || dma_name", "* EXCEPT (term, dma_name)")
-    assert_same_rows(result, forecasts_by_hand(spark, data_dir, "term || '/' || dma_name", min_weeks=52))
+    assert_same_rows(result, forecasts_by_hand(spark, data_dir, queries.PAIR_WEEKLY_MEANS_SQL))
 
 
 def test_all_rows_together_are_forecast_like_one_term(spark, small_dir):
-    result, automatic = queries.forecast_single_series(spark, small_dir), forecasts_by_hand(spark, small_dir, "'all'")
+    result = queries.forecast_single_series(spark, small_dir)
+    automatic = forecasts_by_hand(spark, small_dir, queries.OVERALL_WEEKLY_MEANS_SQL)
     assert_same_rows(result.drop("n_obs", "last_value"), automatic.drop("term"))
     assert abs(result.first().forecast_value - result.first().last_value) < 10
 
 
 def test_overall_interest_is_carried_forward_where_the_automatic_model_would_leap(spark, odd_dir):
-    result, automatic = queries.forecast_single_series(spark, odd_dir), forecasts_by_hand(spark, odd_dir, "'all'")
+    result = queries.forecast_single_series(spark, odd_dir)
+    automatic = forecasts_by_hand(spark, odd_dir, queries.OVERALL_WEEKLY_MEANS_SQL)
     assert abs(automatic.first().forecast_value - result.first().last_value) > 10
     assert values(result, "forecast_value") == [result.first().last_value] * 12
 
@@ -184,6 +182,11 @@ def test_held_out_weeks_are_forecast_better_than_by_the_last_value(spark, medium
     assert np.average(figures, axis=1, weights=counts) == pytest.approx([error, coverage])
 
 
+def test_the_backtest_covers_every_scored_week_after_the_cutoff(spark, data_dir):
+    tested = queries.forecast_backtest(spark, data_dir).drop(*FORECAST_VALUES)
+    assert_same_rows(tested, run_sql(data_dir, queries.HELD_OUT_WEEKS_SQL))
+
+
 def test_the_backtest_never_sees_the_held_out_weeks(spark):
     past = list(50 + np.random.default_rng(4).normal(0, 3, 52))
     shapes = {

@@ -18,7 +18,6 @@ from tidemark.queries import models as model_queries
 from tidemark.queries import monitoring as monitoring_queries
 from tidemark.queries import rankings as ranking_queries
 from tidemark.queries import refresh as refresh_queries
-from tidemark.queries.standard import REFRESHED_FEATURES_CTE
 from tidemark.sources import schemas
 
 UNTRAINABLE = {"min_order": 3, "max_order": 1}
@@ -255,9 +254,7 @@ def test_merging_twice_changes_no_value_and_quarantines_nothing_twice(spark, wor
 
 
 def test_refreshes_report_what_they_stored(spark, odd_dir):
-    counts = "count(*), count(DISTINCT term), count(*) FILTER (abs(z) > 2), (SELECT count(*) FROM run_log)"
-    sql = f"WITH {REFRESHED_FEATURES_CTE} SELECT {counts} FROM features"
-    [(rows, terms, anomalies, logged)] = values(run_sql(odd_dir, sql))
+    [(rows, terms, anomalies, logged)] = values(run_sql(odd_dir, refresh_queries.REFRESH_COUNTS_SQL))
     full = refresh_queries.refresh_full(spark, odd_dir)
     assert values(full, "row_count") == [None, rows, terms, anomalies, None] and all(values(full, "message"))
     basic = refresh_queries.refresh_basic(spark, odd_dir)

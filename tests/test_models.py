@@ -1,10 +1,14 @@
 import math
+import subprocess
+import sys
 from datetime import timedelta
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 
 from tests.support import grouped, keyed, panel_of, records, series_of, sunday, values, weeks_of
+from tidemark.kernels import arima, blocks, products, smoothing
 from tidemark.operators import models, series
 from tidemark.operators.models import ModelConfig
 from tidemark.plans.rows import literal_rows
@@ -97,10 +101,17 @@ def test_awkward_series_never_fail_the_job(spark):
     assert math.isfinite(fits["five weeks"]["aic"]) and math.isfinite(fits["enormous"]["aic"])
 
 
-def test_a_fit_does_not_depend_on_which_series_share_its_task(spark):
-    packed = series_of(spark, {f"term {i}": 50 + simulate(i, [0.5], [0.3], weeks=20 + 17 * i) for i in range(10)})
-    together = keyed(models.fit_series(packed.coalesce(1)), "term")
-    assert keyed(models.fit_series(packed.repartition(16, "term")), "term") == together
+def test_a_fit_does_not_depend_on_which_series_share_its_batch(spark, setting):
+    packed = series_of(spark, {f"term {i}": 50 + simulate(i, [0.5], [0.3], weeks=20 + 3 * i) for i in range(64)})
+    together = keyed(models.fit_series(packed), "term")
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", 1)
+    assert keyed(models.fit_series(packed), "term") == together
+
+
+def test_kernels_can_be_loaded_without_this_package(tmp_path):
+    shipped = cloudpickle.dumps([blocks.map_blocks, arima.fit_candidates, smoothing.fit_theta, products.hash_vectors])
+    load = "import pickle, sys; sys.modules['tidemark'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=shipped, cwd=tmp_path, check=True)
 
 
 def test_the_search_and_the_closed_form_agree_on_a_random_walk_with_drift(spark):

@@ -6,7 +6,7 @@ and Spark then picks each series' model by AIC (Hyndman and Khandakar, 2008).
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -18,6 +18,7 @@ from tidemark.functions.statistics import gaussian_log_likelihood
 from tidemark.kernels import arima, smoothing
 from tidemark.kernels.blocks import map_blocks
 from tidemark.operators.series import with_components
+from tidemark.plans.layout import spread
 from tidemark.plans.rows import literal_rows, stack
 
 MIN_WEEKS = 5
@@ -80,8 +81,9 @@ GRID = (
 GRID_NAMES = tuple(config.name for config in GRID)
 
 
-def _in_blocks(series: DataFrame, compute, columns: str) -> DataFrame:
-    return series.mapInArrow(partial(map_blocks, compute=compute), f"{series.schema.toDDL()}, {columns}")
+def _in_blocks(series: DataFrame, compute: Callable, columns: str) -> DataFrame:
+    """Deal the series out to all cores and add the ``columns`` that a kernel computes for each block of them."""
+    return spread(series).mapInArrow(partial(map_blocks, compute=compute), f"{series.schema.toDDL()}, {columns}")
 
 
 def fit_candidates(series: DataFrame, max_order: int = 2, order: tuple[int, int, int] | None = None) -> DataFrame:

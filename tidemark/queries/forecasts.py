@@ -36,12 +36,22 @@ def forecast_single_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast(model, HORIZON, keep=described).select("forecast_timestamp", *described, *FORECAST_VALUES)
 
 
+OVERALL_WEEKLY_MEANS_SQL = f"""WITH {FEATURES_CTE}
+SELECT 'all' AS name, (week - DATE '2023-01-01') // 7 AS week_no, avg(score) AS score FROM features GROUP BY week_no"""
+
+
 def forecast_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """A forecast for every term in every market where it has more than a year of scored weeks."""
     model = fit_series(pair_series(features(spark, data_dir).rows), keys=growth.PAIR)
     return forecast(model, HORIZON, keep=growth.PAIR)
 
 
+PAIR_WEEKLY_MEANS_SQL = f"""WITH {FEATURES_CTE}
+SELECT term || '/' || dma_name AS name, (week - DATE '2023-01-01') // 7 AS week_no, avg(score) AS score
+FROM features WHERE score IS NOT NULL AND dma_name IS NOT NULL GROUP BY name, week_no
+QUALIFY count(*) OVER (PARTITION BY name) > 52"""
+
+
 def drift_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every term forecast as a random walk with drift, the baseline that the automatic models have to beat."""
     model = fit_drift(features(spark, data_dir).series()).selectExpr("*", "mean AS drift")
@@ -124,6 +134,15 @@ def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts.backtest(features(spark, data_dir).series(), BACKTEST_CUTOFF)
 
 
+HELD_OUT_WEEKS_SQL = f"""WITH {SERIES_CTE},
+cutoff AS (
+    SELECT term, score AS naive_forecast FROM series
+    QUALIFY week = DATE '2025-07-06' AND NOT is_filled AND row_number() OVER (PARTITION BY term ORDER BY week) >= 52
+)
+SELECT term, week, score AS actual_score, naive_forecast FROM series JOIN cutoff USING (term)
+WHERE week BETWEEN DATE '2025-07-13' AND DATE '2025-09-28' AND NOT is_filled"""
+
+
 def backtest_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the held-out error and interval coverage change from one to twelve weeks ahead."""
     return forecasts.backtest_accuracy(forecast_backtest(spark, data_dir), BACKTEST_CUTOFF)

@@ -116,11 +116,24 @@ def approx_market_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.approx_market_coverage(panel(spark, data_dir))
 
 
+EXACT_MARKET_COVERAGE_SQL = """
+SELECT dma_name, count(*) AS row_count, count(DISTINCT term) AS unique_terms,
+       count(DISTINCT (term, week)) FILTER (term IS NOT NULL AND week IS NOT NULL) AS unique_term_weeks
+FROM panel GROUP BY dma_name"""
+
+
 def approx_rolling_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every Sunday, estimates of the terms and term-market pairs tracked in the ninety days before."""
     return coverage.approx_rolling_coverage(features(spark, data_dir).rows, ANALYSIS_START, REPORT_DATE)
 
 
+EXACT_ROLLING_COVERAGE_SQL = f"""WITH {FEATURES_CTE}
+SELECT report_date, count(term) AS row_count, count(DISTINCT term) AS unique_terms,
+       count(DISTINCT (term, dma_name)) FILTER (term IS NOT NULL) AS unique_pairs
+FROM (SELECT DATE '2023-01-01' + CAST(7 * range AS INTEGER) AS report_date FROM range(144))
+LEFT JOIN features ON week BETWEEN report_date - 90 AND report_date GROUP BY report_date"""
+
+
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each term's median and usual range of scores, as context for reading its anomalies."""
     return coverage.score_quantiles(features(spark, data_dir).totals("score"))

@@ -104,6 +104,11 @@ def stream_forecast_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     return _caught_up(spark, _updates(data_dir), signals.track_forecast_breaches, signals.BREACHES, history)
 
 
+ARRIVING_MEANS_SQL = """
+SELECT term, week - CAST(dayofweek(week) AS INTEGER) AS sunday, avg(score) AS actual_score
+FROM panel_updates WHERE score IS NOT NULL GROUP BY term, sunday"""
+
+
 def stream_weekly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report figures of every week, corrected as late scores arrive."""
     history = panel(spark, data_dir)

@@ -39,11 +39,9 @@ def _on_one_machine(spark: SparkSession) -> bool:
 
 
 def fixed_partitions(spark: SparkSession) -> int:
-    """Partitions for a shuffle that Spark will not resize. Its default of 200 is far too many for one machine."""
+    """Partitions for a shuffle that Spark will not resize: one per core, or on a cluster the usual number if more."""
     cores = spark.sparkContext.defaultParallelism
-    if spark.conf.get(PARTITIONS_SETTING, None) is None and _on_one_machine(spark):
-        return cores
-    return max(cores, int(spark.conf.get(PARTITIONS_SETTING)))
+    return cores if _on_one_machine(spark) else max(cores, int(spark.conf.get(PARTITIONS_SETTING)))
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -170,9 +170,11 @@ class Workspace:
         return cls(spark, scratch_folder(spark))
 
     def table(self, name: str) -> StoredTable:
+        """The table of that name, whether or not anything is stored under it yet."""
         return self._open("tables", name)
 
     def model(self, name: str) -> StoredTable:
+        """The model of that name: a table with one row per series."""
         return self._open("models", name)
 
     def stream_checkpoint(self, name: str) -> str:
