@@ -40,7 +40,7 @@ def feature_totals(
     """The same rows as ``totals(enrich(panel), ...)``, from one scan of the panel and without a join.
 
     Rows before ``min_week`` fold into one extra total per term, which counts towards eligibility and is then
-    dropped. A term's totals meet in one task, so the keys must be coarse ones: markets, weeks, months.
+    dropped. A term's totals meet in one task, so each key must have few values, as markets, weeks and scores do.
     """
     current = f"week >= {date_literal(min_week)}"
     keys = {**{column: column for column in columns}, **derived}
