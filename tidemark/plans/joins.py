@@ -14,15 +14,18 @@ from tidemark.plans.lineage import checkpoint_and_measure
 BROADCAST_SETTING = "spark.tidemark.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
+# The number of parts into which a key that held all rows would be split.
+FEWEST_SALTS, MOST_SALTS = 64, 65_536
+
 
 class Lookup:
     """A table with one row per key, computed once and measured, to which other rows are joined.
 
-    Within the broadcast budget it is sent to every executor and the other rows are not shuffled. Beyond it, only
-    the keys with the most rows are broadcast, as many as the budget is certain to hold; the rest, none of which
-    can be large, go through a shuffle join.
+    Within the broadcast budget it is sent to every executor and the other rows are not shuffled. Beyond it both
+    sides are shuffled. Either way the other rows are read once.
 
-    ``weight`` names a column that holds each key's number of rows. Without one, rows are counted when needed.
+    ``weight`` names a column that holds each key's number of rows; the shuffle then salts the heavy keys. Without
+    one, splitting them is left to the skew join of adaptive execution.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str], weight: str | None = None) -> None:
@@ -42,20 +45,18 @@ class Lookup:
         keys = self._keys
         if self._size["total"] <= self._budget:
             return rows.join(F.broadcast(self.table), keys, how)
-        hot = self._hot_entries(rows)
-        hot_keys = F.broadcast(hot.select(*keys))
-        hot_rows = rows if how in ("inner", "left_semi") else rows.join(hot_keys, keys, "left_semi")
-        others = rows.join(hot_keys, keys, "left_anti").join(self.table.hint("merge"), keys, how)
-        return hot_rows.join(F.broadcast(hot), keys, how).unionByName(others)
-
-    def _hot_entries(self, rows: DataFrame) -> DataFrame:
-        """Fewer than ``places`` keys can each hold more than one part in ``places`` of all rows."""
-        places = max(self._budget // self._size["widest"], 1)
-        if self._weight:
-            return self.table.filter(f"{self._weight} > {self._size['weight'] // places}")
-        counts = rows.groupBy(*self._keys).agg(*named(key_rows="count(*)"))
-        counts, size = checkpoint_and_measure(counts, rows="coalesce(sum(key_rows), 0)")
-        return self.table.join(counts.filter(f"key_rows > {size['rows'] // places}"), self._keys, "left_semi")
+        if not self._weight:
+            return rows.join(self.table.hint("merge"), keys, how)
+        # Fewer than ``places`` keys can each exceed one part in ``places`` of the weight, so they fit the budget.
+        places = min(max(self._budget // self._size["widest"], FEWEST_SALTS), MOST_SALTS)
+        salts = f"greatest(ceil({self._weight} / {(self._size['weight'] or 0) // places + 1}), 1)"
+        heavy = self.table.selectExpr(*keys, f"{salts} AS key_salts").filter("key_salts > 1")
+        salted_table = self.table.selectExpr("*", f"explode(sequence(0L, {salts} - 1)) AS key_salt")
+        # The salt follows the task that read the row, which parts even equal rows and is repeated by a retry.
+        salted_rows = rows.join(F.broadcast(heavy), keys, "left").selectExpr(
+            "*", "spark_partition_id() % coalesce(key_salts, 1) AS key_salt"
+        )
+        return salted_rows.join(salted_table.hint("merge"), [*keys, "key_salt"], how).drop("key_salts", "key_salt")
 
 
 def overlay(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
