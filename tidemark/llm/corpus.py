@@ -19,6 +19,7 @@ DOC_ID = "CAST(doc_id AS bigint)"
 RAW_TEXT = "coalesce(CAST(text AS string), '')"
 TEXT = f"make_valid_utf8({RAW_TEXT})"
 ROW_KEY = f"named_struct('doc_id', {DOC_ID}, 'text_hash', xxhash64({RAW_TEXT}))"
+WORD_COUNT = rf"CAST(regexp_count({RAW_TEXT}, r'[^\x20\x09-\x0D]+') AS bigint)"
 
 BATCH_BYTES = 1 << 20
 ROW_BYTES = 64
@@ -36,11 +37,13 @@ def small_batches(batches: Iterable[pa.RecordBatch], budget: int = BATCH_BYTES)
             yield batch.slice(start, end - start)
 
 
-def map_texts(rows: DataFrame, describe: Callable[[pa.Array], dict], columns: str) -> DataFrame:
+def map_texts(
+    rows: DataFrame, describe: Callable[[pa.Array], dict], columns: str, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Replace the column ``text`` by the ``columns`` that ``describe`` computes from a batch of texts."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, batch_bytes):
             carried = {name: batch[name] for name in batch.schema.names if name != "text"}
             yield pa.record_batch(carried | describe(batch["text"]))
 

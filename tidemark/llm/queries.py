@@ -1,12 +1,51 @@
-"""Ready-made corpus jobs over a folder of input tables, each with the operator's default settings."""
+"""Ready-made corpus jobs over a folder of input tables, each with its operator's default settings."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemark.llm.decontamination import flag_contaminated
+from tidemark.llm.extraction import extract_articles
 from tidemark.llm.jaccard_join import JaccardJoin
+from tidemark.llm.mixing import plan_copies
+from tidemark.llm.quality import score_quality, train_quality_model
 from tidemark.llm.substring_dedup import remove_repeated_passages
 from tidemark.llm.tables import read_table
+from tidemark.llm.token_files import read_token_files, write_token_files
+from tidemark.llm.tokenizer import word_bpe
+from tidemark.llm.toxicity import score_toxicity, train_toxicity_model
+from tidemark.session import scratch_folder
+
+END_ID = 2
+HELD_OUT = "crc32(CAST(doc_id AS string)) % 4 <=> 2"
+
+
+def article_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, read through its host's inferred wrapper."""
+    return extract_articles(read_table(spark, data_dir, "pages"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text statistics, its probability of being good, and whether it is kept."""
+    docs = read_table(spark, data_dir, "documents")
+    return score_quality(docs, train_quality_model(docs, read_table(spark, data_dir, "labels")))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each document is taken when sources weighted 5, 2 and 1 in turn fill 150% of the corpus."""
+    return plan_copies(read_table(spark, data_dir, "documents"))
+
+
+def packed_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place, length and checksum, as read back from freshly written token files."""
+    return export_and_verify(read_table(spark, data_dir, "documents"), str(scratch_folder(spark)))
+
+
+def export_and_verify(docs: DataFrame, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write token files into ``folder``, and return ``doc_id``, ``start``, ``n_tokens`` and ``ids_crc32`` from them."""
+    write_token_files(docs, word_bpe(docs.sparkSession, tokenizer_dir), folder, END_ID)
+    stored = read_token_files(docs.sparkSession, folder)
+    return stored.selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,6 +59,18 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, and which one it resembles most."""
+    return flag_contaminated(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, linked by sharing 80% of their five-word shingles."""
     return JaccardJoin(read_table(spark, data_dir, "documents")).components()
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, with a quarter held out of training to measure the model by."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    scores = score_toxicity(docs, train_toxicity_model(docs, labels.filter(f"NOT {HELD_OUT}")))
+    return scores.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "score", "predicted")
