@@ -74,7 +74,8 @@ def find_leaks(
         size="coalesce(sum(size), 1)",
     )
     holders = items.selectExpr("explode(shingles) AS shingle").groupBy("shingle").count().filter("count > 1")
-    rows, shards = docs.selectExpr(f"{ROW_KEY} AS row_key", f"{TEXT} AS text"), math.ceil(measured["size"] / shard_bytes)
+    rows = docs.selectExpr(f"{ROW_KEY} AS row_key", f"{TEXT} AS text")
+    shards = math.ceil(measured["size"] / shard_bytes)
 
     def scan(shard: int) -> DataFrame:
         own = items.filter(f"pmod(draw, {shards}) = {shard} AND size(words) >= {rule.shingle_words}")
@@ -134,7 +135,8 @@ class _ItemIndex:
         self._rule, self._full_weight = rule, math.log1p(all_items)
 
         least_shingles = np.ceil(rule.similarity * (lengths - rule.shingle_words + 1) - 1e-9)
-        sizes = np.take(WINDOW_SIZES, np.searchsorted(WINDOW_SIZES, least_shingles + rule.shingle_words - 2, "right") - 1)
+        least_pairs = least_shingles + rule.shingle_words - 2
+        sizes = np.take(WINDOW_SIZES, np.searchsorted(WINDOW_SIZES, least_pairs, "right") - 1)
         votes, self._by_size = BitVotes(rolling_hashes(self._words, 2)), {}
         for size in np.unique(sizes).tolist():
             members = np.flatnonzero(sizes == size)

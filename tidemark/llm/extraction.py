@@ -26,6 +26,7 @@ MERGE_SALTS = 256
 
 _HTML = "make_valid_utf8(coalesce(CAST(html AS string), ''))"
 _PARTS = "host string, wrapper string"
+_WRAPPERS = "host string, pages bigint, pattern string, rules string"
 
 
 def infer_wrappers(pages: DataFrame, max_terms: int = MAX_TERMS) -> DataFrame:
@@ -53,9 +54,7 @@ def infer_wrappers(pages: DataFrame, max_terms: int = MAX_TERMS) -> DataFrame:
         .mapInArrow(lambda batches: map(_as_parts, merged(batches)), _PARTS)
         .repartition("host")
         .sortWithinPartitions("host", "wrapper")
-        .mapInArrow(
-            lambda batches: map(_as_wrappers, merged(batches)), "host string, pages bigint, pattern string, rules string"
-        )
+        .mapInArrow(lambda batches: map(_as_wrappers, merged(batches)), _WRAPPERS)
     )
 
 

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from typing import TypedDict
 
 from tidemark.llm.kernels.markup import FURNITURE, HEADINGS, PROSE_TAGS, TEXT, Node, tag_of
 from tidemark.llm.kernels.wrappers import Term, text_hash
 
-ARTICLE_BONUS = 3
-# A slot is stock text if it varies less than this share of what the site's main slot does.
-STOCK_VARIETY = 0.25
+# Factors on the score of a container that is marked as the article, and of one inside something named as furniture.
+ARTICLE_BONUS, FURNITURE_DISCOUNT = 3, 0.1
+# An insert is stock text if it varies less than this share of what the article around it does.
+STOCK_VARIETY = 0.6
 CONSTANT_FROM_PAGES = 3
 FIELD_CHARS = 40
 SIBLING_SHARE = 0.25
@@ -18,48 +20,56 @@ SIBLING_SHARE = 0.25
 _TABLE_TAGS = frozenset("table thead tbody tfoot tr th td".split())
 _CONTENT_TAGS = frozenset("article main".split())
 _NEVER_AROUND_ARTICLE = frozenset("nav menu aside footer dialog".split())
+_FRAME_NAME = re.compile("article|body|container|content|layout|main|page|post|story|wrap", re.IGNORECASE)
 
 
-class Rule(TypedDict):
-    """What to do with a token: its ``score`` as the article's body, whether to ``skip`` it, and texts to leave out."""
+class Rule(TypedDict, total=False):
+    """What to do with a token.
+
+    It has a ``score`` as the article's body, unless it is ``closed`` or lies in an element that is. Within the article
+    it may be one to ``skip``, or have ``constants`` to leave out. ``variety`` is the greatest share of distinct texts
+    in any slot beneath it, and ``main_variety`` that of the largest slot.
+    """
 
     score: float
+    closed: bool
     skip: bool
     constants: list[int]
+    variety: float
+    main_variety: float
     children: dict[str, Rule]
 
 
 def rules_of(wrapper: Term) -> Rule:
     """Judge every term of a site's wrapper by what all pages held there."""
-    main = max(_slots(wrapper, furniture=False), key=lambda slot: slot.chars - slot.linked, default=None)
-    main_variety, site_content = _variety(main) if main else 1.0, sum(map(_content, _slots(wrapper)))
-
-    def judge(label: str, term: Term, repeated: bool, in_article: bool) -> tuple[Rule, float]:
-        """The term's rule, and the content that it adds to the paragraphs of its container."""
-        if label == TEXT:
-            fixed = len(term.constants) * term.pages
-            varied = term.distinct_texts() - len(term.constants) >= fixed if term is main else main_variety > 0.5
-            templated = varied and term.pages >= max(CONSTANT_FROM_PAGES, wrapper.pages / 2)
-            return Rule(score=0, skip=False, constants=sorted(term.constants) * templated, children={}), _content(term)
-        tag, children, prose = tag_of(label), {}, 0.0
-        in_article |= tag in _CONTENT_TAGS
-        for group in term.layout:
-            for name in group.labels:
-                child = term.children[name]
-                children[name], added = judge(name, child, group.repeated and child.instances > child.pages, in_article)
-                prose += added
-        slots, plain = list(_slots(term)), tag in _TABLE_TAGS or label in PROSE_TAGS
-        if label.startswith(FURNITURE):
-            skip = not _frames_article(tag, term, site_content)
-        else:
-            stock = not plain and slots and all(_is_stock(slot, main_variety) for slot in slots)
-            skip = bool(stock or (repeated and _is_record(tag, term)))
-        score = prose / (term.pages * term.instances) ** 0.5 * (tag not in PROSE_TAGS)
-        score *= ARTICLE_BONUS if in_article or "h1" in map(tag_of, term.children) else 1
-        is_paragraph = tag in PROSE_TAGS or (repeated and set(term.children) == {TEXT})
-        return Rule(score=round(score, 3), skip=skip, constants=[], children=children), prose * (is_paragraph > skip)
-
-    return judge("body", wrapper, False, False)[0]
+    return _judge("body", wrapper, repeated=False, in_article=False, trust=1.0)[0]
+
+
+def _judge(label: str, term: Term, repeated: bool, in_article: bool, trust: float) -> tuple[Rule, float]:
+    """The term's rule, and the content that it adds to the paragraphs of its container."""
+    if label == TEXT:
+        return Rule(closed=True, skip=False, constants=_template_texts(term), children={}), _content(term)
+    tag, is_furniture, children, prose = tag_of(label), label.startswith(FURNITURE), {}, 0.0
+    in_article, trust = in_article or tag in _CONTENT_TAGS, trust * (FURNITURE_DISCOUNT if is_furniture else 1)
+    for group in term.layout:
+        for name in group.labels:
+            child = term.children[name]
+            recurs = group.repeated and child.instances > child.pages
+            children[name], added = _judge(name, child, recurs, in_article, trust)
+            prose += added
+    skip = is_furniture or (repeated and _is_record(tag, term))
+    score = trust * prose / (term.pages * term.instances) ** 0.5 * (tag not in PROSE_TAGS)
+    main = max(_slots(term, furniture=False), key=lambda slot: slot.chars - slot.linked, default=None)
+    rule = Rule(
+        score=round(score * (ARTICLE_BONUS if in_article or "h1" in map(tag_of, term.children) else 1), 3),
+        closed=skip and not (is_furniture and _may_frame_article(label, term)),
+        skip=skip,
+        variety=round(max(map(_variety, _slots(term)), default=1), 3),
+        main_variety=round(_variety(main), 3) if main else 1,
+        children=children,
+    )
+    is_paragraph = tag in PROSE_TAGS or (repeated and set(term.children) == {TEXT})
+    return rule, prose if is_paragraph and not skip else 0.0
 
 
 def fits(node: Node, rule: Rule) -> bool:
@@ -77,18 +87,26 @@ def read_article(page: Node, rules: Rule) -> list[str]:
     path = max(_paths([(page, rules)]), key=lambda steps: steps[-1][1]["score"])
     articles = [depth for depth, (node, _) in enumerate(path) if node.tag == "article"]
     path = path[: articles[-1] + 1] if articles else path
-    region = path[-1:] if articles or len(path) == 1 else _with_its_like(*path[-2:])
-    blocks = [block for node, rule in region for block in _blocks(node, rule)]
+    body, body_rule = path[-1]
+    stands_alone = articles or len(path) == 1 or body_rule["skip"]
+    region = [(body, body_rule | {"skip": False})] if stands_alone else _with_its_like(*path[-2:])
+    blocks = [block for node, rule in region for block in _blocks(node, rule, body_rule["main_variety"])]
     if blocks and not any(_headlines(node, rule, True) for node, rule in region):
-        for (parent, rule), (inner, _) in zip(path[-2::-1], path[:0:-1]):
-            before = parent.children[: parent.children.index(inner)]
-            before = before[: before.index(region[0][0])] if region[0][0] in before else before
-            found = [line for node in before for line in _headlines(node, rule["children"][node.label], False)]
-            if found:
-                return [found[-1], *blocks]
+        return _headline_before([*path[:-1], region[0]], body_rule["main_variety"]) + blocks
     return blocks
 
 
+def _headline_before(path: list[tuple[Node, Rule]], body_variety: float) -> list[str]:
+    """The last ``h1`` before the end of the path that changes with the article, as the site's own title does not."""
+    for (parent, rule), (inner, _) in zip(path[-2::-1], path[:0:-1]):
+        for node in reversed(parent.children[: parent.children.index(inner)]):
+            own = rule["children"][node.label]
+            found = _headlines(node, own, own_header=parent.tag in _CONTENT_TAGS)
+            if found and own["variety"] >= STOCK_VARIETY * body_variety:
+                return found[-1:]
+    return []
+
+
 def _slots(term: Term, furniture: bool = True) -> Iterator[Term]:
     for label, child in term.children.items():
         if label == TEXT:
@@ -112,15 +130,17 @@ def _content(slot: Term) -> float:
     return (slot.chars - slot.linked) * _variety(slot)
 
 
-def _is_stock(slot: Term, main_variety: float) -> bool:
-    limit = 0.5 if len(slot.sketch) == len(slot.constants) else STOCK_VARIETY
-    return slot.pages > 1 and _variety(slot) <= limit * main_variety
+def _template_texts(slot: Term) -> list[int]:
+    """The texts that every page has in a slot, unless there are so many that the pages are near copies."""
+    others = slot.distinct_texts() - len(slot.constants)
+    templated = slot.pages >= CONSTANT_FROM_PAGES and (others == 0 or others >= len(slot.constants) * slot.pages)
+    return sorted(slot.constants) if templated else []
 
 
-def _frames_article(tag: str, term: Term, site_content: float) -> bool:
-    """Whether something named like furniture, such as a form around the whole page, in fact holds the article."""
-    share = sum(map(_content, _slots(term))) / (site_content or 1)
-    return tag not in _NEVER_AROUND_ARTICLE and share > 0.5 and not {"h1", "main"}.isdisjoint(_tags(term))
+def _may_frame_article(label: str, term: Term) -> bool:
+    """Whether something named like furniture, such as a form around the whole page, could hold the article."""
+    has_signs = _FRAME_NAME.search(label) or not {"h1", "main"}.isdisjoint(_tags(term))
+    return bool(has_signs) and tag_of(label) not in _NEVER_AROUND_ARTICLE
 
 
 def _is_record(tag: str, term: Term) -> bool:
@@ -140,11 +160,11 @@ def _is_record(tag: str, term: Term) -> bool:
 
 
 def _paths(path: list[tuple[Node, Rule]]) -> Iterator[list[tuple[Node, Rule]]]:
-    """The way down to every element that is not skipped."""
+    """The way down to every element that is not closed."""
     yield path
     node, rule = path[-1]
     for child in node.children:
-        if child.label != TEXT and not rule["children"][child.label]["skip"]:
+        if not rule["children"][child.label]["closed"]:
             yield from _paths([*path, (child, rule["children"][child.label])])
 
 
@@ -164,14 +184,19 @@ def _texts(node: Node) -> Iterator[Node]:
         yield from [child] if child.label == TEXT else _texts(child)
 
 
-def _blocks(node: Node, rule: Rule) -> list[str]:
+def _blocks(node: Node, rule: Rule, body_variety: float) -> list[str]:
+    """The texts beneath a node of the article. Where the articles themselves repeat, repeating proves nothing."""
     if node.label == TEXT:
-        return [] if rule["constants"] and text_hash(node.text) in rule["constants"] else [node.text]
+        templated = rule["constants"] and body_variety > STOCK_VARIETY and text_hash(node.text) in rule["constants"]
+        return [] if templated else [node.text]
     if rule["skip"]:
         return _headlines(node, rule, True)
+    is_insert = node.label not in PROSE_TAGS and node.tag not in _TABLE_TAGS | HEADINGS
+    if is_insert and rule["variety"] < STOCK_VARIETY * body_variety:
+        return []
     if node.tag in ("div", "section", "ul", "ol") and sum(5 * t.linked - 4 * len(t.text) for t in _texts(node)) > 0:
         return []
-    return [block for child in node.children for block in _blocks(child, rule["children"][child.label])]
+    return [line for child in node.children for line in _blocks(child, rule["children"][child.label], body_variety)]
 
 
 def _headlines(node: Node, rule: Rule, own_header: bool) -> list[str]:
@@ -179,5 +204,5 @@ def _headlines(node: Node, rule: Rule, own_header: bool) -> list[str]:
     if rule["skip"] and not (own_header and "header" in node.label.lower()):
         return []
     if node.tag == "h1" and not rule["skip"]:
-        return _blocks(node, rule)
+        return [text.text for text in _texts(node)]
     return [line for child in node.children for line in _headlines(child, rule["children"][child.label], own_header)]

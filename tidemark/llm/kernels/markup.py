@@ -101,7 +101,7 @@ class _Builder:
             if tag in ("br", "hr"):
                 self._end_text()
             return
-        name, furniture, hidden = _read_attributes(attributes) if "=" in attributes or "hidden" in attributes else _PLAIN
+        name, furniture, hidden = _read_attributes(attributes) if attributes else ("", False, False)
         is_block = tag in BLOCK_TAGS
         if is_block:
             self._end_text()
@@ -146,9 +146,6 @@ class _Builder:
             self._unread_at = 0
 
 
-_PLAIN = "", False, False
-
-
 def _read_attributes(attributes: str) -> tuple[str, bool, bool]:
     """The element's name within its label, whether it is furniture, and whether it is hidden."""
     values = {key.lower(): "".join(forms) for key, *forms in _ATTRIBUTE.findall(attributes)}

@@ -102,11 +102,15 @@ class Term:
         for labels, optional, repeated in self.layout:
             parts = [self.children[each].pattern(each) for each in labels]
             inner = parts[0] if len(parts) == 1 else "".join(f"({part})?" for part in parts)
-            content += f"({inner}){'*' if optional and repeated else '?' if optional else '+'}" if optional or repeated else inner
+            quantifier = ("*" if optional else "+") if repeated else "?" * optional
+            content += f"({inner}){quantifier}" if quantifier else inner
         return f"<{re.escape(label)}>{content}</>"
 
     def to_json(self) -> str:
-        return json.dumps(self, default=lambda part: sorted(part) if isinstance(part, frozenset) else [*vars(part).values()])
+        def as_list(part: Term | frozenset) -> list:
+            return sorted(part) if isinstance(part, frozenset) else list(vars(part).values())
+
+        return json.dumps(self, default=as_list)
 
     @classmethod
     def from_json(cls, text: str) -> Term:
@@ -128,7 +132,7 @@ def layout_of(labels: tuple[str, ...]) -> Layout:
 
 
 def align(wrapper: Layout, sample: Layout) -> Layout:
-    """A layout that accepts all that either of the two does."""
+    """A layout that accepts all that either of the two does. A group is optional unless both require it."""
     if wrapper == sample:
         return wrapper
     own, other = [group.labels for group in wrapper], [group.labels for group in sample]
@@ -137,11 +141,11 @@ def align(wrapper: Layout, sample: Layout) -> Layout:
     aligned: list[Group] = []
     for verdict, start, end, other_start, other_end in SequenceMatcher(None, own, other, False).get_opcodes():
         left, right = wrapper[start:end], sample[other_start:other_end]
-        if verdict == "equal":
-            aligned += map(_either, left, right)
-        else:
-            aligned += [Group(group.labels, True, group.repeated) for group in left + right]
-    return _fold(aligned)
+        aligned += map(_either, left, right) if verdict == "equal" else left + right
+    required = [{label for group in side if not group.optional for label in group.labels} for side in (wrapper, sample)]
+    return tuple(
+        group._replace(optional=any(labels.isdisjoint(group.labels) for labels in required)) for group in _fold(aligned)
+    )
 
 
 def _either(one: Group, other: Group) -> Group:

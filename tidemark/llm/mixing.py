@@ -161,7 +161,7 @@ def _balance(histogram: DataFrame, targets: DataFrame, recipe: Recipe) -> DataFr
 
 
 def _with_rates(sizes: DataFrame, plan: Lookup, recipe: Recipe) -> DataFrame:
-    """Add ``rate``, and the ``turn`` at which a document is rounded up: early if its fraction is large (Rosén, 1997)."""
+    """Add ``rate``, and the ``turn`` at which a document is rounded up: early for a large fraction (Rosén, 1997)."""
     return (
         plan.join(sizes)
         .selectExpr("*", f"{_rate(recipe)} AS rate")

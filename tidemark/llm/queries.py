@@ -31,6 +31,30 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_quality(docs, train_quality_model(docs, read_table(spark, data_dir, "labels")))
 
 
+TEXT_STATISTICS_SQL = r"""
+WITH cut AS (
+    SELECT row_number() OVER () AS row_no, doc_id, coalesce(text, '') AS body,
+           regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
+           [line FOR line IN string_split(body, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
+    FROM documents
+),
+windows AS (
+    SELECT row_no, place, word || ' ' || lead(word) OVER onward || ' ' || lead(word, 2) OVER onward AS three
+    FROM (SELECT row_no, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM cut)
+    WINDOW onward AS (PARTITION BY row_no ORDER BY place)
+),
+repeats AS (
+    SELECT row_no, count(DISTINCT place + step) AS repeated
+    FROM (FROM windows WHERE three IS NOT NULL QUALIFY count(*) OVER (PARTITION BY row_no, three) > 1),
+         range(3) AS steps (step)
+    GROUP BY row_no
+)
+SELECT doc_id, len(words) AS n_words, length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+       len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+       coalesce(repeated, 0) AS n_repeat_words, n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
+FROM cut LEFT JOIN repeats USING (row_no)"""
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each document is taken when sources weighted 5, 2 and 1 in turn fill 150% of the corpus."""
     return plan_copies(read_table(spark, data_dir, "documents"))

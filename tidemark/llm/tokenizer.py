@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 import tokenizers
 from pyspark.sql import SparkSession
 
-from tidemark.llm.kernels.arrays import offsets_of, ranges
+from tidemark.llm.kernels.arrays import ranges
 from tidemark.llm.kernels.words import split_words
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"

@@ -248,7 +248,8 @@ def _fit(
     """
     spellings, windows = _Spellings(words.vocabulary), _Windows(words.offsets)
     evidence, optimiser = _evidence_from_others(words, spellings, toxic, counts), recurrent.Adam(model.network)
-    _, worst = windows.worst(np.append(evidence.sum(axis=1, dtype=np.int16), 0)[windows.places(slice(None))].max(axis=0))
+    strength = np.append(evidence.sum(axis=1, dtype=np.int16), 0)
+    _, worst = windows.worst(strength[windows.places(slice(None))].max(axis=0))
     labels, clean = np.repeat([0, 1], WINDOWS_PER_LABEL), np.zeros(0, np.int64)
     for done in range(ROUNDS):
         clean = np.union1d(clean, worst[toxic == 0])
