@@ -15,8 +15,10 @@ SEASON_WEEKS = 52
 HARMONICS = 4
 KPSS_CRITICAL_VALUE = 0.463
 ROOT_LIMIT = 0.99
-MAX_STEPS = 30
+# A fit ends once a step gains less than this share of its loss. One that reaches the safety stop first is marked.
 MIN_GAIN = 1e-5
+SAFETY_STOP = 1000
+PERFECT_LOSS = 1e-20
 
 
 def yearly_season(values: np.ndarray, live: np.ndarray) -> np.ndarray:
@@ -96,12 +98,15 @@ def slopes(values: np.ndarray, level: np.ndarray, errors: np.ndarray, params: np
     return [by_mean, *lagged(centred, p), *lagged(errors, len(ma))]
 
 
-def least_squares(values: np.ndarray, level: np.ndarray, start: np.ndarray, p: int) -> tuple[np.ndarray, np.ndarray]:
-    """Refine ``start`` by Levenberg-Marquardt steps within the stationary, invertible region."""
+def least_squares(values: np.ndarray, level: np.ndarray, start: np.ndarray, p: int) -> tuple[np.ndarray, ...]:
+    """Refine ``start`` by Levenberg-Marquardt steps within the stationary, invertible region.
+
+    Returns the parameters, their errors, and whether each fit has converged.
+    """
     params, errors = start.copy(), residuals(values, level, start, p)
     loss, damping = column_dot(errors, errors), np.full(values.shape[1], 1e-3 if len(start) > p + 1 else 1e-9)
-    active = np.flatnonzero(loss > 0)
-    for _ in range(MAX_STEPS):
+    active = np.flatnonzero(loss > PERFECT_LOSS)
+    for _ in range(SAFETY_STOP):
         if not len(active):
             break
         own_values, own_level, own_errors, own = (x.take(active, axis=1) for x in (values, level, errors, params))
@@ -113,8 +118,8 @@ def least_squares(values: np.ndarray, level: np.ndarray, start: np.ndarray, p: i
         moved = active[better]
         params[:, moved], errors[:, moved], loss[moved] = trial[:, better], trial_errors[:, better], trial_loss[better]
         damping[active] = np.where(better, damping[active] / 4, np.maximum(damping[active] * 10, 1e-2))
-        active = active[~(np.abs(gain) < MIN_GAIN) & (damping[active] < 1e3) & (loss[active] > 0)]
-    return params, errors
+        active = active[~(np.abs(gain) < MIN_GAIN) & (damping[active] < 1e3) & (loss[active] > PERFECT_LOSS)]
+    return params, errors, ~np.isin(np.arange(len(loss)), active)
 
 
 def fit_candidates(
@@ -145,7 +150,7 @@ def fit_candidates(
             if smaller in fits:
                 params, variance = fits[smaller]
                 start, to_beat = np.where(variance < to_beat, np.insert(params, new_row, 0, axis=0), start), variance
-        params, errors = least_squares(values, level, start, p)
+        params, errors, converged = least_squares(values, level, start, p)
         variance = column_dot(errors, errors) / live.sum(axis=0)
         fits[p, q] = params, variance
         fields = {
@@ -155,6 +160,7 @@ def fit_candidates(
             "ar": as_lists(params[1 : p + 1]),
             "ma": as_lists(params[p + 1 :]),
             "last_residuals": as_lists(errors[::-1][:q]),
+            "converged": converged,
         }
         candidates.append(pa.record_batch(fields).to_struct_array())
 

@@ -32,7 +32,8 @@ DIAGNOSTICS = ("non_seasonal_p", "non_seasonal_d", "non_seasonal_q", "has_drift"
 
 _CANDIDATE_COLUMNS = (
     "differences bigint, season array<double>, last_values array<double>, candidates array<struct<has_mean: boolean,"
-    " mean: double, variance: double, ar: array<double>, ma: array<double>, last_residuals: array<double>>>"
+    " mean: double, variance: double, ar: array<double>, ma: array<double>, last_residuals: array<double>,"
+    " converged: boolean>>"
 )
 _NO_COMPONENTS = "CAST(NULL AS ARRAY<STRUCT<score: DOUBLE, trend: DOUBLE, seasonal: DOUBLE, remainder: DOUBLE>>)"
 
@@ -100,8 +101,8 @@ def fit_candidates(series: DataFrame, max_order: int = 2, order: tuple[int, int,
 
 
 def _best_candidate(config: ModelConfig) -> str:
-    """The candidate of lowest AIC that a configuration allows and that the series is long enough to support."""
-    allowed = [f"{_ORDER} <= greatest((n_obs - differences - 1) DIV 2, 1)", "fit.variance < double('inf')"]
+    """The candidate of lowest AIC that a configuration allows."""
+    allowed = ["fit.variance < double('inf')"]
     if config.order:
         allowed.append(f"size(fit.ar) = {config.order[0]} AND size(fit.ma) = {config.order[2]}")
     else:
@@ -117,7 +118,8 @@ def _best_candidate(config: ModelConfig) -> str:
 def select_models(fitted: DataFrame, configs: Sequence[ModelConfig], keys: Sequence[str] = ("term",)) -> DataFrame:
     """The model table: one row per configuration and series of ``fit_candidates``.
 
-    A series that cannot be modelled keeps its row, with the reason in ``error`` and no fit.
+    A series that cannot be modelled keeps its row, with the reason in ``error`` and no fit. ``converged`` is false
+    for the rare fit that was still improving at the estimator's safety stop.
     """
     choices = [
         struct_of(
@@ -149,6 +151,7 @@ def select_models(fitted: DataFrame, configs: Sequence[ModelConfig], keys: Seque
         f"{_AIC} AS aic",
         f"{_VARIANCE} AS variance",
         f"{error} AS error",
+        "fit.converged",
         "fit.mean",
         "fit.ar",
         "fit.ma",
@@ -182,7 +185,9 @@ def fit_drift(series: DataFrame, keys: Sequence[str] = ("term",)) -> DataFrame:
     """The model table of random walks with drift. They have a closed form, so no Python runs."""
     changes = "transform(slice(values, 2, size(values)), (score, i) -> score - values[i])"
     variance = array_mean("transform(changes, change -> pow(change - drift, 2))")
-    fit = struct_of(has_mean="true", mean="drift", variance=variance, ar=EMPTY, ma=EMPTY, last_residuals=EMPTY)
+    fit = struct_of(
+        has_mean="true", mean="drift", variance=variance, ar=EMPTY, ma=EMPTY, last_residuals=EMPTY, converged="true"
+    )
     fitted = series.selectExpr(
         "*",
         "1L AS differences",
