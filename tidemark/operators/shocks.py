@@ -33,6 +33,9 @@ class ShockRule:
     either side. A shift is a move of the mean of ``lasting_weeks`` that passes three tests: it is ``shift_deviations``
     of the noise; it is ``wander_deviations`` of such moves in this term, as interest also wanders by itself; and
     the share ``abruptness`` of it shows within ``near_weeks``, which is not so for a trend or a season.
+
+    At the end of a series, a shift needs only ``near_weeks`` at its new level, provided that the last week is still
+    there. A shorter final run is left as it is, unless it is a single week.
     """
 
     spike_deviations: float = 5
@@ -50,24 +53,34 @@ def _over(first: int, last: int) -> str:
     return f"OVER (PARTITION BY term ORDER BY week ROWS BETWEEN {start} AND {end})"
 
 
-def _move(weeks: int) -> str:
-    """The mean of this and the following weeks less the mean of as many weeks before; null near either end."""
-    complete = f"count(*) {_over(-weeks, weeks - 1)} = {2 * weeks}"
-    return f"IF({complete}, avg(steady) {_over(0, weeks - 1)} - avg(steady) {_over(-weeks, -1)}, NULL)"
+def _move(weeks: int, level: str | None = None) -> str:
+    """The mean of up to ``weeks`` from this one on, or another ``level``, less the mean of as many weeks before."""
+    level = level or f"avg(steady) {_over(0, weeks - 1)}"
+    return f"IF(count(*) {_over(-weeks, -1)} = {weeks}, {level} - avg(steady) {_over(-weeks, -1)}, NULL)"
 
 
 def _with_spikes(weeks: DataFrame, rule: ShockRule) -> DataFrame:
-    """Add the term's ``noise``, each week's ``spike``, and its ``steady`` score without it."""
-    near = rule.near_weeks
+    """Add the term's ``noise``, each week's ``spike``, and its ``steady`` score without it.
+
+    Near the end the median takes only as many weeks before as there are after. It then follows a step at once, so
+    a final run of weeks is never taken for one-offs. The last week is one only if it also left the week before.
+    """
+    near, least = rule.near_weeks, f"greatest({rule.spike_deviations} * noise, {rule.min_points})"
+    span = "IF(weeks_after = 0, size(nearby), least(size(nearby), 2 * weeks_after + 1))"
     excess = "(score - (around[(size(around) - 1) DIV 2] + around[size(around) DIV 2]) / 2)"
-    is_spike = f"size(around) > {near} AND abs({excess}) > greatest({rule.spike_deviations} * noise, {rule.min_points})"
+    is_spike = f"size(nearby) > {near} AND abs({excess}) > {least} AND (weeks_after > 0 OR change > abs({excess}) / 2)"
     return (
         weeks.selectExpr(
             "*",
-            f"sort_array(collect_list(score) {_over(-near, near)}) AS around",
+            f"collect_list(score) {_over(-near, near)} AS nearby",
+            f"int(count(*) {_WHOLE_TERM} - row_number() {_SO_FAR}) AS weeks_after",
             f"abs(score - lag(score) {_SO_FAR}) AS change",
         )
-        .selectExpr("*", f"median(change) {_WHOLE_TERM} / {_MEDIAN_CHANGE} AS noise")
+        .selectExpr(
+            "*",
+            f"sort_array(slice(nearby, -{span}, {span})) AS around",
+            f"median(change) {_WHOLE_TERM} / {_MEDIAN_CHANGE} AS noise",
+        )
         .selectExpr("*", f"IF({is_spike}, {excess}, 0D) AS spike")
         .selectExpr("*", "score - spike AS steady")
     )
@@ -76,13 +89,24 @@ def _with_spikes(weeks: DataFrame, rule: ShockRule) -> DataFrame:
 def _with_shifts(weeks: DataFrame, rule: ShockRule) -> DataFrame:
     """Add each week's ``shift``. Several neighbouring weeks pass the tests for one shift; the strongest gets it."""
     least = f"greatest({rule.shift_deviations} * noise, {rule.wander_deviations} * wander, {rule.min_points})"
-    is_shift = f"abs(lasting) > {least} AND try_divide(sudden, lasting) > {rule.abruptness}"
+    has_lasted = (
+        f"weeks_after + 1 >= {rule.lasting_weeks} "
+        f"OR weeks_after + 1 >= {rule.near_weeks} AND least(try_divide(opening, lasting), try_divide(final, lasting)) "
+        f"> {rule.abruptness}"
+    )
+    is_shift = f"abs(lasting) > {least} AND try_divide(sudden, lasting) > {rule.abruptness} AND ({has_lasted})"
     is_strongest = (
         f"abs(step) > coalesce(max(abs(step)) {_over(-rule.lasting_weeks, -1)}, 0) "
         f"AND abs(step) >= max(abs(step)) {_over(0, rule.lasting_weeks)}"
     )
     return (
-        weeks.selectExpr("*", f"{_move(rule.near_weeks)} AS sudden", f"{_move(rule.lasting_weeks)} AS lasting")
+        weeks.selectExpr(
+            "*",
+            f"{_move(rule.near_weeks)} AS sudden",
+            f"{_move(rule.lasting_weeks)} AS lasting",
+            f"{_move(rule.lasting_weeks, 'steady')} AS opening",
+            f"{_move(rule.lasting_weeks, f'max_by(steady, week) {_WHOLE_TERM}')} AS final",
+        )
         .selectExpr("*", f"median(abs(lasting)) {_WHOLE_TERM} / {_MEDIAN_SIZE} AS wander")
         .selectExpr("*", f"IF({is_shift}, (sudden + lasting) / 2, NULL) AS step")
         .selectExpr("*", f"IF({is_strongest}, step, 0D) AS shift")
