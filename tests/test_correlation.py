@@ -11,7 +11,7 @@ from tidemark.plans.components import connected_components
 from tidemark.plans.rows import literal_rows
 from tidemark.queries.correlation import related_terms
 from tidemark.queries.models import WEEKLY_SERIES_SQL
-from tidemark.queries.standard import REPORT_DATE
+from tidemark.queries.standard import REPORT_DATE, features
 
 
 def test_correlations_use_the_weeks_that_both_terms_have(spark):
@@ -90,13 +90,27 @@ def test_related_terms_on_the_sample_tables(spark, medium_dir):
     weeks = grouped(run_sql(medium_dir, last_year), "term")
     profiles = {term: [row["score"] for row in rows] for term, rows in weeks.items() if len(rows) == 52}
     check_related(related_terms(spark, medium_dir), profiles)
-
-
-def test_comparisons_grow_far_slower_than_the_number_of_pairs():
-    terms = 10**8
-    tables, bits = similarity.hashing_plan(terms, 0.7, 0.02, similarity.BLOCK_ROWS)
-    assert terms / 2**bits <= similarity.BLOCK_ROWS
-    assert tables / 2**bits < 0.01
+    check_related(similarity.related_terms(features(spark, medium_dir).series(), REPORT_DATE, block_rows=32), profiles)
+
+
+def test_comparisons_among_topic_shaped_profiles_grow_far_slower_than_the_pairs(spark):
+    def search(terms):
+        """The cosines computed, those with the centres included, and the share of true matches within reach."""
+        chance = np.random.default_rng(terms)
+        topics = np.cumsum(chance.normal(0, 1, (terms // 40, 52)), axis=1)
+        vectors = topics[chance.integers(len(topics), size=terms)] + chance.normal(0, 1.5, (terms, 52))
+        vectors -= vectors.mean(axis=1, keepdims=True)
+        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+        shapes = literal_rows(spark, list(enumerate(vectors)), "shape bigint, vector array<double>")
+        cells = np.array(values(similarity.place_in_cells(shapes, terms, 5, 0.7, 0.03).orderBy("shape"), "cells"))
+        cosines = vectors[:500] @ vectors.T
+        matches = [(i, j) for i, row in enumerate(cosines) for j in np.argsort(-row)[1:6] if row[j] > 0.7]
+        members = np.bincount(cells[:, 0], minlength=cells.max() + 1)
+        return members[cells].sum() + terms * len(members), np.mean([cells[j, 0] in cells[i] for i, j in matches])
+
+    (few, few_recall), (many, many_recall) = search(2000), search(32_000)
+    assert min(few_recall, many_recall) >= 0.9
+    assert np.log(many / few) / np.log(16) < 1.6 and many < 0.05 * 32_000**2
 
 
 def test_a_long_basket_gets_its_whole_matrix(spark):

@@ -109,7 +109,7 @@ def test_a_fit_does_not_depend_on_which_series_share_its_batch(spark, setting):
 
 
 def test_kernels_can_be_loaded_without_this_package(tmp_path):
-    shipped = cloudpickle.dumps([blocks.map_blocks, arima.fit_candidates, smoothing.fit_theta, products.hash_vectors])
+    shipped = cloudpickle.dumps([blocks.map_blocks, arima.fit_candidates, smoothing.fit_theta, products.assign_cells])
     load = "import pickle, sys; sys.modules['tidemark'] = None; pickle.load(sys.stdin.buffer)"
     subprocess.run([sys.executable, "-c", load], input=shipped, cwd=tmp_path, check=True)
 
@@ -146,6 +146,31 @@ def test_the_grid_respects_each_range_and_a_wider_one_is_never_worse(spark, requ
     assert [name for name, row in compared.items() if row["is_best"]] == ["model_tuned_1"]
 
 
+def test_the_lowest_aic_in_range_wins_however_short_the_series(spark):
+    packed = series_of(spark, {f"term {i}": 50 + simulate(i, [0.5], weeks=5 + i % 6) for i in range(120)})
+    chosen = keyed(models.fit_series(packed, ModelConfig(max_order=5)), "term")
+    for row in records(models.fit_candidates(packed, max_order=5)):
+        weeks, aics = row["n_obs"] - row["differences"], []
+        for fit in row["candidates"]:
+            parameters = len(fit["ar"]) + len(fit["ma"]) + 1 + fit["has_mean"]
+            fitted = math.log(fit["variance"]) if fit["variance"] >= models.ZERO_VARIANCE else -math.inf
+            aics.append(2 * parameters + weeks * (math.log(2 * math.pi) + fitted + 1))
+        assert chosen[row["term"]]["aic"] == (None if -math.inf in aics else pytest.approx(min(aics)))
+
+
+def test_a_fit_that_reaches_the_safety_stop_is_marked(spark, monkeypatch):
+    packed, config = series_of(spark, {"a": 50 + simulate(1, [0.8], [0.4])}), ModelConfig(order=(1, 0, 1))
+    assert values(models.fit_series(packed, config), "converged") == [True]
+    monkeypatch.setattr(arima, "SAFETY_STOP", 1)
+    assert values(models.fit_series(packed, config), "converged") == [False]
+
+
+def test_models_explain_a_plausible_share_of_the_weekly_change(spark, medium_dir):
+    weeks = keyed(standard.features(spark, medium_dir).series(), "term")
+    fits = values(model_queries.fit_term_models(spark, medium_dir).filter("variance > 0"), "term", "variance")
+    assert 0.4 <= np.median([variance / np.mean(np.diff(weeks[term]["values"]) ** 2) for term, variance in fits]) <= 1
+
+
 def test_only_configurations_that_ask_for_it_keep_components(spark):
     fits = keyed(models.fit_grid(series_of(spark, {"a": 50 + simulate(1, weeks=110)})), "model_name")
     assert [len(fits[name]["components"] or []) for name in models.GRID_NAMES] == [110, 110, 110, 0]

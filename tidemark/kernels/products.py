@@ -6,18 +6,20 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from tidemark.kernels.blocks import as_lists
 
 MAX_MATRIX_SIDE = 512
+K_MEANS_PASSES = 8
 
 # Cosines that agree to this many decimals are equal.
 DECIMALS = 12
 ROUNDING = 10.0**-DECIMALS
 
 
-def _matrix(lists: pa.Array) -> np.ndarray:
-    return lists.flatten().to_numpy().reshape(len(lists), -1)
+def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
 
 
 def market_pair_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -51,28 +53,57 @@ def market_pair_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
         )
 
 
-def hash_vectors(batches: Iterable[pa.RecordBatch], tables: int, bits: int, seed: int) -> Iterator[pa.RecordBatch]:
-    """Append ``buckets``: per table, the sides of ``bits`` random planes on which the ``vector`` lies."""
+def nearest_cells(vectors: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
+    """For each unit vector, the numbers of the ``count`` centres of highest cosine, best first."""
+    nearest = []
+    for first in range(0, len(vectors), MAX_MATRIX_SIDE):
+        distances = -vectors[first : first + MAX_MATRIX_SIDE] @ centres.T
+        best = np.argpartition(distances, count - 1, axis=1)[:, :count]
+        nearest.append(np.take_along_axis(best, np.argsort(np.take_along_axis(distances, best, 1), axis=1), 1))
+    return np.concatenate(nearest)
+
+
+def cluster_centres(sample: np.ndarray, count: int) -> np.ndarray:
+    """Spherical k-means of unit vectors in random order, starting from the first ones."""
+    centres = sample[:count]
+    for _ in range(K_MEANS_PASSES):
+        sums = ROUNDING * centres
+        np.add.at(sums, nearest_cells(sample, centres, 1)[:, 0], sample)
+        centres = sums / np.linalg.norm(sums, axis=1, keepdims=True)
+    return centres
+
+
+def assign_cells(batches: Iterable[pa.RecordBatch], centres: np.ndarray, probes: int) -> Iterator[pa.RecordBatch]:
+    """Append ``cells``: the ``probes`` cells nearest to the ``vector``, its own first."""
+    for batch in filter(len, batches):
+        yield batch.append_column("cells", as_lists(nearest_cells(as_matrix(batch["vector"]), centres, probes).T))
+
+
+def _closest(seekers: np.ndarray, options: np.ndarray, k: int, above: float) -> tuple[np.ndarray, ...]:
+    """For each seeker, the ``k`` closest options with a cosine over ``above``, and any that tie with the last."""
+    cosines, last = seekers @ options.T, -min(k, len(options))
+    bar = np.maximum(np.partition(cosines, last, axis=1)[:, [last]] - ROUNDING, above + ROUNDING)
+    own, other = np.nonzero(cosines >= bar)
+    return own, other, np.round(cosines[own, other], DECIMALS)
+
+
+def probes_needed(
+    batches: Iterable[pa.RecordBatch], trials: np.ndarray, centres: np.ndarray, k: int, above: float
+) -> Iterator[pa.RecordBatch]:
+    """Each trial vector's closest others in a batch, with the number of cells it must probe to reach each."""
+    places = np.argsort(np.argsort(-trials @ centres.T, axis=1), axis=1)
     for batch in filter(len, batches):
-        vectors, random = _matrix(batch["vector"]), np.random.default_rng(seed)
-        sides = (vectors @ random.standard_normal((vectors.shape[1], bits)) > 0 for _ in range(tables))
-        buckets = [(table << bits) + side @ (1 << np.arange(bits)) for table, side in enumerate(sides)]
-        yield batch.append_column("buckets", as_lists(np.array(buckets)))
+        vectors = as_matrix(batch["vector"])
+        trial, other, cosines = _closest(trials, vectors, k + 1, above)
+        probes = places[trial, nearest_cells(vectors, centres, 1)[other, 0]] + 1
+        yield pa.record_batch({"trial": trial, "correlation": cosines, "probes": probes}).filter(cosines < 1)
 
 
 def closest_vectors(tile: pa.Table, k: int, above: float) -> pa.Table:
-    """For each unit ``vector``, the ``k`` closest with a cosine over ``above``, and any that tie with the last.
-
-    In a tile of two blocks they are sought in the other block; in a tile of one, there, the vector included.
-    """
-    blocks = tile["block"].to_numpy()
-    sides = [tile.filter(blocks == block) for block in np.unique(blocks)]
-    found = []
-    for seekers, options in zip(sides, reversed(sides)):
-        cosines = _matrix(seekers["vector"].combine_chunks()) @ _matrix(options["vector"].combine_chunks()).T
-        last = -min(k, len(options))
-        bar = np.maximum(np.partition(cosines, last, axis=1)[:, [last]] - ROUNDING, above + ROUNDING)
-        own, other = np.nonzero(cosines >= bar)
-        matches = {"shape": seekers["shape"].take(own), "terms": options["terms"].take(other)}
-        found.append(pa.table({**matches, "correlation": np.round(cosines[own, other], DECIMALS)}))
-    return pa.concat_tables(found)
+    """The closest rows with ``is_member`` for each row without it."""
+    seekers, members = tile.filter(pc.invert(tile["is_member"])), tile.filter(tile["is_member"])
+    own, other, cosines = np.zeros(0, int), np.zeros(0, int), np.zeros(0)
+    if len(seekers) and len(members):
+        own, other, cosines = _closest(as_matrix(seekers["vector"]), as_matrix(members["vector"]), k, above)
+    terms = members["terms"].take(other).cast(pa.list_(pa.string()))
+    return pa.table({"shape": seekers["shape"].take(own), "terms": terms, "correlation": cosines})

@@ -1,7 +1,8 @@
 """Finding each term's most similar terms without comparing every term with every other.
 
-The correlation of two profiles is the cosine of their centred, normalised vectors, so random hyperplanes tend to
-put correlated terms into the same bucket (Charikar, 2002). Only terms that share a bucket are compared, exactly.
+The correlation of two profiles is the cosine of their centred, normalised vectors. Those are clustered into
+cells, whose number follows the square root of theirs, and a term is compared, exactly, only with the members of the
+few cells nearest to it (an inverted file; Sivic and Zisserman, 2003). How many that takes is measured on the data.
 """
 
 from __future__ import annotations
@@ -10,19 +11,24 @@ import math
 from datetime import date, timedelta
 from functools import partial
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from tidemark.functions.arrays import array_mean, array_sum, let
 from tidemark.functions.columns import named
 from tidemark.functions.dates import date_literal, week_start, weeks_between
-from tidemark.kernels.products import closest_vectors, hash_vectors
+from tidemark.kernels.products import as_matrix, assign_cells, closest_vectors, cluster_centres, probes_needed
 from tidemark.plans.joins import Lookup
 from tidemark.plans.layout import spread
 from tidemark.plans.lineage import checkpoint, checkpoint_and_measure
 
 BLOCK_ROWS = 1024
-MIN_BITS = 3
-SEED = 52
+CELLS_PER_ROOT = 4
+
+# The cells are fitted to a bounded sample of profiles, and tried out with a smaller one against all.
+SAMPLE_PER_CELL, MAX_SAMPLE = 32, 200_000
+TRIAL_TERMS = 400
+FEWEST_PROBES = 3
 
 
 def term_profiles(series: DataFrame, as_of: date, weeks: int) -> DataFrame:
@@ -43,60 +49,80 @@ def term_profiles(series: DataFrame, as_of: date, weeks: int) -> DataFrame:
     )
 
 
-def hashing_plan(profiles: int, min_correlation: float, miss_rate: float, block_rows: int) -> tuple[int, int]:
-    """Hash tables and bits such that buckets average a block and a pair at the threshold is rarely missed."""
-    bits = max(MIN_BITS, math.ceil(math.log2(max(profiles / block_rows, 1))))
-    same_bucket = (1 - math.acos(min_correlation) / math.pi) ** bits
-    return math.ceil(math.log(miss_rate) / math.log1p(-same_bucket)), bits
+def _first_per(rows: DataFrame, key: str, k: int, order: str) -> DataFrame:
+    place = f"row_number() OVER (PARTITION BY {key} ORDER BY {order}) AS place"
+    return rows.selectExpr("*", place).filter(f"place <= {k}")
 
 
-def _tiles(hashed: DataFrame, block_rows: int) -> DataFrame:
-    """Assign rows to tiles of one or two blocks, such that any two rows of a bucket are compared in one tile.
+def place_in_cells(shapes: DataFrame, count: int, k: int, min_correlation: float, miss_rate: float) -> DataFrame:
+    """Add to each of ``count`` shapes the ``cells`` that it searches, the first being the one that it belongs to.
 
-    Most buckets are a single block. A crowded one is cut into several, with a tile for each and for each two of
-    them, so its work is shared among tasks and nothing in it is left out.
+    A sample of shapes is searched against all others by brute force, which shows how many cells must be probed to
+    find all but ``miss_rate`` of the true matches. If the sample has no match to go by, a quarter of them are.
     """
-    placed = hashed.selectExpr("* EXCEPT (buckets)", "explode(buckets) AS bucket")
-    crowded = placed.groupBy("bucket").agg(*named(members="count(*)")).filter(f"members > {2 * block_rows}")
+    cells = min(math.ceil(CELLS_PER_ROOT * math.sqrt(count)), count)
+    # Shapes are hashes, so the first in their order are a random sample. Its last rows have not seeded a centre.
+    sample = as_matrix(shapes.orderBy("shape").limit(min(SAMPLE_PER_CELL * cells, MAX_SAMPLE)).toArrow()["vector"])
+    centres = cluster_centres(sample, cells)
+    trial = partial(probes_needed, trials=sample[-TRIAL_TERMS:], centres=centres, k=k, above=min_correlation)
+    matches = shapes.select("vector").mapInArrow(trial, "trial bigint, correlation double, probes bigint")
+    needed = _first_per(matches, "trial", k, "correlation DESC, probes").toArrow()["probes"].to_numpy()
+    probes = int(np.quantile(needed, 1 - miss_rate, method="higher")) if len(needed) else cells // 4
+    assign = partial(assign_cells, centres=centres, probes=min(max(probes, FEWEST_PROBES), cells))
+    return checkpoint(shapes.mapInArrow(assign, f"{shapes.schema.toDDL()}, cells array<bigint>"))
+
+
+def _tiles(placed: DataFrame, block_rows: int) -> DataFrame:
+    """Assign rows to tiles, such that each seeker of a cell meets each of its members in exactly one.
+
+    A crowded cell's seekers and members are cut into blocks, with a tile for each block of the one and of the other,
+    so its work is shared among tasks and nothing in it is left out.
+    """
+    visits = placed.selectExpr("* EXCEPT (cells)", "posexplode(array_prepend(cells, cells[0])) AS (visit, cell)")
+    visits = visits.selectExpr("*", "visit = 0 AS is_member")
+    sizes = visits.groupBy("cell").agg(
+        *named(
+            visitors="count(*)",
+            member_blocks=f"ceil(count_if(is_member) / {block_rows})",
+            seeker_blocks=f"ceil(count_if(NOT is_member) / {block_rows})",
+        )
+    )
+    own, others = "IF(is_member, member_blocks, seeker_blocks)", "IF(is_member, seeker_blocks, member_blocks)"
     return (
-        Lookup(crowded, ["bucket"], weight="members")
-        .join(placed, "left")
-        .selectExpr("*", f"coalesce(ceil(members / {block_rows}), 1) AS blocks")
-        .selectExpr("*", "pmod(xxhash64(shape), blocks) AS block", "explode(sequence(0, blocks - 1)) AS other")
-        .selectExpr("*", "least(block, other) * blocks + greatest(block, other) AS tile")
-        .select("bucket", "tile", "block", "shape", "terms", "vector")
+        Lookup(sizes.filter("member_blocks > 0"), ["cell"], weight="visitors")
+        .join(visits)
+        .selectExpr("*", f"pmod(xxhash64(shape), {own}) AS block", f"explode(sequence(0, {others} - 1)) AS other")
+        .selectExpr("*", "IF(is_member, block * seeker_blocks + other, other * seeker_blocks + block) AS tile")
+        .select("cell", "tile", "is_member", "shape", "terms", "vector")
     )
 
 
-def _first_per_shape(rows: DataFrame, k: int, order: str) -> DataFrame:
-    place = f"row_number() OVER (PARTITION BY shape ORDER BY {order}) AS place"
-    return rows.selectExpr("*", place).filter(f"place <= {k}")
-
-
 def related_terms(
     series: DataFrame,
     as_of: date,
     weeks: int = 52,
     k: int = 5,
     min_correlation: float = 0.7,
-    miss_rate: float = 0.02,
+    miss_rate: float = 0.03,
     block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """For each term, the up to ``k`` others whose profiles correlate most with it, above ``min_correlation``.
 
-    Correlations are exact. A true match is missed with a probability of at most ``miss_rate``. Terms of one shape
-    are searched as one; as ties go by name, only the first ``k + 1`` of them can be anyone's match.
+    Correlations are exact, and about ``miss_rate`` of the true matches are missed; none if all profiles fit one
+    block. Terms of one shape are searched as one; as ties go by name, only the first ``k + 1`` can be anyone's match.
     """
-    profiles, size = checkpoint_and_measure(term_profiles(series, as_of, weeks), rows="count(*)")
-    tables, bits = hashing_plan(size["rows"], min_correlation, miss_rate, block_rows)
-    shapes = _first_per_shape(profiles, k + 1, "term").groupBy("shape")
-    shapes = shapes.agg(*named(terms="collect_list(term)", vector="min_by(vector, term)"))
-    hashed = shapes.mapInArrow(
-        partial(hash_vectors, tables=tables, bits=bits, seed=SEED), f"{shapes.schema.toDDL()}, buckets array<bigint>"
+    profiles = checkpoint(term_profiles(series, as_of, weeks))
+    shapes = _first_per(profiles, "shape", k + 1, "term").groupBy("shape")
+    shapes, size = checkpoint_and_measure(
+        shapes.agg(*named(terms="collect_list(term)", vector="min_by(vector, term)")), rows="count(*)"
     )
+    if size["rows"] > block_rows:
+        placed = place_in_cells(shapes, size["rows"], k, min_correlation, miss_rate)
+    else:
+        placed = shapes.selectExpr("*", "array(0L) AS cells")
     found = (
-        spread(_tiles(checkpoint(hashed), block_rows), "bucket", "tile")
-        .groupBy("bucket", "tile")
+        spread(_tiles(placed, block_rows), "cell", "tile")
+        .groupBy("cell", "tile")
         .applyInArrow(
             lambda tile: closest_vectors(tile, k + 1, min_correlation),
             "shape string, terms array<string>, correlation double",
@@ -105,7 +131,7 @@ def related_terms(
         .groupBy("shape", "related_term")
         .agg(*named(distance="-max(correlation)"))
     )
-    closest = _first_per_shape(found, k + 1, "distance, related_term").groupBy("shape")
+    closest = _first_per(found, "shape", k + 1, "distance, related_term").groupBy("shape")
     closest = closest.agg(*named(matches="sort_array(collect_list(struct(distance, related_term)))"))
     return (
         Lookup(closest, ["shape"])
