@@ -35,9 +35,12 @@ def _market_scores(features: DataFrame) -> DataFrame:
     return scored.selectExpr("term", "dma_name", "week", "double(score) AS score")
 
 
-def _listed_histories(features: DataFrame, baskets: DataFrame) -> DataFrame:
+def _listed_histories(features: DataFrame, baskets: DataFrame, eligible: DataFrame | None) -> DataFrame:
     """For each term that a basket lists in a market, a map from week to the term's highest score there."""
-    listed = Lookup(baskets.selectExpr("dma_name", "explode(terms) AS term").distinct(), ["dma_name", "term"])
+    wanted = baskets.selectExpr("dma_name", "explode(terms) AS term").distinct()
+    if eligible is not None:
+        wanted = wanted.join(eligible.select("term", "frequency"), "term")
+    listed = Lookup(wanted, ["dma_name", "term"], weight=None if eligible is None else "frequency")
     peaks = listed.join(_market_scores(features), "left_semi").groupBy("dma_name", "term", "week")
     return group_by_hash(peaks.agg(*named(peak="max(score)")), "dma_name", "term").agg(
         *named(history="map_from_entries(collect_list(struct(week, peak)))")
@@ -51,12 +54,16 @@ def _matrix_cells(baskets: DataFrame) -> DataFrame:
     return matrix_rows.selectExpr("basket_id", "dma_name", "term_a", "explode(terms) AS term_b")
 
 
-def listed_pair_correlations(features: DataFrame, baskets: DataFrame, min_weeks: int = 2) -> DataFrame:
+def listed_pair_correlations(
+    features: DataFrame, baskets: DataFrame, min_weeks: int = 2, eligible: DataFrame | None = None
+) -> DataFrame:
     """The correlation of weekly peaks for each two terms, ``low`` before ``high``, that a basket compares in a market.
 
     Only listed pairs with at least ``min_weeks`` shared weeks are computed, each once however many baskets list it.
+    Given the ``term_stats`` of the ``eligible`` terms, ``features`` may be unscreened rows: the short list of basket
+    terms is screened instead, and the rows are joined only once.
     """
-    histories = checkpoint(_listed_histories(features, baskets).filter(f"size(history) >= {min_weeks}"))
+    histories = checkpoint(_listed_histories(features, baskets, eligible).filter(f"size(history) >= {min_weeks}"))
     both = (
         _matrix_cells(baskets)
         .filter("term_a < term_b")
@@ -75,9 +82,9 @@ def listed_pair_correlations(features: DataFrame, baskets: DataFrame, min_weeks:
     )
 
 
-def correlation_matrix(features: DataFrame, baskets: DataFrame) -> DataFrame:
+def correlation_matrix(features: DataFrame, baskets: DataFrame, eligible: DataFrame | None = None) -> DataFrame:
     """Every basket's symmetric correlation matrix in its own market, one row per cell, with ones on the diagonal."""
-    known = Lookup(listed_pair_correlations(features, baskets), ["dma_name", "low", "high"])
+    known = Lookup(listed_pair_correlations(features, baskets, eligible=eligible), ["dma_name", "low", "high"])
     cells = _matrix_cells(baskets).selectExpr("*", "least(term_a, term_b) AS low", "greatest(term_a, term_b) AS high")
     return known.join(cells, "left").selectExpr(
         "basket_id", "term_a", "term_b", "IF(term_a = term_b, 1D, correlation) AS correlation"
@@ -85,10 +92,14 @@ def correlation_matrix(features: DataFrame, baskets: DataFrame) -> DataFrame:
 
 
 def correlated_term_groups(
-    features: DataFrame, baskets: DataFrame, min_correlation: float = 0.5, min_weeks: int = 21
+    features: DataFrame,
+    baskets: DataFrame,
+    eligible: DataFrame | None = None,
+    min_correlation: float = 0.5,
+    min_weeks: int = 21,
 ) -> DataFrame:
     """Topics: terms connected by chains of basket pairs that correlate above ``min_correlation``."""
-    links = listed_pair_correlations(features, baskets, min_weeks).filter(f"correlation > {min_correlation}")
+    links = listed_pair_correlations(features, baskets, min_weeks, eligible).filter(f"correlation > {min_correlation}")
     members = connected_components(links.select("low", "high")).selectExpr("node AS term", "root AS group_term")
     sizes = Lookup(members.groupBy("group_term").agg(*named(group_size="count(*)")), ["group_term"], "group_size")
     return sizes.join(members).select("term", "group_term", "group_size")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import correlation, similarity
 from tidemark.operators.baskets import basket_pivot, column_name, keep_market
+from tidemark.operators.features import term_stats
 from tidemark.queries.baskets import BASKET_PIVOT_SQL
 from tidemark.queries.standard import BASKET, BASKET_MARKET, FEATURES_CTE, REPORT_DATE, features
 from tidemark.sources.inputs import read_table
@@ -42,9 +43,14 @@ SELECT nullif(corr(solar_kettle, garden_robot), 'NaN') AS kettle_robot_correlati
 FROM ({BASKET_PIVOT_SQL}) WHERE dma_name = 'Port Averlin QN'"""
 
 
+def _rows_baskets_and_terms(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    source = features(spark, data_dir)
+    return source.unscreened_rows, read_table(spark, data_dir, "baskets"), term_stats(source.panel)
+
+
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every basket, the correlation matrix of its terms in its own market."""
-    return correlation.correlation_matrix(features(spark, data_dir).rows, read_table(spark, data_dir, "baskets"))
+    return correlation.correlation_matrix(*_rows_baskets_and_terms(spark, data_dir))
 
 
 CORRELATION_MATRIX_SQL = f"""WITH {BASKET_CELLS_CTE}
@@ -53,7 +59,7 @@ SELECT basket_id, term_a, term_b, CASE WHEN term_a = term_b THEN 1 ELSE r END AS
 
 def correlated_term_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Basket terms that move together, joined into topics along chains of correlation across baskets."""
-    return correlation.correlated_term_groups(features(spark, data_dir).rows, read_table(spark, data_dir, "baskets"))
+    return correlation.correlated_term_groups(*_rows_baskets_and_terms(spark, data_dir))
 
 
 CORRELATED_TERM_GROUPS_SQL = f"""WITH RECURSIVE {BASKET_CELLS_CTE},
