@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import features as feature_ops
-from tidemark.operators import rankings
+from tidemark.operators import rankings, regions
 from tidemark.queries.standard import FEATURES_CTE, REPORT_DATE, features, panel
 
 
@@ -116,3 +116,22 @@ def market_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 MARKET_DASHBOARD_SQL = f"""WITH {FEATURES_CTE}
 SELECT dma_name, count(DISTINCT term) AS unique_terms, avg(score) AS avg_score, max(score) AS max_score
 FROM features GROUP BY ALL HAVING unique_terms > 5 AND avg_score > 15"""
+
+
+def regional_interest_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more or less interest each term draws in a market than in the others during the same weeks."""
+    return regions.regional_interest_lift(features(spark, data_dir).rows)
+
+
+REGIONAL_LIFT_SQL = f"""WITH {FEATURES_CTE},
+weekly AS (
+    SELECT term, dma_name, week - CAST(dayofweek(week) AS INTEGER) AS sunday, avg(score) AS score
+    FROM features WHERE dma_name IS NOT NULL AND score IS NOT NULL GROUP BY ALL
+),
+compared AS (
+    SELECT term, own.dma_name, sunday, own.score, avg(other.score) AS peers
+    FROM weekly own JOIN weekly other USING (term, sunday) WHERE own.dma_name != other.dma_name GROUP BY ALL
+)
+SELECT term, dma_name, count(*) AS compared_weeks, avg(score) AS market_score, avg(peers) AS peer_score,
+       market_score / nullif(peer_score, 0) AS lift
+FROM compared GROUP BY term, dma_name"""
