@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, timedelta
+
+
+def today() -> date:
+    """The clock's date in UTC at the time of the call."""
+    return datetime.now(UTC).date()
 
 
 def date_literal(day: date) -> str:
@@ -20,6 +25,11 @@ def week_start(day: str) -> str:
     return f"date_sub({day}, pmod(unix_date({day}) + 4, 7))"
 
 
+def next_sunday(day: str) -> str:
+    """The Sunday on or after a date."""
+    return f"date_add({day}, pmod(3 - unix_date({day}), 7))"
+
+
 def add_weeks(day: str, weeks: str) -> str:
     """The date a number of weeks later."""
     return f"date_add({day}, CAST(7 * ({weeks}) AS INT))"

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.operators import growth
+from tidemark.operators import growth, replay
 from tidemark.queries.standard import FEATURES_CTE, REPORT_DATE, features
+from tidemark.sources.inputs import read_table
 
 TRAILING_TEMPLATE = """
 SELECT term, dma_name, week, score, avg(score) OVER (
@@ -50,6 +51,41 @@ TRENDING_TERMS_SQL = f"""
 SELECT * FROM ({GROWTH_RATES_SQL}) WHERE growth_rate > 0.2 ORDER BY growth_rate DESC, term, dma_name NULLS LAST"""
 
 
+def trend_signal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trending pairs of every past Sunday, from only the rows delivered by then, and whether each one lasted."""
+    return replay.trend_signal_backtest(read_table(spark, data_dir, "panel"), REPORT_DATE)
+
+
+PAST_SIGNALS_SQL = """
+WITH sundays AS (
+    SELECT CAST(unnest(range(DATE '2023-01-01', DATE '2025-09-29', INTERVAL 7 DAY)) AS DATE) AS signal_date
+),
+known AS (SELECT * FROM sundays JOIN panel ON coalesce(refresh_date, DATE '0001-01-01') <= signal_date),
+eligible AS (SELECT signal_date, term FROM known GROUP BY ALL HAVING count(*) > 52 AND avg(score) > 10),
+means AS (
+    SELECT *, avg(score) OVER (
+        PARTITION BY signal_date, term, dma_name ORDER BY week, score NULLS FIRST
+        ROWS BETWEEN 4 PRECEDING AND 1 PRECEDING
+    ) AS prev_avg_score
+    FROM known JOIN eligible USING (signal_date, term)
+    WHERE week BETWEEN greatest(signal_date - 56, DATE '2023-01-01') AND signal_date
+),
+signals AS (
+    SELECT signal_date, term, dma_name, max(prev_avg_score) AS previous_avg_score,
+           (max(score) - previous_avg_score) / previous_avg_score AS growth_rate
+    FROM means GROUP BY signal_date, term, dma_name
+    HAVING previous_avg_score > 10 AND max(score) > 20 AND growth_rate > 0.2
+)
+SELECT *, (later_avg_score - previous_avg_score) / previous_avg_score > 0.2 AS held_up
+FROM (
+    SELECT *, lag(signal_date) OVER (PARTITION BY term, dma_name ORDER BY signal_date) + 7
+                  IS DISTINCT FROM signal_date AS is_new,
+           (SELECT avg(score) FROM panel p WHERE p.term = s.term AND p.dma_name IS NOT DISTINCT FROM s.dma_name
+               AND p.week BETWEEN signal_date + 1 AND signal_date + 28) AS later_avg_score
+    FROM signals s
+)"""
+
+
 def monthly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly scores rolled up to calendar months for every term and market."""
     return growth.monthly_scores(features(spark, data_dir).rows)
