@@ -12,7 +12,8 @@ from tidemark.functions.dates import days_before, week_start
 from tidemark.operators.baskets import keep_terms
 from tidemark.operators.features import ANALYSIS_START, ELIGIBLE, Eligibility, enrich, since_week, trailing_days
 from tidemark.operators.series import pack_series
-from tidemark.operators.totals import feature_totals, totals
+from tidemark.operators.totals import feature_totals, pooled, totals
+from tidemark.plans.lineage import checkpoint
 
 
 class FeatureSet:
@@ -77,3 +78,17 @@ class PanelFeatureSet(FeatureSet):
 
     def last_days(self, as_of: date, days: int) -> PanelFeatureSet:
         return PanelFeatureSet(self.panel, max(self.min_week, days_before(as_of, days)), self.rule)
+
+
+class WeeklyFeatureSet(PanelFeatureSet):
+    """For jobs that need several summaries: weekly totals are computed once, and those per term follow from them."""
+
+    @cached_property
+    def _weeks(self) -> DataFrame:
+        return checkpoint(super().weeks())
+
+    def weeks(self) -> DataFrame:
+        return self._weeks
+
+    def terms(self) -> DataFrame:
+        return pooled(self._weeks)

@@ -34,6 +34,13 @@ def totals(features: DataFrame, *columns: str, **derived: str) -> DataFrame:
     return features.groupBy("term", *columns, *named(**derived)).agg(*named(**MEASURES))
 
 
+def pooled(finer: DataFrame) -> DataFrame:
+    """Totals per term from totals with further keys."""
+    sums = {name: f"sum({name})" for name in ("row_count", "scored_rows", "score_sum")}
+    extremes = {"max_score": "max(max_score)", "first_week": "min(first_week)", "last_week": "max(last_week)"}
+    return finer.groupBy("term").agg(*named(**sums, avg_score=POOLED_MEAN, **extremes))
+
+
 def feature_totals(
     panel: DataFrame, *columns: str, min_week: date = ANALYSIS_START, rule: Eligibility = ELIGIBLE, **derived: str
 ) -> DataFrame:

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.jobs import training
 from tidemark.operators import forecasts, growth, shocks
-from tidemark.operators.feature_sets import FeatureSet
+from tidemark.operators.feature_sets import FeatureSet, WeeklyFeatureSet
 from tidemark.operators.forecasts import FORECAST_VALUES, forecast
 from tidemark.operators.models import fit_drift, fit_grid, fit_series
 from tidemark.operators.series import pair_series
-from tidemark.queries.standard import FEATURES_CTE, REPORT_DATE, SERIES_CTE, features
+from tidemark.queries.standard import FEATURES_CTE, REPORT_DATE, SERIES_CTE, features, panel
 from tidemark.sources.workspace import Workspace
 
 HORIZON = 12
@@ -91,7 +91,7 @@ def forecast_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each term's forecast as business labels for level, confidence and direction."""
-    source = features(spark, data_dir)
+    source = WeeklyFeatureSet(panel(spark, data_dir))
     envelope = forecasts.forecast_envelope(_term_forecasts(source))
     return forecasts.forecast_outlook(envelope, growth.recent_mean(source))
 
@@ -119,13 +119,13 @@ FROM features QUALIFY week = max(week) OVER (PARTITION BY term)"""
 
 def forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each term's one-step forecast against every observation of its last week."""
-    source = features(spark, data_dir)
+    source = WeeklyFeatureSet(panel(spark, data_dir))
     return forecasts.forecast_errors(forecasts.latest_actuals(source), fit_series(source.series()))
 
 
 def error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """MAE, RMSE and MAPE of each configuration's one-step forecasts against the latest observations."""
-    source = features(spark, data_dir)
+    source = WeeklyFeatureSet(panel(spark, data_dir))
     return forecasts.error_metrics(forecasts.latest_actuals(source), fit_grid(source.series()))
 
 
