@@ -6,6 +6,7 @@ from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
 
 from tidemark.operators.series import pack_series, weekly_means
 from tidemark.plans.rows import literal_rows
@@ -105,3 +106,8 @@ def plan_of(frame, capsys):
     capsys.readouterr()
     frame.explain("formatted")
     return capsys.readouterr().out
+
+
+def rows_on_disk(table):
+    """The rows in all files of all versions of a stored table, that is, all that was ever written to it."""
+    return sum(pq.read_metadata(file).num_rows for file in Path(table.folder.path).rglob("*.parquet"))

@@ -30,6 +30,7 @@ STATEMENTS = {
     refresh.run_full_analysis: refresh.INVENTORY_SQL,
     refresh.publish_dashboard_views: refresh.VIEW_SIZES_SQL,
     refresh.dashboard_previews: refresh.DASHBOARD_PREVIEWS_SQL,
+    refresh.share_dashboard_catalog: refresh.SHARED_OBJECTS_SQL,
     rankings.term_stats: rankings.TERM_STATS_SQL,
     rankings.distinct_terms: rankings.DISTINCT_TERMS_SQL,
     rankings.frequent_terms: rankings.FREQUENT_TERMS_SQL,
@@ -41,6 +42,7 @@ STATEMENTS = {
     rankings.market_top_terms: rankings.MARKET_TOP_TERMS_SQL,
     rankings.market_ranking: rankings.MARKET_RANKING_SQL,
     rankings.market_dashboard: rankings.MARKET_DASHBOARD_SQL,
+    rankings.regional_interest_lift: rankings.REGIONAL_LIFT_SQL,
     baskets.term_history: baskets.TERM_HISTORY_SQL,
     baskets.basket_pivot: baskets.BASKET_PIVOT_SQL,
     baskets.basket_markets: baskets.BASKET_MARKETS_SQL,
@@ -57,6 +59,7 @@ STATEMENTS = {
     growth.trailing_average: growth.TRAILING_AVERAGE_SQL,
     growth.growth_rates: growth.GROWTH_RATES_SQL,
     growth.trending_terms: growth.TRENDING_TERMS_SQL,
+    growth.trend_signal_backtest: growth.PAST_SIGNALS_SQL,
     growth.monthly_scores: growth.MONTHLY_SCORES_SQL,
     growth.growth_correlation: growth.GROWTH_CORRELATION_SQL,
     growth.term_insights: growth.TERM_INSIGHTS_SQL,
@@ -119,6 +122,7 @@ ROWS_WITHOUT_INPUT = {
     monitoring.model_health_metrics: 5,
     refresh.refresh_basic: 3,
     refresh.refresh_full: 5,
+    refresh.run_scheduled_cycles: 3,
 }
 
 
@@ -158,3 +162,16 @@ def test_on_empty_tables(query, spark, tmp_path):
         rows = values(query(spark, data_dir))
         assert len(rows) == ROWS_WITHOUT_INPUT.get(query, 0)
         assert not any("FAILED" in row for row in rows)
+
+
+def test_step_durations_come_oldest_first(spark, small_dir):
+    starts = values(logs.step_durations(spark, small_dir), "start_time")
+    assert starts == sorted(starts) and len(set(starts)) > 1
+
+
+def test_scheduled_cycles_follow_each_days_deliveries_and_date(spark, small_dir):
+    cycles = refresh.run_scheduled_cycles(spark, small_dir)
+    assert_same_rows(cycles.drop("model_aic"), run_sql(small_dir, refresh.CYCLE_FIGURES_SQL))
+    first_aic, *later = values(cycles, "model_aic")
+    health = dict(values(monitoring.model_health_metrics(spark, small_dir), "metric_name", "metric_value"))
+    assert first_aic == pytest.approx(health["MODEL_AIC"]) and first_aic not in later

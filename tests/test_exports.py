@@ -4,6 +4,7 @@ import csv
 import io
 from datetime import date
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -80,7 +81,16 @@ def test_loading_accounts_for_every_line_and_doubles_nothing(spark, workspace):
     for lines in (first, first, lines_of(spark, [good], first_id=4)):
         loaded = ingest.load_export(workspace, lines)
     assert sorted(values(loaded, "line_id")) == [1, 2, 4]
-    assert_same_rows(workspace.table(names.REJECTED_LINES).read(), [("a.csv", 3, "cut,short", "WRONG_FIELD_COUNT")])
+    rejected = workspace.table(names.REJECTED_LINES).read().drop("export_id")
+    assert_same_rows(rejected, [("a.csv", 3, "cut,short", "WRONG_FIELD_COUNT")])
+
+
+@pytest.mark.parametrize("ids", [("January", "February"), (None, None)])
+def test_exports_with_the_same_line_numbers_and_file_names_both_stay(spark, workspace, ids):
+    for export_id, month in zip(ids, (1, 2)):
+        loaded = ingest.load_export(workspace, lines_of(spark, [f"North,tea,2024-0{month}-04,1,2", "cut"]), export_id)
+    assert_same_rows(loaded.select("line_id", "week"), [(0, date(2024, 1, 4)), (0, date(2024, 2, 4))])
+    assert workspace.table(names.REJECTED_LINES).read().count() == 2
 
 
 def test_the_quality_check_accounts_for_every_line_but_the_header(spark, odd_dir):

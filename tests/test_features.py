@@ -6,6 +6,7 @@ import pytest
 from tests.support import assert_same_rows, keyed, panel_of, sunday, values, weeks_of
 from tidemark.functions.dates import midnight_utc, utc_date, week_start
 from tidemark.functions.statistics import stddev_from_sums
+from tidemark.jobs.training import term_list
 from tidemark.operators import anomalies, features, rankings
 from tidemark.operators.feature_sets import FeatureSet, PanelFeatureSet
 from tidemark.plans.rows import literal_rows
@@ -61,10 +62,11 @@ def test_totals_from_the_panel_equal_totals_of_the_feature_rows(spark, odd_dir,
     assert_same_rows(*map(summary, narrowed))
 
 
-def test_semi_joins_keep_whole_terms(spark):
+def test_shortlists_keep_whole_terms(spark):
     rows = panel_of(spark, weeks_of("b", [1] * 3), weeks_of("c", [1] * 3), weeks_of("a", [1]), weeks_of("d", [1] * 4))
-    assert sorted(values(rankings.keep_frequent_terms(rows, 2), "term")) == ["b"] * 3 + ["d"] * 4
-    assert sorted(values(rankings.keep_any_terms(rows, 2), "term")) == ["a"] + ["b"] * 3
+    source = FeatureSet(rows)
+    for shortlist, kept in ((rankings.frequent_terms, "bbbdddd"), (rankings.distinct_terms, "abbb")):
+        assert sorted(values(source.of_terms(term_list(shortlist(source.terms(), 2))).rows, "term")) == list(kept)
 
 
 def test_trailing_window_includes_its_first_day_and_has_no_end(spark):

@@ -7,6 +7,7 @@ from tests.support import assert_same_rows, grouped, keyed, records, run_sql, se
 from tidemark.operators import forecasts, shocks
 from tidemark.operators.forecasts import FORECAST_VALUES, forecast
 from tidemark.operators.models import GRID_NAMES, ModelConfig, fit_series
+from tidemark.operators.series import pair_series
 from tidemark.plans.rows import literal_rows
 from tidemark.queries import forecasts as queries
 from tidemark.queries.growth import RECENT_MEAN_SQL
@@ -163,11 +164,21 @@ def test_all_rows_together_are_forecast_like_one_term(spark, small_dir):
     assert abs(result.first().forecast_value - result.first().last_value) < 10
 
 
-def test_overall_interest_is_carried_forward_where_the_automatic_model_would_leap(spark, odd_dir):
+def test_the_automatic_overall_model_is_kept_even_where_it_leaps(spark, odd_dir, caplog):
     result = queries.forecast_single_series(spark, odd_dir)
     automatic = forecasts_by_hand(spark, odd_dir, queries.OVERALL_WEEKLY_MEANS_SQL)
-    assert abs(automatic.first().forecast_value - result.first().last_value) > 10
-    assert values(result, "forecast_value") == [result.first().last_value] * 12
+    assert_same_rows(result.drop("n_obs", "last_value"), automatic.drop("term"))
+    assert abs(automatic.first().forecast_value - result.first().last_value) > 10 and "leaps from" in caplog.text
+
+
+def test_nine_in_ten_pair_forecasts_start_near_the_last_value_with_a_fitting_interval(spark, medium_dir):
+    pairs = keyed(pair_series(features(spark, medium_dir).rows), "term", "dma_name")
+    plausible = []
+    for pair, rows in grouped(queries.forecast_pairs(spark, medium_dir), "term", "dma_name").items():
+        scores, (value, lower, upper) = pairs[pair]["values"], (rows[0][name] for name in FORECAST_VALUES)
+        change = np.sqrt(np.mean(np.diff(scores) ** 2))
+        plausible.append(abs(value - scores[-1]) <= 3 * change and change <= upper - lower <= 5 * change)
+    assert len(plausible) == len(pairs) > 50 and np.mean(plausible) >= 0.9
 
 
 def test_held_out_weeks_are_forecast_better_than_by_the_last_value(spark, medium_dir):
@@ -224,6 +235,21 @@ def test_shocks_are_reported_and_do_not_bend_the_forecast(spark):
     assert value == pytest.approx([50] * 12, abs=1.5) and (upper - lower).max() < 8
 
 
+def test_a_recent_step_is_one_shift_and_the_forecast_stays_at_its_level(spark):
+    weeks, noise = np.arange(120), np.random.default_rng(6).normal(0, 1, 120)
+    shapes = {str(age): 30 + noise + 30 * (weeks >= 120 - age) for age in (2, 3, 4, 5, 7, 8)}
+    result = shocks.forecast_shock_adjusted(weekly_of(spark, shapes))
+    found = values(result.filter("kind != 'FORECAST'").orderBy("term"), "term", "week", "kind", "shock_size")
+    assert found == [(str(age), sunday(120 - age), "LEVEL_SHIFT", pytest.approx(30, abs=3)) for age in (3, 4, 5, 7, 8)]
+    ahead = values(result.filter("kind = 'FORECAST' AND term != '2'"), "forecast_value")
+    assert ahead == pytest.approx([60] * 60, abs=2)
+
+
+def test_a_spike_that_is_fading_at_the_end_is_no_shift(spark):
+    calm = 30 + np.random.default_rng(6).normal(0, 1, 100)
+    assert shocks.find_shocks(weekly_of(spark, {"a": [*calm, 80, 55, 38]})).filter("shift != 0").count() == 0
+
+
 def test_wandering_interest_is_rarely_taken_for_a_shift(spark):
     walks = 50 + np.cumsum(np.random.default_rng(3).normal(0, 3, (40, 144)), axis=1)
     found = shocks.find_shocks(weekly_of(spark, {f"walk {i}": walk for i, walk in enumerate(walks)}))

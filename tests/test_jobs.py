@@ -1,3 +1,4 @@
+import re
 from dataclasses import replace
 from datetime import UTC, date, datetime
 from pathlib import Path
@@ -7,18 +8,32 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
-from tests.support import assert_same_rows, keyed, panel_of, records, run_sql, sunday, values, weeks_of
+from tests.support import (
+    assert_same_rows,
+    keyed,
+    panel_of,
+    plan_of,
+    records,
+    rows_on_disk,
+    run_sql,
+    sunday,
+    values,
+    weeks_of,
+)
+from tidemark.cli import ready_made_queries
 from tidemark.jobs import analysis, dashboards, ingest, names, refresh, tables, training
 from tidemark.operators import models
 from tidemark.operators.feature_sets import FeatureSet, PanelFeatureSet
-from tidemark.operators.features import enrich
+from tidemark.operators.features import ANALYSIS_START, enrich
 from tidemark.operators.models import ModelConfig
 from tidemark.plans.rows import literal_rows, stack
 from tidemark.queries import models as model_queries
 from tidemark.queries import monitoring as monitoring_queries
 from tidemark.queries import rankings as ranking_queries
 from tidemark.queries import refresh as refresh_queries
+from tidemark.queries.standard import REPORT_DATE
 from tidemark.sources import schemas
+from tidemark.sources.inputs import table_path
 
 UNTRAINABLE = {"min_order": 3, "max_order": 1}
 
@@ -120,7 +135,7 @@ def test_the_production_model_is_trained_once(workspace, features):
     assert training.ensure_production_model(workspace, features, ["a"]) == "CREATED"
     assert training.ensure_production_model(workspace, features.of_terms(["a"]), ["a"]) == "REUSED"
     assert sorted(values(workspace.model(names.PRODUCTION_MODEL).read(), "term")) == list("bcd")
-    assert workspace.superseded() == []
+    assert workspace.model(names.PRODUCTION_MODEL).location().path.endswith("v00000001")
 
 
 def test_a_failed_production_model_becomes_a_short_one_of_the_basket(workspace, features, first_fit_fails):
@@ -210,8 +225,32 @@ def test_after_the_full_analysis_the_views_show_the_refreshed_tables(spark, work
     found = analysis.run_full_analysis(workspace, source, sunday(9))
     assert found.count() == 20
     for name in values(found.filter("object_type = 'VIEW'"), "object_name"):
-        spark.sql(f"SELECT * FROM {name}").collect()
-    assert spark.table("dashboard_forecasts").count() == 4 * 12
+        spark.table(workspace.database().qualified(name)).collect()
+    assert spark.table(workspace.database().qualified("dashboard_forecasts")).count() == 4 * 12
+
+
+def test_each_view_holds_the_rows_of_its_query(spark, workspace, odd_dir):
+    refresh.refresh_full(workspace, table_path(odd_dir, "panel"), ANALYSIS_START)
+    dashboards.publish_views(workspace, REPORT_DATE, "odd_dashboards")
+    counterparts = (
+        "popular_pairs recent_trends pair_dashboard forecast_levels anomaly_actions market_dashboard "
+        "executive_summary trending_terms"
+    )
+    for view, query in zip(dashboards.VIEWS, counterparts.split(), strict=True):
+        published, expected = spark.table(f"odd_dashboards.{view}"), ready_made_queries()[query](spark, odd_dir)
+        assert published.dtypes == expected.dtypes
+        assert_same_rows(published, expected, ordered="ORDER BY" in dashboards.VIEWS[view].splitlines()[-1])
+
+
+def test_views_follow_the_clock_unless_a_date_is_pinned(spark, workspace, source, capsys):
+    analysis.run_cycle(workspace, source, sunday(9))
+    recent, summary = (workspace.database().qualified(name) for name in ("view_recent_trends", "dashboard_summary"))
+    assert spark.table(recent).count() == 4
+    assert re.search(r"PartitionFilters: .*week#\d+ >= 2022-12-05", plan_of(spark.table(recent), capsys))
+    analysis.run_cycle(workspace, source)
+    assert spark.table(recent).count() == 0
+    assert spark.table(summary).filter("last_updated = current_date()").count() == 1
+    assert values(workspace.table(names.REPORT).read(), "report_date") == [datetime.now(UTC).date()]
 
 
 def test_deliveries_bring_the_feature_table_to_the_state_of_a_rebuild(spark, workspace, source, panel):
@@ -229,6 +268,27 @@ def test_deliveries_bring_the_feature_table_to_the_state_of_a_rebuild(spark, wor
     assert_same_rows(again, enrich(stack(delivered)))
 
 
+def test_a_delivery_that_is_in_the_source_already_counts_once(spark, workspace, tmp_path, panel):
+    source = str(tmp_path / "the panel")
+    history = stack([panel, panel_of(spark, weeks_of("entering", [40] * 10) * 3)])
+    delivery = panel_of(spark, weeks_of("a", [5]) * 61, weeks_of("entering", [60]) * 30, weeks_of("few", [50]) * 30)
+    history.write.parquet(source)
+    tables.build_feature_table(workspace, source)
+    delivery.write.parquet(source, "append")
+    updated = ingest.add_delivery_to_features(workspace, source, "first", delivery)
+    assert_same_rows(updated, enrich(stack([history, delivery])))
+    assert {"entering", "few"} & set(values(updated, "term")) == {"entering"}
+
+
+def test_history_is_not_taken_from_a_rewritten_source(spark, workspace, tmp_path):
+    source, half = str(tmp_path / "panel"), panel_of(spark, weeks_of("entering", [40] * 30))
+    half.write.parquet(source)
+    tables.build_feature_table(workspace, source)
+    stack([half, half]).write.parquet(source, "overwrite")
+    with pytest.raises(ValueError, match="rewritten"):
+        ingest.add_delivery_to_features(workspace, source, "first", half)
+
+
 def test_a_delivery_that_stopped_half_way_can_be_applied_again(spark, workspace, source, panel, monkeypatch):
     delivery = panel_of(spark, weeks_of("a", [5, 6]))
     tables.build_feature_table(workspace, source)
@@ -253,6 +313,45 @@ def test_merging_twice_changes_no_value_and_quarantines_nothing_twice(spark, wor
         assert values(workspace.table(names.KEYLESS_SCORES).read(), "copies") == [2]
 
 
+def test_a_keyless_row_in_two_deliveries_is_counted_for_each(spark, workspace):
+    for delivery_id, copies in (("first", 3), ("second", 1), ("second", 1)):
+        rows = literal_rows(spark, [("North", None, sunday(0), 1, 5, None)] * copies, schemas.DELIVERY)
+        ingest.merge_delivery(workspace, rows, delivery_id)
+    quarantined = workspace.table(names.KEYLESS_SCORES).read()
+    assert dict(values(quarantined, "delivery_id", "copies")) == {"first": 3, "second": 1}
+
+
+def test_a_merge_writes_only_the_delivery(spark, workspace, panel):
+    history = panel.selectExpr("*", "week AS refresh_date")
+    stored = ingest.merge_delivery(workspace, history).count()
+    merged = ingest.merge_delivery(workspace, history.filter("term = 'a' AND dma_name = 'market 0'"))
+    assert rows_on_disk(workspace.table(names.CURRENT_SCORES)) == stored + 10
+    assert dict(values(merged.groupBy("merge_action").count())) == {"UPDATED": 10, "KEPT": stored - 10}
+
+
+def test_closing_a_run_appends_one_row_and_loses_no_concurrent_entry(spark, workspace, monkeypatch):
+    log, now = workspace.table(names.RETRAIN_LOG), datetime(2025, 1, 1, tzinfo=UTC)
+    closing_record = training.closing_record
+
+    def start(procedure):
+        log.append(literal_rows(spark, [(procedure, now, None, "STARTED", None)], schemas.RETRAIN_LOG))
+
+    def while_another_starts(*arguments):
+        start("theirs")
+        return closing_record(*arguments)
+
+    start("ours")
+    monkeypatch.setattr(training, "closing_record", while_another_starts)
+    closed = training.complete_latest_run(workspace, "ours", now, "done")
+    assert dict(values(closed, "procedure_name", "status")) == {"ours": "COMPLETED", "theirs": "STARTED"}
+    assert rows_on_disk(log) == 3
+
+
+def test_a_grid_of_which_nothing_can_be_trained_raises_the_cause(workspace, features):
+    with pytest.raises(ValueError, match="no order lies between"):
+        training.train_grid(workspace, features.series(), [ModelConfig("broken", **UNTRAINABLE)])
+
+
 def test_refreshes_report_what_they_stored(spark, odd_dir):
     [(rows, terms, anomalies, logged)] = values(run_sql(odd_dir, refresh_queries.REFRESH_COUNTS_SQL))
     full = refresh_queries.refresh_full(spark, odd_dir)

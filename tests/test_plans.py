@@ -3,13 +3,15 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from tests.support import assert_same_rows, grouped, panel_of, plan_of, sunday, values, weeks_of
 from tidemark.jobs import tables
 from tidemark.operators.features import trailing_days
 from tidemark.plans.joins import BROADCAST_SETTING, Lookup
 from tidemark.plans.layout import COPIES_PER_CHUNK, clustered, repeat_rows, sort_evenly
-from tidemark.queries import anomalies, baskets, forecasts, growth, models, monitoring, rankings
+from tidemark.queries import anomalies, baskets, correlation, forecasts, growth, ingest, models, monitoring, rankings
+from tidemark.sources.inputs import table_path
 
 
 def operators(frame, capsys):
@@ -35,16 +37,51 @@ def test_a_lookup_beyond_the_budget_joins_like_any_other(skewed, setting, how, w
     assert_same_rows(Lookup(table, ["key"], weight).join(rows, how), rows.join(table, "key", how))
 
 
-def test_a_lookup_is_broadcast_only_within_the_budget_and_a_hot_key_is_never_gathered(skewed, setting, capsys):
+@pytest.mark.parametrize("weight", ["size", None])
+def test_a_lookup_is_broadcast_only_within_the_budget_and_a_hot_key_is_never_gathered(skewed, setting, capsys, weight):
     rows, table = skewed
     assert "Exchange" not in operators(Lookup(table, ["key"]).join(rows), capsys)
     setting(BROADCAST_SETTING, 2000)
     setting("spark.sql.adaptive.enabled", "false")
-    joined = Lookup(table, ["key"]).join(rows)
+    setting("spark.sql.shuffle.partitions", 32)
+    joined = Lookup(table, ["key"], weight).join(rows)
     assert "SortMergeJoin" in operators(joined, capsys)
     assert largest_task(joined) < 4000
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        ingest.build_feature_table,
+        anomalies.anomaly_actions,
+        correlation.correlation_matrix,
+        forecasts.forecast_outlook,
+        forecasts.forecast_errors,
+        forecasts.error_metrics,
+    ],
+    ids=lambda query: query.__name__,
+)
+def test_beyond_the_budget_the_panel_is_read_once_for_totals_and_once_for_rows(
+    spark, small_dir, setting, monkeypatch, query
+):
+    setting(BROADCAST_SETTING, 200)
+    path, read, seen = table_path(small_dir, "panel"), DataFrameReader.parquet, spark.sparkContext.accumulator(0)
+    panel_rows = spark.read.parquet(path).count()
+
+    def count(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    def read_and_count(reader, *paths):
+        rows = read(reader, *paths)
+        return rows.mapInArrow(count, rows.schema) if paths == (path,) else rows
+
+    monkeypatch.setattr(DataFrameReader, "parquet", read_and_count)
+    query(spark, small_dir).write.format("noop").mode("overwrite").save()
+    assert seen.value == 2 * panel_rows
+
+
 def test_a_large_lookup_can_be_joined_back_to_rows_with_a_computed_key(skewed, setting):
     rows, _ = skewed
     setting(BROADCAST_SETTING, 2000)
@@ -83,7 +120,7 @@ def test_basket_filters_and_column_lists_reach_the_scan(spark, small_dir, capsys
 
 
 def test_trailing_windows_skip_the_other_weeks_of_the_feature_table(spark, workspace, capsys):
-    stored = tables.store_features(workspace, panel_of(spark, weeks_of("a", [1, 2, 3])), sunday(0))
+    stored = tables.build_feature_table(workspace, panel_of(spark, weeks_of("a", [11, 12, 13]) * 18))
     plan = plan_of(trailing_days(stored, sunday(2), 7), capsys)
     assert re.search(r"PartitionFilters: .*week#\d+ >= 2023-01-08", plan)
 

@@ -1,12 +1,14 @@
+import os
+from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from tests.support import assert_same_rows, values
+from tests.support import assert_same_rows, rows_on_disk, values
 from tidemark.plans.rows import literal_rows
 from tidemark.session import CHECKPOINT_SETTING, default_settings, shared_folder
-from tidemark.sources.workspace import OWN_VERSIONS_KEPT, Workspace
+from tidemark.sources.workspace import MANIFEST, Workspace
 
 
 def test_a_table_can_be_replaced_by_rows_computed_from_itself(spark, workspace):
@@ -53,32 +55,74 @@ def test_upsert_matches_null_keys_removes_on_request_and_can_be_repeated(spark,
         assert_same_rows(table.read(), [("a", 1), (None, 4), ("c", 5)])
 
 
-def test_only_versions_written_in_this_run_are_ever_deleted(spark, workspace):
-    workspace.table("numbers").replace(spark.range(1))
-    from_earlier_run = workspace.table("numbers").location().path
-    later = Workspace(spark, workspace.root)
-    for size in range(OWN_VERSIONS_KEPT + 2):
-        later.table("numbers").replace(spark.range(size))
-    assert len(later.superseded()) == OWN_VERSIONS_KEPT
-    assert from_earlier_run in later.superseded() and Path(from_earlier_run).exists()
+def test_an_upsert_writes_only_its_changes_and_cuts_off_no_reader(spark, workspace):
+    table = workspace.table("large")
+    table.upsert(spark.range(100_000).selectExpr("id", "0 AS batch"), ["id"])
+    reader = table.read()
+    for batch in range(1, 11):
+        table.upsert(spark.range(batch, batch + 5, 1, 1).selectExpr("id", f"{batch} AS batch"), ["id"])
+    assert rows_on_disk(table) == 100_000 + 10 * 5
+    assert dict(values(table.read().filter("batch > 0"))) == {key: min(key, 10) for key in range(1, 15)}
+    assert reader.filter("batch = 0").count() == table.read().count() == 100_000
 
 
-def test_a_view_follows_its_table(spark, workspace):
-    table = workspace.table("numbers")
-    table.replace(spark.range(3))
-    workspace.publish_view("number_count", table, lambda rows: rows.selectExpr("count(*) AS n"))
-    table.replace(spark.range(5))
-    Workspace(spark, workspace.root).table("numbers").append(spark.range(1))
-    assert values(spark.sql("SELECT n FROM number_count"), "n") == [6]
-    assert Workspace(spark, workspace.root).objects() == [("TABLE", "numbers"), ("VIEW", "number_count")]
+def test_changes_are_compacted_once_they_outweigh_the_table(spark, workspace, monkeypatch):
+    monkeypatch.setattr("tidemark.sources.workspace.FEWEST_CHANGES", 3)
+    table, database = workspace.table("small"), workspace.share()
+    for batch in range(5):
+        table.upsert(spark.range(batch, batch + 2, 1, 1).selectExpr("id", f"{batch} AS batch"), ["id"])
+        expected = [(key, min(key, batch)) for key in range(batch + 2)]
+        assert_same_rows(table.read(), expected)
+        assert_same_rows(spark.table(database.qualified("small")), expected)
+    assert len(table.read().inputFiles()) == 2 and workspace.objects() == [("TABLE", "small")]
 
 
-def test_a_view_that_no_longer_fits_its_table_is_dropped(spark, workspace):
-    table = workspace.table("numbers")
-    table.replace(spark.range(3))
-    workspace.publish_view("number_ids", table, lambda rows: rows.select("id"))
-    table.replace(spark.range(3).toDF("renamed"))
-    assert not spark.catalog.tableExists("number_ids")
+def test_versions_expire_by_age_and_only_this_runs_own_are_deleted(spark, workspace):
+    workspace.table("numbers").replace(spark.range(1))
+    later = Workspace(spark, workspace.root, retention=timedelta(hours=1))
+    for size in range(5):
+        later.table("numbers").replace(spark.range(size))
+    versions = sorted(Path(later.table("numbers").folder.path).iterdir())
+    assert len(versions) == 6 and later.expired() == []
+
+    for version in versions[:4]:
+        os.utime(version / MANIFEST, (0, 0))
+    later.table("numbers").replace(spark.range(9))
+    assert [version.exists() for version in versions] == [True, False, False, True, True, True]
+    assert later.expired() == [str(versions[0])]
+
+
+def test_a_view_follows_its_table_whichever_session_writes_it(spark, workspace):
+    workspace.table("numbers").replace(spark.range(3))
+    database, reader, writer = workspace.share(), spark.newSession(), spark.newSession()
+    numbers, view = database.qualified("numbers"), database.qualified("number_count")
+    database.put_view("number_count", f"SELECT count(*) AS n FROM {numbers}")
+    assert values(reader.table(view), "n") == [3]
+
+    table = Workspace(writer, workspace.root).table("numbers")
+    table.replace(writer.range(5).selectExpr("id", "'wider' AS note"))
+    table.append(writer.range(1))
+    assert values(writer.table(view), "n") == [6]
+    reader.sql(f"REFRESH TABLE {numbers}")
+    assert values(reader.table(view), "n") == [6]
+
+
+def test_only_views_that_exist_are_listed(spark, workspace):
+    database = workspace.share()
+    database.put_view("answer", "SELECT 42 AS value")
+    assert Workspace(spark, workspace.root).objects() == [("VIEW", "answer")]
+    spark.sql(f"DROP VIEW {database.qualified('answer')}")
+    assert workspace.objects() == []
+
+
+def test_a_table_of_another_owner_is_never_repointed_or_dropped(spark, workspace):
+    database = workspace.share("someone_elses")
+    spark.range(2).write.saveAsTable(database.qualified("numbers"))
+    with pytest.raises(ValueError, match="does not belong"):
+        workspace.table("numbers").replace(spark.range(7))
+    assert spark.table("someone_elses.numbers").count() == 2
+    with pytest.raises(ValueError, match="already shared"):
+        workspace.share("another_name")
 
 
 def test_missing_tables_and_unsafe_names_are_refused(workspace):

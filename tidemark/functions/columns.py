@@ -12,6 +12,11 @@ def named(**expressions: str) -> list[Column]:
     return [F.expr(f"{expression} AS `{name}`") for name, expression in expressions.items()]
 
 
+def select_list(**expressions: str) -> str:
+    """Like ``named``, for a SQL statement."""
+    return ", ".join(f"{expression} AS `{name}`" for name, expression in expressions.items())
+
+
 def cast(value: str, kind: DataType) -> str:
     """``value`` converted to a type."""
     return f"CAST({value} AS {kind.simpleString()})"

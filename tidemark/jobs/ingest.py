@@ -1,10 +1,15 @@
-"""Jobs that take in exports and new deliveries. Any of them can be run again after a stop without doubling rows."""
+"""Jobs that take in exports and new deliveries. Any of them can be run again after a stop without doubling rows.
+
+Each export or delivery goes by an id. Where none is given, a hash of its rows stands in, at the price of one more
+scan, and two deliveries of exactly the same rows then count as one.
+"""
 
 from __future__ import annotations
 
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tidemark.functions.columns import named
 from tidemark.jobs import names
@@ -13,36 +18,43 @@ from tidemark.operators import revisions
 from tidemark.operators.features import PANEL_COLUMNS, eligible_terms, feature_rows, merge_term_sums, term_sums
 from tidemark.plans.concurrency import run_all
 from tidemark.plans.joins import Lookup
-from tidemark.plans.lineage import checkpoint
+from tidemark.plans.lineage import checkpoint, checkpoint_and_measure
 from tidemark.plans.rows import stack
 from tidemark.sources import exports
-from tidemark.sources.inputs import scan_panel
+from tidemark.sources.inputs import rescan_panel
 from tidemark.sources.workspace import Workspace
 
 
-def load_export(workspace: Workspace, lines: DataFrame) -> DataFrame:
-    """Add an export's good lines to the typed table and its bad ones, with a reason, to the quarantine table."""
-    parsed = exports.parse_lines(lines)
+def load_export(workspace: Workspace, lines: DataFrame, export_id: str | None = None) -> DataFrame:
+    """Add an export's good lines to the typed table and its bad ones, with a reason, to the quarantine table.
+
+    Line numbers start again with each export, so both tables are keyed by ``export_id`` and ``line_id``.
+    """
+    export, keys = F.lit(export_id or _fingerprint(lines)), ["export_id", "line_id"]
+    parsed = checkpoint(exports.parse_lines(lines).withColumn("raw_line", F.expr("IF(reason IS NULL, NULL, raw_line)")))
     table, quarantine = workspace.table(names.EXPORTED_SCORES), workspace.table(names.REJECTED_LINES)
     run_all(
         workspace.spark,
-        lambda: table.upsert(exports.good_rows(parsed), ["line_id"]),
-        lambda: quarantine.upsert(exports.rejected_lines(parsed), ["line_id"]),
+        lambda: table.upsert(exports.good_rows(parsed).withColumn("export_id", export), keys),
+        lambda: quarantine.upsert(exports.rejected_lines(parsed).withColumn("export_id", export), keys),
     )
     return table.read()
 
 
-def merge_delivery(workspace: Workspace, delivery: DataFrame) -> DataFrame:
+def merge_delivery(workspace: Workspace, delivery: DataFrame, delivery_id: str | None = None) -> DataFrame:
     """Upsert a delivery into the table that holds one current score per term, market and week.
 
-    Rows without a complete key are quarantined, each distinct row once with its number of ``copies``.
+    Only the delivery's own winners are written. Rows without a complete key are quarantined, each distinct row once
+    per delivery with its number of ``copies``.
     """
     keyless = delivery.filter(f"NOT ({revisions.HAS_KEY})").groupBy(*delivery.columns).agg(*named(copies="count(*)"))
+    keyless = keyless.withColumn("delivery_id", F.lit(delivery_id or _fingerprint(delivery)))
     table, quarantine = workspace.table(names.CURRENT_SCORES), workspace.table(names.KEYLESS_SCORES)
+    winners = revisions.winners(delivery)
     run_all(
         workspace.spark,
-        lambda: table.replace(revisions.merge_updates(table.read() if table.exists() else None, delivery)),
-        lambda: quarantine.upsert(keyless, delivery.columns),
+        lambda: table.append_changes(winners, revisions.CURRENT_SCORES) if table.exists() else table.replace(winners),
+        lambda: quarantine.upsert(keyless, [*delivery.columns, "delivery_id"]),
     )
     return table.read()
 
@@ -50,28 +62,35 @@ def merge_delivery(workspace: Workspace, delivery: DataFrame) -> DataFrame:
 def add_delivery_to_features(workspace: Workspace, source: str, delivery_id: str, delivery: DataFrame) -> DataFrame:
     """Update the feature table built from ``source`` to what a rebuild would give with the delivery appended.
 
-    Term statistics are carried forward as sums. The source is read again only on the first delivery, to start the
-    sums, and when a term becomes eligible, to fetch its earlier rows. The table records the deliveries it holds in
-    the same step that replaces its rows, so an id that was applied before is skipped.
+    History is taken from the term sums stored with the table. Only for a term that becomes eligible is the source
+    read again, and then only the files from which the table was built, so the delivery may already be in it. The
+    table records its deliveries in the same step that replaces its rows, so an id applied before is skipped.
     """
-    table, stored_sums = workspace.table(names.FEATURES), workspace.table(names.TERM_SUMS)
+    table = workspace.table(names.FEATURES)
     contents = table.properties()
     applied, min_week = contents["deliveries"], date.fromisoformat(contents["min_week"])
     if delivery_id in applied:
         return table.read()
 
-    earlier = [workspace.table(f"delivery_{name}").read() for name in applied]
-    history = stack([scan_panel(workspace.spark, source), *earlier])
-    delivery = replace_table(workspace, f"delivery_{delivery_id}", delivery.select(*PANEL_COLUMNS))
-
-    sums_are_current = stored_sums.exists() and stored_sums.properties()["deliveries"] == applied
-    before = stored_sums.read() if sums_are_current else checkpoint(term_sums(history))
-    included = [*applied, delivery_id]
-    stored_sums.replace(merge_term_sums(before, term_sums(delivery)), properties={"deliveries": included})
-    stats = eligible_terms(stored_sums.read())
-
-    rows = [table.read().select(*PANEL_COLUMNS), delivery]
-    entering = Lookup(stats.join(eligible_terms(before), "term", "left_anti").select("term"), ["term"])
-    if not entering.is_empty:
-        rows.append(entering.join(history, "left_semi"))
-    return store_features(workspace, feature_rows(stack(rows), stats, min_week), min_week, included)
+    before, files = table.companion(names.TERM_SUMS), table.companion(names.SOURCE_FILES)
+    delivery = replace_table(workspace, f"delivery_{len(applied)}", delivery.select(*PANEL_COLUMNS))
+    sums = checkpoint(merge_term_sums(before, term_sums(delivery)))
+    stats, rows = eligible_terms(sums), [table.read().select(*PANEL_COLUMNS), delivery]
+
+    entering = before.join(stats, "term", "left_semi").join(eligible_terms(before), "term", "left_anti")
+    entering, expected = checkpoint_and_measure(entering.select("term", "frequency"), rows="sum(frequency)")
+    if expected["rows"]:
+        earlier = [workspace.table(f"delivery_{number}").read() for number in range(len(applied))]
+        history = stack([rescan_panel(workspace.spark, source, files), *earlier])
+        their_rows, found = checkpoint_and_measure(
+            Lookup(entering, ["term"], weight="frequency").join(history, "left_semi"), rows="count(*)"
+        )
+        if found != expected:
+            raise ValueError(f"{source} was rewritten after the feature table was built from it; rebuild the table")
+        rows.append(their_rows)
+    features = feature_rows(stack(rows), stats, min_week)
+    return store_features(workspace, features, min_week, sums, files, [*applied, delivery_id])
+
+
+def _fingerprint(rows: DataFrame) -> str:
+    return rows.selectExpr("concat_ws('/', count(*), sum(CAST(xxhash64(*) AS DECIMAL(38))))").first()[0]

@@ -11,7 +11,10 @@ EXPORTED_SCORES = "exported_scores"
 REJECTED_LINES = "rejected_lines"
 CURRENT_SCORES = "current_scores"
 KEYLESS_SCORES = "keyless_scores"
+
+# Stored with the feature table, so that a delivery can be added without the whole history.
 TERM_SUMS = "term_sums"
+SOURCE_FILES = "source_files"
 
 SIMPLE_MODEL = "simple_forecast_model"
 PRODUCTION_MODEL = "production_forecast_model"

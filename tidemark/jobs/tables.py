@@ -11,8 +11,9 @@ from tidemark.jobs import names
 from tidemark.operators import monitoring
 from tidemark.operators.anomalies import detect_anomalies
 from tidemark.operators.feature_sets import FeatureSet
-from tidemark.operators.features import ANALYSIS_START, enrich
-from tidemark.sources.inputs import scan_panel
+from tidemark.operators.features import ANALYSIS_START, eligible_terms, feature_rows, term_sums
+from tidemark.plans.lineage import checkpoint
+from tidemark.sources.inputs import files_of, scan_panel
 from tidemark.sources.workspace import Workspace
 
 
@@ -23,17 +24,30 @@ def replace_table(workspace: Workspace, name: str, rows: DataFrame) -> DataFrame
     return table.read()
 
 
-def store_features(workspace: Workspace, rows: DataFrame, min_week: date, deliveries: Sequence[str] = ()) -> DataFrame:
-    """Replace the feature table: a folder per week, so that date filters skip files, sorted by term and market."""
+def store_features(
+    workspace: Workspace,
+    rows: DataFrame,
+    min_week: date,
+    sums: DataFrame,
+    files: DataFrame,
+    deliveries: Sequence[str] = (),
+) -> DataFrame:
+    """Replace the feature table: a folder per week, so that date filters skip files, sorted by term and market.
+
+    With it go the term ``sums``, source ``files`` and ``deliveries`` that it stands for.
+    """
     table = workspace.table(names.FEATURES)
     contents = {"min_week": min_week.isoformat(), "deliveries": list(deliveries)}
-    table.replace(rows, partition_by=["week"], cluster_by=["term", "dma_name"], properties=contents)
+    table.replace(rows, ["week"], ["term", "dma_name"], contents, {names.TERM_SUMS: sums, names.SOURCE_FILES: files})
     return table.read()
 
 
-def build_feature_table(workspace: Workspace, source: str, min_week: date = ANALYSIS_START) -> DataFrame:
-    """Rebuild the feature table from the panel at ``source``."""
-    return store_features(workspace, enrich(scan_panel(workspace.spark, source), min_week), min_week)
+def build_feature_table(workspace: Workspace, source: str | DataFrame, min_week: date = ANALYSIS_START) -> DataFrame:
+    """Rebuild the feature table from the panel at ``source``, which is read once for statistics and once for rows."""
+    panel = scan_panel(workspace.spark, source)
+    sums = checkpoint(term_sums(panel))
+    rows = feature_rows(panel, eligible_terms(sums), min_week)
+    return store_features(workspace, rows, min_week, sums, files_of(panel))
 
 
 def stored_features(workspace: Workspace) -> FeatureSet:

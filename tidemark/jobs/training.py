@@ -16,7 +16,7 @@ from tidemark.jobs import names
 from tidemark.operators import models
 from tidemark.operators.feature_sets import FeatureSet
 from tidemark.operators.forecasts import forecast
-from tidemark.operators.logs import close_latest_run
+from tidemark.operators.logs import CLOSED_LOG, closing_record
 from tidemark.operators.models import GRID, ModelConfig
 from tidemark.operators.rankings import distinct_terms, forecast_candidates, frequent_terms
 from tidemark.operators.series import single_series
@@ -30,6 +30,7 @@ SIMPLE = ModelConfig(names.SIMPLE_MODEL)
 PRODUCTION = ModelConfig(names.PRODUCTION_MODEL)
 FALLBACK_HORIZON = 8
 SUBJECTS = 3
+SURPRISING_LEAP = 10
 
 logger = logging.getLogger(__name__)
 
@@ -56,20 +57,17 @@ def train_frequent_terms(workspace: Workspace, features: FeatureSet, config: Mod
     return train_model(workspace, features.of_terms(subjects).series(), config)
 
 
-def train_overall_model(
-    workspace: Workspace, features: FeatureSet, config: ModelConfig = SIMPLE, max_jump: float = 10
-) -> DataFrame:
+def train_overall_model(workspace: Workspace, features: FeatureSet, config: ModelConfig = SIMPLE) -> DataFrame:
     """Store a model of overall interest, with all feature rows as one series.
 
-    A mean over all terms has little noise. If the automatic model would leap more than ``max_jump`` points from
-    the last week, that week has broken with the history it learned from, and a random walk is stored instead.
+    A mean over all terms has little noise, so a first forecast far from the last week is worth a warning: that week
+    has broken with its history, perhaps because it is incomplete.
     """
-    overall = single_series(features.rows)
-    model = checkpoint(models.fit_series(overall, config))
-    leaps = forecast(model, 1, keep=["last_value"]).filter(f"abs(forecast_value - last_value) > {max_jump}")
-    if not leaps.isEmpty():
-        model = models.fit_series(overall, replace(config, order=(0, 1, 0), drift=False))
-    return _store_model(workspace, config.name, model)
+    model = train_model(workspace, single_series(features.rows), config)
+    for first in forecast(model, 1, keep=["last_value"]).head(1):
+        if abs(first.forecast_value - first.last_value) > SURPRISING_LEAP:
+            logger.warning("%s leaps from %.1f to %.1f", config.name, first.last_value, first.forecast_value)
+    return model
 
 
 def train_basket_model(workspace: Workspace, features: FeatureSet, basket: Sequence[str]) -> DataFrame:
@@ -90,7 +88,8 @@ def train_basket_model(workspace: Workspace, features: FeatureSet, basket: Seque
 def train_grid(workspace: Workspace, series: DataFrame, configs: Sequence[ModelConfig] = GRID) -> dict[str, DataFrame]:
     """Store each configuration's models under its name and read them back. One that fails is left out.
 
-    The configurations are fitted together; only if that fails is each one tried on its own.
+    The configurations are fitted together; only if that fails is each one tried on its own. If all of them
+    fail, the first error is raised.
     """
     try:
         fitted = checkpoint(models.fit_grid(series, configs))
@@ -99,7 +98,7 @@ def train_grid(workspace: Workspace, series: DataFrame, configs: Sequence[ModelC
         stores = {config.name: partial(train_model, workspace, series, config) for config in configs}
     else:
         stores = {config.name: partial(_store_model, workspace, config.name, fitted) for config in configs}
-    return attempt_all(workspace.spark, stores)
+    return attempt_all(workspace.spark, stores, need_one=True)
 
 
 def _winner(trained: dict[str, DataFrame]) -> Row:
@@ -114,7 +113,11 @@ def tune_and_forecast(
     If none of them yields diagnostics to compare, the simple model is trained and used instead.
     """
     series = features.of_terms(term_list(forecast_candidates(features.terms(), k=SUBJECTS))).series()
-    trained = train_grid(workspace, series, configs)
+    try:
+        trained = train_grid(workspace, series, configs)
+    except Exception:
+        logger.exception("no configuration could be trained; falling back to %s", SIMPLE.name)
+        trained = {}
     winner = _winner(trained) if trained else None
     if winner is None or winner.n_terms == 0:
         trained = {SIMPLE.name: train_model(workspace, series, SIMPLE)}
@@ -143,9 +146,12 @@ def ensure_production_model(workspace: Workspace, features: FeatureSet, fallback
 
 
 def complete_latest_run(workspace: Workspace, procedure: str, closed_at: datetime, message: str) -> DataFrame:
-    """Mark a procedure's newest run as completed in the stored retraining log, and read the log back."""
+    """Mark a procedure's newest run as completed in the stored retraining log, and read the log back.
+
+    Only a closing record is appended, so entries that other procedures add meanwhile are safe.
+    """
     log = workspace.table(names.RETRAIN_LOG)
-    log.replace(close_latest_run(log.read(), procedure, closed_at, message))
+    log.append_changes(closing_record(log.read(), procedure, closed_at, message), CLOSED_LOG, compact=False)
     return log.read()
 
 

@@ -18,12 +18,13 @@ from tidemark.operators.totals import POOLED_MEAN, POOLED_ROWS, totals
 from tidemark.plans.joins import Lookup
 
 Z_SCORE = z_score("score", "avg_score", "score_stddev")
+SEVERITY = labels.SEVERITY.grade(f"abs({Z_SCORE})")
 ANOMALY_COLUMNS = ("term", "week", "dma_name", "score", "avg_score", "score_stddev", "z_score", "severity")
 
 
 def grade_scores(rows: DataFrame) -> DataFrame:
     """Add ``z_score`` and ``severity`` to rows that carry their term's statistics."""
-    return rows.selectExpr("*", f"{Z_SCORE} AS z_score", f"{labels.SEVERITY.grade(f'abs({Z_SCORE})')} AS severity")
+    return rows.selectExpr("*", f"{Z_SCORE} AS z_score", f"{SEVERITY} AS severity")
 
 
 def keep_anomalies(rows: DataFrame, deviations: float = OUTLIER_DEVIATIONS) -> DataFrame:

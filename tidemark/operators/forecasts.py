@@ -36,6 +36,14 @@ def forecast(
     ``estimation_error`` raises it by the share ``h / n_obs``, which is exact for an estimated drift and a rule of
     thumb for other parameters. ``horizon`` defaults to the model's own.
     """
+    unrolled, columns = forecast_expressions(horizon, confidence, estimation_error)
+    return model.filter("error IS NULL").selectExpr("*", unrolled).selectExpr(*keep, *columns)
+
+
+def forecast_expressions(
+    horizon: int | None, confidence: float = 0.95, estimation_error: bool = True
+) -> tuple[str, list[str]]:
+    """The generator that turns a model row into one row per week ahead, and the forecast columns over those rows."""
     if horizon is not None and horizon < 1:
         raise ValueError("the horizon must be at least one week")
     steps = f"sequence(1, int({horizon or 'horizon'}))"
@@ -51,17 +59,12 @@ def forecast(
     value = "last_value + ahead.change + IF(size(season) = 0, 0D, season[i % size(season)])"
     error_variance = "variance * ahead.spread" + (" * (1 + (i + 1) / n_obs)" if estimation_error else "")
     margin = f"{NormalDist().inv_cdf(0.5 + confidence / 2)!r}D * sqrt({error_variance})"
-    return (
-        model.filter("error IS NULL")
-        .selectExpr("*", f"posexplode({weeks}) AS (i, ahead)")
-        .selectExpr(
-            *keep,
-            f"{midnight_utc(add_weeks('last_week', 'i + 1'))} AS forecast_timestamp",
-            f"{value} AS forecast_value",
-            f"{value} - {margin} AS {LOWER}",
-            f"{value} + {margin} AS {UPPER}",
-        )
-    )
+    return f"posexplode({weeks}) AS (i, ahead)", [
+        f"{midnight_utc(add_weeks('last_week', 'i + 1'))} AS forecast_timestamp",
+        f"{value} AS forecast_value",
+        f"{value} - {margin} AS {LOWER}",
+        f"{value} + {margin} AS {UPPER}",
+    ]
 
 
 def forecast_levels(forecasts: DataFrame) -> DataFrame:

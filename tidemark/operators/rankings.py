@@ -10,9 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import named
-from tidemark.operators.totals import POOLED_MEAN, POOLED_ROWS, totals
+from tidemark.operators.totals import POOLED_MEAN, POOLED_ROWS
 
-RECENT_DAYS = 90
+# What a term, pair or market must exceed to appear on the dashboards.
+RECENT_DAYS, RECENT_ROWS_ABOVE = 90, 8
+POPULAR_ABOVE = 20
+MARKET_TERMS_ABOVE, MARKET_MEAN_ABOVE = 5, 15
 
 
 def descending(by: str, *ties: str) -> list[Column]:
@@ -35,16 +38,6 @@ def frequent_terms(terms: DataFrame, k: int = 3) -> DataFrame:
     return top(terms.select("term", "row_count"), k, "row_count", "term")
 
 
-def keep_frequent_terms(features: DataFrame, k: int = 3) -> DataFrame:
-    """The rows of the ``k`` terms with most rows."""
-    return features.join(F.broadcast(frequent_terms(totals(features), k)), "term", "left_semi")
-
-
-def keep_any_terms(features: DataFrame, k: int) -> DataFrame:
-    """The rows of ``k`` terms where any will do. Taking the first in code point order makes it repeatable."""
-    return features.join(F.broadcast(distinct_terms(totals(features), k)), "term", "left_semi")
-
-
 def forecast_candidates(terms: DataFrame, min_rows: int = 52, k: int = 10) -> DataFrame:
     """The ``k`` strongest terms among those with more than ``min_rows`` rows."""
     enough = terms.filter(f"row_count > {min_rows}")
@@ -52,7 +45,7 @@ def forecast_candidates(terms: DataFrame, min_rows: int = 52, k: int = 10) -> Da
     return top(enough.selectExpr(*columns), k, "avg_score", "term")
 
 
-def recent_trends(recent_terms: DataFrame, min_rows: int = 8) -> DataFrame:
+def recent_trends(recent_terms: DataFrame, min_rows: int = RECENT_ROWS_ABOVE) -> DataFrame:
     """Peak and mean of each term with more than ``min_rows`` rows in a trailing window, highest peak first."""
     return (
         recent_terms.filter(f"row_count > {min_rows}")
@@ -67,14 +60,14 @@ def top_pairs(pairs: DataFrame, k: int = 50) -> DataFrame:
     return top(pairs.selectExpr("term", "dma_name", *columns), k, "avg_popularity", "term", "dma_name")
 
 
-def pair_dashboard(pairs: DataFrame, min_avg: float = 20) -> DataFrame:
+def pair_dashboard(pairs: DataFrame, min_avg: float = POPULAR_ABOVE) -> DataFrame:
     """Mean, peak and row count of every pair whose own mean is above ``min_avg``."""
     return pairs.filter(f"avg_score > {min_avg}").selectExpr(
         "term", "dma_name", "avg_score", "max_score", "row_count AS weeks_in_data"
     )
 
 
-def popular_pairs(pairs: DataFrame, min_avg: float = 20) -> DataFrame:
+def popular_pairs(pairs: DataFrame, min_avg: float = POPULAR_ABOVE) -> DataFrame:
     """Every pair whose mean is above ``min_avg``, strongest first."""
     return (
         pair_dashboard(pairs, min_avg)
@@ -89,7 +82,7 @@ def sustained_pairs(pairs: DataFrame, min_avg: float = 30, min_rows: int = 20, k
     return top(lasting, k, "avg_score", "term", "dma_name")
 
 
-def market_top_terms(pairs: DataFrame, min_avg: float = 20, k: int = 5) -> DataFrame:
+def market_top_terms(pairs: DataFrame, min_avg: float = POPULAR_ABOVE, k: int = 5) -> DataFrame:
     """Each market's ``k`` strongest terms. Spark trims to ``k`` per market in every task before it shuffles."""
     place = "row_number() OVER (PARTITION BY dma_name ORDER BY avg_score DESC, term)"
     return (
@@ -112,7 +105,9 @@ def market_ranking(pairs: DataFrame, min_terms: int = 50, k: int = 15) -> DataFr
     return top(markets.filter(f"unique_terms > {min_terms}"), k, "avg_popularity", "dma_name")
 
 
-def market_dashboard(pairs: DataFrame, min_terms: int = 5, min_avg: float = 15) -> DataFrame:
+def market_dashboard(
+    pairs: DataFrame, min_terms: int = MARKET_TERMS_ABOVE, min_avg: float = MARKET_MEAN_ABOVE
+) -> DataFrame:
     """Coverage, mean and peak of each market with more than ``min_terms`` terms and a mean above ``min_avg``."""
     return _market_totals(pairs).filter(f"unique_terms > {min_terms} AND avg_score > {min_avg}").drop("weeks_in_data")
 

@@ -1,4 +1,8 @@
-"""Choosing the current score among repeated and restated deliveries of the same term, market and week."""
+"""Choosing the current score among repeated and restated deliveries of the same term, market and week.
+
+The newest delivery date wins, then the row merged later, then the higher score, then the higher rank; nulls lose
+throughout.
+"""
 
 from __future__ import annotations
 
@@ -10,20 +14,22 @@ from tidemark.plans.layout import group_by_hash
 KEY = ("term", "dma_name", "week")
 HAS_KEY = " AND ".join(f"{column} IS NOT NULL" for column in KEY)
 
+# Picks among the stored winners of all merges, and says what the latest merge did to each key. Each merge has one
+# row per key, so a single number orders them and the aggregate needs no sort.
+CURRENT_SCORES = """
+SELECT term, dma_name, week, max_by(rank, precedence) AS rank, max_by(score, precedence) AS score,
+       max(refresh_date) AS refresh_date,
+       CASE WHEN min(merge_no) = {latest} THEN 'INSERTED'
+            WHEN max_by(merge_no, precedence) = {latest} THEN 'UPDATED' ELSE 'KEPT' END AS merge_action
+FROM (SELECT *, coalesce(change_no, 0) AS merge_no,
+             shiftleft(bigint(coalesce(unix_date(refresh_date), -2147483648)), 32) + merge_no AS precedence FROM {rows})
+GROUP BY term, dma_name, week"""
 
-def merge_updates(current: DataFrame | None, updates: DataFrame) -> DataFrame:
-    """One row per complete key of the ``current`` rows, if there are any, and the updates, with its ``merge_action``.
 
-    The newest delivery date wins, then an update over a current row, then the higher score, then the higher
-    rank; nulls lose throughout. Each task picks its own winners before the one shuffle.
-    """
-    columns = (*KEY, "rank", "score", "refresh_date")
-    rivals = updates.filter(HAS_KEY).selectExpr(*columns, "true AS is_update")
-    if current is not None:
-        rivals = rivals.unionByName(current.selectExpr(*columns, "false AS is_update"))
-    action = "CASE WHEN only_updates THEN 'INSERTED' WHEN winner.is_update THEN 'UPDATED' ELSE 'KEPT' END"
+def winners(delivery: DataFrame) -> DataFrame:
+    """One row per complete key of a delivery, as if inserted into an empty table. Each task picks its own first."""
     return (
-        group_by_hash(rivals, *KEY)
-        .agg(*named(winner="max(struct(refresh_date, is_update, score, rank))", only_updates="every(is_update)"))
-        .selectExpr(*KEY, "winner.rank", "winner.score", "winner.refresh_date", f"{action} AS merge_action")
+        group_by_hash(delivery.filter(HAS_KEY), *KEY)
+        .agg(*named(winner="max(struct(refresh_date, score, rank))"))
+        .selectExpr(*KEY, "winner.rank", "winner.score", "winner.refresh_date", "'INSERTED' AS merge_action")
     )

@@ -24,12 +24,19 @@ def run_all(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]
     return [outcome.result() for outcome in _finish(spark, actions)]
 
 
-def attempt_all(spark: SparkSession, actions: Mapping[str, Callable[[], Result]]) -> dict[str, Result]:
-    """The results of the named actions that succeed. One that fails is logged and does not stop the others."""
-    results = {}
-    for name, outcome in zip(actions, _finish(spark, list(actions.values()))):
+def attempt_all(
+    spark: SparkSession, actions: Mapping[str, Callable[[], Result]], need_one: bool = False
+) -> dict[str, Result]:
+    """The results of the named actions that succeed. One that fails is logged and does not stop the others.
+
+    With ``need_one``, the first error is raised if all fail.
+    """
+    results, outcomes = {}, _finish(spark, list(actions.values()))
+    for name, outcome in zip(actions, outcomes):
         if outcome.exception():
             logger.warning("%s failed and is left out: %s", name, outcome.exception())
         else:
             results[name] = outcome.result()
+    if need_one and outcomes and not results:
+        raise outcomes[0].exception()
     return results

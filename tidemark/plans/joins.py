@@ -19,13 +19,13 @@ FEWEST_SALTS, MOST_SALTS = 64, 65_536
 
 
 class Lookup:
-    """A table with one row per key, computed once and measured, to which other rows are joined.
+    """A table with one or a few rows per key, computed once and measured, to which other rows are joined.
 
     Within the broadcast budget it is sent to every executor and the other rows are not shuffled. Beyond it both
-    sides are shuffled. Either way the other rows are read once.
+    sides are shuffled, with the heavy keys salted. Either way the join reads the other rows once.
 
-    ``weight`` names a column that holds each key's number of rows; the shuffle then salts the heavy keys. Without
-    one, splitting them is left to the skew join of adaptive execution.
+    ``weight`` names a column that holds each key's number of rows. Without one, a shuffle needs a pass over the
+    other rows' keys beforehand to count them.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str], weight: str | None = None) -> None:
@@ -45,25 +45,27 @@ class Lookup:
         keys = self._keys
         if self._size["total"] <= self._budget:
             return rows.join(F.broadcast(self.table), keys, how)
-        if not self._weight:
-            return rows.join(self.table.hint("merge"), keys, how)
-        # Fewer than ``places`` keys can each exceed one part in ``places`` of the weight, so they fit the budget.
-        places = min(max(self._budget // self._size["widest"], FEWEST_SALTS), MOST_SALTS)
-        salts = f"greatest(ceil({self._weight} / {(self._size['weight'] or 0) // places + 1}), 1)"
-        heavy = self.table.selectExpr(*keys, f"{salts} AS key_salts").filter("key_salts > 1")
-        salted_table = self.table.selectExpr("*", f"explode(sequence(0L, {salts} - 1)) AS key_salt")
-        # The salt follows the task that read the row, which parts even equal rows and is repeated by a retry.
-        salted_rows = rows.join(F.broadcast(heavy), keys, "left").selectExpr(
-            "*", "spark_partition_id() % coalesce(key_salts, 1) AS key_salt"
+        heavy = F.broadcast(self._heavy_keys(rows))
+        salted_table = self.table.join(heavy, keys, "left").selectExpr(
+            "* EXCEPT (key_salts)", "explode(sequence(0L, coalesce(key_salts, 1) - 1)) AS key_salt"
         )
+        # The salt follows the task that read the row, which parts even equal rows and is repeated by a retry.
+        salts = f"coalesce(key_salts, IF({' OR '.join(f'`{key}` IS NULL' for key in keys)}, {MOST_SALTS}, 1))"
+        salted_rows = rows.join(heavy, keys, "left").selectExpr("*", f"spark_partition_id() % {salts} AS key_salt")
         return salted_rows.join(salted_table.hint("merge"), [*keys, "key_salt"], how).drop("key_salts", "key_salt")
 
-
-def overlay(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``changes`` and the rows whose keys they lack; null equals null. Each side is read once."""
-    old, new = rows.selectExpr("struct(*) AS old"), changes.select(*rows.columns).selectExpr("struct(*) AS new")
-    same_key = F.expr(" AND ".join(f"old.`{key}` <=> new.`{key}`" for key in keys))
-    return old.join(new, same_key, "full").selectExpr("coalesce(new, old) AS merged").select("merged.*")
+    def _heavy_keys(self, rows: DataFrame) -> DataFrame:
+        """Fewer than ``places`` keys can each hold more than one part in ``places`` of all rows."""
+        if self._weight:
+            weights = self.table.selectExpr(*self._keys, f"{self._weight} AS key_rows")
+            total = self._size["weight"]
+        else:
+            counts = rows.groupBy(*self._keys).agg(*named(key_rows="count(*)"))
+            weights, counted = checkpoint_and_measure(counts, rows="sum(key_rows)")
+            total = counted["rows"]
+        places = min(max(self._budget // self._size["widest"], FEWEST_SALTS), MOST_SALTS)
+        part = (total or 0) // places + 1
+        return weights.filter(f"key_rows > {part}").selectExpr(*self._keys, f"ceil(key_rows / {part}) AS key_salts")
 
 
 def _bytes(value: str, kind: DataType) -> str:

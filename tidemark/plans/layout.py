@@ -26,13 +26,13 @@ def sort_evenly(rows: DataFrame, *columns: str) -> DataFrame:
 def clustered(rows: DataFrame, partition_by: Sequence[str], cluster_by: Sequence[str] = ()) -> DataFrame:
     """Arrange rows for writing, with few files per partition and an oversized partition split among tasks.
 
-    With ``cluster_by``, each file holds a narrow, sorted range of those columns, so filters on them skip files.
+    With ``cluster_by`` each file is sorted by those columns, so filters on them skip most of its row groups. A
+    partitioned table is rebalanced, which unlike a range shuffle does not compute the rows twice to sample them.
     """
-    if not cluster_by:
-        return rows.hint("rebalance", *partition_by) if partition_by else rows
-    order = (*partition_by, *cluster_by)
-    ranges = rows.selectExpr("*", _ORIGIN).repartitionByRange(*order, "origin")
-    return ranges.drop("origin").sortWithinPartitions(*order)
+    if not partition_by:
+        return sort_evenly(rows, *cluster_by) if cluster_by else rows
+    balanced = rows.hint("rebalance", *partition_by)
+    return balanced.sortWithinPartitions(*partition_by, *cluster_by) if cluster_by else balanced
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

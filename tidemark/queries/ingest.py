@@ -54,8 +54,8 @@ FROM features GROUP BY term, term_avg, term_sd"""
 def merge_panel_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one current score per term, market and week, then upsert the new, late and restated ones."""
     workspace = Workspace.scratch(spark)
-    ingest.merge_delivery(workspace, read_table(spark, data_dir, "panel"))
-    return ingest.merge_delivery(workspace, read_table(spark, data_dir, "panel_updates"))
+    ingest.merge_delivery(workspace, read_table(spark, data_dir, "panel"), "history")
+    return ingest.merge_delivery(workspace, read_table(spark, data_dir, "panel_updates"), "updates")
 
 
 MERGED_SCORES_SQL = """
@@ -72,7 +72,8 @@ QUALIFY row_number() OVER (
 
 def load_panel_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the CSV export into a typed table, setting bad lines aside, and read the table back."""
-    return ingest.load_export(Workspace.scratch(spark), read_table(spark, data_dir, "panel_export"))
+    lines = read_table(spark, data_dir, "panel_export")
+    return ingest.load_export(Workspace.scratch(spark), lines, "export").drop("export_id")
 
 
 CSV_RECORD_PATTERN = "^" + ",".join(['("(?:[^"]|"")*"|[^",]*)'] * 5) + "$"

@@ -47,7 +47,8 @@ def fixed_partitions(spark: SparkSession) -> int:
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
-    Where the setting is missing, a temporary folder stands in for it on a single machine only.
+    Where the setting is missing, a temporary folder stands in for it until the application ends, but on a single
+    machine only.
     """
     context, configured = spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None)
     current = context.getCheckpointDir() or ""
@@ -56,7 +57,9 @@ def shared_folder(spark: SparkSession) -> str:
     elif not current:
         if not _on_one_machine(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tidemark-"))
+        stand_in = Folder(spark, tempfile.gettempdir()) / f"tidemark-{uuid.uuid4().hex}"
+        stand_in.create(temporary=True)
+        context.setCheckpointDir(stand_in.path)
     return context.getCheckpointDir()
 
 

@@ -38,11 +38,20 @@ class Folder:
     def is_file(self) -> bool:
         return self._system.isFile(self._location)
 
-    def names(self) -> list[str]:
-        """The sorted names of the entries; none if the folder is missing."""
+    def modified(self) -> float:
+        """When the file was last written, in seconds since the epoch."""
+        return self._system.getFileStatus(self._location).getModificationTime() / 1000
+
+    def size(self) -> int:
+        """The bytes of all files beneath the folder."""
+        return self._system.getContentSummary(self._location).getLength()
+
+    def names(self, pattern: str = "*") -> list[str]:
+        """The sorted names of the entries that match a shell pattern; none if the folder is missing."""
         if not self.exists():
             return []
-        statuses = self._system.listStatus(self._location)
+        matching = getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+        statuses = self._system.listStatus(self._location, matching)
         return sorted(statuses[i].getPath().getName() for i in range(len(statuses)))
 
     def create(self, temporary: bool = False) -> None:

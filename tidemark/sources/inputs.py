@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tidemark.functions.columns import cast, named
+from tidemark.plans.joins import Lookup
+from tidemark.plans.rows import literal_rows
 from tidemark.sources import schemas
 from tidemark.sources.folders import Folder
 
@@ -29,18 +31,35 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, table_path(data_dir, name), schemas.INPUT_TABLES[name])
 
 
-def scan_panel(spark: SparkSession, source: str) -> DataFrame:
-    """The five score columns with their declared types. ``source`` is a Parquet path or ``table:NAME``.
+def scan_panel(spark: SparkSession, source: str | DataFrame) -> DataFrame:
+    """The five score columns with their declared types. ``source`` is a Parquet path, ``table:NAME`` or rows.
 
     A source that lacks a column is refused, so a wrong path cannot pass for a panel of nulls.
     """
-    source = str(source)
-    in_catalog = source.startswith(CATALOG_PREFIX)
-    rows = spark.table(source.removeprefix(CATALOG_PREFIX)) if in_catalog else spark.read.parquet(source)
+    if isinstance(source, DataFrame):
+        rows = source
+    elif str(source).startswith(CATALOG_PREFIX):
+        rows = spark.table(str(source).removeprefix(CATALOG_PREFIX))
+    else:
+        rows = spark.read.parquet(str(source))
     declared = StructType.fromDDL(schemas.PANEL)
     return rows.select(*named(**{field.name: cast(field.name, field.dataType) for field in declared}))
 
 
+def files_of(rows: DataFrame) -> DataFrame:
+    """Each ``file`` behind a scan."""
+    return literal_rows(rows.sparkSession, [(name,) for name in rows.inputFiles()], "file string").coalesce(1)
+
+
+def rescan_panel(spark: SparkSession, source: str, files: DataFrame) -> DataFrame:
+    """The panel without what was added to it after ``files`` were listed. A source without files is read whole."""
+    panel, path = scan_panel(spark, source), "regexp_replace({}, '^[^/]*/+', '') AS path"
+    listed = Lookup(files.selectExpr(path.format("file")), ["path"])
+    if listed.is_empty:
+        return panel
+    return listed.join(panel.selectExpr("*", path.format("input_file_name()")), "left_semi").drop("path")
+
+
 def stream_deliveries(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
     """Score deliveries as a stream. ``source`` is a folder in which Parquet files arrive, or a single file."""
     # By default Spark ignores a file that is moved in with a modification time more than a week old.

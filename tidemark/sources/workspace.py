@@ -1,69 +1,87 @@
-"""The target of the jobs: a folder of named Parquet tables and models, and the views published over them.
+"""The target of the jobs: a folder of named Parquet tables and models, which a catalog database can make known.
 
 Overwriting a Parquet folder destroys it before the new rows exist. So each replacement goes to a new subfolder
-and counts only once its manifest is written; a job that dies half-way leaves the earlier rows readable.
-A table expects one writer at a time.
+and counts only once its manifest is written; a job that dies half-way leaves the earlier rows readable. Smaller
+changes are appended and resolved on reading. A table expects one writer at a time.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
 import re
+import time
 from collections.abc import Callable, Mapping, Sequence
+from datetime import timedelta
 from functools import partial
-from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tidemark.functions.columns import cast, named
-from tidemark.plans.concurrency import attempt_all
-from tidemark.plans.joins import overlay
+from tidemark.plans.concurrency import run_all
 from tidemark.plans.layout import PARALLEL_WRITES, clustered
 from tidemark.session import default_settings, scratch_folder
+from tidemark.sources.catalog import Database
 from tidemark.sources.folders import Folder
 
 MANIFEST = "_manifest.json"
-OWN_VERSIONS_KEPT = 3
+DATABASE = "_database"
+RETENTION = timedelta(days=1)
 
-_NAME = re.compile(r"[A-Za-z0-9][\w-]*")
-# View names belong to a session, so this record does too: each view's source table and its definition.
-_PUBLISHED: WeakKeyDictionary[SparkSession, dict[str, tuple[str, Callable]]] = WeakKeyDictionary()
+# Changes are compacted once they have doubled a table's size, though not before the first number or after the second.
+FEWEST_CHANGES, MOST_CHANGES = 16, 1024
+
+_CHANGE = re.compile(r"_change-\d{8}\.json")
+_NAME = re.compile(r"[A-Za-z0-9]\w*", re.ASCII)
+
+
+def listing_settings(spark: SparkSession) -> dict[str, str]:
+    """List a table's partitions with a task per core instead of one per folder."""
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
 
 
 class StoredTable:
     """A Parquet table that can be replaced, also by rows computed from itself, without a gap for readers."""
 
-    def __init__(self, folder: Folder) -> None:
-        self.spark = folder.spark
-        self.folder = folder
-        self._own_versions: list[Folder] = []
+    def __init__(self, workspace: Workspace, folder: Folder, name: str) -> None:
+        self.spark, self.folder, self.name = workspace.spark, folder / name, name
+        self._workspace = workspace
+        self._own_versions: set[str] = set()
 
     def location(self) -> Folder | None:
         """The folder that holds the current rows, or None if nothing has been stored."""
-        versions = (self.folder / name for name in reversed(self._version_names()))
-        return next((version for version in versions if (version / MANIFEST).exists()), None)
+        return next((version for version in reversed(self._versions()) if (version / MANIFEST).exists()), None)
 
     def exists(self) -> bool:
         return self.location() is not None
 
-    def superseded(self) -> list[str]:
-        """The folders of versions older than the current one. Those of earlier runs are never deleted here."""
-        current = self.location()
-        versions = [(self.folder / name).path for name in self._version_names()]
-        return [path for path in versions if current and path < current.path]
+    def expired(self) -> list[str]:
+        """The folders of versions that were replaced longer ago than the workspace's retention."""
+        cutoff, versions, count = time.time() - self._workspace.retention.total_seconds(), self._versions(), 0
+        for place, version in enumerate(versions):
+            if (version / MANIFEST).exists():
+                if (version / MANIFEST).modified() > cutoff:
+                    break
+                count = place
+        return [version.path for version in versions[:count]]
 
     def properties(self) -> dict:
         """The properties that were stored together with the current rows."""
         return self._current()[1]["properties"]
 
+    def companion(self, name: str) -> DataFrame:
+        """A small table that was stored together with the current rows."""
+        return self.spark.read.parquet((self._current()[0] / "_with" / name).path)
+
     def read(self) -> DataFrame:
-        """The current rows. They outlast the table's next replacement, so a running reader is not cut off."""
+        """The current rows. They outlast the table's next replacement by the retention, so no reader is cut off."""
         version, manifest = self._current()
-        schema = StructType.fromJson(manifest["schema"])
-        listing_tasks = str(self.spark.sparkContext.defaultParallelism)
-        with default_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
+        schema, resolve = self._layout(version, manifest)
+        with default_settings(self.spark, listing_settings(self.spark)):
             rows = self.spark.read.schema(schema).parquet(version.path)
+        if resolve:
+            return self.spark.sql(resolve, rows=rows)
         return rows.select(*schema.names) if manifest["partition_by"] else rows
 
     def replace(
@@ -72,12 +90,15 @@ class StoredTable:
         partition_by: Sequence[str] = (),
         cluster_by: Sequence[str] = (),
         properties: Mapping[str, object] | None = None,
+        companions: Mapping[str, DataFrame] | None = None,
     ) -> None:
         """Store ``rows`` in place of the earlier rows and schema, sorted by ``cluster_by`` within each file."""
 
         def write(path: str) -> None:
+            writer = clustered(rows, partition_by, cluster_by).write.partitionBy(*partition_by)
+            others = [partial(side.write.parquet, f"{path}/_with/{name}") for name, side in (companions or {}).items()]
             with default_settings(rows.sparkSession, PARALLEL_WRITES if partition_by else {}):
-                clustered(rows, partition_by, cluster_by).write.parquet(path, partitionBy=list(partition_by) or None)
+                run_all(self.spark, partial(writer.parquet, path, "append"), *others)
 
         self._add_version(write, rows.schema, partition_by, properties)
 
@@ -105,19 +126,48 @@ class StoredTable:
             field.name: cast(f"`{field.name}`" if field.name in given else "NULL", field.dataType) for field in stored
         }
         rows.select(*named(**columns)).write.parquet(version.path, "append", manifest["partition_by"] or None)
-        self._changed()
+        self.announce()
+
+    def append_changes(self, changes: DataFrame, resolve: str, compact: bool = True) -> None:
+        """Add rows that amend those stored, at a cost that follows their number and not the table's size.
+
+        ``resolve`` is the query over ``{rows}`` that gives readers the outcome. There each call's rows have its
+        number in ``change_no``, which is null for the others, and ``{latest}`` stands for the last call's number.
+        """
+        version, manifest = self._current()
+        number = len(self._change_notes(version)) + 1
+        note = {"resolve": resolve.replace("{latest}", str(number))}
+        version.write_text(f"_change-{number:08d}.json", json.dumps(note))
+        changes.selectExpr("*", f"{number} AS change_no").write.parquet(version.path, "append")
+        if compact and number >= FEWEST_CHANGES and (number >= MOST_CHANGES or version.size() > 2 * manifest["bytes"]):
+            self.replace(self.read(), properties=manifest["properties"])
+        else:
+            self.announce()
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], keep: str = "true") -> None:
-        """Put ``changes``, one row per key, in place of the stored rows with those keys.
+        """Put ``changes``, one row per key, in place of the stored rows with those keys. Null equals null.
 
         A change that fails the condition ``keep`` removes its key. Applying the same changes twice is harmless.
         """
-        if self.exists() and (stored := self.read()).inputFiles():
-            changes = overlay(stored, changes, keys)
-        self.replace(changes.filter(keep))
-
-    def _version_names(self) -> list[str]:
-        return [name for name in self.folder.names() if re.fullmatch(r"v\d{8}", name)]
+        if not self.exists() or all(name.startswith("_") for name in self.location().names()):
+            return self.replace(changes.filter(keep))
+        names = [f"`{name}`" for name in changes.columns]
+        newest = [name if name[1:-1] in keys else f"max_by({name}, coalesce(change_no, 0)) AS {name}" for name in names]
+        resolve = f"SELECT * FROM (SELECT {', '.join(newest)} FROM {{rows}} GROUP BY ALL) WHERE {keep}"
+        self.append_changes(changes, resolve)
+
+    def announce(self) -> None:
+        """Point the workspace's database, if this catalog has it, at the current rows."""
+        database = self._workspace.database()
+        if database and database.exists():
+            version, manifest = self._current()
+            database.put_table(self.name, version.uri(), *self._layout(version, manifest))
+
+    def _versions(self) -> list[Folder]:
+        return [self.folder / name for name in self.folder.names() if re.fullmatch(r"v\d{8}", name)]
+
+    def _change_notes(self, version: Folder) -> list[str]:
+        return [name for name in version.names("_change-*") if _CHANGE.fullmatch(name)]
 
     def _current(self) -> tuple[Folder, dict]:
         version = self.location()
@@ -125,44 +175,43 @@ class StoredTable:
             raise FileNotFoundError(f"nothing is stored at {self.folder}")
         return version, json.loads(version.read_text(MANIFEST))
 
+    def _layout(self, version: Folder, manifest: dict) -> tuple[StructType, str | None]:
+        """The schema of the files, and the query that resolves them if they hold changes."""
+        schema, notes = StructType.fromJson(manifest["schema"]), self._change_notes(version)
+        if not notes:
+            return schema, None
+        return schema.add("change_no", "integer"), json.loads(version.read_text(notes[-1]))["resolve"]
+
     def _add_version(
         self, write: Callable[[str], None], schema: StructType, partition_by: Sequence[str], properties: Mapping | None
     ) -> None:
-        number = max((int(name[1:]) for name in self._version_names()), default=0) + 1
+        number = max((int(version.path[-8:]) for version in self._versions()), default=0) + 1
         version = self.folder / f"v{number:08d}"
+        version.create()
         write(version.path)
         manifest = {"schema": schema.jsonValue(), "partition_by": list(partition_by), "properties": properties or {}}
-        version.write_text(MANIFEST, json.dumps(manifest))
-        self._changed()
-        # A stream replaces its table after every batch; without this it would fill the disk.
-        self._own_versions.append(version)
-        if len(self._own_versions) > OWN_VERSIONS_KEPT:
-            self._own_versions.pop(0).remove()
-
-    def _changed(self) -> None:
-        """Move the table's views on to its new rows. One that no longer fits them is dropped, not left stale."""
-        published = dict(_PUBLISHED.get(self.spark, {}))
-        own = {name: define for name, (path, define) in published.items() if path == self.folder.path}
-        if own:
-            rows = self.read()
-            views = attempt_all(self.spark, {name: partial(define, rows) for name, define in own.items()})
-            for name in own:
-                if name in views:
-                    views[name].createOrReplaceTempView(name)
-                else:
-                    self.spark.catalog.dropTempView(name)
+        version.write_text(MANIFEST, json.dumps(manifest | {"bytes": 0 if partition_by else version.size()}))
+        self.announce()
+        for path in self._own_versions.intersection(self.expired() if self._own_versions else ()):
+            Folder(self.spark, path).remove()
+            self._own_versions.remove(path)
+        self._own_versions.add(version.path)
 
 
 class Workspace:
-    """A folder with ``tables``, ``models`` and ``views``. It is created if missing."""
+    """A folder with ``tables`` and ``models``. It is created if missing.
+
+    A replaced version of a table expires after ``retention``, the longest that a reader may take. A run deletes the
+    expired versions that it wrote itself; ``expired`` lists the others for the storage's own clean-up.
+    """
 
     KINDS = {"TABLE": "tables", "MODEL": "models"}
 
-    def __init__(self, spark: SparkSession, root: object) -> None:
-        self.spark = spark
+    def __init__(self, spark: SparkSession, root: object, retention: timedelta = RETENTION) -> None:
+        self.spark, self.retention = spark, retention
         self.root = Folder(spark, root)
         self.root.create()
-        self._opened: dict[str, StoredTable] = {}
+        self._opened: dict[tuple[str, str], StoredTable] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Workspace:
@@ -181,37 +230,53 @@ class Workspace:
         """Where the named stream records its progress and state."""
         return (self.root / "checkpoints" / _checked(name)).path
 
-    def publish_view(self, name: str, source: StoredTable, define: Callable[[DataFrame], DataFrame]) -> None:
-        """Let the session's SQL query ``define(source)`` as ``name``. The view moves on whenever ``source`` does."""
-        define(source.read()).createOrReplaceTempView(name)
-        _PUBLISHED.setdefault(self.spark, {})[name] = source.folder.path, define
-        if not (self.root / "views" / _checked(name)).exists():
-            (self.root / "views").write_text(name, source.folder.path)
+    def database(self) -> Database | None:
+        """The database under which the workspace was shared, if it was."""
+        return self._database(self.root.read_text(DATABASE)) if (self.root / DATABASE).exists() else None
+
+    def share(self, name: str | None = None) -> Database:
+        """Enter all tables and models in a catalog database, which is created if missing.
+
+        The folder remembers the name, so every later write, from whichever session, keeps the database current.
+        Without a name, the remembered one is used, or else one is made from the folder's path.
+        """
+        known = self.database()
+        if known and name not in (None, known.name):
+            raise ValueError(f"{self.root} is already shared as {known.name}")
+        database = known or self._database(name or f"tidemark_{hashlib.md5(self.root.uri().encode()).hexdigest()[:12]}")
+        database.create()
+        if not known:
+            self.root.write_text(DATABASE, database.name)
+        for _, table in self._stored():
+            table.announce()
+        return database
 
     def objects(self) -> list[tuple[str, str]]:
-        """The kind and name of everything in the workspace, found by listing its folders."""
-        stored = [
-            (kind, name)
-            for kind, folder in self.KINDS.items()
-            for name in self._names(folder)
-            if self._open(folder, name).exists()
-        ]
-        return stored + [("VIEW", name) for name in self._names("views")]
+        """The kind and name of the tables and models in the folder, and of the views that the catalog has on them."""
+        stored, database = [(kind, table.name) for kind, table in self._stored()], self.database()
+        views = [name for name in database.views() if ("TABLE", name) not in stored] if database else []
+        return stored + [("VIEW", name) for name in views]
+
+    def expired(self) -> list[str]:
+        """The folders of all expired versions of tables and models."""
+        return [path for _, table in self._stored() for path in table.expired()]
 
-    def superseded(self) -> list[str]:
-        """The folders of all replaced versions of tables and models."""
-        stored = [self._open(folder, name) for folder in self.KINDS.values() for name in self._names(folder)]
-        return [path for table in stored for path in table.superseded()]
+    def _database(self, name: str) -> Database:
+        return Database(self.spark, _checked(name), (self.root / "database").uri())
 
-    def _names(self, folder: str) -> list[str]:
-        return [name for name in (self.root / folder).names() if _NAME.fullmatch(name)]
+    def _stored(self) -> list[tuple[str, StoredTable]]:
+        return [
+            (kind, table)
+            for kind, folder in self.KINDS.items()
+            for name in (self.root / folder).names()
+            if _NAME.fullmatch(name) and (table := self._open(folder, name)).exists()
+        ]
 
     def _open(self, folder: str, name: str) -> StoredTable:
-        location = self.root / folder / _checked(name)
-        return self._opened.setdefault(location.path, StoredTable(location))
+        return self._opened.setdefault((folder, name), StoredTable(self, self.root / folder, _checked(name)))
 
 
 def _checked(name: str) -> str:
     if not _NAME.fullmatch(name):
-        raise ValueError(f"{name!r} is not a valid name: use letters, digits, '_' and '-'")
+        raise ValueError(f"{name!r} is not a valid name: use letters, digits and '_'")
     return name

@@ -13,33 +13,29 @@ from tidemark.functions.columns import named
 from tidemark.functions.dates import week_start
 from tidemark.operators.features import ANALYSIS_START, since_week
 from tidemark.operators.monitoring import PROFILE_METRICS, metric_rows
+from tidemark.plans.lineage import checkpoint
 from tidemark.streaming.signals import with_term_norms
 from tidemark.streaming.sinks import StreamTarget
 
 WEEKLY_FIGURES = "weekly_figures"
 DELIVERY_METRICS = "delivery_metrics"
-BATCHES_PER_COMPACTION = 32
 
-_TALLY = {"rows": "count(*)", "scored": "count(score)", "score_sum": "sum(double(score))"}
-
-
-def _current_tallies(stored: DataFrame) -> DataFrame:
-    """Of the stored versions of each tally, the one from the latest batch."""
-    latest = {column: f"max_by({column}, batch)" for column in _TALLY}
-    return stored.groupBy("period", "kind", "member").agg(*named(**latest, batch="max(batch)"))
-
-
-def _period_figures(tallies: DataFrame) -> DataFrame:
-    """Roll tallies up to periods. Every row is tallied twice, so sums take the markets' tallies only."""
-    markets = "FILTER (WHERE kind = 'market')"
-    return tallies.groupBy("period").agg(
-        *named(
-            row_count=f"sum(rows) {markets}",
-            total_terms="count(member) FILTER (WHERE kind = 'term')",
-            total_dmas=f"count(member) {markets}",
-            avg_score=f"try_divide(sum(score_sum) {markets}, sum(scored) {markets})",
-            missing_scores=f"sum(rows - scored) {markets}",
-        )
+_SUMS = {"row_count": "count(*)", "scored": "count(score)", "score_sum": "sum(double(score))"}
+_DISTINCT = {"total_terms": "term", "total_dmas": "market"}
+_TOTALS = "period date, row_count long, scored long, score_sum double, total_terms long, total_dmas long, batch long"
+
+
+def _updated_totals(changes: DataFrame, stored: DataFrame, batch: int) -> DataFrame:
+    """The totals of the periods that a batch touched. A replayed batch finds its number there and adds nothing."""
+    sums = {name: f"max({name}) FILTER (WHERE kind = 'period')" for name in _SUMS}
+    new = {f"new_{name}": f"count(IF(is_new AND kind = '{kind}', member, NULL))" for name, kind in _DISTINCT.items()}
+    arrived = changes.groupBy("period").agg(*named(**sums, **new))
+    known = stored.selectExpr("period AS stored_period", *_DISTINCT, "batch")
+    return arrived.join(known, F.expr("period <=> stored_period"), "left").selectExpr(
+        "period",
+        *_SUMS,
+        *[f"coalesce({name}, 0) + IF(batch <=> {batch}, 0, new_{name}) AS {name}" for name in _DISTINCT],
+        f"{batch}L AS batch",
     )
 
 
@@ -54,25 +50,24 @@ def _track_periods(
     """Keep the table ``name`` equal to ``present`` of the figures per value of the date expression ``period``.
 
     A stream cannot count distinct values, and a set per period would pile a period's terms into one task. So the
-    state is a tally per period and term and per period and market. Changed tallies are appended to a side table,
-    from which the periods that a batch touched are counted again. Now and then that table is compacted.
+    state is a tally per period, per period and term, and per period and market. A term or market is added to its
+    period's count by the batch in which its tally first appears, so a batch costs only what it changes.
     """
+    members = "stack(3, 'period', NULL, 'term', term, 'market', dma_name) AS (kind, member)"
+    # In a stream the current time is that of the batch, and a replay has the same.
     tallies = (
-        rows.selectExpr(f"{period} AS period", "score", "stack(2, 'term', term, 'market', dma_name) AS (kind, member)")
+        rows.selectExpr(f"{period} AS period", "score", "current_timestamp() AS batch_time", members)
         .groupBy("period", "kind", "member")
-        .agg(*named(**_TALLY))
+        .agg(*named(**_SUMS, is_new="min(batch_time) = max(batch_time)"))
     )
-    stored_tallies, table = target.workspace.table(f"{name}_tallies"), target.workspace.table(name)
+    totals, table = target.workspace.table(f"{name}_totals"), target.workspace.table(name)
+    totals.declare(_TOTALS)
 
     def apply(changes: DataFrame, batch: int) -> None:
-        stored_tallies.append(changes.selectExpr("*", f"{batch}L AS batch").sortWithinPartitions("period"))
-        known = stored_tallies.read()
-        span = known.filter(f"batch = {batch}").selectExpr("min(period)", "max(period)", "any(period IS NULL)")
-        first, last, undated = span.first()
-        touched = F.col("period").between(first, last) | (F.col("period").isNull() & F.lit(bool(undated)))
-        table.upsert(present(_period_figures(_current_tallies(known.filter(touched)))), keys)
-        if (batch + 1) % BATCHES_PER_COMPACTION == 0:
-            stored_tallies.replace(_current_tallies(known), cluster_by=["period"])
+        touched = checkpoint(_updated_totals(changes, totals.read(), batch).coalesce(1))
+        totals.upsert(touched, ["period"])
+        derived = named(avg_score="try_divide(score_sum, scored)", missing_scores="row_count - scored")
+        table.upsert(present(touched.select("*", *derived)), keys)
 
     return [target.on_changes(name, tallies, apply)]
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.columns import named
-from tidemark.functions.dates import week_start
+from tidemark.functions.dates import today, week_start
 from tidemark.operators import growth
 from tidemark.operators.anomalies import keep_anomalies
 from tidemark.operators.feature_sets import FeatureSet, PanelFeatureSet
@@ -17,6 +17,8 @@ from tidemark.operators.forecasts import FORECAST_VALUES, FORECAST_WEEK, LOWER,
 from tidemark.operators.models import fit_series
 from tidemark.operators.monitoring import is_fresh
 from tidemark.plans.joins import Lookup
+from tidemark.plans.lineage import checkpoint
+from tidemark.plans.rows import stack
 from tidemark.streaming.sinks import StreamTarget
 
 TERM_NORMS = "term_norms"
@@ -26,6 +28,9 @@ TRENDING = "trending_pairs"
 FORECASTS = "forecasts"
 BREACHES = "forecast_breaches"
 
+_OBSERVATION = (*growth.PAIR, "week", "score")
+_OBSERVATIONS = "term string, dma_name string, week date, score bigint, copies bigint, batch bigint"
+
 
 def with_term_norms(target: StreamTarget, deliveries: DataFrame, history: DataFrame) -> DataFrame:
     """The arriving rows of the terms that are eligible in ``history``, with those terms' statistics.
@@ -46,27 +51,45 @@ def raise_anomaly_alerts(target: StreamTarget, deliveries: DataFrame, history: D
 
 
 def track_trending_terms(
-    target: StreamTarget, deliveries: DataFrame, history: DataFrame, as_of: date
+    target: StreamTarget, deliveries: DataFrame, history: DataFrame, as_of: date | None = None
 ) -> list[StreamingQuery]:
-    """Keep the list of pairs that grew fast in the eight weeks up to ``as_of``.
+    """Keep the list of pairs that grew fast in the eight weeks up to today, or up to ``as_of`` if one is given.
 
     A late row can change any trailing mean of its pair, so the pairs that a batch touches are worked out again
-    from their counted observations, and leave the list if they no longer qualify. A restart with a later ``as_of``
-    moves the window on.
+    from their counted observations, and leave the list if they no longer qualify. Those observations are the only
+    state. The first batch of a new day, or a restart with a later date, drops the weeks that have left the window.
     """
-    counted = growth.recent_observations(FeatureSet(with_term_norms(target, deliveries, history)), as_of)
     observations, trending = target.workspace.table(RECENT_OBSERVATIONS), target.workspace.table(TRENDING)
-    in_window = is_fresh(as_of, 7 * growth.GROWTH_WEEKS)
-    if observations.exists():
-        trending.replace(growth.pair_growth(observations.read().filter(in_window)).filter(growth.is_trending()))
-
-    def apply(changes: DataFrame, batch: int) -> None:
-        observations.upsert(changes.selectExpr("*", f"{batch}L AS batch"), [*growth.PAIR, "week", "score"], in_window)
-        last_change = "max(batch) OVER (PARTITION BY term, dma_name) AS last_change"
-        touched = observations.read().selectExpr("*", last_change).filter(f"last_change = {batch}")
+    observations.declare(_OBSERVATIONS)
+
+    def move_window() -> date:
+        day = as_of or today()
+        if observations.properties().get("as_of") != day.isoformat():
+            left = observations.read().filter(is_fresh(day, 7 * growth.GROWTH_WEEKS))
+            trending.replace(growth.pair_growth(left).filter(growth.is_trending()))
+            observations.replace(left, properties={"as_of": day.isoformat()})
+        return day
+
+    def apply(rows: DataFrame, batch: int) -> None:
+        arrived = checkpoint(growth.recent_observations(FeatureSet(rows), move_window()))
+        touched = checkpoint(_add_observations(observations.read(), arrived, batch))
+        observations.upsert(touched.filter(f"batch = {batch}"), _OBSERVATION)
         trending.upsert(growth.pair_growth(touched), growth.PAIR, keep=growth.is_trending())
 
-    return [target.on_changes(TRENDING, counted, apply)]
+    move_window()
+    return [target.on_batches(TRENDING, with_term_norms(target, deliveries, history), apply)]
+
+
+def _add_observations(stored: DataFrame, arrived: DataFrame, batch: int) -> DataFrame:
+    """All observations of the pairs that arrived. One that carries this batch's number has been added to already."""
+    pair = "struct(term, dma_name) AS pair"
+    known = Lookup(arrived.selectExpr(pair).distinct(), ["pair"]).join(stored.selectExpr("*", pair), "left_semi")
+    copies = f"IF(max(batch) <=> {batch}, max(copies) FILTER (WHERE batch IS NOT NULL), sum(copies))"
+    return (
+        stack([known.drop("pair"), arrived])
+        .groupBy(*_OBSERVATION)
+        .agg(*named(copies=copies, batch=f"max(coalesce(batch, {batch}L))"))
+    )
 
 
 def track_forecast_breaches(target: StreamTarget, deliveries: DataFrame, history: DataFrame) -> list[StreamingQuery]:

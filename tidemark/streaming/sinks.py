@@ -37,8 +37,12 @@ class StreamTarget:
         with default_settings(spark, {PARTITIONS_SETTING: str(fixed_partitions(spark))}):
             return self._writer(name, aggregate).outputMode("update").foreachBatch(apply).start()
 
+    def on_batches(self, name: str, rows: DataFrame, apply: Callable[[DataFrame, int], None]) -> StreamingQuery:
+        """Hand ``apply`` the rows and the number of each batch. It must give the same result if one is run again."""
+        return self._writer(name, rows).foreachBatch(apply).start()
+
     def upsert(self, name: str, aggregate: DataFrame, keys: Sequence[str]) -> StreamingQuery:
-        """Keep a table equal to a streaming aggregate with one row per key."""
+        """Keep a table equal to a streaming aggregate with one row per key. A batch writes only its changes."""
         table = self.workspace.table(name)
         table.declare(aggregate.schema)
         return self.on_changes(name, aggregate, lambda changes, batch: table.upsert(changes, keys))
