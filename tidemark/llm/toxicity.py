@@ -38,7 +38,7 @@ TOXIC_FROM = 0.3
 
 WINDOW, STRIDE = 32, 24
 WINDOWS_AT_ONCE = 512
-CHARACTER_SIZES = (4, 6)
+CHARACTER_SIZES = (4, 6, 8)
 HIDDEN, EMBEDDING = 8, 4
 
 # Words take the lower half of the evidence slots and n-grams the upper; 64 neighbouring slots share an embedding.
@@ -48,7 +48,9 @@ EMBEDDING_SHIFT = 6
 MIN_TOXIC_COUNT = 2
 
 ROUNDS, STEPS_PER_ROUND, WINDOWS_PER_LABEL = 3, 80, 48
-NETWORK_RATE, EMBEDDING_RATE = 0.02, 0.1
+NETWORK_RATE, EMBEDDING_RATE = 0.02, 0.03
+# Added to the embeddings in training, so that the network cannot tell single examples apart by them.
+EMBEDDING_NOISE = 0.1
 
 
 @dataclass(frozen=True)
@@ -258,7 +260,8 @@ def _fit(
             places = windows.places(np.concatenate(chosen))
             filled = places >= 0
             ids, rows = words.ids[places[filled]], np.where(filled, np.cumsum(filled).reshape(filled.shape) - 1, -1)
-            inputs = _vectors(spellings.embed(model.embeddings, ids), evidence[places[filled]])[rows]
+            noise = random.normal(0, EMBEDDING_NOISE, (len(ids), 2 * EMBEDDING))
+            inputs = _vectors(spellings.embed(model.embeddings, ids) + noise, evidence[places[filled]])[rows]
             by_weight, by_input = recurrent.gradients(model.network, inputs, labels)
             optimiser.step(by_weight, NETWORK_RATE / 2**done)
             spellings.shift(model.embeddings, ids, -EMBEDDING_RATE * by_input[filled][:, : 2 * EMBEDDING])
