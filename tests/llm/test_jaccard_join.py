@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from tests.llm import brute_force
 from tests.llm.support import ODD_TEXTS, documents, edited, prose, with_clashing_columns
 from tests.support import assert_same_rows, values
-from tidemark.llm.jaccard_join import JaccardJoin
+from tidemark.llm.jaccard_join import LEAST_SHINGLES, JaccardJoin
 from tidemark.llm.kernels.set_join import PrefixIndex
 from tidemark.plans.joins import BROADCAST_SETTING
 
@@ -30,16 +30,29 @@ def families():
 def test_components_and_links_match_a_comparison_of_all_pairs(spark, percent, size, cell_shingles):
     texts = families()
     join = JaccardJoin(documents(spark, texts), percent, size, cell_shingles=cell_shingles)
-    found = values(join.components())
-    assert_same_rows([row[:4] for row in found], brute_force.jaccard_components(texts, percent, size))
+    found, links = values(join.components()), dict(values(join.link_counts()))
+    assert_same_rows([(*row[:3], links[row[0]]) for row in found], brute_force.jaccard_components(texts, percent, size))
 
-    classes, listed = {row[0]: row[4] for row in found}, values(join.class_links())
+    classes, listed = {row[0]: row[3] for row in found}, values(join.class_links())
     by_classes = {(low, high): similarity for low, high, similarity in listed}
     pairs = {pair: by_classes.get(tuple(sorted(map(classes.get, pair)))) for pair in combinations(sorted(texts), 2)}
     assert len(by_classes) == len(listed)
     assert {pair: s for pair, s in pairs.items() if s} == pytest.approx(brute_force.jaccard_links(texts, percent, size))
 
 
+def test_a_crowd_of_near_copies_is_connected_with_one_tile_per_cell(spark, monkeypatch):
+    chance, base, tiles, make_tiles = random.Random(2), prose(1, 400), [], JaccardJoin._tiles
+
+    def counted(join, cells, pairs):
+        tiles.append(pairs.distinct().count())
+        return make_tiles(join, cells, pairs)
+
+    monkeypatch.setattr(JaccardJoin, "_tiles", counted)
+    texts = {i: edited(base, *chance.sample(range(400), 3), word=f"w{i}") for i in range(800)}
+    found = JaccardJoin(documents(spark, texts), cell_shingles=20 * LEAST_SHINGLES).components()
+    assert set(values(found, "component_id")) == {0} and sum(tiles) < 2 * 800 / 20
+
+
 def test_the_threshold_itself_links(spark):
     def first(seed, shingles):
         return " ".join(prose(seed, 104).split()[: shingles + 4])
@@ -55,8 +68,9 @@ def test_repeated_rows_shared_and_null_ids_and_extra_columns(spark, setting):
     rows = [(5, a), (5, a), (None, a), (7, edited(a, 59)), (7, b), (None, c), (None, c), (9, None), (9, None)]
     docs = with_clashing_columns(documents(spark, rows))
     join = JaccardJoin(docs)
-    expected = [(5, 5, 2)] * 2 + [(None, 5, 2), (7, 5, 2), (7, 7, 0)] + [(None, None, 0), (9, 9, 0)] * 2
-    assert_same_rows(join.components().select("doc_id", "component_id", "n_links"), expected)
+    expected = [(None, 5), (7, 5), (7, 7)] + [(5, 5), (None, None), (9, 9)] * 2
+    assert_same_rows(join.components().select("doc_id", "component_id"), expected)
+    assert_same_rows(join.link_counts(), [(None, 2), (7, 2), (7, 0)] + [(5, 2), (None, 0), (9, 0)] * 2)
     survivors = join.survivors()
     assert survivors.dtypes == docs.dtypes
     assert_same_rows(survivors.select("doc_id", "text"), [(5, a), (7, b), (None, c), (9, None)])

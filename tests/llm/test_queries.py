@@ -89,7 +89,8 @@ def test_benchmark_leaks(spark, small_dir, texts, leaking):
 
 
 def test_near_duplicates(spark, small_dir, texts):
-    assert_same_rows(queries.near_duplicates(spark, small_dir).drop("class_id"), brute_force.jaccard_components(texts))
+    expected = [row[:3] for row in brute_force.jaccard_components(texts)]
+    assert_same_rows(queries.near_duplicates(spark, small_dir).drop("class_id"), expected)
 
 
 def test_toxicity_is_found_in_held_out_documents_whose_labels_are_never_read(spark, medium_dir, tmp_path):

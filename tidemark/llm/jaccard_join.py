@@ -8,8 +8,9 @@
    shingles gives *tiles*, pairs of cells. Every candidate pair of classes lies in exactly one tile.
 4. A tile's task applies the length, positional and suffix filters and verifies what is left, once per pair.
 
-Shingles are compared by 56-bit hashes. Counting the links among many different near copies of one text takes work
-that grows with the square of their classes; it is spread over tiles, and no pair leaves its task.
+Shingles are compared by 56-bit hashes, and no pair leaves its task unless pairs are asked for. Many different near
+copies of one text have links that grow with the square of their number. Components do not need them all: each cell
+of such a crowd is first joined with one other, and the tiles within what that has connected are left out.
 """
 
 from __future__ import annotations
@@ -33,12 +34,14 @@ from tidemark.plans.components import connected_components
 from tidemark.plans.joins import Lookup
 from tidemark.plans.layout import spread
 from tidemark.plans.lineage import checkpoint
+from tidemark.plans.rows import stack
 
 CELL_SHINGLES = 1 << 18
 # A short document fills a cell as if it had this many shingles, which bounds the pairs in a tile.
 LEAST_SHINGLES = 512
 
 _PROFILES = "doc_id bigint, text_hash bigint, repeats bigint, n_shingles bigint, profile string, tokens array<bigint>"
+_VOLUME = f"sum(greatest(n_shingles, {LEAST_SHINGLES}))"
 _ROW_KEY = "struct(doc_id, text_hash) AS row_key"
 _ROW_ORDER = "struct(doc_id IS NULL AS unnamed, doc_id, text_hash)"
 
@@ -77,16 +80,20 @@ class JaccardJoin:
         )
 
     def components(self) -> DataFrame:
-        """One row per input row: ``doc_id``, ``n_shingles``, ``component_id``, ``n_links`` and ``class_id``.
+        """One row per input row: ``doc_id``, ``n_shingles``, ``component_id`` and ``class_id``.
 
-        ``component_id`` is the least id reachable by links, ``n_links`` the number of other documents that this one
-        links to directly, and ``class_id`` the least id in its class.
+        ``component_id`` is the least id reachable by links, and ``class_id`` the least id in a linked document's class.
         """
-        return self._blocks.repeat(
-            self._verdicts.selectExpr(
-                "doc_id", "n_shingles", "leader.doc_id AS component_id", "n_links", "class_id", "repeats"
-            )
-        )
+        columns = ["doc_id", "n_shingles", "leader.doc_id AS component_id", "class_id", "repeats"]
+        return self._blocks.repeat(self._verdicts.selectExpr(*columns))
+
+    def link_counts(self) -> DataFrame:
+        """One row per input row: ``doc_id`` and ``n_links``, the number of other documents that it links to."""
+        outside = self._forests(self._all_tiles(self._cells)).select("profile", "links")
+        inside = self._classes.filter(self._linked_within).selectExpr("profile", "members - 1")
+        counts = Lookup(outside.union(inside).groupBy("profile").agg(*named(links="sum(links)")), ["profile"])
+        counted = counts.join(self._profiles.drop("tokens"), "left")
+        return self._blocks.repeat(counted.selectExpr("doc_id", "coalesce(links, 0) AS n_links", "repeats"))
 
     def class_links(self) -> DataFrame:
         """``class_id``, ``other_class_id`` and ``similarity``, which holds between any two members of the classes.
@@ -94,10 +101,10 @@ class JaccardJoin:
         A class whose members link to each other is listed against itself.
         """
         percent = self._percent
-        between = self._tiles.applyInArrow(
+        between = self._all_tiles(self._cells).applyInArrow(
             lambda tile: _list_links(tile, percent), "class_id bigint, other_class_id bigint, similarity double"
         )
-        within = self._classes.filter(f"members > 1 AND {self._linked_within}").selectExpr(
+        within = self._classes.filter(self._linked_within).selectExpr(
             "first_row.doc_id", "first_row.doc_id", "size(tokens) / (2 * n_shingles - size(tokens))"
         )
         return between.union(within)
@@ -115,69 +122,85 @@ class JaccardJoin:
     @property
     def _linked_within(self) -> str:
         """Two members of a class have exactly its listed shingles in common."""
-        return f"100L * size(tokens) >= {self._percent} * (2 * n_shingles - size(tokens))"
+        return f"members > 1 AND 100L * size(tokens) >= {self._percent} * (2 * n_shingles - size(tokens))"
 
+    @cached_property
     def _cells(self) -> DataFrame:
-        """The classes that share a prefix shingle with another, each with those shingles and its ``cell``."""
+        """The classes that share a prefix shingle with another, in cells by their most crowded one."""
         prefix = f"CAST(size(tokens) - (n_shingles * {self._percent} + 99) DIV 100 + 1 AS int)"
         postings = self._classes.selectExpr("profile", "n_shingles", f"explode(slice(tokens, 1, {prefix})) AS token")
-        crowds = postings.groupBy("token").agg(
-            *named(holders="count(*)", volume=f"sum(greatest(n_shingles, {LEAST_SHINGLES}))")
-        )
-        return (
-            Lookup(crowds.filter("holders > 1"), ["token"], weight="holders")
+        crowds = postings.groupBy("token").agg(*named(holders="count(*)")).filter("holders > 1")
+        return self._in_cells(
+            Lookup(crowds, ["token"], weight="holders")
             .join(postings)
             .groupBy("profile", "n_shingles")
-            .agg(*named(hub="max(struct(volume, token))", prefix="collect_list(token)"))
-            .selectExpr(
-                "profile",
-                "n_shingles",
-                "prefix",
-                f"xxhash64(hub.token, pmod(xxhash64(profile), ceil(hub.volume / {self._cell_shingles}))) AS cell",
-            )
+            .agg(*named(prefix="collect_list(token)", clan="max(struct(holders, token)).token", connected="false"))
         )
 
-    @cached_property
-    def _tiles(self) -> GroupedData:
-        """The classes of every cell, and of every two cells with a common prefix shingle and fitting lengths."""
-        cells = checkpoint(self._cells())
-        reach = (
-            cells.selectExpr("explode(prefix) AS token", "cell", "n_shingles")
-            .groupBy("token", "cell")
+    def _in_cells(self, classes: DataFrame) -> DataFrame:
+        """Cut each ``clan`` of classes into as many ``pieces`` as keep every ``cell`` within bounds."""
+        classes = checkpoint(classes)
+        pieces = classes.groupBy("clan").agg(*named(pieces=f"ceil({_VOLUME} / {self._cell_shingles})"))
+        sized = Lookup(pieces, ["clan"], weight="pieces").join(classes)
+        return sized.selectExpr("*", "xxhash64(clan, pmod(xxhash64(profile), pieces)) AS cell")
+
+    def _all_tiles(self, cells: DataFrame) -> GroupedData:
+        """The cells with a common prefix shingle and fitting lengths, but not those of one connected clan.
+
+        Cells meet clans first and those clans' cells second, so the pairs within a connected clan are never formed.
+        """
+        reach = checkpoint(
+            cells.selectExpr("explode(prefix) AS token", "clan", "connected", "cell", "n_shingles")
+            .groupBy("token", "clan", "connected", "cell")
             .agg(*named(shortest="min(n_shingles)", longest="max(n_shingles)"))
         )
-        tiles = (
-            reach.join(reach.toDF("token", "other", "other_shortest", "other_longest"), "token")
+        others = reach.drop("connected").toDF("token", "other_clan", "other", "other_shortest", "other_longest")
+        pairs = (
+            reach.join(others.select("token", "other_clan").distinct(), "token")
+            .filter("clan != other_clan OR NOT connected")
+            .join(others, ["token", "other_clan"])
             .filter("cell <= other")
             .filter(f"100 * least(longest, other_longest) >= {self._percent} * greatest(shortest, other_shortest)")
-            .selectExpr("cell AS low", "other AS high")
-            .distinct()
         )
-        sides = tiles.selectExpr("low", "high", "explode(array_distinct(array(low, high))) AS cell")
+        return self._tiles(cells, pairs.selectExpr("cell AS low", "other AS high"))
+
+    def _tiles(self, cells: DataFrame, pairs: DataFrame) -> GroupedData:
+        """For each pair of cells ``low`` and ``high``, which may be the same, the classes of both."""
+        sides = pairs.distinct().selectExpr("low", "high", "explode(array_distinct(array(low, high))) AS cell")
         members = self._classes.join(cells.select("profile", "cell"), "profile").join(sides, "cell")
         return spread(members, "low", "high").groupBy("low", "high")
 
+    def _forests(self, tiles: GroupedData) -> DataFrame:
+        percent, columns = self._percent, "profile string, root string, links bigint"
+        return checkpoint(tiles.applyInArrow(lambda tile: _forest(tile, percent), columns))
+
+    def _spanning_links(self) -> DataFrame:
+        """Enough links between classes to connect all that are connected."""
+        cells, found = self._cells, []
+        crowded = cells.filter("pieces > 1")
+        if not crowded.isEmpty():
+            with_first = crowded.selectExpr("xxhash64(clan, 0L) AS low", "cell AS high")
+            found = [_roots(self._forests(self._tiles(crowded, with_first)))]
+            rooted = cells.join(found[0], "profile", "left")
+            volumes = rooted.filter("root IS NOT NULL").groupBy("root").agg(*named(volume=_VOLUME))
+            large = Lookup(volumes.filter(f"volume > {self._cell_shingles}"), ["root"], weight="volume")
+            clans = named(clan="IF(volume IS NULL, clan, xxhash64(root))", connected="volume IS NOT NULL")
+            cells = self._in_cells(large.join(rooted, "left").select("profile", "n_shingles", "prefix", *clans))
+        return stack([*found, self._forests(self._all_tiles(cells))])
+
     @cached_property
     def _verdicts(self) -> DataFrame:
-        """Each distinct document with its links and its ``leader``, the first row of its component."""
-        percent = self._percent
-        forests = checkpoint(
-            self._tiles.applyInArrow(lambda tile: _forest(tile, percent), "profile string, root string, links bigint")
+        """Each distinct document with its class and its ``leader``, the first row of its component."""
+        linked = checkpoint(
+            self._classes.selectExpr("profile", "first_row", "members", f"{self._linked_within} AS linked_within")
+            .join(_roots(self._spanning_links()), "profile", "left")
+            .filter("linked_within OR root IS NOT NULL")
+            .selectExpr("profile", "first_row", "members", "coalesce(root, profile) AS root")
         )
-        roots = connected_components(forests.select("profile", "root")).toDF("profile", "root")
-        linked = (
-            self._classes.selectExpr("profile", "first_row", f"IF({self._linked_within}, members - 1, 0) AS inside")
-            .join(forests.groupBy("profile").agg(*named(outside="sum(links)")), "profile", "left")
-            .join(roots, "profile", "left")
-            .selectExpr(
-                "profile", "first_row", "coalesce(root, profile) AS root", "inside + coalesce(outside, 0) AS n_links"
-            )
-        )
-        linked = checkpoint(linked.filter("n_links > 0"))
         leaders = linked.groupBy("root").agg(*named(leader="min(first_row)", classes="count(*)"))
         by_class = Lookup(leaders, ["root"], weight="classes").join(linked).drop("root", "classes")
         return (
-            Lookup(by_class, ["profile"])
+            Lookup(by_class, ["profile"], weight="members")
             .join(self._profiles.drop("tokens"), "left")
             .selectExpr(
                 "doc_id",
@@ -185,12 +208,15 @@ class JaccardJoin:
                 "repeats",
                 "n_shingles",
                 f"coalesce(leader, {_ROW_ORDER}) AS leader",
-                "coalesce(n_links, 0) AS n_links",
                 "coalesce(first_row.doc_id, doc_id) AS class_id",
             )
         )
 
 
+def _roots(links: DataFrame) -> DataFrame:
+    return connected_components(links.select("profile", "root")).toDF("profile", "root")
+
+
 def _shingle_sets(block: pa.Table, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
     words = split_words(pc.ascii_lower(block["text"]))
     return distinct_per_list(*shingles(words.hashes(), words.offsets, shingle_words))
