@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep workspace tables current as score deliveries arrive.
 
 The source restates weeks that are years old, so no job sets a watermark: every late row counts. State is kept per
-key, never per input row, and every job resumes from its checkpoint in the workspace.
+key, or only for a trailing window, and every job resumes from its checkpoint in the workspace.
 """
