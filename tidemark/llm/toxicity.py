@@ -47,7 +47,7 @@ SLOTS = 2 << HALF_BITS
 EMBEDDING_SHIFT = 6
 MIN_TOXIC_COUNT = 2
 
-ROUNDS, STEPS_PER_ROUND, WINDOWS_PER_LABEL = 3, 80, 48
+EPOCHS, STEPS_PER_EPOCH, WINDOWS_PER_LABEL = 3, 80, 48
 NETWORK_RATE, EMBEDDING_RATE = 0.02, 0.03
 # Added to the embeddings in training, so that the network cannot tell single examples apart by them.
 EMBEDDING_NOISE = 0.1
@@ -245,17 +245,17 @@ def _fit(
 ) -> np.ndarray:
     """Train the network and embeddings in place, and return each text's final logit.
 
-    A round trains on the worst window of each toxic text, and on all that were ever the worst of a clean one. In
-    the first round the worst is the one with the strongest evidence.
+    An epoch trains on the worst window of each toxic text, and on all that were ever the worst of a clean one. In
+    the first epoch the worst is the one with the strongest evidence.
     """
     spellings, windows = _Spellings(words.vocabulary), _Windows(words.offsets)
     evidence, optimiser = _evidence_from_others(words, spellings, toxic, counts), recurrent.Adam(model.network)
     strength = np.append(evidence.sum(axis=1, dtype=np.int16), 0)
     _, worst = windows.worst(strength[windows.places(slice(None))].max(axis=0))
     labels, clean = np.repeat([0, 1], WINDOWS_PER_LABEL), np.zeros(0, np.int64)
-    for done in range(ROUNDS):
+    for done in range(EPOCHS):
         clean = np.union1d(clean, worst[toxic == 0])
-        for _ in range(STEPS_PER_ROUND):
+        for _ in range(STEPS_PER_EPOCH):
             chosen = [random.choice(pool, WINDOWS_PER_LABEL) for pool in (clean, worst[toxic == 1])]
             places = windows.places(np.concatenate(chosen))
             filled = places >= 0
