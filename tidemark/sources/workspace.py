@@ -149,7 +149,7 @@ class StoredTable:
 
         A change that fails the condition ``keep`` removes its key. Applying the same changes twice is harmless.
         """
-        if not self.exists() or all(name.startswith("_") for name in self.location().names()):
+        if not self.exists() or not (self._current()[1]["bytes"] or self.location().names("[a-z]*")):
             return self.replace(changes.filter(keep))
         names = [f"`{name}`" for name in changes.columns]
         newest = [name if name[1:-1] in keys else f"max_by({name}, coalesce(change_no, 0)) AS {name}" for name in names]
