@@ -35,11 +35,15 @@ from tidemark.plans.joins import Lookup
 from tidemark.plans.layout import spread
 from tidemark.plans.lineage import checkpoint
 from tidemark.plans.rows import stack
+from tidemark.session import default_settings
 
 CELL_SHINGLES = 1 << 18
 # A short document fills a cell as if it had this many shingles, which bounds the pairs in a tile.
 LEAST_SHINGLES = 512
 
+# Once its result is checkpointed, a shuffle of the whole corpus need not wait for garbage collection.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _PROFILES = "doc_id bigint, text_hash bigint, repeats bigint, n_shingles bigint, profile string, tokens array<bigint>"
 _VOLUME = f"sum(greatest(n_shingles, {LEAST_SHINGLES}))"
 _ROW_KEY = "struct(doc_id, text_hash) AS row_key"
@@ -67,17 +71,17 @@ class JaccardJoin:
             raise ValueError("percent must be a whole number from 1 to 100, and a shingle needs a word")
         self._docs, self._percent, self._cell_shingles = docs, percent, cell_shingles
         self._blocks = Blocks(docs, block_bytes)
-        self._profiles = checkpoint(
-            self._blocks.visit_with_shared_keys(
-                lambda block: _shingle_sets(block, shingle_words)[0],
-                lambda block, shared: _profiles(block, shared, shingle_words, percent),
-                _PROFILES,
-            )
-        )
-        classes = self._profiles.filter("profile IS NOT NULL").groupBy("profile", "n_shingles")
-        self._classes = checkpoint(
-            classes.agg(*named(tokens="first(tokens)", members="count(*)", first_row=f"min({_ROW_ORDER})"))
+        profiles = self._blocks.visit_with_shared_keys(
+            lambda block: _shingle_sets(block, shingle_words)[0],
+            lambda block, shared: _profiles(block, shared, shingle_words, percent),
+            _PROFILES,
         )
+        with default_settings(docs.sparkSession, _RELEASE_SHUFFLES):
+            self._profiles = checkpoint(profiles)
+            classes = self._profiles.filter("profile IS NOT NULL").groupBy("profile", "n_shingles")
+            self._classes = checkpoint(
+                classes.agg(*named(tokens="first(tokens)", members="count(*)", first_row=f"min({_ROW_ORDER})"))
+            )
 
     def components(self) -> DataFrame:
         """One row per input row: ``doc_id``, ``n_shingles``, ``component_id`` and ``class_id``.
