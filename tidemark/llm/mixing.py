@@ -23,7 +23,7 @@ from tidemark.plans.lineage import checkpoint, checkpoint_and_measure
 
 TOLERANCE = 1e-4
 MAX_STEPS = 200
-BANDS = 1 << 16
+BANDS = 128
 
 _SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 
@@ -110,9 +110,9 @@ def _solve(sizes: DataFrame, recipe: Recipe) -> Lookup:
     """One row per source with all that decides the copies of its documents."""
     histogram = checkpoint(sizes.groupBy("stratum", "size").agg(*named(documents="count(*)")))
     sources = histogram.groupBy("stratum").agg(*named(source_size="sum(size * documents)", members="sum(documents)"))
-    tilts = _balance(histogram, source_targets(sources, recipe), recipe)
-    cutoffs = _cutoffs(_with_rates(sizes, Lookup(tilts, ["stratum"], weight="members"), recipe))
-    return Lookup(tilts.join(cutoffs, "stratum", "left"), ["stratum"], weight="members")
+    tilts = Lookup(_balance(histogram, source_targets(sources, recipe), recipe), ["stratum"], weight="members")
+    cutoffs = _cutoffs(_with_rates(sizes, tilts, recipe))
+    return Lookup(tilts.table.join(cutoffs, "stratum", "left"), ["stratum"], weight="members")
 
 
 def _relative_size(recipe: Recipe) -> str:
@@ -125,25 +125,32 @@ def _rate(recipe: Recipe) -> str:
 
 
 def _balance(histogram: DataFrame, targets: DataFrame, recipe: Recipe) -> DataFrame:
-    """Add each source's ``tilt``, by Newton steps over the numbers of documents of each size.
+    """Add each source's ``tilt``, and the words still ``missing`` from its target if all rates are rounded down.
 
-    The dual's gradient is the expected words less the target. Its sign narrows a bracket around the solution, and a
-    step that would leave the bracket, as the limit on copies can cause, bisects it instead.
+    Newton steps run over the numbers of documents of each size. The dual's gradient is the expected words less the
+    target. Its sign narrows a bracket around the solution, and a step that would leave the bracket, as the limit on
+    copies can cause, bisects it instead.
     """
     constants = targets.columns
     start = f"""CASE WHEN target >= {recipe.max_copies} * source_size THEN double('inf')
                      WHEN target = 0 THEN double('-inf') ELSE 0D END AS tilt"""
     state = targets.selectExpr("*", start, "double('-inf') AS low", "double('inf') AS high")
     free = f"size > 0 AND tilt * {_relative_size(recipe)} <= {math.log(recipe.max_copies)}D"
+    sums = named(
+        words="sum(documents * size * rate)",
+        curvature=f"sum(IF({free}, documents * size * rate * {_relative_size(recipe)}, 0))",
+        rounded_down="sum(documents * size * floor(rate))",
+    )
     for _ in range(MAX_STEPS):
         step = (
             histogram.join(state, "stratum")
-            .selectExpr("*", f"documents * size * {_rate(recipe)} AS words")
+            .selectExpr("*", f"{_rate(recipe)} AS rate")
             .groupBy(*state.columns)
-            .agg(*named(words="sum(words)", curvature=f"sum(IF({free}, words * {_relative_size(recipe)}, 0))"))
+            .agg(*sums)
             .selectExpr(
                 *constants,
                 "tilt",
+                "greatest(target - rounded_down, 0) AS missing",
                 f"abs(words - target) <= {TOLERANCE}D * target AS settled",
                 "tilt - try_divide(words - target, curvature) AS newton",
                 "IF(words < target, tilt, low) AS low",
@@ -152,11 +159,11 @@ def _balance(histogram: DataFrame, targets: DataFrame, recipe: Recipe) -> DataFr
         )
         # Single precision hides the last bits of the sums, which vary with the order in which tasks finish.
         moved = "double(float(IF(newton > low AND newton < high, newton, (low + high) / 2)))"
-        step = step.selectExpr(*constants, f"IF(settled, tilt, {moved}) AS tilt", "low", "high", "settled")
+        step = step.selectExpr("* EXCEPT (tilt)", f"IF(settled, tilt, {moved}) AS tilt")
         state, progress = checkpoint_and_measure(step, unsettled="count_if(NOT settled)")
         if not progress["unsettled"]:
-            return state.select(*constants, "tilt")
-        state = state.drop("settled")
+            return state.select(*constants, "tilt", "missing")
+        state = state.drop("settled", "missing")
     raise ArithmeticError(f"entropy balancing has not converged after {MAX_STEPS} steps")
 
 
@@ -173,30 +180,29 @@ def _with_rates(sizes: DataFrame, plan: Lookup, recipe: Recipe) -> DataFrame:
 def _cutoffs(rated: DataFrame) -> DataFrame:
     """For each source, the ``cutoff`` before which turns are rounded up so as to come closest to the target.
 
-    Words are summed over narrow bands of turns first, and only the band in which the target is met is sorted.
+    Nothing is sorted. Words are summed over a few bands of turns, and the band in which the target is met is cut into
+    bands again until it holds a single turn, which is taken if it is at least half needed.
     """
-    banded = rated.selectExpr("*", f"floor(turn * {BANDS}) AS band")
-    bands = banded.groupBy("stratum", "target", "band").agg(
-        *named(certain="sum(floor(rate) * size)", optional="sum(IF(turn IS NULL, 0, size))")
-    )
-    wanted = "greatest(target - sum(certain) OVER (PARTITION BY stratum), 0)"
-    before = f"sum(optional) OVER (PARTITION BY stratum ORDER BY band {_SO_FAR}) - optional"
-    last_bands = (
-        bands.selectExpr("stratum", "band", f"{wanted} - ({before}) AS missing")
-        .filter("band IS NOT NULL AND missing >= 0")
-        .groupBy("stratum")
-        .agg(*named(band="max(band)", missing="min(missing)"))
-    )
-    return (
-        Lookup(last_bands, ["stratum", "band"])
-        .join(banded)
-        .groupBy("stratum", "band", "missing", "turn")
-        .agg(*named(size="sum(size)"))
-        .selectExpr("*", f"sum(size) OVER (PARTITION BY stratum ORDER BY turn {_SO_FAR}) - size / 2 AS halfway")
-        .groupBy("stratum")
-        .agg(*named(cutoff=f"min(IF(halfway > missing, turn, (band + 1) / {BANDS}))"))
-    )
+    candidates = rated.filter("turn IS NOT NULL").selectExpr("stratum", "turn", "size", "missing", "0D low", "1D high")
+    band = named(band=f"floor({BANDS} * try_divide(turn - low, high - low))")
+    before = f"sum(words) OVER (PARTITION BY stratum ORDER BY low {_SO_FAR}) - words"
+    while True:
+        edges = Lookup(
+            candidates.groupBy("stratum", "missing", *band)
+            .agg(*named(documents="count(*)", words="sum(size)", low="min(turn)", high="max(turn)"))
+            .selectExpr("stratum", f"struct(low, high, documents, words, missing - ({before}) AS missing) AS band")
+            .filter("band.missing >= 0")
+            .groupBy("stratum")
+            .agg(*named(edge="max(band)"))
+            .select("stratum", "edge.*"),
+            ["stratum"],
+            weight="documents",
+        )
+        if edges.table.filter("low < high").isEmpty():
+            return edges.table.selectExpr("stratum", "low AS cutoff", "2 * missing >= words AS takes_cutoff")
+        candidates = edges.join(candidates.select("stratum", "turn", "size")).filter("turn >= low AND turn <= high")
 
 
 def _with_copies(sizes: DataFrame, plan: Lookup, recipe: Recipe) -> DataFrame:
-    return _with_rates(sizes, plan, recipe).selectExpr("*", "int(floor(rate)) + IF(turn < cutoff, 1, 0) AS copies")
+    rounded_up = "turn < cutoff OR turn = cutoff AND takes_cutoff"
+    return _with_rates(sizes, plan, recipe).selectExpr("*", f"int(floor(rate)) + IF({rounded_up}, 1, 0) AS copies")
