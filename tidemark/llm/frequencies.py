@@ -5,6 +5,9 @@ dealt into *blocks* of a few megabytes and keys into as many *buckets*. A block
 with their counts, and gets back only those that are shared. A key that a third of the corpus holds thus costs one
 entry per block, and no task sees more than about a block's worth of data.
 
+Entries travel packed, many to a row. Beyond a thousand blocks they go by way of relays, so that a row still holds
+hundreds of them; one relay serves terabytes and two serve petabytes.
+
 Within its bucket a key is told apart by 32 bits. Buckets multiply with the corpus, so at every size about one key
 in 5,000 is counted together with another. Counts are therefore upper bounds on which all documents agree, and
 operators use them only to order and to route their work.
@@ -12,8 +15,9 @@ operators use them only to order and to route their work.
 
 from __future__ import annotations
 
+import itertools
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -21,44 +25,37 @@ from pyspark.sql import DataFrame, GroupedData
 
 from tidemark.functions.columns import named
 from tidemark.llm.corpus import DOC_ID, RAW_TEXT, ROW_BYTES
-from tidemark.llm.kernels.arrays import (
-    from_lists,
-    offsets_of,
-    reduce_lists,
-    run_offsets,
-    run_starts,
-    scramble,
-    to_lists,
-)
+from tidemark.llm.kernels.arrays import run_offsets, run_starts, scramble
 from tidemark.plans.layout import repeat_rows
 from tidemark.session import fixed_partitions
 
 BLOCK_BYTES = 4 << 20
-BLOCKS_PER_TASK = 4
+BLOCKS_PER_TASK, MOST_TASKS = 4, 1 << 16
+FAN_OUT = 1024
 
-_COUNTS = "bucket bigint, block bigint, residues array<int>, counts array<int>"
-_TOTALS = f"{_COUNTS}, companies array<int>"
+# A parcel holds a matrix of 32-bit entries with four rows. The first row is the address.
+_PARCELS = "target bigint, origin bigint, entries binary"
+_ENTRY_ROWS = 4
 
 
 class SharedKeys:
     """The keys of one block that more than one document holds."""
 
-    def __init__(self, totals: pa.Table, buckets: int) -> None:
-        totals = totals.sort_by("bucket")
-        residues, lengths = from_lists(totals["residues"])
-        codes = np.repeat(totals["bucket"].to_numpy(), lengths) << 32 | residues.view(np.uint32)
+    def __init__(self, parcels: pa.Table, buckets: int) -> None:
+        _, bucket, residues, summaries = _unpack(parcels)
+        codes = bucket.astype(np.int64) << 32 | residues
+        order = np.argsort(codes)
         # A last entry above every code answers for the keys that are not shared.
-        self._codes = np.append(codes, np.iinfo(np.int64).max)
-        self._counts = np.append(from_lists(totals["counts"])[0], 1)
-        self._companies = np.append(from_lists(totals["companies"])[0], 0)
+        self._codes = np.append(codes[order], np.iinfo(np.int64).max)
+        self._summaries = np.append(summaries[order], 0)
         self._buckets = buckets
 
-    def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each key's number of documents, and its *company*: a hash of the set of blocks in which it occurs."""
+    def look_up(self, keys: np.ndarray) -> np.ndarray:
+        """The summary of each key, or 0 if no other document holds it."""
         codes = _codes(keys, self._buckets)
         places = np.searchsorted(self._codes, codes)
         places[self._codes[places] != codes] = -1
-        return self._counts[places], self._companies[places]
+        return self._summaries[places]
 
 
 class Blocks:
@@ -82,15 +79,15 @@ class Blocks:
             rows = rows.selectExpr("*", "1L AS repeats")
         least = fixed_partitions(docs.sparkSession)
         self.count = max(math.ceil(total_bytes / block_bytes), least * BLOCKS_PER_TASK)
-        self._tasks = self.count // BLOCKS_PER_TASK
+        self._tasks = min(self.count // BLOCKS_PER_TASK, max(least, MOST_TASKS))
         dealt = rows.selectExpr(
             "*", "xxhash64(text) AS text_hash", f"pmod(xxhash64(doc_id, text), {self.count}L) AS block"
         )
         self._blocks = self.group(dealt, "block")
 
-    def group(self, rows: DataFrame, key: str) -> GroupedData:
-        """Group by a key that has about as many values as there are blocks, in as many tasks as they take."""
-        return rows.repartition(self._tasks, key).groupBy(key)
+    def group(self, rows: DataFrame, *keys: str) -> GroupedData:
+        """Group by keys that have about as many values as there are blocks, in as many tasks as they take."""
+        return rows.repartition(self._tasks, *keys).groupBy(*keys)
 
     def visit(self, notes: DataFrame, function: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
         """Call ``function`` with each block and the rows of ``notes`` whose column ``block`` names it."""
@@ -105,15 +102,43 @@ class Blocks:
         keys_of: Callable[[pa.Table], np.ndarray],
         function: Callable[[pa.Table, SharedKeys], pa.Table],
         schema: str,
+        summarise: Callable[[np.ndarray, np.ndarray], np.ndarray] = lambda counts, companies: counts,
     ) -> DataFrame:
         """Count keys over the whole corpus, then call ``function`` with each block and its shared keys.
 
-        ``keys_of`` gives a block's well-mixed 64-bit keys, each once for every document that holds it.
+        ``keys_of`` gives a block's well-mixed 64-bit keys, each once for every document that holds it. What blocks
+        learn about a shared key is a positive 32-bit number that ``summarise`` makes from its count and its
+        *company*, a hash of the set of blocks in which it occurs. By default that is the count.
         """
-        buckets = self.count
-        counts = self._blocks.applyInArrow(lambda block: _count(block, keys_of(block), buckets), _COUNTS)
-        totals = self.group(counts, "bucket").applyInArrow(_add_up, _TOTALS)
-        return self.visit(totals, lambda block, own: function(block, SharedKeys(own, buckets)), schema)
+        buckets, hops = self.count, next(hops for hops in itertools.count(1) if FAN_OUT**hops >= self.count)
+        fan_out = math.ceil(self.count ** (1 / hops))
+        widest = fan_out ** (hops - 1)
+
+        def count(block: pa.Table) -> pa.Table:
+            number = block["block"][0].as_py()
+            codes, counts = np.unique(_codes(keys_of(block), buckets), return_counts=True)
+            return _pack([codes >> 32, np.full(len(codes), number), codes & 0xFFFFFFFF, counts], number, widest)
+
+        def add_up(parcels: pa.Table) -> pa.Table:
+            bucket, blocks, residues, counts = _unpack(parcels)
+            distinct, key = np.unique(residues, return_inverse=True)
+            totals = np.bincount(key, counts).clip(max=np.iinfo(np.int32).max).astype(np.uint32)
+            companies = np.zeros(len(distinct), np.uint32)
+            np.add.at(companies, key, scramble(blocks + 1).astype(np.uint32))
+            replies, shared = (blocks, bucket, residues, summarise(totals, companies)[key]), totals[key] > 1
+            return _pack([row[shared] for row in replies], int(bucket[0]), widest)
+
+        def deliver(parcels: DataFrame) -> DataFrame:
+            """Each relay gathers what some neighbouring origins have for one range of addresses, and divides it."""
+            for left in reversed(range(hops - 1)):
+                gathered = parcels.selectExpr("target", f"origin DIV {fan_out} AS origin", "entries")
+                parcels = self.group(gathered, "target", "origin").applyInArrow(_relay(fan_out**left), _PARCELS)
+            return parcels
+
+        counted = deliver(self._blocks.applyInArrow(count, _PARCELS))
+        shared = deliver(self.group(counted, "target").applyInArrow(add_up, _PARCELS))
+        notes = shared.selectExpr("target AS block", "entries")
+        return self.visit(notes, lambda block, own: function(block, SharedKeys(own, buckets)), schema)
 
     def repeat(self, results: DataFrame) -> DataFrame:
         """One result for each input row, from one for each distinct document with its ``repeats``."""
@@ -125,34 +150,19 @@ def _codes(keys: np.ndarray, buckets: int) -> np.ndarray:
     return ((keys >> 32) * buckets & 0xFFFFFFFF00000000 | keys & 0xFFFFFFFF).view(np.int64)
 
 
-def _count(block: pa.Table, keys: np.ndarray, buckets: int) -> pa.Table:
-    codes, counts = np.unique(_codes(keys, buckets), return_counts=True)
-    offsets = run_offsets(run_starts(codes >> 32))
-    return pa.table(
-        {
-            "bucket": codes[offsets[:-1]] >> 32,
-            "block": pa.repeat(block["block"][0], len(offsets) - 1),
-            "residues": to_lists(codes.astype(np.int32), offsets),
-            "counts": to_lists(counts.astype(np.int32), offsets),
-        }
-    )
-
-
-def _add_up(bucket: pa.Table) -> pa.Table:
-    residues, lengths = from_lists(bucket["residues"])
-    distinct, key = np.unique(residues, return_inverse=True)
-    totals = np.bincount(key, from_lists(bucket["counts"])[0]).clip(max=np.iinfo(np.int32).max).astype(np.int32)
-    companies = np.zeros(len(distinct), np.int32)
-    np.add.at(companies, key, np.repeat(scramble(bucket["block"].to_numpy() + 1).astype(np.int32), lengths))
-    shared = totals[key] > 1
-    shared_per_block = reduce_lists(np.add, shared, offsets_of(lengths))
-    offsets = offsets_of(shared_per_block)
-    return pa.table(
-        {
-            "bucket": bucket["bucket"],
-            "block": bucket["block"],
-            "residues": to_lists(residues[shared], offsets),
-            "counts": to_lists(totals[key[shared]], offsets),
-            "companies": to_lists(companies[key[shared]], offsets),
-        }
-    ).filter(shared_per_block > 0)
+def _pack(rows: Sequence[np.ndarray], origin: int, width: int) -> pa.Table:
+    """One parcel for each range of ``width`` addresses."""
+    entries = np.array(rows, np.uint32).take(np.argsort(rows[0], kind="stable"), axis=1)
+    targets = entries[0].astype(np.int64) // width
+    offsets = run_offsets(run_starts(targets))
+    packed = pa.array([entries[:, start:end].tobytes() for start, end in itertools.pairwise(offsets)], pa.binary())
+    return pa.table({"target": targets[offsets[:-1]], "origin": np.full(len(packed), origin), "entries": packed})
+
+
+def _unpack(parcels: pa.Table) -> np.ndarray:
+    packed = [b"", *parcels["entries"].to_pylist()]
+    return np.hstack([np.frombuffer(each, np.uint32).reshape(_ENTRY_ROWS, -1) for each in packed])
+
+
+def _relay(width: int) -> Callable[[pa.Table], pa.Table]:
+    return lambda parcels: _pack(_unpack(parcels), parcels["origin"][0].as_py(), width)

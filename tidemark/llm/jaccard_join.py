@@ -229,10 +229,10 @@ def _shingle_sets(block: pa.Table, shingle_words: int) -> tuple[np.ndarray, np.n
 def _profiles(block: pa.Table, shared: SharedKeys, shingle_words: int, percent: int) -> pa.Table:
     """Each document's size and, if it can have a link, its shared shingles as tokens that sort rarest first."""
     keys, offsets = _shingle_sets(block, shingle_words)
-    sizes, (frequencies, _) = np.diff(offsets), shared.look_up(keys)
-    listed = reduce_lists(np.add, frequencies > 1, offsets)
+    sizes, frequencies = np.diff(offsets), shared.look_up(keys)
+    listed = reduce_lists(np.add, frequencies > 0, offsets)
     listed[prefix_length(sizes, listed, percent) < 1] = 0
-    wanted = (frequencies > 1) & np.repeat(listed > 0, sizes)
+    wanted = (frequencies > 0) & np.repeat(listed > 0, sizes)
     # The top byte holds the frequency, in four steps per doubling.
     tokens = (4 * np.log2(frequencies[wanted])).astype(np.int64) << 56 | (keys[wanted] >> 8).view(np.int64)
     bounds, profiles = offsets_of(listed), [None] * len(block)

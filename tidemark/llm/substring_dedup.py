@@ -39,6 +39,9 @@ FEW_DOCUMENTS = 32
 CROWDED_DOCUMENTS = 10_000
 ROUTES_PER_BLOCK = 2
 
+# How the passages of an anchor travel. Any greater number is a company, whose passages travel together.
+_BY_ANCHOR, _BY_WINDOW = 1, 2
+
 _SPANS = "block bigint, row bigint, start bigint, length bigint"
 _PASSAGES = f"{_SPANS}, route bigint, doc_id bigint, passage binary"
 _RESULT = "doc_id bigint, repeats bigint, n_bytes bigint, spans array<struct<start: bigint, end: bigint>>, kept binary"
@@ -62,10 +65,15 @@ def remove_repeated_passages(
         raise ValueError("min_bytes must be positive")
     blocks = Blocks(docs, block_bytes)
     routes = blocks.count * ROUTES_PER_BLOCK
+
+    def way(counts: np.ndarray, companies: np.ndarray) -> np.ndarray:
+        return np.where(counts > crowded, _BY_WINDOW, np.where(counts > FEW_DOCUMENTS, _BY_ANCHOR, companies | 4))
+
     passages = blocks.visit_with_shared_keys(
         lambda block: _anchor_keys(block, min_bytes),
-        lambda block, shared: _route_passages(block, shared, min_bytes, routes, crowded),
+        lambda block, shared: _route_passages(block, shared, min_bytes, routes),
         _PASSAGES,
+        way,
     )
     spans = blocks.group(passages, "route").applyInArrow(lambda route: _repeated_spans(route, min_bytes), _SPANS)
     return blocks.repeat(blocks.visit(spans, _cut, _RESULT))
@@ -76,7 +84,7 @@ def _anchor_keys(block: pa.Table, width: int) -> np.ndarray:
     return distinct_per_list(found.keys, run_offsets(run_starts(found.texts)))[0]
 
 
-def _route_passages(block: pa.Table, shared: SharedKeys, width: int, routes: int, crowded: int) -> pa.Table:
+def _route_passages(block: pa.Table, shared: SharedKeys, width: int, routes: int) -> pa.Table:
     """A block's passages that may repeat, with their routes. One that is known to repeat goes without its bytes."""
     data, offsets = bytes_of(block["text"])
     raw, doc_ids = data.tobytes(), block["doc_id"].fill_null(_LAST).to_numpy()
@@ -93,10 +101,10 @@ def _route_passages(block: pa.Table, shared: SharedKeys, width: int, routes: int
         route = (scramble(tags) % routes).view(np.int64)
         return pa.table([*place, route, doc_ids[rows], passages], [*_SPAN_COLUMNS, "route", "doc_id", "passage"])
 
-    starts, windows, tags, counts = _shared_runs(data, offsets, shared, width)
+    starts, windows, tags, ways = _shared_runs(data, offsets, shared, width)
     ends = starts + windows + width - 1
     passages, repeated = read(starts, ends)
-    split = (counts > crowded) & ~repeated
+    split = (ways == _BY_WINDOW) & ~repeated
     singles = ranges(starts[split], windows[split])
     single_passages, single_repeated = read(singles, singles + width)
     known_starts, known_ends = _merge_spans(
@@ -114,15 +122,15 @@ def _route_passages(block: pa.Table, shared: SharedKeys, width: int, routes: int
 
 
 def _shared_runs(data: np.ndarray, offsets: np.ndarray, shared: SharedKeys, width: int) -> tuple[np.ndarray, ...]:
-    """The start, number of windows, routing tag and document count of each run of windows that travel together."""
+    """The start, number of windows, routing tag and way of each run of windows that travel together."""
     found = find_fragments(data, offsets, width)
-    counts, companies = shared.look_up(found.keys)
-    tags = np.where(counts <= FEW_DOCUMENTS, companies.astype(np.uint64), found.keys)
-    found, tags, counts = found.take(counts > 1), tags[counts > 1], counts[counts > 1]
+    ways = shared.look_up(found.keys)
+    found, ways = found.take(ways > 0), ways[ways > 0]
+    tags = np.where(ways > _BY_WINDOW, ways.astype(np.uint64), found.keys)
     skipped = found.starts - offsets_of(found.windows)[:-1]
-    runs = run_offsets(run_starts(found.texts, skipped, tags, counts))
+    runs = run_offsets(run_starts(found.texts, skipped, tags, ways))
     firsts = runs[:-1]
-    return found.starts[firsts], reduce_lists(np.add, found.windows, runs), tags[firsts], counts[firsts]
+    return found.starts[firsts], reduce_lists(np.add, found.windows, runs), tags[firsts], ways[firsts]
 
 
 def _repeated_spans(route: pa.Table, width: int) -> pa.Table:
