@@ -24,6 +24,7 @@ from tidemark.plans.lineage import checkpoint, checkpoint_and_measure
 TOLERANCE = 1e-4
 MAX_STEPS = 200
 BANDS = 128
+CLOSING_CHOICES = 200
 
 _SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 
@@ -111,8 +112,9 @@ def _solve(sizes: DataFrame, recipe: Recipe) -> Lookup:
     histogram = checkpoint(sizes.groupBy("stratum", "size").agg(*named(documents="count(*)")))
     sources = histogram.groupBy("stratum").agg(*named(source_size="sum(size * documents)", members="sum(documents)"))
     tilts = Lookup(_balance(histogram, source_targets(sources, recipe), recipe), ["stratum"], weight="members")
-    cutoffs = _cutoffs(_with_rates(sizes, tilts, recipe))
-    return Lookup(tilts.table.join(cutoffs, "stratum", "left"), ["stratum"], weight="members")
+    rated = _with_rates(sizes, tilts, recipe).filter("turn IS NOT NULL")
+    rounding = _with_closing_turns(rated, _cutoffs(rated))
+    return Lookup(tilts.table.join(rounding, "stratum", "left"), ["stratum"], weight="members")
 
 
 def _relative_size(recipe: Recipe) -> str:
@@ -177,20 +179,20 @@ def _with_rates(sizes: DataFrame, plan: Lookup, recipe: Recipe) -> DataFrame:
     )
 
 
-def _cutoffs(rated: DataFrame) -> DataFrame:
-    """For each source, the ``cutoff`` before which turns are rounded up so as to come closest to the target.
+def _cutoffs(rated: DataFrame) -> Lookup:
+    """For each source, the first turn, ``low``, that would overshoot the target, and the words ``missing`` before it.
 
     Nothing is sorted. Words are summed over a few bands of turns, and the band in which the target is met is cut into
-    bands again until it holds a single turn, which is taken if it is at least half needed.
+    bands again until it holds a single turn.
     """
-    candidates = rated.filter("turn IS NOT NULL").selectExpr("stratum", "turn", "size", "missing", "0D low", "1D high")
+    candidates = rated.selectExpr("stratum", "turn", "size", "missing", "0D AS low", "1D AS high")
     band = named(band=f"floor({BANDS} * try_divide(turn - low, high - low))")
     before = f"sum(words) OVER (PARTITION BY stratum ORDER BY low {_SO_FAR}) - words"
     while True:
         edges = Lookup(
             candidates.groupBy("stratum", "missing", *band)
             .agg(*named(documents="count(*)", words="sum(size)", low="min(turn)", high="max(turn)"))
-            .selectExpr("stratum", f"struct(low, high, documents, words, missing - ({before}) AS missing) AS band")
+            .selectExpr("stratum", f"struct(low, high, documents, missing - ({before}) AS missing) AS band")
             .filter("band.missing >= 0")
             .groupBy("stratum")
             .agg(*named(edge="max(band)"))
@@ -199,10 +201,23 @@ def _cutoffs(rated: DataFrame) -> DataFrame:
             weight="documents",
         )
         if edges.table.filter("low < high").isEmpty():
-            return edges.table.selectExpr("stratum", "low AS cutoff", "2 * missing >= words AS takes_cutoff")
+            return edges
         candidates = edges.join(candidates.select("stratum", "turn", "size")).filter("turn >= low AND turn <= high")
 
 
+def _with_closing_turns(rated: DataFrame, cutoffs: Lookup) -> DataFrame:
+    """Each source's ``cutoff``, and the one turn soon after it, if any, that best fills what is still missing."""
+    best = "min_by(turn, struct(abs(words - missing), turn)) FILTER (WHERE words <= 2 * missing)"
+    return (
+        cutoffs.join(rated.drop("missing"))
+        .filter(f"turn >= low AND turn <= low + {CLOSING_CHOICES} / members")
+        .groupBy("stratum", "low", "missing", "turn")
+        .agg(*named(words="sum(size)"))
+        .groupBy("stratum")
+        .agg(*named(cutoff="min(low)", closing_turn=best))
+    )
+
+
 def _with_copies(sizes: DataFrame, plan: Lookup, recipe: Recipe) -> DataFrame:
-    rounded_up = "turn < cutoff OR turn = cutoff AND takes_cutoff"
+    rounded_up = "turn < cutoff OR turn = closing_turn"
     return _with_rates(sizes, plan, recipe).selectExpr("*", f"int(floor(rate)) + IF({rounded_up}, 1, 0) AS copies")
