@@ -9,7 +9,7 @@ from tidemark.sources.inputs import read_parquet, table_path
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "pages": "page_id bigint, url string, html string",
-    "labels": "doc_id bigint, quality int, toxic int",
+    "labels": "doc_id bigint, quality bigint, toxic bigint",
     "benchmark": "item_id bigint, text string",
 }
 
