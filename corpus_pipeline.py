@@ -19,7 +19,8 @@ from tidemark.session import scratch_folder
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the fixed rules or the classifier reject, null and empty texts among it."""
-    return drop_low_quality(docs, train_quality_model(docs, read_table(spark, sf_dir, "labels")))
+    model = train_quality_model(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
+    return drop_low_quality(docs, model)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
