@@ -148,11 +148,12 @@ def test_a_wrapper_has_no_union_and_accepts_all_its_pages_however_broken(pages):
         ("<P>caf&eacute; &#x1F642;&nbsp;&amp;lt; <B>un</B>broken", ["café 🙂 &lt; unbroken"]),
         ("<p>a <button>Buy</button><span hidden>b</span><span class=ad>c</span> d<p style='display: none'>e", ["a d"]),
         ("<article><ul><li>a<li>b</ul><table><tr><td>c<td>d</table><pre> e\n f</pre>", ["a", "b", "c", "d", "e f"]),
+        ("<article>" + "<section><h2><a href=#a>a</a></h2><ul><li>b</ul></section>" * 2, ["a", "b"] * 2),
         ("<nav>menu</nav><article></article><footer>small print</footer>", []),
         ("<p>a<script>never closed <p>b", ["a"]),
         ("<article>" + "<blockquote>" * 5000 + "deep", ["deep"]),
     ],
-    ids=range(7),
+    ids=range(8),
 )
 def test_markup(page, blocks):
     assert alone(page) == blocks

@@ -13,8 +13,11 @@ from tidemark.llm.kernels.wrappers import Term, text_hash
 ARTICLE_BONUS, FURNITURE_DISCOUNT = 3, 0.1
 # An insert is stock text if it varies less than this share of what the article around it does.
 STOCK_VARIETY = 0.6
-CONSTANT_FROM_PAGES = 3
+# Fewer pages may share a line by chance.
+CONSTANT_FROM_PAGES = 5
+# A name or date is shorter than this.
 FIELD_CHARS = 40
+# The share of the body's score that a sibling of the same kind needs to count as a further part of it.
 SIBLING_SHARE = 0.25
 
 _TABLE_TAGS = frozenset("table thead tbody tfoot tr th td".split())
@@ -150,12 +153,13 @@ def _is_record(tag: str, term: Term) -> bool:
     fields = [
         (tag_of(label) in HEADINGS, slot)
         for label, child in term.children.items()
+        if tag_of(label) not in ("ul", "ol", "dl", "table", "figure")
         for slot in ([child] if label == TEXT else _slots(child))
-        if slot.instances >= term.instances
     ]
     return len(fields) > 1 and any(
         2 * slot.linked > slot.chars or (not heading and slot.chars < FIELD_CHARS * slot.instances)
         for heading, slot in fields
+        if slot.instances % term.instances == 0
     )
 
 

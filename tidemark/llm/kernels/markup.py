@@ -48,6 +48,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_LINK_TO_ELSEWHERE = re.compile(r"""href(?!\s*=\s*["']?#\w)""", re.IGNORECASE)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _SERIAL = re.compile(r"(?<=[-_])\d+|\d{4,}|[^\w-]")
 
@@ -108,7 +109,7 @@ class _Builder:
             while self._open[-1].tag in _ENDS.get(tag, ("p",)):
                 self._pop()
         unread = hidden or tag in UNREAD_TAGS or (furniture and not is_block)
-        self._in_link |= tag == "a" and "href" in attributes.lower()
+        self._in_link |= tag == "a" and bool(_LINK_TO_ELSEWHERE.search(attributes))
         if (is_block or unread) and len(self._open) < MAX_DEPTH:
             node = Node(tag, FURNITURE * (furniture or tag in FURNITURE_TAGS) + tag + name)
             if unread:
