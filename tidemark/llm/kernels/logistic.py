@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 
@@ -30,13 +30,18 @@ class HashedNgrams:
         spellings = hash_strings(words.vocabulary)
         pairs, self._pair_offsets = shingles(spellings[words.ids], words.offsets, 2)
         grams, self._gram_offsets = character_ngrams(words.vocabulary, CHARACTER_SIZES)
-        self._spellings, self._pairs, self._grams = (slots(part, FEATURE_BITS) for part in (spellings, pairs, grams))
+        self._spellings, self._pairs, self._grams = (
+            slots(hashes, FEATURE_BITS).astype(np.int32) for hashes in (spellings, pairs, grams)
+        )
         self._words, self._scale = words, 1 / np.maximum(words.counts, 1)
 
+    def __len__(self) -> int:
+        return len(self._scale)
+
     def times(self, weights: np.ndarray) -> np.ndarray:
         """One value per text from one per feature."""
-        per_spelling = weights[self._spellings] + reduce_lists(np.add, weights[self._grams], self._gram_offsets)
-        pairs = reduce_lists(np.add, weights[self._pairs], self._pair_offsets)
+        per_spelling = weights[self._spellings] + reduce_lists(np.add, weights.take(self._grams), self._gram_offsets)
+        pairs = reduce_lists(np.add, weights.take(self._pairs), self._pair_offsets)
         return (self._words.total(per_spelling) + pairs) * self._scale
 
     def transposed_times(self, per_text: np.ndarray) -> np.ndarray:
@@ -80,12 +85,19 @@ def _log_loss(margins: np.ndarray, targets: np.ndarray, shares: np.ndarray) -> t
     return shares @ (np.logaddexp(0, margins) - targets * margins), shares * (sigmoid(margins) - targets)
 
 
-def fit_logistic(features: HashedNgrams, labels: np.ndarray, used: np.ndarray, penalty: float) -> np.ndarray:
+def margins_of(batches: Sequence[HashedNgrams], fit: np.ndarray) -> np.ndarray:
+    """The scores of all texts under weights whose last entry is the intercept."""
+    return np.concatenate([batch.times(fit) for batch in batches]) + fit[-1]
+
+
+def fit_logistic(batches: Sequence[HashedNgrams], labels: np.ndarray, used: np.ndarray, penalty: float) -> np.ndarray:
     """The weights, and last the intercept, that fit the ``used`` texts under an L2 ``penalty``."""
+    ends = np.cumsum([len(batch) for batch in batches])
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
-        loss, errors = _log_loss(features.times(point) + point[-1], labels, used / used.sum())
-        gradient = np.append(features.transposed_times(errors), errors.sum())
+        loss, errors = _log_loss(margins_of(batches, point), labels, used / used.sum())
+        by_weight = sum(batch.transposed_times(own) for batch, own in zip(batches, np.split(errors, ends)))
+        gradient = np.append(by_weight, errors.sum())
         return loss + penalty / 2 * (point @ point), gradient + penalty * point
 
     return minimise(objective, np.zeros((1 << FEATURE_BITS) + 1), tolerance=2e-3)

@@ -9,9 +9,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from tidemark.llm.corpus import ROW_KEY, TEXT, map_texts, texts, without
+from tidemark.llm.corpus import ROW_KEY, TEXT, map_texts, small_batches, texts, without
 from tidemark.llm.kernels.arrays import owners_of, run_starts, scramble
-from tidemark.llm.kernels.logistic import FEATURE_BITS, HashedNgrams, calibrate, fit_logistic, sigmoid
+from tidemark.llm.kernels.logistic import FEATURE_BITS, HashedNgrams, calibrate, fit_logistic, margins_of, sigmoid
 from tidemark.llm.kernels.words import Words, rolling_hashes, split_words
 from tidemark.llm.labelled import bounded_sample, labelled_texts
 
@@ -51,14 +51,16 @@ def train_quality_model(
     than two examples of either label, every text gets the smoothed share of good ones, which is 0.5 without any.
     """
     sample = bounded_sample(labelled_texts(docs, labels, "quality"), max_rows, max_bytes)
-    words = split_words(sample["text"])
-    sample = sample.filter(~_fails_rules(words.counts, _repeated_words(words))).sort_by("label")
+    checked = [(batch, split_words(batch["text"])) for batch in small_batches(sample.to_batches())]
+    passing = [batch.filter(~_fails_rules(words.counts, _repeated_words(words))) for batch, words in checked]
+    sample = pa.Table.from_batches(passing, sample.schema).sort_by("label")
     good = sample["label"].to_numpy()
     if min(good.sum(), (1 - good).sum()) < 2:
         return QualityModel(np.zeros(1 << FEATURE_BITS), float(np.log((good.sum() + 1) / ((1 - good).sum() + 1))))
-    features, folds = HashedNgrams(split_words(sample["text"])), np.arange(len(good)) % FOLDS
+    features = [HashedNgrams(split_words(batch["text"])) for batch in small_batches(sample.to_batches())]
+    folds = np.arange(len(good)) % FOLDS
     fits = [fit_logistic(features, good, folds != fold, penalty) for fold in range(FOLDS)]
-    unseen = np.choose(folds, [features.times(fit) + fit[-1] for fit in fits])
+    unseen = np.choose(folds, [margins_of(features, fit) for fit in fits])
     slope, intercept = calibrate(unseen, good, np.ones(len(good)))
     scaled = slope * np.mean(fits, axis=0)
     return QualityModel(scaled[:-1], scaled[-1] + intercept)
