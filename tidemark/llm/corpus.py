@@ -35,6 +35,8 @@ def small_batches(batches: Iterable[pa.RecordBatch], budget: int = BATCH_BYTES)
     for batch in batches:
         for start, end in bounded_runs(pc.binary_length(batch["text"]).to_numpy() + ROW_BYTES, budget):
             yield batch.slice(start, end - start)
+    # A worker outlives its task, and Arrow would otherwise hold on to the memory of its largest batch.
+    pa.default_memory_pool().release_unused()
 
 
 def map_texts(
