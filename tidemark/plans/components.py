@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 
 from tidemark.functions.columns import named
 from tidemark.plans.joins import Lookup
-from tidemark.plans.lineage import checkpoint, checkpoint_and_measure
+from tidemark.plans.lineage import checkpoint_and_measure
+
+LINKS_PER_TASK = 200_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -16,9 +18,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     and Tarjan, 2019). Chains halve in each pass. No node's links are ever gathered in one task, so hubs are safe.
     """
     edges = links.toDF("a", "b").filter("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
-    edges, moving = checkpoint(edges.distinct()), True
+    edges, size = checkpoint_and_measure(edges.distinct(), links="count(*)")
+    # Links only get fewer, so their first number sizes every pass.
+    tasks, moving = size["links"] // LINKS_PER_TASK + 1, size["links"] > 0
+    edges = edges.coalesce(tasks)
     while moving:
-        parents = Lookup(edges.groupBy(*named(node="high")).agg(*named(parent="min(low)")), ["node"])
+        least = edges.groupBy(*named(node="high")).agg(*named(parent="min(low)"))
+        parents = Lookup(least.coalesce(tasks), ["node"])
         ends = parents.join(edges.selectExpr("high AS node", "low"))
         ends = parents.join(ends.selectExpr("node AS high", "parent AS high_parent", "low AS node"), "left")
         # A link to a node's own parent keeps that node, which is what attaches it to the root in the end.
@@ -28,7 +34,8 @@ def connected_components(links: DataFrame) -> DataFrame:
             "node != high_parent OR parent IS NOT NULL AS moved",
         )
         edges = lifted.filter("a != b").groupBy(*named(high="greatest(a, b)", low="least(a, b)"))
-        edges, progress = checkpoint_and_measure(edges.agg(*named(moved="any(moved)")), moved="count_if(moved)")
+        edges = edges.agg(*named(moved="any(moved)")).coalesce(tasks)
+        edges, progress = checkpoint_and_measure(edges, moved="count_if(moved)")
         moving = progress["moved"] > 0
     roots = edges.selectExpr("low AS node", "low AS root").distinct()
     return edges.selectExpr("high AS node", "low AS root").unionByName(roots)
