@@ -79,7 +79,7 @@ class Blocks:
             rows = rows.selectExpr("*", "1L AS repeats")
         least = fixed_partitions(docs.sparkSession)
         self.count = max(math.ceil(total_bytes / block_bytes), least * BLOCKS_PER_TASK)
-        self._tasks = min(self.count // BLOCKS_PER_TASK, max(least, MOST_TASKS))
+        self.tasks = min(self.count // BLOCKS_PER_TASK, max(least, MOST_TASKS))
         dealt = rows.selectExpr(
             "*", "xxhash64(text) AS text_hash", f"pmod(xxhash64(doc_id, text), {self.count}L) AS block"
         )
@@ -87,7 +87,7 @@ class Blocks:
 
     def group(self, rows: DataFrame, *keys: str) -> GroupedData:
         """Group by keys that have about as many values as there are blocks, in as many tasks as they take."""
-        return rows.repartition(self._tasks, *keys).groupBy(*keys)
+        return rows.repartition(self.tasks, *keys).groupBy(*keys)
 
     def visit(self, notes: DataFrame, function: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
         """Call ``function`` with each block and the rows of ``notes`` whose column ``block`` names it."""

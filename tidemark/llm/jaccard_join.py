@@ -79,7 +79,7 @@ class JaccardJoin:
         with default_settings(docs.sparkSession, _RELEASE_SHUFFLES):
             self._profiles = checkpoint(profiles)
             classes = self._profiles.filter("profile IS NOT NULL").groupBy("profile", "n_shingles")
-            self._classes = checkpoint(
+            self._classes = self._keep(
                 classes.agg(*named(tokens="first(tokens)", members="count(*)", first_row=f"min({_ROW_ORDER})"))
             )
 
@@ -123,6 +123,13 @@ class JaccardJoin:
         copies = repeated.join(keyed_rows(self._docs), "left_semi").groupBy("row_key")
         return single.union(copies.agg(*named(document="min_by(document, to_json(document))")).select("document.*"))
 
+    def _keep(self, rows: DataFrame) -> DataFrame:
+        """Checkpoint a summary of the corpus, which never needs more tasks than the corpus itself."""
+        return checkpoint(rows.coalesce(self._blocks.tasks))
+
+    def _lookup(self, table: DataFrame, key: str, weight: str) -> Lookup:
+        return Lookup(table.coalesce(self._blocks.tasks), [key], weight)
+
     @property
     def _linked_within(self) -> str:
         """Two members of a class have exactly its listed shingles in common."""
@@ -135,7 +142,7 @@ class JaccardJoin:
         postings = self._classes.selectExpr("profile", "n_shingles", f"explode(slice(tokens, 1, {prefix})) AS token")
         crowds = postings.groupBy("token").agg(*named(holders="count(*)")).filter("holders > 1")
         return self._in_cells(
-            Lookup(crowds, ["token"], weight="holders")
+            self._lookup(crowds, "token", "holders")
             .join(postings)
             .groupBy("profile", "n_shingles")
             .agg(*named(prefix="collect_list(token)", clan="max(struct(holders, token)).token", connected="false"))
@@ -143,17 +150,27 @@ class JaccardJoin:
 
     def _in_cells(self, classes: DataFrame) -> DataFrame:
         """Cut each ``clan`` of classes into as many ``pieces`` as keep every ``cell`` within bounds."""
-        classes = checkpoint(classes)
+        classes = self._keep(classes)
         pieces = classes.groupBy("clan").agg(*named(pieces=f"ceil({_VOLUME} / {self._cell_shingles})"))
-        sized = Lookup(pieces, ["clan"], weight="pieces").join(classes)
+        sized = self._lookup(pieces, "clan", "pieces").join(classes)
         return sized.selectExpr("*", "xxhash64(clan, pmod(xxhash64(profile), pieces)) AS cell")
 
+    def _with_fringes(self, cells: DataFrame) -> DataFrame:
+        """Move every class that shares a prefix shingle with a crowd into its clan, to save it tiles of its own."""
+        postings = cells.selectExpr("profile", "pieces", "clan", "explode(prefix) AS token")
+        by_token = postings.groupBy("token").agg(*named(crowd="max(struct(pieces, clan))", holders="count(*)"))
+        touching = self._lookup(by_token.filter("crowd.pieces > 1"), "token", "holders").join(postings)
+        crowds = touching.groupBy("profile").agg(*named(crowd="max(crowd).clan"))
+        return cells.join(crowds, "profile", "left").selectExpr(
+            "profile", "n_shingles", "prefix", "coalesce(crowd, clan) AS clan", "connected"
+        )
+
     def _all_tiles(self, cells: DataFrame) -> GroupedData:
         """The cells with a common prefix shingle and fitting lengths, but not those of one connected clan.
 
         Cells meet clans first and those clans' cells second, so the pairs within a connected clan are never formed.
         """
-        reach = checkpoint(
+        reach = self._keep(
             cells.selectExpr("explode(prefix) AS token", "clan", "connected", "cell", "n_shingles")
             .groupBy("token", "clan", "connected", "cell")
             .agg(*named(shortest="min(n_shingles)", longest="max(n_shingles)"))
@@ -176,18 +193,19 @@ class JaccardJoin:
 
     def _forests(self, tiles: GroupedData) -> DataFrame:
         percent, columns = self._percent, "profile string, root string, links bigint"
-        return checkpoint(tiles.applyInArrow(lambda tile: _forest(tile, percent), columns))
+        return self._keep(tiles.applyInArrow(lambda tile: _forest(tile, percent), columns))
 
     def _spanning_links(self) -> DataFrame:
         """Enough links between classes to connect all that are connected."""
         cells, found = self._cells, []
-        crowded = cells.filter("pieces > 1")
-        if not crowded.isEmpty():
+        if not cells.filter("pieces > 1").isEmpty():
+            cells = self._in_cells(self._with_fringes(cells))
+            crowded = cells.filter("pieces > 1")
             with_first = crowded.selectExpr("xxhash64(clan, 0L) AS low", "cell AS high")
             found = [_roots(self._forests(self._tiles(crowded, with_first)))]
             rooted = cells.join(found[0], "profile", "left")
             volumes = rooted.filter("root IS NOT NULL").groupBy("root").agg(*named(volume=_VOLUME))
-            large = Lookup(volumes.filter(f"volume > {self._cell_shingles}"), ["root"], weight="volume")
+            large = self._lookup(volumes.filter(f"volume > {self._cell_shingles}"), "root", "volume")
             clans = named(clan="IF(volume IS NULL, clan, xxhash64(root))", connected="volume IS NOT NULL")
             cells = self._in_cells(large.join(rooted, "left").select("profile", "n_shingles", "prefix", *clans))
         return stack([*found, self._forests(self._all_tiles(cells))])
@@ -195,16 +213,16 @@ class JaccardJoin:
     @cached_property
     def _verdicts(self) -> DataFrame:
         """Each distinct document with its class and its ``leader``, the first row of its component."""
-        linked = checkpoint(
+        linked = self._keep(
             self._classes.selectExpr("profile", "first_row", "members", f"{self._linked_within} AS linked_within")
             .join(_roots(self._spanning_links()), "profile", "left")
             .filter("linked_within OR root IS NOT NULL")
             .selectExpr("profile", "first_row", "members", "coalesce(root, profile) AS root")
         )
         leaders = linked.groupBy("root").agg(*named(leader="min(first_row)", classes="count(*)"))
-        by_class = Lookup(leaders, ["root"], weight="classes").join(linked).drop("root", "classes")
+        by_class = self._lookup(leaders, "root", "classes").join(linked).drop("root", "classes")
         return (
-            Lookup(by_class, ["profile"], weight="members")
+            self._lookup(by_class, "profile", "members")
             .join(self._profiles.drop("tokens"), "left")
             .selectExpr(
                 "doc_id",
