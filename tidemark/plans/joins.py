@@ -25,11 +25,13 @@ class Lookup:
     sides are shuffled, with the heavy keys salted. Either way the join reads the other rows once.
 
     ``weight`` names a column that holds each key's number of rows. Without one, a shuffle needs a pass over the
-    other rows' keys beforehand to count them.
+    other rows' keys beforehand to count them. Turn ``broadcast`` off for a table that is nearly as large as they are.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str], weight: str | None = None) -> None:
-        self._keys, self._weight = list(keys), weight
+    def __init__(
+        self, table: DataFrame, keys: Sequence[str], weight: str | None = None, broadcast: bool = True
+    ) -> None:
+        self._keys, self._weight, self._broadcast = list(keys), weight, broadcast
         self._budget = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
         row_bytes = " + ".join(["64L", *[_bytes(f"`{field.name}`", field.dataType) for field in table.schema]])
         self.table, self._size = checkpoint_and_measure(
@@ -43,7 +45,7 @@ class Lookup:
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """``rows`` joined to the table on its keys; ``how`` is inner, left, left_semi or left_anti."""
         keys = self._keys
-        if self._size["total"] <= self._budget:
+        if self._size["total"] <= (self._budget if self._broadcast else 0):
             return rows.join(F.broadcast(self.table), keys, how)
         heavy = F.broadcast(self._heavy_keys(rows))
         salted_table = self.table.join(heavy, keys, "left").selectExpr(
