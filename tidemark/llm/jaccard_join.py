@@ -128,7 +128,8 @@ class JaccardJoin:
         return checkpoint(rows.coalesce(self._blocks.tasks))
 
     def _lookup(self, table: DataFrame, key: str, weight: str) -> Lookup:
-        return Lookup(table.coalesce(self._blocks.tasks), [key], weight)
+        """A table of shingles is about as large as the postings joined to it, and so is never broadcast."""
+        return Lookup(table.coalesce(self._blocks.tasks), [key], weight, broadcast=key != "token")
 
     @property
     def _linked_within(self) -> str:
