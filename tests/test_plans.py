@@ -10,6 +10,7 @@ from tidemark.jobs import tables
 from tidemark.operators.features import trailing_days
 from tidemark.plans.joins import BROADCAST_SETTING, Lookup
 from tidemark.plans.layout import COPIES_PER_CHUNK, clustered, repeat_rows, sort_evenly
+from tidemark.plans.lineage import checkpoint
 from tidemark.queries import anomalies, baskets, correlation, forecasts, growth, ingest, models, monitoring, rankings
 from tidemark.sources.inputs import table_path
 
@@ -90,6 +91,14 @@ def test_a_large_lookup_can_be_joined_back_to_rows_with_a_computed_key(skewed, s
     assert Lookup(rows.groupBy("key").count(), ["key"], weight="count").join(rows).count() == 30_000
 
 
+def test_size_estimates_do_not_multiply_over_a_chain_of_checkpoints(spark, capsys):
+    rows = spark.range(3, numPartitions=1)
+    for _ in range(8):
+        rows = checkpoint(rows.join(rows.toDF("id"), "id"))
+    rows.explain("cost")
+    assert not re.search(r"sizeInBytes=[\d.]+E\+", capsys.readouterr().out) and rows.count() == 3
+
+
 def test_sorting_and_clustering_split_a_hot_key(skewed, setting):
     rows, _ = skewed
     setting("spark.sql.adaptive.enabled", "false")

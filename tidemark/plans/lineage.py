@@ -12,7 +12,19 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and return them without their lineage."""
     shared_folder(rows.sparkSession)
     # Renamed columns count as new ones, so the result can be joined back to the rows that it was computed from.
-    return rows.toDF(*rows.columns).checkpoint()
+    return _with_bounded_estimate(rows.toDF(*rows.columns).checkpoint())
+
+
+def _with_bounded_estimate(saved: DataFrame) -> DataFrame:
+    """Forget a size estimate that is beyond all use.
+
+    A checkpoint inherits the estimate of its plan, and a join multiplies those of its sides. Over a chain of joins
+    and checkpoints the number's digits keep doubling, until planning runs out of time or memory.
+    """
+    plan, spark = saved._jdf.logicalPlan(), saved.sparkSession
+    if int(str(plan.stats().sizeInBytes())) < 2**63:
+        return saved
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(plan.rdd(), saved._jdf.schema(), False), spark)
 
 
 def checkpoint_and_measure(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict]:
