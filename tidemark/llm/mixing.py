@@ -25,6 +25,7 @@ TOLERANCE = 1e-4
 MAX_STEPS = 200
 BANDS = 128
 CLOSING_CHOICES = 200
+ROWS_PER_TASK = 100_000
 
 _SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 
@@ -109,12 +110,16 @@ def _sizes(docs: DataFrame, recipe: Recipe, *carried: str) -> DataFrame:
 
 def _solve(sizes: DataFrame, recipe: Recipe) -> Lookup:
     """One row per source with all that decides the copies of its documents."""
-    histogram = checkpoint(sizes.groupBy("stratum", "size").agg(*named(documents="count(*)")))
+    histogram = sizes.groupBy("stratum", "size").agg(*named(documents="count(*)"))
+    histogram, measured = checkpoint_and_measure(histogram, rows="count(*)")
+    # Every step below gives a few rows per source, and so needs no more tasks than the histogram does.
+    tasks = measured["rows"] // ROWS_PER_TASK + 1
+    histogram = histogram.coalesce(tasks)
     sources = histogram.groupBy("stratum").agg(*named(source_size="sum(size * documents)", members="sum(documents)"))
-    tilts = Lookup(_balance(histogram, source_targets(sources, recipe), recipe), ["stratum"], weight="members")
+    tilts = Lookup(_balance(histogram, source_targets(sources, recipe), recipe, tasks), ["stratum"], weight="members")
     rated = _with_rates(sizes, tilts, recipe).filter("turn IS NOT NULL")
-    rounding = _with_closing_turns(rated, _cutoffs(rated))
-    return Lookup(tilts.table.join(rounding, "stratum", "left"), ["stratum"], weight="members")
+    rounding = _with_closing_turns(rated, _cutoffs(rated, tasks))
+    return Lookup(tilts.table.join(rounding, "stratum", "left").coalesce(tasks), ["stratum"], weight="members")
 
 
 def _relative_size(recipe: Recipe) -> str:
@@ -126,7 +131,7 @@ def _rate(recipe: Recipe) -> str:
     return f"CASE WHEN size = 0 THEN 0D WHEN {exponent} >= {math.log(most)}D THEN {most}D ELSE exp({exponent}) END"
 
 
-def _balance(histogram: DataFrame, targets: DataFrame, recipe: Recipe) -> DataFrame:
+def _balance(histogram: DataFrame, targets: DataFrame, recipe: Recipe, tasks: int) -> DataFrame:
     """Add each source's ``tilt``, and the words still ``missing`` from its target if all rates are rounded down.
 
     Newton steps run over the numbers of documents of each size. The dual's gradient is the expected words less the
@@ -162,7 +167,7 @@ def _balance(histogram: DataFrame, targets: DataFrame, recipe: Recipe) -> DataFr
         # Single precision hides the last bits of the sums, which vary with the order in which tasks finish.
         moved = "double(float(IF(newton > low AND newton < high, newton, (low + high) / 2)))"
         step = step.selectExpr("* EXCEPT (tilt)", f"IF(settled, tilt, {moved}) AS tilt")
-        state, progress = checkpoint_and_measure(step, unsettled="count_if(NOT settled)")
+        state, progress = checkpoint_and_measure(step.coalesce(tasks), unsettled="count_if(NOT settled)")
         if not progress["unsettled"]:
             return state.select(*constants, "tilt", "missing")
         state = state.drop("settled", "missing")
@@ -179,7 +184,7 @@ def _with_rates(sizes: DataFrame, plan: Lookup, recipe: Recipe) -> DataFrame:
     )
 
 
-def _cutoffs(rated: DataFrame) -> Lookup:
+def _cutoffs(rated: DataFrame, tasks: int) -> Lookup:
     """For each source, the first turn, ``low``, that would overshoot the target, and the words ``missing`` before it.
 
     Nothing is sorted. Words are summed over a few bands of turns, and the band in which the target is met is cut into
@@ -196,7 +201,8 @@ def _cutoffs(rated: DataFrame) -> Lookup:
             .filter("band.missing >= 0")
             .groupBy("stratum")
             .agg(*named(edge="max(band)"))
-            .select("stratum", "edge.*"),
+            .select("stratum", "edge.*")
+            .coalesce(tasks),
             ["stratum"],
             weight="documents",
         )
