@@ -145,15 +145,17 @@ def forecast_errors(actuals: DataFrame, model: DataFrame) -> DataFrame:
 
     The actuals were part of the training data, so this is a sanity check; ``backtest`` measures accuracy.
     """
-    next_week = Lookup(forecast(model, 1).select("term", "forecast_value"), ["term"])
-    return _with_errors(next_week.join(actuals))
+    next_week = forecast(model, 1, keep=("term", "row_count")).select("term", "row_count", "forecast_value")
+    return _with_errors(Lookup(next_week, ["term"], weight="row_count").join(actuals).drop("row_count"))
 
 
 def error_metrics(actuals: DataFrame, models: DataFrame, names: Sequence[str] = GRID_NAMES) -> DataFrame:
     """MAE, RMSE and MAPE of the ``forecast_errors`` of each named model in a stack. MAPE skips zero actuals."""
-    next_week = forecast(models, 1, keep=("model_name", "term"))
-    by_term = next_week.groupBy("term").agg(*named(by_model="collect_list(struct(model_name, forecast_value))"))
-    compared = Lookup(by_term, ["term"]).join(actuals).selectExpr("actual_score", "inline(by_model)")
+    next_week = forecast(models, 1, keep=("model_name", "term", "row_count"))
+    by_term = next_week.groupBy("term").agg(
+        *named(by_model="collect_list(struct(model_name, forecast_value))", row_count="max(row_count)")
+    )
+    compared = Lookup(by_term, ["term"], "row_count").join(actuals).selectExpr("actual_score", "inline(by_model)")
     return per_model(
         _with_errors(compared),
         names,
