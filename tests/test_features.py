@@ -8,7 +8,7 @@ from tidemark.functions.dates import midnight_utc, utc_date, week_start
 from tidemark.functions.statistics import stddev_from_sums
 from tidemark.jobs.training import term_list
 from tidemark.operators import anomalies, features, rankings
-from tidemark.operators.feature_sets import FeatureSet, PanelFeatureSet
+from tidemark.operators.feature_sets import FeatureSet, PanelFeatureSet, SummarisedFeatureSet
 from tidemark.plans.rows import literal_rows
 from tidemark.queries import standard
 
@@ -62,6 +62,14 @@ def test_totals_from_the_panel_equal_totals_of_the_feature_rows(spark, odd_dir,
     assert_same_rows(*map(summary, narrowed))
 
 
+def test_summaries_from_one_scan_equal_those_from_a_scan_each(spark, odd_dir):
+    panel = standard.panel(spark, odd_dir)
+    together, apart = SummarisedFeatureSet(panel), PanelFeatureSet(panel)
+    assert_same_rows(together.pairs(), apart.pairs())
+    assert_same_rows(together.weeks(), apart.weeks())
+    assert_same_rows(together.rows, apart.rows)
+
+
 def test_shortlists_keep_whole_terms(spark):
     rows = panel_of(spark, weeks_of("b", [1] * 3), weeks_of("c", [1] * 3), weeks_of("a", [1]), weeks_of("d", [1] * 4))
     source = FeatureSet(rows)

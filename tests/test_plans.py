@@ -12,6 +12,7 @@ from tidemark.plans.joins import BROADCAST_SETTING, Lookup
 from tidemark.plans.layout import COPIES_PER_CHUNK, clustered, repeat_rows, sort_evenly
 from tidemark.plans.lineage import checkpoint
 from tidemark.queries import anomalies, baskets, correlation, forecasts, growth, ingest, models, monitoring, rankings
+from tidemark.queries.refresh import dashboard_previews
 from tidemark.sources.inputs import table_path
 
 
@@ -59,6 +60,7 @@ def test_a_lookup_is_broadcast_only_within_the_budget_and_a_hot_key_is_never_gat
         forecasts.forecast_outlook,
         forecasts.forecast_errors,
         forecasts.error_metrics,
+        dashboard_previews,
     ],
     ids=lambda query: query.__name__,
 )

@@ -8,11 +8,21 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from tidemark.functions.columns import named
 from tidemark.functions.dates import days_before, week_start
 from tidemark.operators.baskets import keep_terms
-from tidemark.operators.features import ANALYSIS_START, ELIGIBLE, Eligibility, enrich, since_week, trailing_days
+from tidemark.operators.features import (
+    ANALYSIS_START,
+    ELIGIBLE,
+    Eligibility,
+    eligible_terms,
+    enrich,
+    feature_rows,
+    since_week,
+    trailing_days,
+)
 from tidemark.operators.series import pack_series
-from tidemark.operators.totals import feature_totals, pooled, totals
+from tidemark.operators.totals import MEASURES, eligible_totals, feature_totals, market_and_week_totals, pooled, totals
 from tidemark.plans.lineage import checkpoint
 
 
@@ -92,3 +102,24 @@ class WeeklyFeatureSet(PanelFeatureSet):
 
     def terms(self) -> DataFrame:
         return pooled(self._weeks)
+
+
+class SummarisedFeatureSet(PanelFeatureSet):
+    """For jobs that need pairs, weeks and rows together: one scan gives both totals and the terms' statistics."""
+
+    @cached_property
+    def _summaries(self) -> DataFrame:
+        return checkpoint(market_and_week_totals(self.panel, self.min_week))
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        added = {name: f"sum({name})" for name in ("scored_rows", "score_sum", "square_sum")}
+        by_term = self._summaries.filter("is_weekly").groupBy("term")
+        sums = by_term.agg(*named(frequency="sum(row_count)", **added, max_score="max(max_score)"))
+        return feature_rows(self.panel, eligible_terms(sums, self.rule), self.min_week)
+
+    def pairs(self) -> DataFrame:
+        return eligible_totals(self._summaries.filter("NOT is_weekly"), self.rule).select("term", "dma_name", *MEASURES)
+
+    def weeks(self) -> DataFrame:
+        return eligible_totals(self._summaries.filter("is_weekly"), self.rule).select("term", "week", *MEASURES)

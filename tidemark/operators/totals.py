@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from tidemark.functions.columns import named
-from tidemark.functions.dates import date_literal
+from tidemark.functions.dates import date_literal, week_start
 from tidemark.operators.features import ANALYSIS_START, ELIGIBLE, Eligibility
 
 MEASURES = {
@@ -56,6 +56,32 @@ def feature_totals(
         is_current=current,
         **{name: f"IF({current}, {key}, NULL)" for name, key in keys.items()},
     )
+    return eligible_totals(grouped, rule)
+
+
+def market_and_week_totals(panel: DataFrame, min_week: date = ANALYSIS_START) -> DataFrame:
+    """Every term's totals per market and, where ``is_weekly``, per Sunday-started week, from one scan of the panel.
+
+    Each kind covers all of a term's rows and has their ``square_sum``; ``eligible_totals`` leaves the feature rows'.
+    """
+    current = f"week >= {date_literal(min_week)}"
+    keys = named(
+        is_current=current,
+        dma_name=f"IF({current}, dma_name, NULL)",
+        sunday=f"IF({current}, {week_start('week')}, NULL)",
+    )
+    kinds = [["term", "is_current", key] for key in ("dma_name", "sunday")]
+    return (
+        panel.filter("term IS NOT NULL")
+        .select("term", "week", "score", *keys)
+        .groupingSets(kinds, "term", "is_current", "dma_name", "sunday")
+        .agg(*named(**MEASURES, square_sum="sum(double(score) * score)", is_weekly="grouping(sunday) = 0"))
+        .withColumnRenamed("sunday", "week")
+    )
+
+
+def eligible_totals(grouped: DataFrame, rule: Eligibility = ELIGIBLE) -> DataFrame:
+    """Of totals that cover all of each term's rows once, those of eligible terms that are marked ``is_current``."""
     term = "OVER (PARTITION BY term)"
     eligible = rule.test(f"sum(row_count) {term}", f"try_divide(sum(score_sum) {term}, sum(scored_rows) {term})")
     return (
