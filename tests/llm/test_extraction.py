@@ -3,6 +3,7 @@
 import html
 import random
 import re
+from string import ascii_lowercase
 
 import pytest
 from hypothesis import given, settings
@@ -10,7 +11,7 @@ from hypothesis import strategies as st
 
 from tests.llm.support import VOCABULARY, table, with_clashing_columns
 from tests.support import assert_same_rows, values
-from tidemark.llm.extraction import extract_articles, infer_wrappers
+from tidemark.llm.extraction import MAX_TERMS, extract_articles, infer_wrappers
 from tidemark.llm.kernels.articles import read_article, rules_of
 from tidemark.llm.kernels.markup import parse
 from tidemark.llm.kernels.wrappers import Term, token_stream
@@ -89,11 +90,30 @@ def site(layout, pages, seed=0):
         yield f"{HEAD}<title>{title}</title>{body}", "\n".join([title, *blocks])
 
 
+def slug(*seed):
+    return "".join(random.Random(repr(seed)).choices(ascii_lowercase, k=12))
+
+
+def with_anchors(pages, sharing=1):
+    """Give each article eight headings, with ids that only ``sharing`` pages have."""
+    for number, (page, article) in enumerate(pages):
+        headings = {slug(number // sharing, place): slug("heading", number, place) for place in range(8)}
+        markup = "".join(f"<h2 id={anchor}>{heading}</h2>" for anchor, heading in headings.items())
+        title, rest = article.split("\n", 1)
+        yield page.replace(f"{title}</h1>", f"{title}</h1>{markup}"), "\n".join([title, *headings.values(), rest])
+
+
 def check(spark, sites, **options):
     pages = [(f"https://{host}.example/{i}", *page) for host, own in sites.items() for i, page in enumerate(own)]
     rows = table(spark, "pages", [(i, url, page) for i, (url, page, _) in enumerate(pages)]).repartition(4)
-    found = values(extract_articles(rows, infer_wrappers(rows, **options)).orderBy("page_id"))
+    wrappers = infer_wrappers(rows, **options)
+    found = values(extract_articles(rows, wrappers).orderBy("page_id"))
     assert found == [(i, url, article, len(article)) for i, (url, _, article) in enumerate(pages)]
+    return wrappers
+
+
+def terms_of(pattern):
+    return pattern.count("</>") + pattern.count("#text")
 
 
 def alone(page):
@@ -117,6 +137,33 @@ def test_pages_without_a_common_wrapper_are_read_by_their_own_markup(spark):
     check(spark, {layout: site(layout, 10) for layout in NAMED_LAYOUTS}, max_terms=5)
 
 
+def test_a_large_host_with_heading_anchors_gets_the_same_texts_as_a_small_one(spark):
+    pages = list(with_anchors(site("scrambled", 400)))
+    wrappers = check(spark, {"large": [*pages, *site("sections", 20), *site("classes", 1)], "small": pages[:40]})
+    large, small = values(wrappers.orderBy("host"), "pages", "pattern")
+    assert (large[0], small[0]) == (421, 40) and terms_of(large[1]) < terms_of(small[1]) < MAX_TERMS
+
+
+def test_classes_that_change_with_every_page_are_aligned_like_bare_tags(spark):
+    def hashed(number, page):
+        return re.sub("<div>", lambda found: f"<div class={slug(number, found.start())}>", page)
+
+    check(spark, {"hashed": [(hashed(i, page), article) for i, (page, article) in enumerate(site("bare", 300))]})
+
+
+@pytest.mark.parametrize("max_terms", [5, 100])
+def test_folding_spares_the_template_even_if_that_alone_has_too_many_terms(spark, max_terms):
+    wrappers = check(spark, {"host": with_anchors(site("scrambled", 60), sharing=3)}, max_terms=max_terms)
+    [(pages, pattern)] = values(wrappers, "pages", "pattern")
+    assert pages == 60 and terms_of(pattern) <= 100
+
+
+def test_furniture_without_its_name_can_still_frame_the_article_or_hold_its_headline():
+    page = "<div class=page-sidebar-x><article><div class=header-y><h1>a</h1></div><p>b<div class=ad-z>c"
+    tree = parse(page, names=())
+    assert read_article(tree, rules_of(Term.of([tree]))) == alone(page) == ["a", "b"]
+
+
 def test_mismatches_become_optional_and_repeated_groups():
     pages = ["<h1>a</h1><dl><dt>b<dd>c</dl><p>d", "<h1>e</h1><h2>f</h2><dl><dt>g<dd>h<dt>i<dd>j</dl><p>k<p>l"]
     wrapper, other = (Term.of([parse(page)]) for page in pages)

@@ -3,26 +3,35 @@
 Each task aligns the pages that it reads into one partial wrapper per host. Only these are shuffled, and they are
 merged in two steps, so a host with a third of all pages costs no more than the others. The finished wrappers are
 joined to the pages in a second scan.
+
+Classes and ids that change from page to page, such as heading anchors, would let a wrapper grow with its host. Such a
+host has its names counted over all its pages, and is aligned again with the rare ones folded into their bare tags.
 """
 
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tidemark.llm.corpus import small_batches
+from tidemark.functions.columns import named
+from tidemark.llm.corpus import map_texts, small_batches
 from tidemark.llm.kernels.articles import Rule, fits, read_article, rules_of
-from tidemark.llm.kernels.markup import parse
+from tidemark.llm.kernels.markup import names_in, parse
 from tidemark.llm.kernels.wrappers import Term
 from tidemark.llm.urls import host_of
 from tidemark.plans.joins import Lookup
+from tidemark.plans.lineage import checkpoint, checkpoint_and_measure
+from tidemark.plans.rows import stack
 
 MAX_TERMS = 5000
 TERMS_IN_MEMORY = 100_000
 MERGE_SALTS = 256
+# A name on this share of a host's pages belongs to its template and is never folded.
+TEMPLATE_SHARE = 0.1
 
 _HTML = "make_valid_utf8(coalesce(CAST(html AS string), ''))"
 _PARTS = "host string, wrapper string"
@@ -32,30 +41,22 @@ _WRAPPERS = "host string, pages bigint, pattern string, rules string"
 def infer_wrappers(pages: DataFrame, max_terms: int = MAX_TERMS) -> DataFrame:
     """One row per ``host``: its number of ``pages``, the wrapper as a ``pattern``, and the ``rules`` to read it by.
 
-    A host whose wrapper would outgrow ``max_terms`` has no common template and gets no row, nor do pages without a
-    host. The table can be stored and used for later crawls.
+    Every host gets a wrapper of all its pages. While one outgrows ``max_terms``, it is generalised by keeping ever
+    fewer of each tag's most frequent names. If the template's own names and the nesting of its tags need more terms
+    than that, it has more. Pages without a host get no row. The table can be stored and used for later crawls.
     """
-
-    def from_pages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        samples = ((host, Term.of([parse(page)])) for host, page in _rows(small_batches(batches), "host", "text"))
-        return map(_as_parts, _merge_by_host(samples, max_terms))
-
-    def merged(batches: Iterable[pa.RecordBatch]) -> Iterator[dict[str, Term | None]]:
-        parts = ((host, part and Term.from_json(part)) for host, part in _rows(batches, "host", "wrapper"))
-        return _merge_by_host(parts, max_terms)
-
-    return (
-        pages.selectExpr(f"{host_of('url')} AS host", f"{_HTML} AS text")
-        .filter("host != '' AND text != ''")
-        .mapInArrow(from_pages, _PARTS)
-        .selectExpr("*", f"spark_partition_id() % {MERGE_SALTS} AS salt")
-        .repartition("host", "salt")
-        .sortWithinPartitions("host", "wrapper")
-        .mapInArrow(lambda batches: map(_as_parts, merged(batches)), _PARTS)
-        .repartition("host")
-        .sortWithinPartitions("host", "wrapper")
-        .mapInArrow(lambda batches: map(_as_wrappers, merged(batches)), _WRAPPERS)
-    )
+    rows = pages.selectExpr(f"{host_of('url')} AS host", f"{_HTML} AS text").filter("host != '' AND text != ''")
+    waiting, counts, kept, finished = rows.selectExpr("*", "'null' AS names"), None, None, []
+    for per_tag in (max_terms // 10, max_terms // 100, 0):
+        wrappers, found = checkpoint_and_measure(_align(waiting, max_terms), crowded="count_if(rules IS NULL)")
+        finished.append(_with_names(wrappers.filter("rules IS NOT NULL"), kept))
+        if not found["crowded"]:
+            return stack(finished)
+        crowded = Lookup(wrappers.filter("rules IS NULL").select("host"), ["host"])
+        counts = _count_names(crowded.join(rows, "left_semi")) if counts is None else crowded.join(counts, "left_semi")
+        kept = Lookup(_frequent_names(counts, per_tag), ["host"], weight="pages")
+        waiting = kept.join(rows).drop("pages")
+    return stack([*finished, _with_names(_align(waiting, math.inf), kept)])
 
 
 def extract_articles(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
@@ -77,7 +78,9 @@ def extract_articles(pages: DataFrame, wrappers: DataFrame | None = None) -> Dat
         for batch in small_batches(batches):
             rules = batch["rules"].fill_null("null").dictionary_encode()
             parsed = [json.loads(text) for text in rules.dictionary.to_pylist()]
-            texts = [_article(page, parsed[i]) for page, i in zip(batch["text"].to_pylist(), rules.indices.to_pylist())]
+            names = [frozenset(rule["names"]) if rule and "names" in rule else None for rule in parsed]
+            own = zip(batch["text"].to_pylist(), rules.indices.to_pylist())
+            texts = [_article(page, parsed[i], names[i]) for page, i in own]
             yield pa.record_batch({"page_id": batch["page_id"], "url": batch["url"], "text": texts})
 
     return (
@@ -89,19 +92,86 @@ def extract_articles(pages: DataFrame, wrappers: DataFrame | None = None) -> Dat
     )
 
 
-def _article(html: str, rules: Rule | None) -> str:
-    page = parse(html)
+def _article(html: str, rules: Rule | None, names: frozenset[str] | None) -> str:
+    page = parse(html, names)
     if not rules or not fits(page, rules):
+        page = page if names is None else parse(html)
         rules = rules_of(Term.of([page]))
     return "\n".join(read_article(page, rules))
 
 
+def _align(rows: DataFrame, max_terms: float) -> DataFrame:
+    """The wrapper of each host's pages as parsed with their ``names``, or nulls where it outgrows ``max_terms``."""
+
+    def samples(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, Term]]:
+        for batch in small_batches(batches):
+            listed = batch["names"].dictionary_encode()
+            names = [each and frozenset(each) for each in map(json.loads, listed.dictionary.to_pylist())]
+            for (host, page), i in zip(_rows([batch], "host", "text"), listed.indices.to_pylist()):
+                yield host, Term.of([parse(page, names[i])])
+
+    def merged(batches: Iterable[pa.RecordBatch]) -> Iterator[dict[str, Term | None]]:
+        parts = ((host, part and Term.from_json(part)) for host, part in _rows(batches, "host", "wrapper"))
+        return _merge_by_host(parts, max_terms)
+
+    return (
+        rows.mapInArrow(lambda batches: map(_as_parts, _merge_by_host(samples(batches), max_terms)), _PARTS)
+        .selectExpr("*", f"spark_partition_id() % {MERGE_SALTS} AS salt")
+        .repartition("host", "salt")
+        .sortWithinPartitions("host", "wrapper")
+        .mapInArrow(lambda batches: map(_as_parts, merged(batches)), _PARTS)
+        .repartition("host")
+        .sortWithinPartitions("host", "wrapper")
+        .mapInArrow(lambda batches: map(_as_wrappers, merged(batches)), _WRAPPERS)
+    )
+
+
+def _count_names(rows: DataFrame) -> DataFrame:
+    """The number of ``pages`` of each ``host`` that hold each ``name``. All of them hold ``body``."""
+
+    def names(batch: pa.Array) -> dict:
+        return {"names": [["body", *names_in(parse(page))] for page in batch.to_pylist()]}
+
+    held = map_texts(rows, names, "names array<string>").selectExpr("host", "explode(names) AS name")
+    return checkpoint(held.groupBy("host", "name").agg(*named(pages="count(*)")))
+
+
+def _frequent_names(counts: DataFrame, per_tag: int) -> DataFrame:
+    """Each host's ``pages``, and as JSON the ``names`` of its template and up to ``per_tag`` of each tag.
+
+    Equally frequent names of a tag stay or go together.
+    """
+    alike = "PARTITION BY host, tag"
+    leading = (
+        counts.selectExpr("*", "regexp_extract(name, '^[^.#]*', 0) AS tag")
+        .selectExpr("*", f"row_number() OVER ({alike} ORDER BY pages DESC, name) AS place")
+        .filter(f"place <= {per_tag + 1}")
+        .selectExpr("*", f"max(IF(place > {per_tag}, pages, 0)) OVER ({alike}) AS too_few")
+        .filter("pages > too_few")
+    )
+    hosts = Lookup(counts.filter("name = 'body'").selectExpr("host", "pages AS all_pages"), ["host"])
+    template = hosts.join(counts).filter(f"pages >= {TEMPLATE_SHARE} * all_pages")
+    return (
+        stack(part.select("host", "name", "pages") for part in (leading, template))
+        .groupBy("host")
+        .agg(*named(pages="max(pages)", names="to_json(sort_array(collect_set(name)))"))
+    )
+
+
+def _with_names(wrappers: DataFrame, kept: Lookup | None) -> DataFrame:
+    """Enter the kept names in the outermost rule, so that pages are read just as they were aligned."""
+    if kept is None:
+        return wrappers
+    rules = """concat('{"names": ', names, ', ', substr(rules, 2)) AS rules"""
+    return wrappers.join(kept.table.drop("pages"), "host").selectExpr("host", "pages", "pattern", rules)
+
+
 def _rows(batches: Iterable[pa.RecordBatch], *columns: str) -> Iterator[tuple]:
     for batch in batches:
         yield from zip(*(batch[column].to_pylist() for column in columns))
 
 
-def _merge_by_host(samples: Iterable[tuple[str, Term | None]], max_terms: int) -> Iterator[dict[str, Term | None]]:
+def _merge_by_host(samples: Iterable[tuple[str, Term | None]], max_terms: float) -> Iterator[dict[str, Term | None]]:
     """The wrappers by host, with None for one that grew too large.
 
     They are handed over whenever memory fills, but only between hosts, so sorted input gives each host once.
@@ -129,8 +199,9 @@ def _as_parts(wrappers: dict[str, Term | None]) -> pa.RecordBatch:
 def _as_wrappers(wrappers: dict[str, Term | None]) -> pa.RecordBatch:
     rows = [
         {"host": host, "pages": wrapper.pages, "pattern": wrapper.pattern(), "rules": json.dumps(rules_of(wrapper))}
-        for host, wrapper in wrappers.items()
         if wrapper
+        else {"host": host}
+        for host, wrapper in wrappers.items()
     ]
     columns = {"host": pa.string(), "pages": pa.int64(), "pattern": pa.string(), "rules": pa.string()}
     return pa.RecordBatch.from_pylist(rows, pa.schema(columns))

@@ -6,7 +6,7 @@ import re
 from collections.abc import Iterator
 from typing import TypedDict
 
-from tidemark.llm.kernels.markup import FURNITURE, HEADINGS, PROSE_TAGS, TEXT, Node, tag_of
+from tidemark.llm.kernels.markup import FRAME_NAME, FURNITURE, HEADINGS, PROSE_TAGS, TEXT, Node, tag_of
 from tidemark.llm.kernels.wrappers import Term, text_hash
 
 # Factors on the score of a container that is marked as the article, and of one inside something named as furniture.
@@ -23,7 +23,6 @@ SIBLING_SHARE = 0.25
 _TABLE_TAGS = frozenset("table thead tbody tfoot tr th td".split())
 _CONTENT_TAGS = frozenset("article main".split())
 _NEVER_AROUND_ARTICLE = frozenset("nav menu aside footer dialog".split())
-_FRAME_NAME = re.compile("article|body|container|content|layout|main|page|post|story|wrap", re.IGNORECASE)
 
 
 class Rule(TypedDict, total=False):
@@ -31,7 +30,8 @@ class Rule(TypedDict, total=False):
 
     It has a ``score`` as the article's body, unless it is ``closed`` or lies in an element that is. Within the article
     it may be one to ``skip``, or have ``constants`` to leave out. ``variety`` is the greatest share of distinct texts
-    in any slot beneath it, and ``main_variety`` that of the largest slot.
+    in any slot beneath it, and ``main_variety`` that of the largest slot. Where rare classes and ids were folded, the
+    outermost rule lists the ``names`` that were kept.
     """
 
     score: float
@@ -41,6 +41,7 @@ class Rule(TypedDict, total=False):
     variety: float
     main_variety: float
     children: dict[str, Rule]
+    names: list[str]
 
 
 def rules_of(wrapper: Term) -> Rule:
@@ -142,7 +143,7 @@ def _template_texts(slot: Term) -> list[int]:
 
 def _may_frame_article(label: str, term: Term) -> bool:
     """Whether something named like furniture, such as a form around the whole page, could hold the article."""
-    has_signs = _FRAME_NAME.search(label) or not {"h1", "main"}.isdisjoint(_tags(term))
+    has_signs = FRAME_NAME.search(label) or not {"h1", "main"}.isdisjoint(_tags(term))
     return bool(has_signs) and tag_of(label) not in _NEVER_AROUND_ARTICLE
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections.abc import Container
 from itertools import groupby
 
 TEXT = "#text"
@@ -29,6 +30,8 @@ FURNITURE_WORDS = frozenset(
     sponsored promo newsletter subscribe signup login search share sharing social tags byline comment comments
     reply replies discussion""".split()
 )
+# Furniture with such a name may lie around the article.
+FRAME_NAME = re.compile("article|body|container|content|layout|main|page|post|story|wrap", re.IGNORECASE)
 
 # The open elements that a start tag ends.
 _ENDS = {
@@ -50,6 +53,7 @@ _ATTRIBUTE = re.compile(r"""([^\s=/"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _LINK_TO_ELSEWHERE = re.compile(r"""href(?!\s*=\s*["']?#\w)""", re.IGNORECASE)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_TELLING_NAME = re.compile(f"header|{FRAME_NAME.pattern}")
 _SERIAL = re.compile(r"(?<=[-_])\d+|\d{4,}|[^\w-]")
 
 
@@ -66,9 +70,12 @@ class Node:
         self.tag, self.label, self.children, self.text, self.linked = tag, label, [], text, linked
 
 
-def parse(page: str) -> Node:
-    """The page's tree. Inline markup dissolves into its text, and what a reader would not see as text is left out."""
-    builder, pieces = _Builder(), _MARKUP.split(page)
+def parse(page: str, names: Container[str] | None = None) -> Node:
+    """The page's tree. Inline markup dissolves into its text, and what a reader would not see as text is left out.
+
+    Given ``names``, an element whose label is not among them is labelled as if it had no class or id.
+    """
+    builder, pieces = _Builder(names), _MARKUP.split(page)
     builder.add_text(pieces[0])
     for closing, tag, attributes, text in zip(pieces[2::5], pieces[3::5], pieces[4::5], pieces[5::5]):
         if closing:
@@ -84,8 +91,16 @@ def tag_of(label: str) -> str:
     return re.match(r"!?(#?[^.#>~]*)", label)[1]
 
 
+def names_in(node: Node) -> set[str]:
+    """The labels beneath a node that hold a class or id."""
+    elements = [child for child in node.children if child.label != TEXT]
+    own = {child.label for child in elements if "." in child.label or "#" in child.label}
+    return own.union(*map(names_in, elements))
+
+
 class _Builder:
-    def __init__(self) -> None:
+    def __init__(self, names: Container[str] | None) -> None:
+        self._names = names
         self._open = [Node("body", "body")]
         self._pieces: list[str] = []
         self._linked, self._in_link = 0, False
@@ -111,7 +126,7 @@ class _Builder:
         unread = hidden or tag in UNREAD_TAGS or (furniture and not is_block)
         self._in_link |= tag == "a" and bool(_LINK_TO_ELSEWHERE.search(attributes))
         if (is_block or unread) and len(self._open) < MAX_DEPTH:
-            node = Node(tag, FURNITURE * (furniture or tag in FURNITURE_TAGS) + tag + name)
+            node = Node(tag, self._label(tag, name, furniture or tag in FURNITURE_TAGS))
             if unread:
                 self._unread_at = self._unread_at or len(self._open)
             else:
@@ -134,6 +149,13 @@ class _Builder:
             self._pop()
         return root
 
+    def _label(self, tag: str, name: str, furniture: bool) -> str:
+        """Furniture that loses its name stays furniture, and keeps the words that tell a header or a frame."""
+        bare = FURNITURE * furniture + tag
+        if self._names is None or bare + name in self._names:
+            return bare + name
+        return ".".join([bare, *sorted(set(_TELLING_NAME.findall(name.lower())))]) if furniture else bare
+
     def _end_text(self) -> None:
         if self._pieces and not self._unread_at:
             if text := " ".join("".join(self._pieces).split()):
