@@ -1,5 +1,6 @@
 import math
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -9,6 +10,7 @@ from tests.llm.support import ODD_TEXTS, documents, edited, prose, table, with_c
 from tests.support import assert_same_rows, values
 from tidemark.llm.decontamination import WINDOWS_AT_ONCE, drop_contaminated, find_leaks, flag_contaminated
 from tidemark.llm.kernels.simhash import BitVotes, HammingIndex
+from tidemark.llm.tables import read_table
 
 ITEMS = {size: prose(size, size) for size in (5, 6, 9, 14, 23, 37, 59, 90, 400)}
 
@@ -22,6 +24,22 @@ def leaks(spark, texts, items, **options):
     return values(found.select("row_key.doc_id", "item_id", "similarity", "first_word"))
 
 
+def bag(words):
+    return Counter(zip(*(words[step:] for step in range(5))))
+
+
+def altered_copies(words):
+    """Made up for the test: an item with words changed, added or left out at every place, and parts of it."""
+    most = math.ceil(0.85 * len(words))
+    for place in range(len(words)):
+        yield "changed", [*words[:place], "changed", *words[place + 1 :]]
+        yield "added", [*words[:place], "added", *words[place:]]
+        yield "left out", words[:place] + words[place + 1 :]
+        yield "two changed", edited(" ".join(words), place, (place + len(words) // 3) % len(words)).split()
+    for place in range(len(words) - most + 1):
+        yield "part", words[place : place + most]
+
+
 @pytest.mark.parametrize("shard_bytes", [1 << 20, 2000])
 def test_items_of_every_size_are_found_however_they_are_written(spark, shard_bytes):
     texts = {size: planted(size, item.upper().replace(" ", "”, \n")) for size, item in ITEMS.items()}
@@ -37,14 +55,42 @@ def test_most_of_an_item_is_a_leak_but_halves_and_shuffled_words_are_not(spark):
     assert_same_rows(found, [(1, 59, 0.8, 0), (6, 59, 0.8, 0)])
 
 
+def test_text_around_or_within_a_copy_does_not_hide_it(spark):
+    words = ITEMS[59].split()
+    parts = {1: words[:48], 2: words[:47], 3: [*words[:40], prose(1, 200), *words[40:]]}
+    found = leaks(spark, {doc_id: planted(doc_id, " ".join(part)) for doc_id, part in parts.items()}, ITEMS)
+    assert_same_rows(found, [(1, 59, 0.8, 40), (3, 59, round(51 / 55, 12), 40)])
+
+
+def test_every_altered_copy_that_holds_enough_of_a_sample_item_is_found(spark, medium_dir):
+    items = dict(values(read_table(spark, medium_dir, "benchmark")))
+    words = {item: re.findall(r"[^\W_]+", text.lower()) for item, text in items.items()}
+    holders = Counter(shingle for own in words.values() for shingle in bag(own))
+
+    def weight(shingles):
+        return sum(math.log(1 + len(items) / holders[shingle]) for shingle in shingles.elements())
+
+    texts, expected = {}, {}
+    for i, (item, copy) in enumerate((item, copy) for item in items for _, copy in altered_copies(words[item])):
+        texts[i] = planted(i, " ".join(copy))
+        if (share := weight(bag(words[item]) & bag(texts[i].split())) / weight(bag(words[item]))) >= 0.8 - 1e-12:
+            expected[i, item] = share
+    found = {(doc_id, item): similarity for doc_id, item, similarity, _ in leaks(spark, texts, items)}
+    assert len(texts) > len(expected) > len(texts) / 2
+    assert found.keys() == expected.keys() and found == pytest.approx(expected)
+
+
+def test_an_item_is_found_without_most_of_the_preamble_that_all_items_share(spark):
+    items = {i: f"{prose(77, 20)} {prose(i, 20)}" for i in range(100, 300)}
+    texts = {1: planted(1, " ".join(items[100].split()[16:])), 2: prose(77, 20)}
+    assert [row[:2] for row in leaks(spark, texts, items)] == [(1, 100)]
+
+
 def test_edited_copies_against_the_weighted_similarity_of_every_window(spark):
     chance = random.Random(4)
     items = {i: f"{prose(77, 8)} {prose(i, chance.randint(45, 80))}" for i in range(30)}
     texts = {i: planted(i, edited(items[i % 30], *chance.sample(range(50), 1 + i % 2))) for i in range(120)}
 
-    def bag(words):
-        return Counter(zip(*(words[step:] for step in range(5))))
-
     holders = Counter(shingle for item in items.values() for shingle in bag(item.split()))
 
     def weight(shingles):
@@ -52,13 +98,13 @@ def test_edited_copies_against_the_weighted_similarity_of_every_window(spark):
 
     def best(words, item):
         windows = (bag(words[start : start + len(item)]) for start in range(len(words) - len(item) + 1))
-        return max(weight(window & bag(item)) / weight(window | bag(item)) for window in windows)
+        return max(weight(window & bag(item)) / weight(bag(item)) for window in windows)
 
     exact = {(i, i % 30): best(text.split(), items[i % 30].split()) for i, text in texts.items()}
     found = {(doc_id, item): similarity for doc_id, item, similarity, _ in leaks(spark, texts, items)}
     true_leaks = {pair for pair, similarity in exact.items() if similarity >= 0.8}
-    assert set(found) <= true_leaks and len(found) >= 0.9 * len(true_leaks) > 40
-    assert found == pytest.approx({pair: exact[pair] for pair in found}, abs=0.02)
+    assert set(found) == true_leaks and len(true_leaks) > 45
+    assert found == pytest.approx({pair: exact[pair] for pair in found})
 
 
 def test_odd_rows_on_both_sides(spark):

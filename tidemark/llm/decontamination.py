@@ -1,20 +1,20 @@
 """Finding benchmark items inside documents, so that a model is not trained on its own test.
 
 Every window of every document gets a SimHash fingerprint of its word pairs, at the sizes that the items call for.
-Sizes rise by half from one to the next, and an item is filed with all its windows of the largest size that any
-passage similar enough to it must fill. Multi-index Hamming blocks then find all filed fingerprints within the
-radius. Each hit lines the item up with a passage of its own length, and the exact weighted Jaccard similarity of
-their shingles decides.
+Sizes rise by half from one to the next, and an item is filed with all its windows of the largest size that any copy
+holding enough of it must leave unbroken. Multi-index Hamming blocks then find all filed fingerprints within the
+radius. For each hit the exact weighted containment decides: the share of the item's shingle weight that the document
+holds. The text around a copy does not count against it.
 
-An unbroken copy of an item, or of enough of it, is always found, whatever its case, punctuation and spacing. A copy
-with changed words is found if one of its windows stays within the radius.
+So every copy that holds enough of an item is found, whatever its case, punctuation and spacing, and wherever words
+were changed, added or left out.
 """
 
 from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -41,7 +41,7 @@ _MATCHES = "matches array<struct<item_id: bigint, similarity: double, first_word
 
 @dataclass(frozen=True)
 class LeakRule:
-    """A passage leaks an item if their ``shingle_words``-word shingles reach ``similarity``.
+    """A document leaks an item if it holds the share ``similarity``, by weight, of its ``shingle_words``-word shingles.
 
     ``radius`` is the number of bits out of 64 in which fingerprints may differ. An item shorter than one shingle
     would turn up by chance and is never matched.
@@ -125,6 +125,16 @@ def _hashed_items(batch: pa.Array, rule: LeakRule) -> dict:
     }
 
 
+def _window_size(weights: Sequence[float], rule: LeakRule) -> int:
+    """The largest window that is unbroken in every leak of an item whose shingles have these ``weights``."""
+    lightest_first = np.cumsum(np.sort(weights))
+    lost = int(np.searchsorted(lightest_first[:-1], (1 - rule.similarity + 1e-9) * lightest_first[-1], "right"))
+    # The cheapest way to break a run of shingles is to add a word, which costs those that span the place.
+    runs = lost // (rule.shingle_words - 1) + 1
+    pairs = math.ceil((len(weights) - lost) / runs) + rule.shingle_words - 2
+    return max(size for size in WINDOW_SIZES if size <= pairs)
+
+
 class _ItemIndex:
     """One shard of the benchmark. ``stock`` gives the number of items for the shingles that several hold."""
 
@@ -134,9 +144,8 @@ class _ItemIndex:
         self._weights = {shingle: math.log1p(all_items / holders) for shingle, holders in stock.items()}
         self._rule, self._full_weight = rule, math.log1p(all_items)
 
-        least_shingles = np.ceil(rule.similarity * (lengths - rule.shingle_words + 1) - 1e-9)
-        least_pairs = least_shingles + rule.shingle_words - 2
-        sizes = np.take(WINDOW_SIZES, np.searchsorted(WINDOW_SIZES, least_pairs, "right") - 1)
+        bags = (self._bag(self._words_of(item)) for item in range(len(lengths)))
+        sizes = np.array([_window_size(self._weigh(bag), rule) for bag in bags], np.int64)
         votes, self._by_size = BitVotes(rolling_hashes(self._words, 2)), {}
         for size in np.unique(sizes).tolist():
             members = np.flatnonzero(sizes == size)
@@ -147,16 +156,16 @@ class _ItemIndex:
     def matches(self, batch: pa.Array) -> dict:
         words = plain_words(batch)
         hashes, bounds, best = words.hashes(), words.offsets.tolist(), [[] for _ in range(len(batch))]
-        starts = defaultdict(set)
+        starts = defaultdict(lambda: defaultdict(set))
         for text, item, start in self._candidates(hashes, words.offsets):
-            starts[text, item].add(start)
-        for (text, item), tried in starts.items():
-            item_words = self._words[self._offsets[item] : self._offsets[item + 1]]
-            own, wanted = hashes[bounds[text] : bounds[text + 1]], self._bag(item_words)
-            passages = [(start - bounds[text], start - bounds[text] + len(item_words)) for start in sorted(tried)]
-            scores = [self._similarity(wanted, self._bag(own[max(first, 0) : last])) for first, last in passages]
-            if max(scores) >= self._rule.similarity:
-                best[text].append((self._ids[item], max(scores), max(passages[np.argmax(scores)][0], 0)))
+            starts[text][item].add(start - bounds[text])
+        for text, items in starts.items():
+            own = hashes[bounds[text] : bounds[text + 1]]
+            held = self._bag(own)
+            for item, tried in items.items():
+                similarity = self._containment(self._bag(self._words_of(item)), held)
+                if similarity >= self._rule.similarity:
+                    best[text].append((self._ids[item], similarity, self._first_word(item, own, tried)))
         return {"matches": pa.array(best, pa.list_(_MATCH))}
 
     def _candidates(self, hashes: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int]]:
@@ -173,8 +182,21 @@ class _ItemIndex:
     def _bag(self, words: np.ndarray) -> Counter:
         return Counter(rolling_hashes(words, self._rule.shingle_words).view(np.int64).tolist())
 
-    def _similarity(self, item: Counter, passage: Counter) -> float:
-        def weight(bag: Counter) -> float:
-            return sum(self._weights.get(shingle, self._full_weight) * count for shingle, count in bag.items())
+    def _words_of(self, item: int) -> np.ndarray:
+        return self._words[self._offsets[item] : self._offsets[item + 1]]
+
+    def _weigh(self, bag: Counter) -> list[float]:
+        return [self._weights.get(shingle, self._full_weight) for shingle in bag.elements()]
+
+    def _containment(self, item: Counter, text: Counter) -> float:
+        return round(sum(self._weigh(item & text)) / sum(self._weigh(item)), 12)
+
+    def _first_word(self, item: int, text: np.ndarray, starts: set[int]) -> int:
+        """The first of the ``starts`` at which most of the item's words stand in their own places."""
+        words = self._words_of(item)
+
+        def in_place(start: int) -> int:
+            passage = text[max(start, 0) : start + len(words)]
+            return np.count_nonzero(passage == words[max(-start, 0) :][: len(passage)])
 
-        return round(weight(item & passage) / weight(item | passage), 12)
+        return max(max(sorted(starts), key=in_place), 0)
