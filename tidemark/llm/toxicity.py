@@ -2,8 +2,8 @@
 
 A word enters the network twice: as a whole, and through its character n-grams, which carry over to spellings that
 were never seen. Each way gives a learnt hashed embedding and one *evidence* input, a cautious estimate of how often
-labelled documents with that word or n-gram are toxic. Spark counts the evidence over all labelled documents, and
-the network is fitted in NumPy on a bounded sample of them.
+labelled documents with that word or n-gram are toxic. Spark counts the evidence over all labelled documents, near
+copies once, and the network is fitted in NumPy on a bounded sample of them.
 
 Labels belong to documents while insults sit in a few places, so a document scores as its worst window, in training
 too (multiple-instance learning). Nothing but the text enters a score.
@@ -28,11 +28,14 @@ from tidemark.llm.kernels.arrays import (
     owners_of,
     ranges,
     reduce_lists,
+    scramble,
+    to_lists,
 )
 from tidemark.llm.kernels.logistic import calibrate, sigmoid
 from tidemark.llm.kernels.words import Words, character_ngrams, hash_strings, plain_words, shingles, slots
 from tidemark.llm.labelled import bounded_sample, labelled_texts
-from tidemark.plans.lineage import checkpoint_and_measure
+from tidemark.plans.joins import Lookup
+from tidemark.plans.lineage import checkpoint, checkpoint_and_measure
 
 TOXIC_FROM = 0.3
 
@@ -47,6 +50,10 @@ SLOTS = 2 << HALF_BITS
 EMBEDDING_SHIFT = 6
 MIN_TOXIC_COUNT = 2
 
+# Near copies agree in this share of their minimum hashes, and are found by a band in which all agree.
+NEAR_COPY_FROM = 0.8
+MIN_HASHES, BAND = 64, 4
+
 EPOCHS, STEPS_PER_EPOCH, WINDOWS_PER_LABEL = 3, 80, 48
 NETWORK_RATE, EMBEDDING_RATE = 0.02, 0.03
 # Added to the embeddings in training, so that the network cannot tell single examples apart by them.
@@ -78,13 +85,12 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Learn ``labels.toxic``. The network sees at most ``max_rows`` and ``max_bytes``, half for either label.
 
-    Documents with the same least shingle hash, as near copies mostly have, count once, or every word of a much-copied
-    toxic text would look toxic. Without both labels there is nothing to learn, and all texts score 0, or 1 if every
-    example is toxic.
+    Near copies with the same label count once, or every word of a much-copied toxic text would look toxic. Documents
+    that merely share a passage all count. Without both labels there is nothing to learn, and all texts score 0, or 1
+    if every example is toxic.
     """
-    families = map_texts(labelled_texts(docs, labels, "toxic"), _with_family, "text string, family bigint")
     examples, sizes = checkpoint_and_measure(
-        families.filter("family != 0").groupBy("family", "label").agg(*named(text="min(text)")).drop("family"),
+        _without_near_copies(labelled_texts(docs, labels, "toxic")),
         clean="count_if(label = 0)",
         toxic="count_if(label = 1)",
     )
@@ -180,10 +186,38 @@ def _vectors(embedded: np.ndarray, evidence: np.ndarray) -> np.ndarray:
     return vectors
 
 
-def _with_family(batch: pa.Array) -> dict:
+def _without_near_copies(labelled: DataFrame) -> DataFrame:
+    """The examples that have words, less those that are a copy or near copy of one with a lesser ``draw``.
+
+    Examples that share a band of minimum hashes are compared with the first of them by their whole signatures.
+    """
+    drawn = labelled.selectExpr("xxhash64(text, label) AS draw", "label", "text")
+    signed = checkpoint(map_texts(drawn, _signatures, "has_words boolean, signature array<int>"))
+    keys = (f"xxhash64(label, {first}, slice(signature, {first + 1}, {BAND}))" for first in range(0, MIN_HASHES, BAND))
+    bands = signed.filter("has_words").selectExpr("draw", f"explode(array({', '.join(keys)})) AS band", "signature")
+    crowds = bands.groupBy("band").agg(*named(leader="min(draw)", last="max(draw)", members="count(*)"))
+    crowds = Lookup(crowds.filter("leader != last").drop("last"), ["band"], weight="members")
+    followers = crowds.table.groupBy("leader").agg(*named(members="sum(members)"))
+    leaders = signed.selectExpr("draw AS leader", "signature AS leading").distinct().join(followers, "leader")
+    agreeing = "size(filter(zip_with(signature, `leading`, (own, other) -> own = other), same -> same))"
+    copies = (
+        Lookup(leaders, ["leader"], weight="members")
+        .join(crowds.join(bands).drop("members").filter("draw != leader"))
+        .filter(f"{agreeing} >= {NEAR_COPY_FROM * MIN_HASHES}")
+    )
+    unwanted = copies.select("draw").union(signed.filter("NOT has_words").select("draw")).distinct()
+    kept = Lookup(unwanted, ["draw"]).join(drawn, "left_anti")
+    return kept.groupBy("draw", "label").agg(*named(text="min(text)")).drop("draw")
+
+
+def _signatures(batch: pa.Array) -> dict:
+    """Each text's least shingle under ``MIN_HASHES`` orders. Two texts agree in about their Jaccard share of these."""
     words = plain_words(batch)
-    least = reduce_lists(np.minimum, *shingles(words.hashes(), words.offsets, 5))
-    return {"text": batch, "family": least.view(np.int64)}
+    hashes, offsets = shingles(words.hashes(), words.offsets, 5)
+    orders = scramble(np.arange(1, MIN_HASHES + 1)) | 1
+    least = np.stack([reduce_lists(np.minimum, hashes * order, offsets) for order in orders], axis=1)
+    signatures = to_lists(least.ravel().astype(np.int32), np.arange(len(batch) + 1) * MIN_HASHES)
+    return {"has_words": words.counts > 0, "signature": signatures}
 
 
 def _count_evidence(examples: DataFrame) -> np.ndarray:
