@@ -48,6 +48,21 @@ def test_items_of_every_size_are_found_however_they_are_written(spark, shard_byt
     assert_same_rows(leaks(spark, texts, ITEMS, shard_bytes=shard_bytes), expected)
 
 
+def test_the_documents_are_read_once_however_many_shards_the_benchmark_has(spark):
+    items = {i: f"{prose(77, 8)} {prose(i, 50)}" for i in range(12)}
+    texts, read = {i: planted(i, edited(item, 3 * i)) for i, item in items.items()}, spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    docs, benchmark = documents(spark, texts), table(spark, "benchmark", list(items.items()))
+    found = find_leaks(docs.mapInArrow(counted, docs.schema), benchmark, shard_bytes=1000)
+    assert_same_rows(found.select("row_key.doc_id", "item_id", "similarity", "first_word"), leaks(spark, texts, items))
+    assert read.value == found.count() == len(texts)
+
+
 def test_most_of_an_item_is_a_leak_but_halves_and_shuffled_words_are_not(spark):
     words = ITEMS[59].split()
     texts = {1: words[:48], 2: words[:47], 3: words[:30], 4: words[30:], 5: sorted(words), 6: words[11:]}

@@ -13,28 +13,37 @@ were changed, added or left out.
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import lru_cache, partial
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 
 from tidemark.functions.columns import named
-from tidemark.llm.corpus import ROW_BYTES, ROW_KEY, TEXT, map_texts, without
-from tidemark.llm.kernels.arrays import distinct_per_list, from_lists, offsets_of, ranges, to_lists
+from tidemark.llm.corpus import ROW_BYTES, ROW_KEY, TEXT, map_texts, small_batches, without
+from tidemark.llm.kernels.arrays import distinct_per_list, from_lists, offsets_of, owners_of, ranges, to_lists
 from tidemark.llm.kernels.simhash import LONGEST_WINDOW, BitVotes, HammingIndex
 from tidemark.llm.kernels.words import plain_words, rolling_hashes, shingles
 from tidemark.plans.joins import Lookup
 from tidemark.plans.lineage import checkpoint, checkpoint_and_measure
-from tidemark.plans.rows import stack
+from tidemark.session import scratch_folder
 
 # In word pairs; odd, so that no bit is ever tied.
 WINDOW_SIZES = (1, 3, 5, 7, 11, 17, 25, 39, 59, 89, LONGEST_WINDOW)
 WINDOWS_AT_ONCE = 1 << 13
 SHARD_BYTES = 2 << 20
 
+_FILED = (
+    "shard bigint, item_id bigint, words array<bigint>, stock array<struct<shingle: bigint, holders: bigint>>, "
+    "window_size bigint, fingerprints array<bigint>"
+)
 _MATCH = pa.struct({"item_id": pa.int64(), "similarity": pa.float64(), "first_word": pa.int64()})
 _MATCHES = "matches array<struct<item_id: bigint, similarity: double, first_word: bigint>>"
 
@@ -63,8 +72,8 @@ def find_leaks(
 
     ``benchmark`` has ``item_id`` and ``text``; repeated items count once, and null or empty texts on either side
     match nothing. A shingle weighs ``ln(1 + items / items that hold it)``, so that stock phrases count for little.
-    The benchmark is sent to the executors in shards of about ``shard_bytes``, with one scan of the documents for
-    each, and the documents are never shuffled.
+    The documents are read once and never shuffled. A benchmark over ``shard_bytes`` is stored in shards of that size
+    in the shared folder, from which the tasks read one at a time through PyArrow.
     """
     items = benchmark.selectExpr("CAST(item_id AS bigint) AS item_id", f"{TEXT} AS text").distinct()
     items = items.selectExpr("*", "xxhash64(item_id, text) AS draw", f"octet_length(text) + {ROW_BYTES} AS size")
@@ -73,17 +82,28 @@ def find_leaks(
         items="count(*)",
         size="coalesce(sum(size), 1)",
     )
-    holders = items.selectExpr("explode(shingles) AS shingle").groupBy("shingle").count().filter("count > 1")
-    rows = docs.selectExpr(f"{ROW_KEY} AS row_key", f"{TEXT} AS text")
-    shards = math.ceil(measured["size"] / shard_bytes)
+    all_items, shards = measured["items"], math.ceil(measured["size"] / shard_bytes)
+    held = items.selectExpr("draw", "explode(shingles) AS shingle")
+    holders = held.groupBy("shingle").agg(*named(holders="count(*)")).filter("holders > 1")
+    stock = Lookup(holders, ["shingle"], weight="holders").join(held)
+    filed = (
+        items.filter(f"size(words) >= {rule.shingle_words}")
+        .join(stock.groupBy("draw").agg(*named(stock="collect_list(struct(shingle, holders))")), "draw", "left")
+        .selectExpr(f"pmod(draw, {shards}) AS shard", "item_id", "words", "stock")
+        .mapInArrow(lambda batches: (_filed(batch, all_items, rule) for batch in batches), _FILED)
+    )
+    readers = _shard_readers(filed, shards)
 
-    def scan(shard: int) -> DataFrame:
-        own = items.filter(f"pmod(draw, {shards}) = {shard} AND size(words) >= {rule.shingle_words}")
-        stock = holders.join(own.selectExpr("explode(shingles) AS shingle"), "shingle", "left_semi")
-        index = _ItemIndex(own.select("item_id", "words").toArrow(), dict(stock.collect()), measured["items"], rule)
-        return checkpoint(map_texts(rows, index.matches, _MATCHES).selectExpr("row_key", "inline(matches)").distinct())
+    def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index_of = lru_cache(1)(lambda read: _ItemIndex(read(), all_items, rule))
+        for batch in batches:
+            for read in readers:
+                for part in small_batches([batch]):
+                    yield pa.record_batch({"row_key": part["row_key"]} | index_of(read).matches(part["text"]))
 
-    return stack(scan(shard) for shard in range(shards))
+    rows = docs.selectExpr(f"{ROW_KEY} AS row_key", f"{TEXT} AS text")
+    found = rows.mapInArrow(scan, f"row_key {dict(rows.dtypes)['row_key']}, {_MATCHES}")
+    return checkpoint(found.selectExpr("row_key", "inline(matches)").distinct())
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
@@ -135,23 +155,83 @@ def _window_size(weights: Sequence[float], rule: LeakRule) -> int:
     return max(size for size in WINDOW_SIZES if size <= pairs)
 
 
-class _ItemIndex:
-    """One shard of the benchmark. ``stock`` gives the number of items for the shingles that several hold."""
+def _filed(items: pa.RecordBatch, all_items: int, rule: LeakRule) -> pa.RecordBatch:
+    """The items, each with its window size and the fingerprints of all its windows."""
+    (words, lengths), sizes = from_lists(items["words"]), _Items(items, all_items, rule).window_sizes()
+    votes, starts = BitVotes(rolling_hashes(words.view(np.uint64), 2)), offsets_of(lengths)
+    offsets = offsets_of(lengths - sizes)
+    fingerprints = np.empty(offsets[-1], np.uint64)
+    for size in np.unique(sizes).tolist():
+        members = np.flatnonzero(sizes == size)
+        windows = lengths[members] - size
+        fingerprints[ranges(offsets[members], windows)] = votes.fingerprints(size)[ranges(starts[members], windows)]
+    added = {"window_size": sizes, "fingerprints": to_lists(fingerprints.view(np.int64), offsets)}
+    return pa.record_batch(dict(zip(items.schema.names, items.columns)) | added)
+
+
+def _shard_readers(filed: DataFrame, shards: int) -> list[Callable[[], pa.Table]]:
+    """For each shard with items, a function by which a task gets it. A lone shard travels with the tasks."""
+    if shards == 1:
+        only = filed.toArrow()
+        return [lambda: only] if len(only) else []
+    folder = scratch_folder(filed.sparkSession) / "benchmark"
+    filed.repartition("shard").write.parquet(folder.path, partitionBy="shard")
+    return [partial(_read_shard, (folder / name).uri()) for name in folder.names("shard=*")]
+
+
+def _read_shard(uri: str) -> pa.Table:
+    system, path = FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", uri), safe=":/@"))
+    return pq.read_table(path, filesystem=system, partitioning=None)
 
-    def __init__(self, items: pa.Table, stock: dict[int, int], all_items: int, rule: LeakRule) -> None:
+
+class _Items:
+    """Some of the benchmark's items. Their ``stock`` gives the number of items for the shingles that several hold."""
+
+    def __init__(self, items: pa.Table | pa.RecordBatch, all_items: int, rule: LeakRule) -> None:
         words, lengths = from_lists(items["words"])
         self._ids, self._words, self._offsets = items["item_id"].to_pylist(), words.view(np.uint64), offsets_of(lengths)
-        self._weights = {shingle: math.log1p(all_items / holders) for shingle, holders in stock.items()}
+        stock = (entry for entries in items["stock"].to_pylist() for entry in entries or ())
+        self._weights = {entry["shingle"]: math.log1p(all_items / entry["holders"]) for entry in stock}
         self._rule, self._full_weight = rule, math.log1p(all_items)
 
-        bags = (self._bag(self._words_of(item)) for item in range(len(lengths)))
-        sizes = np.array([_window_size(self._weigh(bag), rule) for bag in bags], np.int64)
-        votes, self._by_size = BitVotes(rolling_hashes(self._words, 2)), {}
+    def window_sizes(self) -> np.ndarray:
+        bags = (self._bag(self._words_of(item)) for item in range(len(self._ids)))
+        return np.array([_window_size(self._weigh(bag), self._rule) for bag in bags], np.int64)
+
+    def _bag(self, words: np.ndarray) -> Counter:
+        return Counter(rolling_hashes(words, self._rule.shingle_words).view(np.int64).tolist())
+
+    def _words_of(self, item: int) -> np.ndarray:
+        return self._words[self._offsets[item] : self._offsets[item + 1]]
+
+    def _weigh(self, bag: Counter) -> list[float]:
+        return [self._weights.get(shingle, self._full_weight) for shingle in bag.elements()]
+
+    def _containment(self, item: Counter, text: Counter) -> float:
+        return round(sum(self._weigh(item & text)) / sum(self._weigh(item)), 12)
+
+    def _first_word(self, item: int, text: np.ndarray, starts: set[int]) -> int:
+        """The first of the ``starts`` at which most of the item's words stand in their own places."""
+        words = self._words_of(item)
+
+        def in_place(start: int) -> int:
+            passage = text[max(start, 0) : start + len(words)]
+            return np.count_nonzero(passage == words[max(-start, 0) :][: len(passage)])
+
+        return max(max(sorted(starts), key=in_place), 0)
+
+
+class _ItemIndex(_Items):
+    """One shard of the filed items, with a Hamming index for each window size."""
+
+    def __init__(self, filed: pa.Table, all_items: int, rule: LeakRule) -> None:
+        super().__init__(filed, all_items, rule)
+        fingerprints, windows = from_lists(filed["fingerprints"])
+        items, shifts, self._by_size = owners_of(windows), ranges(0, windows), {}
+        sizes = filed["window_size"].to_numpy()[items]
         for size in np.unique(sizes).tolist():
-            members = np.flatnonzero(sizes == size)
-            windows = lengths[members] - size
-            index = HammingIndex(votes.fingerprints(size)[ranges(self._offsets[members], windows)], rule.radius)
-            self._by_size[size] = index, np.repeat(members, windows), ranges(0, windows)
+            own = sizes == size
+            self._by_size[size] = HammingIndex(fingerprints[own].view(np.uint64), rule.radius), items[own], shifts[own]
 
     def matches(self, batch: pa.Array) -> dict:
         words = plain_words(batch)
@@ -178,25 +258,3 @@ class _ItemIndex:
                 texts = np.searchsorted(offsets, windows + first, "right") - 1
                 found = np.stack([texts, items[entries], windows + first - shifts[entries]], axis=1)
                 yield from found[windows + first + size < offsets[texts + 1]].tolist()
-
-    def _bag(self, words: np.ndarray) -> Counter:
-        return Counter(rolling_hashes(words, self._rule.shingle_words).view(np.int64).tolist())
-
-    def _words_of(self, item: int) -> np.ndarray:
-        return self._words[self._offsets[item] : self._offsets[item + 1]]
-
-    def _weigh(self, bag: Counter) -> list[float]:
-        return [self._weights.get(shingle, self._full_weight) for shingle in bag.elements()]
-
-    def _containment(self, item: Counter, text: Counter) -> float:
-        return round(sum(self._weigh(item & text)) / sum(self._weigh(item)), 12)
-
-    def _first_word(self, item: int, text: np.ndarray, starts: set[int]) -> int:
-        """The first of the ``starts`` at which most of the item's words stand in their own places."""
-        words = self._words_of(item)
-
-        def in_place(start: int) -> int:
-            passage = text[max(start, 0) : start + len(words)]
-            return np.count_nonzero(passage == words[max(-start, 0) :][: len(passage)])
-
-        return max(max(sorted(starts), key=in_place), 0)
