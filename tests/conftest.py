@@ -15,6 +15,7 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "2g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        "spark.local.dir": str(tmp_path_factory.mktemp("local")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # Not UTC on purpose: no result may depend on the session's time zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",

@@ -18,8 +18,10 @@ from tidemark.operators import revisions
 from tidemark.operators.features import PANEL_COLUMNS, eligible_terms, feature_rows, merge_term_sums, term_sums
 from tidemark.plans.concurrency import run_all
 from tidemark.plans.joins import Lookup
+from tidemark.plans.layout import SMALL_TASKS, tasks_for
 from tidemark.plans.lineage import checkpoint, checkpoint_and_measure
 from tidemark.plans.rows import stack
+from tidemark.session import sizes_at_most
 from tidemark.sources import exports
 from tidemark.sources.inputs import rescan_panel
 from tidemark.sources.workspace import Workspace
@@ -51,11 +53,15 @@ def merge_delivery(workspace: Workspace, delivery: DataFrame, delivery_id: str |
     keyless = keyless.withColumn("delivery_id", F.lit(delivery_id or _fingerprint(delivery)))
     table, quarantine = workspace.table(names.CURRENT_SCORES), workspace.table(names.KEYLESS_SCORES)
     winners = revisions.winners(delivery)
-    run_all(
-        workspace.spark,
-        lambda: table.append_changes(winners, revisions.CURRENT_SCORES) if table.exists() else table.replace(winners),
-        lambda: quarantine.upsert(keyless, [*delivery.columns, "delivery_id"]),
-    )
+
+    def store_winners() -> None:
+        if table.exists():
+            table.append_changes(winners, revisions.current_scores(tasks_for(stack([table.read(), winners]))))
+        else:
+            table.replace(winners)
+
+    with sizes_at_most(workspace.spark, SMALL_TASKS):
+        run_all(workspace.spark, store_winners, lambda: quarantine.upsert(keyless, [*delivery.columns, "delivery_id"]))
     return table.read()
 
 

@@ -8,28 +8,35 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tidemark.functions.columns import named
-from tidemark.plans.layout import group_by_hash
+from tidemark.plans.layout import tasks_for, thinned
 
 KEY = ("term", "dma_name", "week")
 HAS_KEY = " AND ".join(f"{column} IS NOT NULL" for column in KEY)
+_PRECEDENCE = ("refresh_date", "score", "rank")
 
-# Picks among the stored winners of all merges, and says what the latest merge did to each key. Each merge has one
-# row per key, so a single number orders them and the aggregate needs no sort.
-CURRENT_SCORES = """
-SELECT term, dma_name, week, max_by(rank, precedence) AS rank, max_by(score, precedence) AS score,
-       max(refresh_date) AS refresh_date,
-       CASE WHEN min(merge_no) = {latest} THEN 'INSERTED'
-            WHEN max_by(merge_no, precedence) = {latest} THEN 'UPDATED' ELSE 'KEPT' END AS merge_action
-FROM (SELECT *, coalesce(change_no, 0) AS merge_no,
-             shiftleft(bigint(coalesce(unix_date(refresh_date), -2147483648)), 32) + merge_no AS precedence FROM {rows})
-GROUP BY term, dma_name, week"""
+
+def current_scores(tasks: int) -> str:
+    """The query that picks among the stored winners of all merges, and says what the latest merge did to each key.
+
+    Each merge has one row per key, so a key is new if its winner has no runner-up. The rows are shuffled by pair,
+    as they were stored: a pair's weeks then stay side by side and its names compress away.
+    """
+    return f"""
+SELECT term, dma_name, week, rank, score, refresh_date,
+       CASE WHEN merge_no != {{latest}} THEN 'KEPT' WHEN is_alone THEN 'INSERTED' ELSE 'UPDATED' END AS merge_action
+FROM (SELECT *, row_number() OVER rivals AS place, lead(merge_no) OVER rivals IS NULL AS is_alone
+      FROM (SELECT /*+ REPARTITION({tasks}, term, dma_name) */ *, coalesce(change_no, 0) AS merge_no FROM {{rows}})
+      WINDOW rivals AS (PARTITION BY term, dma_name, week ORDER BY refresh_date DESC, merge_no DESC))
+WHERE place = 1"""
 
 
 def winners(delivery: DataFrame) -> DataFrame:
     """One row per complete key of a delivery, as if inserted into an empty table. Each task picks its own first."""
+    order = ", ".join(f"{column} DESC" for column in _PRECEDENCE)
     return (
-        group_by_hash(delivery.filter(HAS_KEY), *KEY)
-        .agg(*named(winner="max(struct(refresh_date, score, rank))"))
-        .selectExpr(*KEY, "winner.rank", "winner.score", "winner.refresh_date", "'INSERTED' AS merge_action")
+        thinned(delivery.filter(HAS_KEY), KEY, _PRECEDENCE)
+        .repartition(tasks_for(delivery), "term", "dma_name")
+        .selectExpr("*", f"row_number() OVER (PARTITION BY {', '.join(KEY)} ORDER BY {order}) AS place")
+        .filter("place = 1")
+        .selectExpr(*KEY, "rank", "score", "refresh_date", "'INSERTED' AS merge_action")
     )

@@ -3,15 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, GroupedData
 
 from tidemark.functions.columns import named
+from tidemark.kernels import batches
 from tidemark.session import fixed_partitions
 
 # Writing a partitioned table costs per file as well as per byte, so even a small one should use every core.
 PARALLEL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
+# A score takes about five bytes in Parquet and over a hundred in memory, so tasks of Spark's usual size would spill.
+MIB = 1024 * 1024
+SMALL_TASKS = {
+    "spark.sql.files.maxPartitionBytes": 16 * MIB,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 6 * MIB,
+}
+INPUT_PER_TASK = 6 * MIB
+
 COPIES_PER_CHUNK = 10_000
 
 # As a last sort key this splits a run of equal rows by the task that read them, which a retried task repeats.
@@ -40,6 +50,29 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(fixed_partitions(rows.sparkSession), *keys)
 
 
+def tasks_for(rows: DataFrame, input_per_task: int = INPUT_PER_TASK) -> int:
+    """Enough partitions that each stands for ``input_per_task`` bytes of the tables that ``rows`` come from.
+
+    Sources of unknown size add none, nor do checkpoints and caches, whose estimates may be far too high.
+    """
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sources = [leaves.apply(place) for place in range(leaves.size())]
+    tables = [source for source in sources if source.nodeName() not in ("LogicalRDD", "InMemoryRelation")]
+    known = sum(size for table in tables if (size := int(str(table.stats().sizeInBytes()))) < 2**63 - 1)
+    return max(fixed_partitions(rows.sparkSession), known // input_per_task + 1)
+
+
+def thinned(rows: DataFrame, keys: Sequence[str], highest: Sequence[str] = ()) -> DataFrame:
+    """Fewer rows to shuffle: of those that share ``keys`` in a stretch of a task's rows, the greatest by ``highest``.
+
+    ``copies`` counts the rows for which each stands. A key comes once per stretch, so the caller finishes the job.
+    Unlike a partial aggregate this never spills and leaves the shuffle's key free, and its sorted rows compress well.
+    """
+    needed = rows.select(*keys, *highest)
+    schema = needed.schema.toNullable().add("copies", "long")
+    return needed.mapInArrow(partial(batches.thin, keys=keys, highest=highest), schema)
+
+
 def group_by_hash(rows: DataFrame, *keys: str) -> GroupedData:
     """Group by many-valued ``keys`` for an aggregate on structs or lists. The result has an extra ``key_hash``.
 

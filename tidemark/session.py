@@ -81,3 +81,20 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
     finally:
         for key in applied:
             spark.conf.unset(key)
+
+
+@contextmanager
+def sizes_at_most(spark: SparkSession, limits: Mapping[str, int]) -> Iterator[None]:
+    """Lower, for the length of the block, those of the session's sizes in bytes that exceed their ``limits``."""
+    in_bytes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
+    earlier = {key: spark.conf.get(key, None) for key, most in limits.items() if in_bytes(spark.conf.get(key)) > most}
+    for key in earlier:
+        spark.conf.set(key, str(limits[key]))
+    try:
+        yield
+    finally:
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
