@@ -9,10 +9,12 @@ import pytest
 from tests.support import sunday, values
 from tidemark.jobs import ingest
 from tidemark.kernels import batches
+from tidemark.operators import replay
 from tidemark.plans.layout import tasks_for, thinned
 from tidemark.plans.lineage import checkpoint
 from tidemark.plans.rows import literal_rows
 from tidemark.session import fixed_partitions, sizes_at_most
+from tidemark.sources import schemas
 
 TERMS, MARKETS, WEEKS = 100, 20, 40
 ROWS = TERMS * MARKETS * WEEKS
@@ -105,3 +107,15 @@ def test_sizes_are_only_lowered_and_then_put_back(spark, setting):
     with sizes_at_most(spark, limits):
         assert [spark.conf.get(key) for key in limits] == ["2048", "1k", "2048"]
     assert [spark.conf.get(key, None) for key in limits] == ["1g", "1k", None]
+
+
+def test_the_replay_shuffles_little(panel, shuffled_per_row):
+    assert shuffled_per_row(lambda: values(replay.trend_signal_backtest(panel, sunday(WEEKS)))) < 60
+
+
+def test_copies_delivered_on_different_days_share_one_trailing_window(spark, small_chunks):
+    history = [(None, "a", sunday(0), 1, 20, None)] * 53
+    late = [(None, "a", sunday(1), 1, 60, sunday(day)) for day in (1, 2, 2, 3, 3)]
+    signals = replay.trend_signal_backtest(literal_rows(spark, history + late, schemas.DELIVERY), sunday(4))
+    found = values(signals.orderBy("signal_date"), "signal_date", "previous_avg_score", "is_new")
+    assert found == [(sunday(1), 20.0, True), (sunday(2), 40.0, False)]

@@ -14,10 +14,16 @@ from tidemark.functions.columns import named
 from tidemark.functions.dates import add_weeks, date_literal, next_sunday, week_start, weeks_between
 from tidemark.operators import growth
 from tidemark.operators.features import ANALYSIS_START, ELIGIBLE, Eligibility, since_week
+from tidemark.plans.layout import INPUT_PER_TASK, SMALL_TASKS, tasks_for, thinned
+from tidemark.plans.lineage import checkpoint
 from tidemark.plans.rows import stack
+from tidemark.session import sizes_at_most
 
 FOLLOW_UP_WEEKS = 4
 
+# Rows are sorted once for each Sunday on which they count, so a task can take fewer of them than usual.
+_REPLAYED_PER_TASK = INPUT_PER_TASK // 6
+
 
 def trend_signal_backtest(
     deliveries: DataFrame, last_day: date, first_day: date = ANALYSIS_START, rule: Eligibility = ELIGIBLE
@@ -26,18 +32,21 @@ def trend_signal_backtest(
 
     ``is_new`` is false if it was listed the Sunday before too. ``later_avg_score`` is its mean over the next four
     weeks, whenever delivered, and ``held_up`` whether that is still growth enough. Undated rows were always known.
+    The result is computed at once, in tasks that are small enough to stay in memory.
     """
     first, last = next_sunday(date_literal(first_day)), week_start(date_literal(last_day))
     rows = deliveries.filter("term IS NOT NULL").selectExpr(
         "*", f"greatest({next_sunday('refresh_date')}, {first}) AS known_from"
     )
+    observations = _observations(since_week(rows, first_day), last)
     signals = (
-        growth.pair_growth(_observations(since_week(rows, first_day), last), keys=(*growth.PAIR, "signal_date"))
+        growth.pair_growth(observations, keys=("key_hash", *growth.PAIR, "signal_date"))
         .filter(growth.is_trending())
         .join(_eligible_sundays(rows, last, rule), ["term", "signal_date"], "left_semi")
         .select(*growth.PAIR, "signal_date", "previous_avg_score", "growth_rate")
     )
-    return _with_follow_up(signals, since_week(rows, first_day))
+    with sizes_at_most(deliveries.sparkSession, SMALL_TASKS):
+        return checkpoint(_with_follow_up(signals, since_week(rows, first_day)))
 
 
 def _each_sunday(first: str, last: str) -> str:
@@ -45,18 +54,19 @@ def _each_sunday(first: str, last: str) -> str:
 
 
 def _observations(rows: DataFrame, last: str) -> DataFrame:
-    """For each Sunday, the counted observations in its window that were known then. A pair's are in one task."""
-    leaves = week_start(add_weeks("week", str(growth.GROWTH_WEEKS)))
+    """For each Sunday, the counted observations in its window that were known then. A pair's are in one task.
+
+    An observation's copies may be split among rows, which sort side by side and so give the same trailing means.
+    ``key_hash`` spares that sort most of its string comparisons.
+    """
+    ends = f"least({week_start(add_weeks('week', str(growth.GROWTH_WEEKS)))}, {last})"
     enters = f"greatest(known_from, {next_sunday('week')})"
+    timely = rows.selectExpr("*", f"{enters} AS enters").filter(f"enters <= {ends}")
     return (
-        rows.selectExpr("*", f"{enters} AS enters", f"least({leaves}, {last}) AS ends")
-        .filter("enters <= ends")
-        .groupBy(*growth.PAIR, "week", "score", "enters", "ends")
-        .agg(*named(copies="count(*)"))
-        .repartition(*growth.PAIR)
-        .selectExpr("*", _each_sunday("enters", "ends"))
-        .groupBy(*growth.PAIR, "signal_date", "week", "score")
-        .agg(*named(copies="sum(copies)"))
+        thinned(timely, (*growth.PAIR, "week", "score", "enters"))
+        .repartition(tasks_for(rows, _REPLAYED_PER_TASK), *growth.PAIR)
+        .selectExpr("*", _each_sunday("enters", ends))
+        .selectExpr("*", "xxhash64(term, dma_name, signal_date) AS key_hash")
     )
 
 
@@ -76,12 +86,16 @@ def _eligible_sundays(rows: DataFrame, last: str, rule: Eligibility) -> DataFram
 
 def _with_follow_up(signals: DataFrame, rows: DataFrame) -> DataFrame:
     """Lay each pair's signals and weekly totals on one time line, where a window looks back a week and ahead four."""
-    weekly = rows.filter("score IS NOT NULL").groupBy(*growth.PAIR, *named(signal_date=next_sunday("week")))
+    scored = rows.filter("score IS NOT NULL").selectExpr("*", f"{next_sunday('week')} AS signal_date")
+    signal = {name: f"max({name})" for name in ("previous_avg_score", "growth_rate")}
     line = "PARTITION BY term, dma_name ORDER BY unix_date(signal_date)"
     ahead = f"OVER ({line} RANGE BETWEEN 1 FOLLOWING AND {7 * FOLLOW_UP_WEEKS} FOLLOWING)"
     later_growth = "(later_avg_score - previous_avg_score) / previous_avg_score"
     return (
-        stack([signals, weekly.agg(*named(scored="count(*)", score_sum="sum(double(score))"))])
+        stack([signals, thinned(scored, (*growth.PAIR, "signal_date", "score"))])
+        .repartition(tasks_for(rows), *growth.PAIR)
+        .groupBy(*growth.PAIR, "signal_date")
+        .agg(*named(**signal, scored="sum(copies)", score_sum="sum(double(score) * copies)"))
         .selectExpr(
             "signal_date",
             *growth.PAIR,
