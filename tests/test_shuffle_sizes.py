@@ -6,11 +6,12 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import sunday, values
-from tidemark.jobs import ingest
+from tests.support import assert_same_rows, sunday, values
+from tests.test_plans import largest_task
+from tidemark.jobs import ingest, names, tables
 from tidemark.kernels import batches
 from tidemark.operators import replay
-from tidemark.plans.layout import tasks_for, thinned
+from tidemark.plans.layout import gathered, tasks_for, thinned
 from tidemark.plans.lineage import checkpoint
 from tidemark.plans.rows import literal_rows
 from tidemark.session import fixed_partitions, sizes_at_most
@@ -119,3 +120,21 @@ def test_copies_delivered_on_different_days_share_one_trailing_window(spark, sma
     signals = replay.trend_signal_backtest(literal_rows(spark, history + late, schemas.DELIVERY), sunday(4))
     found = values(signals.orderBy("signal_date"), "signal_date", "previous_avg_score", "is_new")
     assert found == [(sunday(1), 20.0, True), (sunday(2), 40.0, False)]
+
+
+def test_building_the_feature_table_shuffles_little(workspace, source, shuffled_per_row):
+    assert shuffled_per_row(lambda: tables.build_feature_table(workspace, source)) < 10
+    assert workspace.table(names.FEATURES).read().count() == ROWS
+
+
+def test_gathering_loses_no_row_and_brings_each_key_to_one_task(spark, small_chunks):
+    rows = spark.range(0, 200, 1, 4).selectExpr("nullif(id % 5, 0) AS key", "string(nullif(id % 7, 0)) AS name")
+    together = gathered(rows, "key", ["name"])
+    assert_same_rows(together, rows)
+    assert together.selectExpr("key", "spark_partition_id()").distinct().count() == 5
+
+
+def test_gathering_parts_a_mass_of_equal_rows(spark, setting):
+    setting("spark.sql.adaptive.coalescePartitions.minPartitionSize", 1)
+    rows = spark.range(0, 1_600_000, 1, 8).selectExpr("0 AS key", "'same' AS name")
+    assert largest_task(gathered(rows, "key", ["name"])) <= 400_000

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.columns import named
 from tidemark.jobs import names
-from tidemark.jobs.tables import replace_table, store_features
+from tidemark.jobs.tables import by_week, replace_table, store_features
 from tidemark.operators import revisions
 from tidemark.operators.features import PANEL_COLUMNS, eligible_terms, feature_rows, merge_term_sums, term_sums
 from tidemark.plans.concurrency import run_all
@@ -94,7 +94,7 @@ def add_delivery_to_features(workspace: Workspace, source: str, delivery_id: str
         if found != expected:
             raise ValueError(f"{source} was rewritten after the feature table was built from it; rebuild the table")
         rows.append(their_rows)
-    features = feature_rows(stack(rows), stats, min_week)
+    features = feature_rows(stack(rows), stats, min_week, by_week)
     return store_features(workspace, features, min_week, sums, files, [*applied, delivery_id])
 
 
