@@ -10,7 +10,7 @@ from tests.support import assert_same_rows, sunday, values
 from tests.test_plans import largest_task
 from tidemark.jobs import ingest, names, tables
 from tidemark.kernels import batches
-from tidemark.operators import replay
+from tidemark.operators import monitoring, replay
 from tidemark.plans.layout import gathered, tasks_for, thinned
 from tidemark.plans.lineage import checkpoint
 from tidemark.plans.rows import literal_rows
@@ -138,3 +138,13 @@ def test_gathering_parts_a_mass_of_equal_rows(spark, setting):
     setting("spark.sql.adaptive.coalescePartitions.minPartitionSize", 1)
     rows = spark.range(0, 1_600_000, 1, 8).selectExpr("0 AS key", "'same' AS name")
     assert largest_task(gathered(rows, "key", ["name"])) <= 400_000
+
+
+def test_the_audit_shuffles_little(panel, shuffled_per_row):
+    assert shuffled_per_row(lambda: values(monitoring.panel_quality_audit(panel))) < 30
+
+
+def test_the_audit_counts_repeats_that_lie_far_apart(spark, small_chunks):
+    given = [("North", "a", sunday(0), 1, score, sunday(2)) for score in (1, 2, None)] + [(None,) * 6]
+    audit = monitoring.panel_quality_audit(literal_rows(spark, given * 10, schemas.DELIVERY))
+    assert_same_rows(audit, [(sunday(0), 30, 0, 0, 10, 27, 29, 30), (None, 10, 10, 10, 10, 9, 9, 0)])
