@@ -148,3 +148,10 @@ def test_the_audit_counts_repeats_that_lie_far_apart(spark, small_chunks):
     given = [("North", "a", sunday(0), 1, score, sunday(2)) for score in (1, 2, None)] + [(None,) * 6]
     audit = monitoring.panel_quality_audit(literal_rows(spark, given * 10, schemas.DELIVERY))
     assert_same_rows(audit, [(sunday(0), 30, 0, 0, 10, 27, 29, 30), (None, 10, 10, 10, 10, 9, 9, 0)])
+
+
+def test_adding_a_delivery_to_the_features_shuffles_little(workspace, source, panel, shuffled_per_row):
+    tables.build_feature_table(workspace, source)
+    delivery = panel.filter(f"week = DATE '{sunday(3)}'")
+    assert shuffled_per_row(lambda: ingest.add_delivery_to_features(workspace, source, "first", delivery)) < 10
+    assert workspace.table(names.FEATURES).read().count() == ROWS + ROWS // WEEKS
