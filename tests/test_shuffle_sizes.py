@@ -8,7 +8,7 @@ import pytest
 
 from tests.support import assert_same_rows, sunday, values
 from tests.test_plans import largest_task
-from tidemark.jobs import ingest, names, tables
+from tidemark.jobs import analysis, ingest, names, tables
 from tidemark.kernels import batches
 from tidemark.operators import monitoring, replay
 from tidemark.plans.layout import gathered, tasks_for, thinned
@@ -140,6 +140,10 @@ def test_gathering_parts_a_mass_of_equal_rows(spark, setting):
     assert largest_task(gathered(rows, "key", ["name"])) <= 400_000
 
 
+def test_a_scheduled_cycle_shuffles_little(workspace, panel, shuffled_per_row):
+    assert shuffled_per_row(lambda: analysis.run_cycle(workspace, panel, sunday(WEEKS))) < 20
+
+
 def test_the_audit_shuffles_little(panel, shuffled_per_row):
     assert shuffled_per_row(lambda: values(monitoring.panel_quality_audit(panel))) < 30
 
