@@ -13,9 +13,10 @@ from tidemark.kernels import batches
 from tidemark.operators import monitoring, replay
 from tidemark.plans.layout import gathered, tasks_for, thinned
 from tidemark.plans.lineage import checkpoint
-from tidemark.plans.rows import literal_rows
+from tidemark.plans.rows import literal_rows, stack
 from tidemark.session import fixed_partitions, sizes_at_most
 from tidemark.sources import schemas
+from tidemark.sources.workspace import Workspace
 
 TERMS, MARKETS, WEEKS = 100, 20, 40
 ROWS = TERMS * MARKETS * WEEKS
@@ -144,6 +145,13 @@ def test_a_scheduled_cycle_shuffles_little(workspace, panel, shuffled_per_row):
     assert shuffled_per_row(lambda: analysis.run_cycle(workspace, panel, sunday(WEEKS))) < 20
 
 
+def test_replacing_shared_features_from_another_session_shuffles_little(spark, workspace, source, shuffled_per_row):
+    database, other = workspace.share(), spark.newSession()
+    deliveries, settings = stack([other.read.parquet(source)] * 2), other.conf.getAll
+    assert shuffled_per_row(lambda: tables.build_feature_table(Workspace(other, workspace.root), deliveries)) < 20
+    assert spark.table(database.qualified(names.FEATURES)).count() == 2 * ROWS and other.conf.getAll == settings
+
+
 def test_the_audit_shuffles_little(panel, shuffled_per_row):
     assert shuffled_per_row(lambda: values(monitoring.panel_quality_audit(panel))) < 30
 
