@@ -2,13 +2,14 @@
 
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor, wait
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 
 from tests.support import assert_same_rows, sunday, values
 from tests.test_plans import largest_task
-from tidemark.jobs import analysis, ingest, names, tables
+from tidemark.jobs import analysis, ingest, names, refresh, tables, training
 from tidemark.kernels import batches
 from tidemark.operators import monitoring, replay
 from tidemark.plans.layout import gathered, tasks_for, thinned
@@ -152,6 +153,14 @@ def test_replacing_shared_features_from_another_session_shuffles_little(spark, w
     assert spark.table(database.qualified(names.FEATURES)).count() == 2 * ROWS and other.conf.getAll == settings
 
 
+def test_a_refresh_and_its_restart_shuffle_little(workspace, source, shuffled_per_row):
+    def fail_and_restart():
+        assert refresh.refresh_full(workspace, source, config=replace(training.PRODUCTION, horizon=0)).failed
+        assert not refresh.refresh_full(workspace, source).failed
+
+    assert shuffled_per_row(fail_and_restart) < 25
+
+
 def test_the_audit_shuffles_little(panel, shuffled_per_row):
     assert shuffled_per_row(lambda: values(monitoring.panel_quality_audit(panel))) < 30
 
