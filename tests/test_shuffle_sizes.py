@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import replace
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import assert_same_rows, sunday, values
@@ -12,6 +13,7 @@ from tests.test_plans import largest_task
 from tidemark.jobs import analysis, ingest, names, refresh, tables, training
 from tidemark.kernels import batches
 from tidemark.operators import monitoring, replay
+from tidemark.operators.feature_sets import FeatureSet
 from tidemark.plans.layout import gathered, tasks_for, thinned
 from tidemark.plans.lineage import checkpoint
 from tidemark.plans.rows import literal_rows, stack
@@ -176,3 +178,18 @@ def test_adding_a_delivery_to_the_features_shuffles_little(workspace, source, pa
     delivery = panel.filter(f"week = DATE '{sunday(3)}'")
     assert shuffled_per_row(lambda: ingest.add_delivery_to_features(workspace, source, "first", delivery)) < 10
     assert workspace.table(names.FEATURES).read().count() == ROWS + ROWS // WEEKS
+
+
+def test_the_profile_shuffles_terms_and_markets_but_not_their_pairs(workspace, source, shuffled_per_row):
+    features = FeatureSet(tables.build_feature_table(workspace, source))
+    assert shuffled_per_row(lambda: tables.write_profile_metrics(workspace, features, sunday(WEEKS))) < 1.5
+    stored = dict(values(workspace.table(names.METRICS).read(), "metric_name", "metric_value"))
+    assert stored == {"TOTAL_RECORDS": ROWS, "UNIQUE_TERMS": TERMS, "UNIQUE_DMAS": MARKETS, "MISSING_VALUES": 0}
+
+
+def test_the_feature_files_keep_no_dictionary_of_terms_or_their_statistics(workspace, source):
+    tables.build_feature_table(workspace, source)
+    file = next(Path(workspace.table(names.FEATURES).location().path).glob("week=*/*.parquet"))
+    columns = pq.read_metadata(file).row_group(0).to_dict()["columns"]
+    coded = {column["path_in_schema"] for column in columns if column["has_dictionary_page"]}
+    assert "dma_name" in coded and not coded & {"term", "avg_score", "score_stddev"}
