@@ -10,9 +10,9 @@ import pytest
 
 from tests.support import assert_same_rows, sunday, values
 from tests.test_plans import largest_task
-from tidemark.jobs import analysis, ingest, names, refresh, tables, training
+from tidemark.jobs import analysis, dashboards, ingest, names, refresh, tables, training
 from tidemark.kernels import batches
-from tidemark.operators import monitoring, replay
+from tidemark.operators import growth, monitoring, replay
 from tidemark.operators.feature_sets import FeatureSet
 from tidemark.plans.layout import gathered, tasks_for, thinned
 from tidemark.plans.lineage import checkpoint
@@ -193,3 +193,29 @@ def test_the_feature_files_keep_no_dictionary_of_terms_or_their_statistics(works
     columns = pq.read_metadata(file).row_group(0).to_dict()["columns"]
     coded = {column["path_in_schema"] for column in columns if column["has_dictionary_page"]}
     assert "dma_name" in coded and not coded & {"term", "avg_score", "score_stddev"}
+
+
+def trending_view(workspace, as_of):
+    database = workspace.share()
+    dashboards.create_views(database, as_of)
+    return workspace.spark.table(database.qualified("dashboard_trending_terms"))
+
+
+def test_the_trending_view_shuffles_its_rows_once(workspace, source, shuffled_per_row):
+    features = FeatureSet(tables.build_feature_table(workspace, source))
+    view = trending_view(workspace, sunday(0))
+    assert shuffled_per_row(view.count) < 25
+    assert_same_rows(view, growth.trending_terms(growth.recent_observations(features, sunday(0))), ordered=True)
+
+
+def test_the_trending_view_counts_the_copies_of_a_crowded_term_before_they_travel(spark, workspace, shuffled_per_row):
+    rows = spark.range(2 * dashboards.CROWDED_TERM_ROWS).selectExpr(
+        "IF(id IN (0, 1, 10, 11, 12), 'rare', 'crowded') AS term",
+        "string(NULL) AS dma_name",
+        f"IF(id < 5, DATE '{sunday(1)}', DATE '{sunday(0)}') AS week",
+        "IF(id < 5, 80L, 20L) AS score",
+    )
+    tables.replace_table(workspace, names.FEATURES, rows)
+    view = trending_view(workspace, sunday(1))
+    assert shuffled_per_row(view.count) < 0.1
+    assert values(view, "term", "latest_score", "previous_avg_score") == [("rare", 80, 35.0), ("crowded", 80, 50.0)]
