@@ -8,12 +8,13 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_same_rows, sunday, values
+from tests.support import assert_same_rows, panel_of, sunday, values, weeks_of
 from tests.test_plans import largest_task
 from tidemark.jobs import analysis, dashboards, ingest, names, refresh, tables, training
 from tidemark.kernels import batches
 from tidemark.operators import growth, monitoring, replay
 from tidemark.operators.feature_sets import FeatureSet
+from tidemark.operators.series import pack_series, weekly_means
 from tidemark.plans.layout import gathered, tasks_for, thinned
 from tidemark.plans.lineage import checkpoint
 from tidemark.plans.rows import literal_rows, stack
@@ -219,3 +220,16 @@ def test_the_trending_view_counts_the_copies_of_a_crowded_term_before_they_trave
     view = trending_view(workspace, sunday(1))
     assert shuffled_per_row(view.count) < 0.1
     assert values(view, "term", "latest_score", "previous_avg_score") == [("rare", 80, 35.0), ("crowded", 80, 50.0)]
+
+
+def test_the_series_of_stored_features_take_one_shuffle(spark, workspace, source):
+    series = FeatureSet(tables.build_feature_table(workspace, source)).series()
+    assert spark.sql("EXPLAIN SELECT * FROM {series}", series=series).first().plan.count("Exchange") == 1
+    assert values(series, "row_count", "n_obs") == [(MARKETS * WEEKS, WEEKS)] * TERMS
+
+
+def test_weekly_sums_add_up_over_stretches_and_skip_missing_scores(spark, small_chunks):
+    scores = [weeks_of("a", [10, None, None, 40]), weeks_of("unscored", [None] * 2), weeks_of("a", [None, 0, None, 7])]
+    sundays = panel_of(spark, *scores * 2)
+    rows = stack([sundays, sundays.selectExpr("dma_name", "term", "week + 1 AS week", "rank", "score + 1 AS score")])
+    assert sorted(FeatureSet(rows).series().collect()) == sorted(pack_series(weekly_means(rows)).collect())
