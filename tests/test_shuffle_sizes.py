@@ -14,7 +14,9 @@ from tidemark.jobs import analysis, dashboards, ingest, names, refresh, tables,
 from tidemark.kernels import batches
 from tidemark.operators import growth, monitoring, replay
 from tidemark.operators.feature_sets import FeatureSet
+from tidemark.operators.features import enrich
 from tidemark.operators.series import pack_series, weekly_means
+from tidemark.plans.joins import BROADCAST_SETTING, DEFAULT_BROADCAST_BYTES
 from tidemark.plans.layout import gathered, tasks_for, thinned
 from tidemark.plans.lineage import checkpoint
 from tidemark.plans.rows import literal_rows, stack
@@ -233,3 +235,28 @@ def test_weekly_sums_add_up_over_stretches_and_skip_missing_scores(spark, small_
     sundays = panel_of(spark, *scores * 2)
     rows = stack([sundays, sundays.selectExpr("dma_name", "term", "week + 1 AS week", "rank", "score + 1 AS score")])
     assert sorted(FeatureSet(rows).series().collect()) == sorted(pack_series(weekly_means(rows)).collect())
+
+
+def test_a_delivery_does_not_shuffle_the_stored_features(workspace, source, panel, shuffled_per_row):
+    tables.build_feature_table(workspace, source)
+    delivery = panel.filter(f"week = DATE '{sunday(3)}'")
+    assert shuffled_per_row(lambda: ingest.add_delivery_to_features(workspace, source, "first", delivery)) < 1
+
+
+@pytest.mark.parametrize(("budget", "per_merge"), [(DEFAULT_BROADCAST_BYTES, 2), (0, 4)])
+def test_deliveries_keep_files_sorted_and_a_shuffle_of_all_rows_merges_them(
+    spark, workspace, tmp_path, setting, monkeypatch, budget, per_merge
+):
+    setting(BROADCAST_SETTING, budget)
+    monkeypatch.setattr(ingest, "DELIVERIES_PER_MERGE", per_merge)
+    source, delivery = str(tmp_path / "panel"), panel_of(spark, weeks_of("b", [90], "East"), weeks_of("a", [5, 6, 7]))
+    history = panel_of(spark, weeks_of("b", [20, 30]) * 30, weeks_of("a", [40, 50]) * 30)
+    history.write.parquet(source)
+    tables.build_feature_table(workspace, source)
+    for name in ("first", "second"):
+        updated = ingest.add_delivery_to_features(workspace, source, name, delivery)
+        files = list(Path(workspace.table(names.FEATURES).location().path).glob("week=*/*.parquet"))
+        keys = [values(pq.ParquetFile(file).read(), "term", "dma_name") for file in files]
+        assert keys == [sorted(of_file) for of_file in keys]
+    assert len(files) == 3
+    assert_same_rows(updated, enrich(stack([history, delivery, delivery])))

@@ -26,6 +26,9 @@ from tidemark.sources import exports
 from tidemark.sources.inputs import rescan_panel
 from tidemark.sources.workspace import Workspace
 
+# A delivery adds files to the weeks that it touches. Once in so many deliveries, each week's files are merged.
+DELIVERIES_PER_MERGE = 4
+
 
 def load_export(workspace: Workspace, lines: DataFrame, export_id: str | None = None) -> DataFrame:
     """Add an export's good lines to the typed table and its bad ones, with a reason, to the quarantine table.
@@ -71,6 +74,7 @@ def add_delivery_to_features(workspace: Workspace, source: str, delivery_id: str
     History is taken from the term sums stored with the table. Only for a term that becomes eligible is the source
     read again, and then only the files from which the table was built, so the delivery may already be in it. The
     table records its deliveries in the same step that replaces its rows, so an id applied before is skipped.
+    The stored rows lie by week already, so they get their new statistics without a shuffle.
     """
     table = workspace.table(names.FEATURES)
     contents = table.properties()
@@ -81,7 +85,7 @@ def add_delivery_to_features(workspace: Workspace, source: str, delivery_id: str
     before, files = table.companion(names.TERM_SUMS), table.companion(names.SOURCE_FILES)
     delivery = replace_table(workspace, f"delivery_{len(applied)}", delivery.select(*PANEL_COLUMNS))
     sums = checkpoint(merge_term_sums(before, term_sums(delivery)))
-    stats, rows = eligible_terms(sums), [table.read().select(*PANEL_COLUMNS), delivery]
+    stats, stored, rows = eligible_terms(sums), table.read().select(*PANEL_COLUMNS), [delivery]
 
     entering = before.join(stats, "term", "left_semi").join(eligible_terms(before), "term", "left_anti")
     entering, expected = checkpoint_and_measure(entering.select("term", "frequency"), rows="sum(frequency)")
@@ -94,7 +98,10 @@ def add_delivery_to_features(workspace: Workspace, source: str, delivery_id: str
         if found != expected:
             raise ValueError(f"{source} was rewritten after the feature table was built from it; rebuild the table")
         rows.append(their_rows)
-    features = feature_rows(stack(rows), stats, min_week, by_week)
+    if (len(applied) + 1) % DELIVERIES_PER_MERGE:
+        features = feature_rows(stack(rows), stats, min_week, by_week, [stored])
+    else:
+        features = feature_rows(stack([stored, *rows]), stats, min_week, by_week)
     return store_features(workspace, features, min_week, sums, files, [*applied, delivery_id])
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -93,10 +93,12 @@ def term_stats(panel: DataFrame, rule: Eligibility = ELIGIBLE) -> DataFrame:
     return eligible_terms(term_sums(panel), rule)
 
 
-def attach_term_stats(rows: DataFrame, stats: DataFrame, arrange: Arrangement | None = None) -> DataFrame:
+def attach_term_stats(
+    rows: DataFrame, stats: DataFrame, arrange: Arrangement | None = None, arranged: Sequence[DataFrame] = ()
+) -> DataFrame:
     """Keep the rows of the terms in ``stats`` and add their term's ``avg_score`` and ``score_stddev``."""
     norms = Lookup(stats.select("term", "frequency", "avg_score", "score_stddev"), ["term"], weight="frequency")
-    return (norms.join_arranged(rows, arrange) if arrange else norms.join(rows)).drop("frequency")
+    return norms.join_arranged(rows, arrange or (lambda unmoved: unmoved), arranged).drop("frequency")
 
 
 def interest_level(rows: DataFrame) -> DataFrame:
@@ -111,15 +113,20 @@ def flag_outliers(rows: DataFrame, deviations: float = OUTLIER_DEVIATIONS) -> Da
 
 
 def feature_rows(
-    rows: DataFrame, stats: DataFrame, min_week: date = ANALYSIS_START, arrange: Arrangement | None = None
+    rows: DataFrame,
+    stats: DataFrame,
+    min_week: date = ANALYSIS_START,
+    arrange: Arrangement | None = None,
+    arranged: Sequence[DataFrame] = (),
 ) -> DataFrame:
     """Panel rows as feature rows, measured against the given term statistics.
 
     ``arrange`` deals the rows to tasks. It is applied before the derived columns are added, so they are not shuffled.
+    Further rows that are ``arranged`` already are moved only if the statistics are too large to broadcast.
     """
-    recent = since_week(rows, min_week).select(*PANEL_COLUMNS)
+    recent, *others = (since_week(part, min_week).select(*PANEL_COLUMNS) for part in (rows, *arranged))
     return (
-        attach_term_stats(recent, stats, arrange)
+        attach_term_stats(recent, stats, arrange, others)
         .selectExpr(*PANEL_COLUMNS, f"{midnight_utc('week')} AS timestamp", "avg_score", "score_stddev")
         .transform(interest_level)
         .transform(flag_outliers)
