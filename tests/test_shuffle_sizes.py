@@ -3,6 +3,7 @@
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import replace
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -53,9 +54,11 @@ def panel(spark, source):
 @pytest.fixture
 def shuffled_per_row(spark):
     """Runs an action and gives the bytes of the shuffle files that it leaves, per row of the panel."""
+    # The environment can overrule spark.local.dir, so Spark is asked where the files really go.
+    folders = list(spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString())
 
     def files():
-        return set(Path(spark.conf.get("spark.local.dir")).glob("*/*/shuffle_*.data"))
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
 
     def size(file):
         try:
@@ -121,6 +124,29 @@ def test_the_replay_shuffles_little(panel, shuffled_per_row):
     assert shuffled_per_row(lambda: values(replay.trend_signal_backtest(panel, sunday(WEEKS)))) < 60
 
 
+def test_the_replay_shuffles_the_scores_once(panel, shuffled_per_row):
+    assert shuffled_per_row(lambda: values(replay.trend_signal_backtest(panel, sunday(WEEKS)))) < 20
+
+
+def test_the_follow_up_counts_late_and_repeated_scores_but_no_missing_ones(spark, small_chunks):
+    def row(week, score, delivered=None):
+        return (None, "a", week, 1, score, delivered)
+
+    window = [row(sunday(0), 20)] * 53 + [row(sunday(1), 60), row(sunday(1), 99, sunday(30))]
+    later = [row(sunday(2), 90, sunday(30))] * 7 + [row(sunday(3), None), row(sunday(5), 10)]
+    ignored = [row(sunday(5) + timedelta(days=1), 99), row(None, 99), (None,) * 6]
+    signals = replay.trend_signal_backtest(literal_rows(spark, window + later + ignored, schemas.DELIVERY), sunday(1))
+    assert values(signals) == [(sunday(1), "a", None, 20.0, 2.0, True, 80.0, True)]
+
+
+def test_a_signal_is_new_again_after_a_sunday_on_which_its_term_was_not_eligible(spark):
+    growing = [("North", "a", sunday(0), 1, 20, None)] * 53 + [("North", "a", sunday(1), 1, 60, None)]
+    undated = [("South", "a", None, 1, 0, sunday(2))] * 100 + [("South", "a", None, 1, 100, sunday(3))] * 10
+    signals = replay.trend_signal_backtest(literal_rows(spark, growing + undated, schemas.DELIVERY), sunday(4))
+    found = values(signals.orderBy("signal_date"), "signal_date", "is_new", "held_up")
+    assert found == [(sunday(1), True, None), (sunday(3), True, None), (sunday(4), False, None)]
+
+
 def test_copies_delivered_on_different_days_share_one_trailing_window(spark, small_chunks):
     history = [(None, "a", sunday(0), 1, 20, None)] * 53
     late = [(None, "a", sunday(1), 1, 60, sunday(day)) for day in (1, 2, 2, 3, 3)]

trend_signal_backtest: shuffle the scores once, not twice

Symptom: The backtest shuffled 442 MB for a panel of 0.07 GB (15 million rows).
Evidence: The scores went to their pair twice, for the growth window (163 MB) and for the follow-up (168 MB); joining eligibility took four more exchanges (111 MB).
Fix: One shuffle by pair now feeds both the window and the follow-up. Only the signals travel on, to their term, where running totals decide eligibility without a join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3808 -> 3075 s, shuffle 5.70 -> 2.72 GB, spill 0.00 -> 0.00 GB, read 1.39 -> 0.91 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 252 -> 298 MB; at 6 GB of input CPU 21027 -> 17221 s, shuffle 35.94 -> 19.07 GB, spill 0.00 -> 0.00 GB, read 8.34 -> 5.43 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 386 -> 332 MB; with hot keys, at 1 GB of input CPU 4168 -> 3079 s, shuffle 5.62 -> 2.65 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 0.87 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 516 -> 388 MB.

@@ -1,7 +1,8 @@
 """Replaying the trending rule for past Sundays on only what had been delivered by then.
 
 All Sundays are worked out in one plan. A row is known from its delivery on and leaves the window after eight
-weeks, so it counts for at most nine of them, and eligibility follows from running totals.
+weeks, so it counts for at most nine of them, and follows up on the four before its week. The scores are shuffled
+once, to their pair. Only the signals travel on, to their term, where eligibility follows from running totals.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from tidemark.functions.columns import named
 from tidemark.functions.dates import add_weeks, date_literal, next_sunday, week_start, weeks_between
 from tidemark.operators import growth
 from tidemark.operators.features import ANALYSIS_START, ELIGIBLE, Eligibility, since_week
-from tidemark.plans.layout import INPUT_PER_TASK, SMALL_TASKS, tasks_for, thinned
+from tidemark.plans.layout import INPUT_PER_TASK, SMALL_TASKS, tallied, tasks_for, thinned
 from tidemark.plans.lineage import checkpoint
 from tidemark.plans.rows import stack
 from tidemark.session import sizes_at_most
@@ -22,7 +23,14 @@ from tidemark.session import sizes_at_most
 FOLLOW_UP_WEEKS = 4
 
 # Rows are sorted once for each Sunday on which they count, so a task can take fewer of them than usual.
-_REPLAYED_PER_TASK = INPUT_PER_TASK // 6
+_REPLAYED_PER_TASK = INPUT_PER_TASK // 16
+
+# A Sunday's later rows sort after those of its window, so they are in none of the window's trailing means.
+_LATER = "FILTER (WHERE week > signal_date)"
+_FIGURES = {
+    **{name: f"{peak} FILTER (WHERE week <= signal_date)" for name, peak in growth.PEAKS.items()},
+    "later_avg_score": f"sum(double(score) * copies) {_LATER} / sum(copies) {_LATER}",
+}
 
 
 def trend_signal_backtest(
@@ -40,70 +48,70 @@ def trend_signal_backtest(
     )
     observations = _observations(since_week(rows, first_day), last)
     signals = (
-        growth.pair_growth(observations, keys=("key_hash", *growth.PAIR, "signal_date"))
+        growth.pair_growth(observations, keys=("key_hash", *growth.PAIR, "signal_date"), figures=_FIGURES)
         .filter(growth.is_trending())
-        .join(_eligible_sundays(rows, last, rule), ["term", "signal_date"], "left_semi")
-        .select(*growth.PAIR, "signal_date", "previous_avg_score", "growth_rate")
+        .select(*growth.PAIR, "signal_date", "previous_avg_score", "growth_rate", "later_avg_score")
     )
     with sizes_at_most(deliveries.sparkSession, SMALL_TASKS):
-        return checkpoint(_with_follow_up(signals, since_week(rows, first_day)))
+        return checkpoint(_with_follow_up(_eligible_sundays(signals, rows, last, rule)))
 
 
-def _each_sunday(first: str, last: str) -> str:
-    return f"explode(transform(sequence(0, {weeks_between(first, last)}), i -> {add_weeks(first, 'i')})) AS signal_date"
+def _each_sunday(rows: DataFrame, first: str, last: str) -> DataFrame:
+    """Each row once for every ``signal_date`` from the Sunday ``first`` to the Sunday ``last``."""
+    steps = rows.selectExpr("*", f"explode(sequence(0, {weeks_between(first, last)})) AS step")
+    return steps.selectExpr("* EXCEPT (step)", f"{add_weeks(first, 'step')} AS signal_date")
 
 
 def _observations(rows: DataFrame, last: str) -> DataFrame:
-    """For each Sunday, the counted observations in its window that were known then. A pair's are in one task.
+    """For each Sunday, the counted observations in its window that were known then, and the scored ones that follow.
 
-    An observation's copies may be split among rows, which sort side by side and so give the same trailing means.
-    ``key_hash`` spares that sort most of its string comparisons.
+    A pair's are in one task. One that was delivered too late for any window has no date on which it ``enters``.
+    ``key_hash`` spares their sort most of its string comparisons, and leaves a pair's Sundays side by side.
     """
     ends = f"least({week_start(add_weeks('week', str(growth.GROWTH_WEEKS)))}, {last})"
     enters = f"greatest(known_from, {next_sunday('week')})"
-    timely = rows.selectExpr("*", f"{enters} AS enters").filter(f"enters <= {ends}")
-    return (
-        thinned(timely, (*growth.PAIR, "week", "score", "enters"))
+    follows_from = add_weeks(next_sunday("week"), str(-FOLLOW_UP_WEEKS))
+    needed = rows.selectExpr("*", f"IF({enters} <= {ends}, {enters}, NULL) AS enters").filter(
+        f"enters IS NOT NULL OR (score IS NOT NULL AND {follows_from} <= {last})"
+    )
+    observation = (*growth.PAIR, "week", "enters", "score")
+    counted = (
+        thinned(needed, observation)
         .repartition(tasks_for(rows, _REPLAYED_PER_TASK), *growth.PAIR)
-        .selectExpr("*", _each_sunday("enters", ends))
-        .selectExpr("*", "xxhash64(term, dma_name, signal_date) AS key_hash")
+        .groupBy(*observation)
+        .agg(*named(copies="sum(copies)"))
+        .selectExpr("*", "shiftright(xxhash64(term, dma_name), 1) AS pair_hash")
+    )
+    return (
+        _each_sunday(counted, follows_from, ends)
+        .filter("IF(week > signal_date, score IS NOT NULL, enters <= signal_date)")
+        .selectExpr("*", "pair_hash + unix_date(signal_date) AS key_hash")
     )
 
 
-def _eligible_sundays(rows: DataFrame, last: str, rule: Eligibility) -> DataFrame:
-    so_far = "OVER (PARTITION BY term ORDER BY known_from)"
-    eligible = rule.test(f"sum(row_count) {so_far}", f"try_divide(sum(score_sum) {so_far}, sum(scored) {so_far})")
-    unchanged_until = f"coalesce(date_sub(lead(known_from) {so_far}, 7), {last})"
+def _eligible_sundays(signals: DataFrame, rows: DataFrame, last: str, rule: Eligibility) -> DataFrame:
+    """The signals whose term was eligible that Sunday. They share a time line with the totals of what became known."""
+    known = tallied(rows.filter(f"known_from <= {last}"), ("term", "known_from"), "score")
+    so_far = "OVER (PARTITION BY term ORDER BY signal_date)"
+    eligible = rule.test(f"sum(row_count) {so_far}", f"try_divide(sum(value_sum) {so_far}, sum(value_count) {so_far})")
     return (
-        rows.filter(f"known_from <= {last}")
-        .groupBy("term", "known_from")
-        .agg(*named(row_count="count(*)", scored="count(score)", score_sum="sum(double(score))"))
-        .selectExpr("*", f"{eligible} AS is_eligible", f"{unchanged_until} AS ends")
-        .filter("is_eligible")
-        .selectExpr("term", _each_sunday("known_from", "ends"))
+        stack([signals, known.withColumnRenamed("known_from", "signal_date")])
+        .repartition(tasks_for(rows), "term")
+        .selectExpr(*signals.columns, f"{eligible} AS is_eligible")
+        .filter("is_eligible AND growth_rate IS NOT NULL")
     )
 
 
-def _with_follow_up(signals: DataFrame, rows: DataFrame) -> DataFrame:
-    """Lay each pair's signals and weekly totals on one time line, where a window looks back a week and ahead four."""
-    scored = rows.filter("score IS NOT NULL").selectExpr("*", f"{next_sunday('week')} AS signal_date")
-    signal = {name: f"max({name})" for name in ("previous_avg_score", "growth_rate")}
-    line = "PARTITION BY term, dma_name ORDER BY unix_date(signal_date)"
-    ahead = f"OVER ({line} RANGE BETWEEN 1 FOLLOWING AND {7 * FOLLOW_UP_WEEKS} FOLLOWING)"
+def _with_follow_up(signals: DataFrame) -> DataFrame:
+    """Say whether each signal is new, and whether its growth lasted."""
+    listed_before = "lag(signal_date) OVER (PARTITION BY term, dma_name ORDER BY signal_date)"
     later_growth = "(later_avg_score - previous_avg_score) / previous_avg_score"
-    return (
-        stack([signals, thinned(scored, (*growth.PAIR, "signal_date", "score"))])
-        .repartition(tasks_for(rows), *growth.PAIR)
-        .groupBy(*growth.PAIR, "signal_date")
-        .agg(*named(**signal, scored="sum(copies)", score_sum="sum(double(score) * copies)"))
-        .selectExpr(
-            "signal_date",
-            *growth.PAIR,
-            "previous_avg_score",
-            "growth_rate",
-            f"count(growth_rate) OVER ({line} RANGE BETWEEN 7 PRECEDING AND 1 PRECEDING) = 0 AS is_new",
-            f"sum(score_sum) {ahead} / sum(scored) {ahead} AS later_avg_score",
-        )
-        .filter("growth_rate IS NOT NULL")
-        .selectExpr("*", f"{later_growth} > {growth.MIN_GROWTH} AS held_up")
+    return signals.selectExpr(
+        "signal_date",
+        *growth.PAIR,
+        "previous_avg_score",
+        "growth_rate",
+        f"{listed_before} IS DISTINCT FROM date_sub(signal_date, 7) AS is_new",
+        "later_avg_score",
+        f"{later_growth} > {growth.MIN_GROWTH} AS held_up",
     )
