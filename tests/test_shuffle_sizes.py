@@ -9,7 +9,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_same_rows, panel_of, sunday, values, weeks_of
+from tests.support import assert_same_rows, panel_of, plan_of, sunday, values, weeks_of
 from tests.test_plans import largest_task
 from tidemark.jobs import analysis, dashboards, ingest, names, refresh, tables, training
 from tidemark.kernels import batches
@@ -96,6 +96,16 @@ def test_a_merge_and_reading_it_back_shuffle_little(workspace, panel, shuffled_p
     assert shuffled_per_row(merge) < 55
 
 
+def test_merged_scores_are_shuffled_once_and_read_without_a_shuffle(spark, workspace, panel, shuffled_per_row, capsys):
+    database = workspace.share()
+    assert shuffled_per_row(lambda: ingest.merge_delivery(workspace, panel, "history")) < 22
+    merged = ingest.merge_delivery(workspace, panel.filter(f"week = DATE '{sunday(3)}'"), "updates")
+    shared = spark.newSession().table(database.qualified(names.CURRENT_SCORES))
+    assert "Exchange" not in plan_of(merged, capsys) + plan_of(shared, capsys)
+    assert merged.count() == shared.count() == ROWS
+    assert not spark.catalog.listTables(pattern="tidemark_buckets*")
+
+
 def test_thinning_keeps_each_stretchs_greatest_row_with_null_lowest_and_counts_all(spark, small_chunks):
     given = [("a", None), ("a", -5), (None, 1), ("a", 2), (None, None), (None, None), ("", 3)]
     rows = literal_rows(spark, given, "term string, score bigint").coalesce(1)

merge_panel_updates: store current scores in buckets

Symptom: A merge and reading it back shuffled 559 MB for 0.08 GB of input (17 million rows).
Evidence: 261 MB came from reading the table: every read dealt all stored rows by pair again, although they had been written that way.
Fix: The table and its changes share Spark buckets, so a reader resolves each key where it lies. The bucket count follows the data; a merge deals the table anew when it outgrows its buckets or has none.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2024 -> 1776 s, shuffle 6.46 -> 3.06 GB, spill 0.00 -> 0.00 GB, read 2.14 -> 2.63 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 134 -> 117 MB; at 6 GB of input CPU 10223 -> 8766 s, shuffle 39.56 -> 20.03 GB, spill 15.58 -> 0.00 GB, read 12.78 -> 16.11 GB, longest task 19 -> 9 s, peak JVM execution memory of a task 940 -> 134 MB; with hot keys, at 1 GB of input CPU 1468 -> 1603 s, shuffle 5.40 -> 2.57 GB, spill 0.00 -> 0.00 GB, read 2.04 -> 2.43 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 84 -> 117 MB.

@@ -18,7 +18,7 @@ from tidemark.operators import revisions
 from tidemark.operators.features import PANEL_COLUMNS, eligible_terms, feature_rows, merge_term_sums, term_sums
 from tidemark.plans.concurrency import run_all
 from tidemark.plans.joins import Lookup
-from tidemark.plans.layout import SMALL_TASKS, tasks_for
+from tidemark.plans.layout import SMALL_TASKS
 from tidemark.plans.lineage import checkpoint, checkpoint_and_measure
 from tidemark.plans.rows import stack
 from tidemark.session import sizes_at_most
@@ -49,19 +49,23 @@ def load_export(workspace: Workspace, lines: DataFrame, export_id: str | None =
 def merge_delivery(workspace: Workspace, delivery: DataFrame, delivery_id: str | None = None) -> DataFrame:
     """Upsert a delivery into the table that holds one current score per term, market and week.
 
-    Only the delivery's own winners are written. Rows without a complete key are quarantined, each distinct row once
-    per delivery with its number of ``copies``.
+    Only the delivery's own winners are shuffled and written, unless the table has outgrown its buckets. Rows without
+    a complete key are quarantined, each distinct row once per delivery with its number of ``copies``.
     """
     keyless = delivery.filter(f"NOT ({revisions.HAS_KEY})").groupBy(*delivery.columns).agg(*named(copies="count(*)"))
     keyless = keyless.withColumn("delivery_id", F.lit(delivery_id or _fingerprint(delivery)))
     table, quarantine = workspace.table(names.CURRENT_SCORES), workspace.table(names.KEYLESS_SCORES)
-    winners = revisions.winners(delivery)
 
     def store_winners() -> None:
         if table.exists():
-            table.append_changes(winners, revisions.current_scores(tasks_for(stack([table.read(), winners]))))
+            stored = table.read()
+            buckets = revisions.buckets_for(stack([stored, delivery]), table.buckets())
+            if buckets != table.buckets():
+                table.replace_in_buckets(stored, buckets)
+            table.append_changes(revisions.winners(delivery, buckets), revisions.current_scores())
         else:
-            table.replace(winners)
+            buckets = revisions.buckets_for(delivery)
+            table.replace_in_buckets(revisions.winners(delivery, buckets), buckets)
 
     with sizes_at_most(workspace.spark, SMALL_TASKS):
         run_all(workspace.spark, store_winners, lambda: quarantine.upsert(keyless, [*delivery.columns, "delivery_id"]))

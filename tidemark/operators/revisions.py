@@ -8,34 +8,45 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tidemark.plans.layout import tasks_for, thinned
+from tidemark.plans.layout import INPUT_PER_TASK, tasks_for, thinned
+from tidemark.sources.catalog import Buckets
 
 KEY = ("term", "dma_name", "week")
 HAS_KEY = " AND ".join(f"{column} IS NOT NULL" for column in KEY)
 _PRECEDENCE = ("refresh_date", "score", "rank")
 
+# A pair's weeks stay side by side, so its names compress away.
+_BUCKET_BY = ("term", "dma_name")
 
-def current_scores(tasks: int) -> str:
+
+def buckets_for(rows: DataFrame, current: Buckets | None = None) -> Buckets:
+    """The ``current`` buckets while a task can hold each one's share of ``rows``, else new ones with room to double."""
+    most = int(rows.sparkSession.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    if current and current.count >= min(tasks_for(rows), most):
+        return current
+    return Buckets(min(tasks_for(rows, INPUT_PER_TASK // 2), most), _BUCKET_BY)
+
+
+def current_scores() -> str:
     """The query that picks among the stored winners of all merges, and says what the latest merge did to each key.
 
-    Each merge has one row per key, so a key is new if its winner has no runner-up. The rows are shuffled by pair,
-    as they were stored: a pair's weeks then stay side by side and its names compress away.
+    Each merge has one row per key, so a key is new if its winner has no runner-up. All rows of a key lie in one
+    bucket, so none is shuffled.
     """
-    return f"""
+    return """
 SELECT term, dma_name, week, rank, score, refresh_date,
-       CASE WHEN merge_no != {{latest}} THEN 'KEPT' WHEN is_alone THEN 'INSERTED' ELSE 'UPDATED' END AS merge_action
+       CASE WHEN merge_no != {latest} THEN 'KEPT' WHEN is_alone THEN 'INSERTED' ELSE 'UPDATED' END AS merge_action
 FROM (SELECT *, row_number() OVER rivals AS place, lead(merge_no) OVER rivals IS NULL AS is_alone
-      FROM (SELECT /*+ REPARTITION({tasks}, term, dma_name) */ *, coalesce(change_no, 0) AS merge_no FROM {{rows}})
+      FROM (SELECT *, coalesce(change_no, 0) AS merge_no FROM {rows})
       WINDOW rivals AS (PARTITION BY term, dma_name, week ORDER BY refresh_date DESC, merge_no DESC))
 WHERE place = 1"""
 
 
-def winners(delivery: DataFrame) -> DataFrame:
+def winners(delivery: DataFrame, buckets: Buckets) -> DataFrame:
     """One row per complete key of a delivery, as if inserted into an empty table. Each task picks its own first."""
     order = ", ".join(f"{column} DESC" for column in _PRECEDENCE)
     return (
-        thinned(delivery.filter(HAS_KEY), KEY, _PRECEDENCE)
-        .repartition(tasks_for(delivery), "term", "dma_name")
+        buckets.deal(thinned(delivery.filter(HAS_KEY), KEY, _PRECEDENCE))
         .selectExpr("*", f"row_number() OVER (PARTITION BY {', '.join(KEY)} ORDER BY {order}) AS place")
         .filter("place = 1")
         .selectExpr(*KEY, "rank", "score", "refresh_date", "'INSERTED' AS merge_action")

@@ -2,17 +2,63 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tidemark.functions.dates import date_literal
+from tidemark.session import default_settings
 
 # A one-row view with the day on which trailing windows end.
 REPORT_DATE = "report_date"
 CHANGES_SUFFIX = "_changes"
 
+# A task writes a single bucket. Without this, Spark would still sort all of its rows by bucket first.
+_UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "2"}
+
+
+@dataclass(frozen=True)
+class Buckets:
+    """Files dealt by the hash of ``columns``, so that a reader finds the rows that share them without a shuffle.
+
+    Spark knows buckets only through its catalog. So while a folder is opened or written, it is entered in the
+    current database as an external table, which owns no files.
+    """
+
+    count: int
+    columns: tuple[str, ...]
+
+    @property
+    def clause(self) -> str:
+        return f"CLUSTERED BY ({', '.join(self.columns)}) INTO {self.count} BUCKETS"
+
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """One task per bucket. Spark leaves the shuffle out for rows that are dealt this way already."""
+        return rows.repartition(self.count, *self.columns)
+
+    def read(self, spark: SparkSession, location: str, schema: StructType) -> DataFrame:
+        with self._entered(spark, location, schema) as table:
+            return spark.table(table)
+
+    def append(self, rows: DataFrame, location: str) -> None:
+        spark = rows.sparkSession
+        with self._entered(spark, location, rows.schema) as table, default_settings(spark, _UNSORTED_WRITES):
+            self.deal(rows).write.insertInto(table)
+
+    @contextmanager
+    def _entered(self, spark: SparkSession, location: str, schema: StructType) -> Iterator[str]:
+        table = f"tidemark_buckets_{uuid.uuid4().hex}"
+        spark.sql(_external_table(table, location, schema, self))
+        try:
+            yield table
+        finally:
+            spark.sql(f"DROP TABLE {table}")
+
 
 class Database:
     """External tables over a workspace's folders, and lasting views over those. No data is copied or deleted here."""
@@ -47,29 +93,31 @@ class Database:
         listed = self.spark.sql(f"SHOW VIEWS IN `{self.name}`").collect()
         return sorted(view.viewName for view in listed if not view.isTemporary and view.viewName != REPORT_DATE)
 
-    def put_table(self, name: str, location: str, schema: StructType, resolve: str | None = None) -> None:
+    def put_table(
+        self, name: str, location: str, schema: StructType, resolve: str | None = None, buckets: Buckets | None = None
+    ) -> None:
         """Point ``name`` at a folder. Where that holds changes, ``name`` is a view that applies ``resolve`` to them."""
         changes = name + CHANGES_SUFFIX
         has_view = self.spark.catalog.tableExists(self.qualified(changes))
         if not resolve and not has_view:
-            return self._point(name, location, schema)
+            return self._point(name, location, schema, buckets)
         if not has_view and self._properties(name, location):
             self.spark.sql(f"DROP TABLE {self.qualified(name)}")
-        self._point(changes, location, schema)
+        self._point(changes, location, schema, buckets)
         self.put_view(name, (resolve or "SELECT * FROM {rows}").format(rows=self.qualified(changes)))
 
-    def _point(self, name: str, location: str, schema: StructType) -> None:
-        """With the same columns as before this is one step, so no reader finds the table missing."""
+    def _point(self, name: str, location: str, schema: StructType, buckets: Buckets | None) -> None:
+        """With the same columns and buckets as before this is one step, so no reader finds the table missing."""
         table, known = self.qualified(name), self._properties(name, location)
-        if known.get("tidemark.columns") == schema.simpleString():
+        layout = schema.simpleString() + (f" {buckets.clause}" if buckets else "")
+        if known.get("tidemark.columns") == layout:
             self.spark.sql(f"ALTER TABLE {table} SET LOCATION {_text(location)}")
             return
         if known:
             self.spark.sql(f"DROP TABLE {table}")
         self.spark.sql(
-            f"CREATE TABLE {table} ({schema.toNullable().toDDL()}) USING parquet LOCATION {_text(location)} "
-            f"TBLPROPERTIES ('tidemark.folder' = {_text(_parent(location))}, "
-            f"'tidemark.columns' = {_text(schema.simpleString())})"
+            f"{_external_table(table, location, schema, buckets)} "
+            f"TBLPROPERTIES ('tidemark.folder' = {_text(_parent(location))}, 'tidemark.columns' = {_text(layout)})"
         )
 
     def _properties(self, name: str, location: str) -> dict[str, str]:
@@ -82,6 +130,11 @@ class Database:
         return known
 
 
+def _external_table(table: str, location: str, schema: StructType, buckets: Buckets | None) -> str:
+    columns, clustering = schema.toNullable().toDDL(), buckets.clause if buckets else ""
+    return f"CREATE TABLE {table} ({columns}) USING parquet {clustering} LOCATION {_text(location)}"
+
+
 def _parent(location: str) -> str:
     return location.rpartition("/")[0]
 

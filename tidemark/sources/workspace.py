@@ -22,7 +22,7 @@ from tidemark.functions.columns import cast, named
 from tidemark.plans.concurrency import run_all
 from tidemark.plans.layout import PARALLEL_WRITES, clustered
 from tidemark.session import default_settings, scratch_folder
-from tidemark.sources.catalog import Database
+from tidemark.sources.catalog import Buckets, Database
 from tidemark.sources.folders import Folder
 
 MANIFEST = "_manifest.json"
@@ -70,6 +70,10 @@ class StoredTable:
         """The properties that were stored together with the current rows."""
         return self._current()[1]["properties"]
 
+    def buckets(self) -> Buckets | None:
+        """The buckets in which the current rows are stored, if any."""
+        return _buckets(self._current()[1])
+
     def companion(self, name: str) -> DataFrame:
         """A small table that was stored together with the current rows."""
         return self.spark.read.parquet((self._current()[0] / "_with" / name).path)
@@ -78,8 +82,11 @@ class StoredTable:
         """The current rows. They outlast the table's next replacement by the retention, so no reader is cut off."""
         version, manifest = self._current()
         schema, resolve = self._layout(version, manifest)
-        with default_settings(self.spark, listing_settings(self.spark)):
-            rows = self.spark.read.schema(schema).parquet(version.path)
+        if buckets := _buckets(manifest):
+            rows = buckets.read(self.spark, version.uri(), schema)
+        else:
+            with default_settings(self.spark, listing_settings(self.spark)):
+                rows = self.spark.read.schema(schema).parquet(version.path)
         if resolve:
             return self.spark.sql(resolve, rows=rows)
         return rows.select(*schema.names) if manifest["partition_by"] else rows
@@ -106,6 +113,14 @@ class StoredTable:
 
         self._add_version(write, rows.schema, partition_by, properties)
 
+    def replace_in_buckets(self, rows: DataFrame, buckets: Buckets, properties: Mapping | None = None) -> None:
+        """Like ``replace``, but these rows and all that are added to them are stored in ``buckets``."""
+
+        def write(path: str) -> None:
+            buckets.append(rows, Folder(self.spark, path).uri())
+
+        self._add_version(write, rows.schema, (), properties, buckets)
+
     def declare(self, schema: StructType | str, partition_by: Sequence[str] = ()) -> None:
         """Create the table without rows, unless it exists."""
         if not self.exists():
@@ -129,7 +144,7 @@ class StoredTable:
         columns = {
             field.name: cast(f"`{field.name}`" if field.name in given else "NULL", field.dataType) for field in stored
         }
-        rows.select(*named(**columns)).write.parquet(version.path, "append", manifest["partition_by"] or None)
+        _add_files(rows.select(*named(**columns)), version, _buckets(manifest), manifest["partition_by"])
         self.announce()
 
     def append_changes(self, changes: DataFrame, resolve: str, compact: bool = True) -> None:
@@ -139,12 +154,15 @@ class StoredTable:
         number in ``change_no``, which is null for the others, and ``{latest}`` stands for the last call's number.
         """
         version, manifest = self._current()
-        number = len(self._change_notes(version)) + 1
+        number, buckets = len(self._change_notes(version)) + 1, _buckets(manifest)
         note = {"resolve": resolve.replace("{latest}", str(number))}
         version.write_text(f"_change-{number:08d}.json", json.dumps(note))
-        changes.selectExpr("*", f"{number} AS change_no").write.parquet(version.path, "append")
+        _add_files(changes.selectExpr("*", f"{number} AS change_no"), version, buckets)
         if compact and number >= FEWEST_CHANGES and (number >= MOST_CHANGES or version.size() > 2 * manifest["bytes"]):
-            self.replace(self.read(), properties=manifest["properties"])
+            if buckets:
+                self.replace_in_buckets(self.read(), buckets, manifest["properties"])
+            else:
+                self.replace(self.read(), properties=manifest["properties"])
         else:
             self.announce()
 
@@ -165,7 +183,7 @@ class StoredTable:
         database = self._workspace.database()
         if database and database.exists():
             version, manifest = self._current()
-            database.put_table(self.name, version.uri(), *self._layout(version, manifest))
+            database.put_table(self.name, version.uri(), *self._layout(version, manifest), _buckets(manifest))
 
     def _versions(self) -> list[Folder]:
         return [self.folder / name for name in self.folder.names() if re.fullmatch(r"v\d{8}", name)]
@@ -187,13 +205,20 @@ class StoredTable:
         return schema.add("change_no", "integer"), json.loads(version.read_text(notes[-1]))["resolve"]
 
     def _add_version(
-        self, write: Callable[[str], None], schema: StructType, partition_by: Sequence[str], properties: Mapping | None
+        self,
+        write: Callable[[str], None],
+        schema: StructType,
+        partition_by: Sequence[str],
+        properties: Mapping | None,
+        buckets: Buckets | None = None,
     ) -> None:
         number = max((int(version.path[-8:]) for version in self._versions()), default=0) + 1
         version = self.folder / f"v{number:08d}"
         version.create()
         write(version.path)
         manifest = {"schema": schema.jsonValue(), "partition_by": list(partition_by), "properties": properties or {}}
+        if buckets:
+            manifest |= {"bucket_count": buckets.count, "bucket_by": buckets.columns}
         version.write_text(MANIFEST, json.dumps(manifest | {"bytes": 0 if partition_by else version.size()}))
         self.announce()
         for path in self._own_versions.intersection(self.expired() if self._own_versions else ()):
@@ -280,6 +305,17 @@ class Workspace:
         return self._opened.setdefault((folder, name), StoredTable(self, self.root / folder, _checked(name)))
 
 
+def _buckets(manifest: dict) -> Buckets | None:
+    return Buckets(manifest["bucket_count"], tuple(manifest["bucket_by"])) if "bucket_by" in manifest else None
+
+
+def _add_files(rows: DataFrame, version: Folder, buckets: Buckets | None, partition_by: Sequence[str] = ()) -> None:
+    if buckets:
+        buckets.append(rows, version.uri())
+    else:
+        rows.write.parquet(version.path, "append", partition_by or None)
+
+
 def _checked(name: str) -> str:
     if not _NAME.fullmatch(name):
         raise ValueError(f"{name!r} is not a valid name: use letters, digits and '_'")
