@@ -17,6 +17,7 @@ from tidemark.operators import growth, monitoring, replay
 from tidemark.operators.feature_sets import FeatureSet
 from tidemark.operators.features import enrich
 from tidemark.operators.series import pack_series, weekly_means
+from tidemark.plans import codes
 from tidemark.plans.joins import BROADCAST_SETTING, DEFAULT_BROADCAST_BYTES
 from tidemark.plans.layout import gathered, tasks_for, thinned
 from tidemark.plans.lineage import checkpoint
@@ -51,6 +52,13 @@ def panel(spark, source):
     return spark.read.parquet(source)
 
 
+@pytest.fixture
+def long_named(panel):
+    """The panel with market names of over 500 characters."""
+    name = ", ".join(f"sha2(concat(dma_name, {part}), 512)" for part in range(4))
+    return panel.selectExpr(f"concat({name}) AS dma_name", "* EXCEPT (dma_name)")
+
+
 @pytest.fixture
 def shuffled_per_row(spark):
     """Runs an action and gives the bytes of the shuffle files that it leaves, per row of the panel."""
@@ -206,6 +214,30 @@ def test_the_audit_shuffles_little(panel, shuffled_per_row):
     assert shuffled_per_row(lambda: values(monitoring.panel_quality_audit(panel))) < 30
 
 
+def test_long_market_names_add_nothing_to_the_audits_shuffle(panel, long_named, shuffled_per_row):
+    def shuffled(rows):
+        return shuffled_per_row(lambda: values(monitoring.panel_quality_audit(rows)))
+
+    assert shuffled(long_named) < 1.05 * shuffled(panel)
+
+
+@pytest.mark.parametrize(("most_bytes", "kind"), [(codes.MOST_CODEBOOK_BYTES, "bigint"), (100, "string")])
+def test_odd_markets_stay_apart_as_numbers_and_when_too_many_for_that(spark, monkeypatch, most_bytes, kind):
+    monkeypatch.setattr(codes, "MOST_CODEBOOK_BYTES", most_bytes)
+    given = [(market, None, sunday(0), 1, 5, None) for market in ("North", "north", "North ", "", "0", None)]
+    rows = literal_rows(spark, given * 2, schemas.DELIVERY)
+    markets = codes.Codebook(rows, "dma_name")
+    assert dict(markets.encode(rows).dtypes)["dma_name"] == kind
+    assert_same_rows(markets.decode(markets.encode(rows)), rows)
+    assert values(monitoring.panel_quality_audit(rows)) == [(sunday(0), 12, 12, 2, 0, 6, 6, 0)]
+
+
+def test_a_market_that_the_codebook_lacks_is_not_taken_for_null(spark):
+    markets = codes.Codebook(panel_of(spark, weeks_of("a", [1], "North")), "dma_name")
+    with pytest.raises(Exception, match="dma_name got a new value"):
+        values(markets.encode(panel_of(spark, weeks_of("a", [1], "South"))))
+
+
 def test_the_audit_counts_repeats_that_lie_far_apart(spark, small_chunks):
     given = [("North", "a", sunday(0), 1, score, sunday(2)) for score in (1, 2, None)] + [(None,) * 6]
     audit = monitoring.panel_quality_audit(literal_rows(spark, given * 10, schemas.DELIVERY))
