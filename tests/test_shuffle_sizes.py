@@ -114,6 +114,11 @@ def test_merged_scores_are_shuffled_once_and_read_without_a_shuffle(spark, works
     assert not spark.catalog.listTables(pattern="tidemark_buckets*")
 
 
+def test_long_market_names_do_not_swell_a_merges_shuffle(workspace, long_named, shuffled_per_row):
+    assert shuffled_per_row(lambda: ingest.merge_delivery(workspace, long_named, "history")) < 22
+    assert long_named.exceptAll(workspace.table(names.CURRENT_SCORES).read().select(long_named.columns)).isEmpty()
+
+
 def test_thinning_keeps_each_stretchs_greatest_row_with_null_lowest_and_counts_all(spark, small_chunks):
     given = [("a", None), ("a", -5), (None, 1), ("a", 2), (None, None), (None, None), ("", 3)]
     rows = literal_rows(spark, given, "term string, score bigint").coalesce(1)

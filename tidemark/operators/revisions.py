merge_panel_updates: keep repeated text out of a delivery's shuffle

Symptom: With reads free of shuffles, the two merges still shuffled 304 MB for 0.08 GB of input.
Evidence: 303 MB were the deliveries' rows on their way to their buckets, each with a term and a market name. Sorting by pair hides those only while a task reads many weeks of a pair.
Fix: Markets travel as numbers, and new tables are bucketed by term and week, so a term's rows stay side by side and its text compresses away.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2024 -> 1776 s, shuffle 6.46 -> 3.06 GB, spill 0.00 -> 0.00 GB, read 2.14 -> 2.63 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 134 -> 117 MB; at 6 GB of input CPU 10223 -> 8766 s, shuffle 39.56 -> 20.03 GB, spill 15.58 -> 0.00 GB, read 12.78 -> 16.11 GB, longest task 19 -> 9 s, peak JVM execution memory of a task 940 -> 134 MB; with hot keys, at 1 GB of input CPU 1468 -> 1603 s, shuffle 5.40 -> 2.57 GB, spill 0.00 -> 0.00 GB, read 2.04 -> 2.43 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 84 -> 117 MB.

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tidemark.plans.codes import Codebook
 from tidemark.plans.layout import INPUT_PER_TASK, tasks_for, thinned
 from tidemark.sources.catalog import Buckets
 
@@ -15,8 +16,8 @@ KEY = ("term", "dma_name", "week")
 HAS_KEY = " AND ".join(f"{column} IS NOT NULL" for column in KEY)
 _PRECEDENCE = ("refresh_date", "score", "rank")
 
-# A pair's weeks stay side by side, so its names compress away.
-_BUCKET_BY = ("term", "dma_name")
+# A term's markets stay side by side, so its text compresses away even where a task reads only a single week.
+_BUCKET_BY = ("term", "week")
 
 
 def buckets_for(rows: DataFrame, current: Buckets | None = None) -> Buckets:
@@ -45,8 +46,9 @@ WHERE place = 1"""
 def winners(delivery: DataFrame, buckets: Buckets) -> DataFrame:
     """One row per complete key of a delivery, as if inserted into an empty table. Each task picks its own first."""
     order = ", ".join(f"{column} DESC" for column in _PRECEDENCE)
-    return (
-        buckets.deal(thinned(delivery.filter(HAS_KEY), KEY, _PRECEDENCE))
+    markets = Codebook(delivery, "dma_name")
+    return markets.decode(
+        buckets.deal(thinned(markets.encode(delivery.filter(HAS_KEY)), (*_BUCKET_BY, "dma_name"), _PRECEDENCE))
         .selectExpr("*", f"row_number() OVER (PARTITION BY {', '.join(KEY)} ORDER BY {order}) AS place")
         .filter("place = 1")
         .selectExpr(*KEY, "rank", "score", "refresh_date", "'INSERTED' AS merge_action")
