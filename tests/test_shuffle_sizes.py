@@ -162,6 +162,13 @@ def test_the_follow_up_counts_late_and_repeated_scores_but_no_missing_ones(spark
     assert values(signals) == [(sunday(1), "a", None, 20.0, 2.0, True, 80.0, True)]
 
 
+def test_a_crowded_pair_is_replayed_with_one_total_per_week_and_no_needless_copies(spark):
+    crowd = [("North", "a", sunday(5), 1, score, sunday(day)) for score in range(10) for day in (5, 6, 30)] * 5
+    rows = literal_rows(spark, crowd, schemas.DELIVERY).selectExpr("*", "refresh_date AS known_from")
+    observations = replay._observations(rows, f"DATE '{sunday(30)}'")
+    assert Counter(values(observations, "signal_date")) == {sunday(day): 1 if day < 5 else 10 for day in range(1, 14)}
+
+
 def test_a_signal_is_new_again_after_a_sunday_on_which_its_term_was_not_eligible(spark):
     growing = [("North", "a", sunday(0), 1, 20, None)] * 53 + [("North", "a", sunday(1), 1, 60, None)]
     undated = [("South", "a", None, 1, 0, sunday(2))] * 100 + [("South", "a", None, 1, 100, sunday(3))] * 10

trend_signal_backtest: bound the rows replayed for a crowded pair

Symptom: Once one shuffle fed both the window and the follow-up, a pair with a fifth of the rows needed more memory in its task than before.
Evidence: Up to five copies of every score and delivery day were sorted for each of thirteen Sundays, although a follow-up needs only weekly totals and later copies change no trailing mean.
Fix: A week follows up as one total, and copies beyond the span of a trailing mean are left out before rows are repeated per Sunday.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3808 -> 3075 s, shuffle 5.70 -> 2.72 GB, spill 0.00 -> 0.00 GB, read 1.39 -> 0.91 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 252 -> 298 MB; at 6 GB of input CPU 21027 -> 17221 s, shuffle 35.94 -> 19.07 GB, spill 0.00 -> 0.00 GB, read 8.34 -> 5.43 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 386 -> 332 MB; with hot keys, at 1 GB of input CPU 4168 -> 3079 s, shuffle 5.62 -> 2.65 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 0.87 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 516 -> 388 MB.

@@ -1,7 +1,7 @@
 """Replaying the trending rule for past Sundays on only what had been delivered by then.
 
 All Sundays are worked out in one plan. A row is known from its delivery on and leaves the window after eight
-weeks, so it counts for at most nine of them, and follows up on the four before its week. The scores are shuffled
+weeks, so it counts for at most nine of them; its week's total follows up on the four before. The scores are shuffled
 once, to their pair. Only the signals travel on, to their term, where eligibility follows from running totals.
 """
 
@@ -25,11 +25,11 @@ FOLLOW_UP_WEEKS = 4
 # Rows are sorted once for each Sunday on which they count, so a task can take fewer of them than usual.
 _REPLAYED_PER_TASK = INPUT_PER_TASK // 16
 
-# A Sunday's later rows sort after those of its window, so they are in none of the window's trailing means.
+# The totals of later weeks sort after a Sunday's window, so they are in none of its trailing means.
 _LATER = "FILTER (WHERE week > signal_date)"
 _FIGURES = {
     **{name: f"{peak} FILTER (WHERE week <= signal_date)" for name, peak in growth.PEAKS.items()},
-    "later_avg_score": f"sum(double(score) * copies) {_LATER} / sum(copies) {_LATER}",
+    "later_avg_score": f"sum(score_sum) {_LATER} / sum(row_count) {_LATER}",
 }
 
 
@@ -63,29 +63,43 @@ def _each_sunday(rows: DataFrame, first: str, last: str) -> DataFrame:
 
 
 def _observations(rows: DataFrame, last: str) -> DataFrame:
-    """For each Sunday, the counted observations in its window that were known then, and the scored ones that follow.
+    """For each Sunday, the counted observations in its window that were known then, and the totals of the next weeks.
 
-    A pair's are in one task. One that was delivered too late for any window has no date on which it ``enters``.
+    A pair's are in one task. A row that was delivered too late for any window has no date on which it ``enters``.
     ``key_hash`` spares their sort most of its string comparisons, and leaves a pair's Sundays side by side.
     """
+    sunday = next_sunday("week")
+    enters = f"greatest(known_from, {sunday})"
     ends = f"least({week_start(add_weeks('week', str(growth.GROWTH_WEEKS)))}, {last})"
-    enters = f"greatest(known_from, {next_sunday('week')})"
-    follows_from = add_weeks(next_sunday("week"), str(-FOLLOW_UP_WEEKS))
+    follows_from, follows_until = add_weeks(sunday, str(-FOLLOW_UP_WEEKS)), f"least(date_sub({sunday}, 7), {last})"
     needed = rows.selectExpr("*", f"IF({enters} <= {ends}, {enters}, NULL) AS enters").filter(
         f"enters IS NOT NULL OR (score IS NOT NULL AND {follows_from} <= {last})"
     )
-    observation = (*growth.PAIR, "week", "enters", "score")
-    counted = (
-        thinned(needed, observation)
-        .repartition(tasks_for(rows, _REPLAYED_PER_TASK), *growth.PAIR)
-        .groupBy(*observation)
-        .agg(*named(copies="sum(copies)"))
-        .selectExpr("*", "shiftright(xxhash64(term, dma_name), 1) AS pair_hash")
+    counted = thinned(needed, (*growth.PAIR, "week", "enters", "score"))
+    spans = _with_weekly_totals(counted.repartition(tasks_for(rows, _REPLAYED_PER_TASK), *growth.PAIR)).selectExpr(
+        "*",
+        f"IF(is_total, {follows_from}, enters) AS starts",
+        f"IF(is_total, {follows_until}, {ends}) AS ends",
+        "shiftright(xxhash64(term, dma_name), 1) AS pair_hash",
     )
+    return _each_sunday(spans, "starts", "ends").selectExpr("*", "pair_hash + unix_date(signal_date) AS key_hash")
+
+
+def _with_weekly_totals(counted: DataFrame) -> DataFrame:
+    """The observations that can change a trailing mean, and per pair and week a row that ``is_total`` of all scores.
+
+    Once an observation has more copies than a trailing mean spans, those that enter later change nothing. So a pair's
+    rows are bounded by its weeks and scores, however often it is delivered.
+    """
+    details = named(enters="IF(is_total, NULL, enters)", score="IF(is_total, NULL, score)")
+    earlier = "sum(row_count) OVER (PARTITION BY term, dma_name, week, is_total, score ORDER BY enters) - row_count"
     return (
-        _each_sunday(counted, follows_from, ends)
-        .filter("IF(week > signal_date, score IS NOT NULL, enters <= signal_date)")
-        .selectExpr("*", "pair_hash + unix_date(signal_date) AS key_hash")
+        counted.selectExpr("*", "explode(array(false, true)) AS is_total")
+        .filter("IF(is_total, score IS NOT NULL, enters IS NOT NULL)")
+        .groupBy(*growth.PAIR, "week", "is_total", *details)
+        .agg(*named(row_count="sum(copies)", score_sum="sum(double(score) * copies)"))
+        .selectExpr("*", "IF(is_total, 1L, row_count) AS copies", f"{earlier} AS earlier_copies")
+        .filter(f"earlier_copies <= {growth.TRAILING_ROWS}")
     )
 
 
